@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -18,13 +19,28 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, tables are small and listing a folder is cheap.
+LOCAL_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the recommended settings; master and sizing are left to `spark-submit`."""
+    builder = SparkSession.builder.appName("emberwind")
+    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
+def local_session(
+    cores: int | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session with the recommended settings; sizing is left to `spark-submit`."""
-    builder = SparkSession.builder.appName("emberwind").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session on this machine alone, on all its cores unless told otherwise."""
+    cores = cores or os.cpu_count()
+    sizing = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return build_session({**LOCAL_SETTINGS, **sizing, **(settings or {})})
 
 
 def task_count(spark: SparkSession) -> int:
