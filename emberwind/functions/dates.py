@@ -32,7 +32,8 @@ def parse_iso_date(text: Column) -> Column:
 
 def digits_to_date(text: Column) -> Column:
     """The date spelled by the first eight characters as yyyyMMdd, or null."""
-    return F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2)).try_cast("date")
+    parts = text.substr(1, 4), text.substr(5, 2), text.substr(7, 2)
+    return F.concat_ws("-", *parts).try_cast("date")
 
 
 def parse_date(text: Column) -> Column:
@@ -56,6 +57,16 @@ def epoch_seconds(time: Column) -> Column:
     return (time - time_literal(_EPOCH)).cast("bigint")
 
 
+def event_time(time: Column) -> Column:
+    """A UTC timestamp without zone as the instant that watermarks need, to the second."""
+    return F.timestamp_seconds(epoch_seconds(time))
+
+
+def utc_wall_time(instant: Column) -> Column:
+    """The reverse of `event_time`."""
+    return time_literal(_EPOCH) + F.unix_seconds(instant).cast("interval second")
+
+
 def time_slot(time: Column, minutes: int) -> Column:
     """The number of the slot of `minutes` minutes that holds a timestamp."""
     return F.floor(epoch_seconds(time) / (minutes * 60))

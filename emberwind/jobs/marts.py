@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 from functools import partial
 
@@ -17,6 +18,8 @@ from emberwind.session import run_together
 from emberwind.storage.scratch import staged
 from emberwind.storage.warehouse import Tables, Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def daily_features(source: Tables) -> DataFrame:
     """The feature model behind the history and latest-day marts. It is not stored."""
@@ -57,9 +60,17 @@ def check_models(source: Tables, warehouse: Warehouse) -> None:
     warehouse.table("key_checks").overwrite(quality.key_check_report(models))
 
 
+def checks_passed(warehouse: Warehouse) -> bool:
+    """Whether every stored check passed. The failed ones, three per model at most, are logged."""
+    failed = warehouse.read("key_checks").where("NOT passed").collect()
+    for check in failed:
+        log.warning("%s fails %s in %d cases", check.model, check.check_name, check.failures)
+    return not failed
+
+
 def snapshot_if_checked(warehouse: Warehouse, run_date: date) -> bool:
     """Snapshot the three marts if every stored check passed, and say whether it did."""
-    if not warehouse.read("key_checks").where("NOT passed").isEmpty():
+    if not checks_passed(warehouse):
         return False
     steps = (
         partial(take_snapshot, warehouse, snapshot, warehouse.read(mart), snapshot_time(run_date))

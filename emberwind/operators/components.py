@@ -11,7 +11,7 @@ EDGES_IN_MEMORY = 2_000_000
 
 
 def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
-    """Map every `node` of the edges (`source`, `target`; both bigint) to one node of its `component`.
+    """Map every `node` of the edges (bigint `source` and `target`) to one node of its `component`.
 
     In each pass, every task contracts the edges it holds to stars. A node seen by several tasks
     gets several roots; it takes one as its parent, and the edges from the others to that parent
@@ -28,7 +28,8 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
         parents.append(stars.groupBy("node").agg(F.min_by("root", draw).alias("parent")))
         edges = materialize(
             stars.select(
-                F.min_by("root", draw).over(same_node).alias("source"), F.col("root").alias("target")
+                F.min_by("root", draw).over(same_node).alias("source"),
+                F.col("root").alias("target"),
             ).where("source != target")
         )
         if edges.isEmpty():

@@ -19,7 +19,7 @@ def first_per_group(
 ) -> DataFrame:
     """The whole row with the smallest sort key in each group, with aggregates of the group.
 
-    Null parts of the key sort first; see `nulls_last`. An aggregate named like a column replaces it.
+    Nulls in the key sort first; see `nulls_last`. An aggregate named like a column replaces it.
     """
     return _pick(rows, keys, order, F.min_by, totals)
 
@@ -32,7 +32,11 @@ def last_per_group(
 
 
 def _pick(
-    rows: DataFrame, keys: Sequence[str], order: SortKey, choose: Callable, totals: dict[str, Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: SortKey,
+    choose: Callable[[Column, Column], Column],
+    totals: dict[str, Column],
 ) -> DataFrame:
     carried = [name for name in rows.columns if name not in keys and name not in totals]
     chosen = rows.groupBy(*keys).agg(
@@ -48,7 +52,7 @@ def top_per_group(
 ) -> DataFrame:
     """The first `count` rows of each group, numbered from 1 in the column `rank`.
 
-    Spark applies the limit on the map side too, up to `spark.sql.optimizer.windowGroupLimitThreshold`.
+    Spark applies the limit on the map side too, by default for counts up to 1,000.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, place).where(F.col(rank) <= count)
@@ -69,7 +73,10 @@ def modes(
     tallies = (
         rows.select(*keys, *totals, F.posexplode(F.array(*labels)).alias("_label", "_value"))
         .groupBy(*keys, "_label", "_value")
-        .agg(F.count("*").alias("_tally"), *(fold(name).alias(name) for name, fold in totals.items()))
+        .agg(
+            F.count("*").alias("_tally"),
+            *(fold(name).alias(name) for name, fold in totals.items()),
+        )
     )
     label = F.col("_label")
     rank = F.when(F.isnotnull("_value"), F.struct(-F.col("_tally"), "_value"))

@@ -21,8 +21,8 @@ def proximity_graph(events: DataFrame, km: float) -> tuple[DataFrame, DataFrame]
 
     Events have `latitude`, `longitude` and `date`. Returns the events with their `node`, and the
     edges (`source`, `target`). Space is cut into patches so small that all their places are within
-    reach of each other. A node is a patch on a day, so a crowd of any size is one node, and an event
-    only has to find one partner in each of the few patches around it.
+    reach of each other. A node is a patch on a day, so a crowd of any size is one node, and an
+    event only has to find one partner in each of the few patches around it.
     """
     patch = _patch_number(chord_km(km) / math.sqrt(3))
     placed = materialize(

@@ -139,7 +139,7 @@ class SeasonalModel:
         )
 
     def day_profile(self) -> DataFrame:
-        """Per series and day of the year, each measure's mean and mean ratio to its month's mean."""
+        """Per series and day of the year, each measure's `mean` and its `relative` to the month."""
         # A partition is one calendar month of one series: five times 31 rows at most.
         month = Window.partitionBy(*self.keys, "month")
         month_means = {f"{name}_month": F.avg(name).over(month) for name in self.measures}
@@ -168,7 +168,7 @@ class SeasonalModel:
         return days.join(self.day_profile(), [*self.keys, "day_of_year"], "left")
 
     def forecast(self, months: DataFrame | None = None) -> DataFrame:
-        """The keys, `date`, `horizon_day`, the rounded measures and the other columns of `months`."""
+        """The keys, any other columns of `months`, `date`, `horizon_day` and the measures."""
         carried = self.keys if months is None else months.drop("month").columns
         predictions = (prediction(name).alias(name) for name in self.measures)
         return (

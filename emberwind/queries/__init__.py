@@ -11,4 +11,14 @@ from datetime import date
 
 DEFAULT_RUN_DATE = date(2025, 9, 15)
 
-GROUPS = ("feeds", "loads", "matching", "forecasts", "marts", "health", "trends", "streams", "models")
+GROUPS = (
+    "feeds",
+    "loads",
+    "matching",
+    "forecasts",
+    "marts",
+    "health",
+    "trends",
+    "streams",
+    "models",
+)

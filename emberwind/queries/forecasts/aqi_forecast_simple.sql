@@ -1,5 +1,5 @@
 WITH projected AS (
-    SELECT date, city, base_aqi + (2 * incident_count + 0.02 * total_acres) * (1 + weather_factor * (
+    SELECT *, base_aqi + (2 * incident_count + 0.02 * total_acres) * (1 + weather_factor * (
         SELECT (least(max(wind_norm), max(temp_norm), max(precip_norm)) > 0)::INT
         FROM ${aqi_weather_scaled}
     )) AS unrounded

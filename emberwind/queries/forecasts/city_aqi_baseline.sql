@@ -4,7 +4,7 @@ leaders AS (
     FROM scaled
     WHERE parameter IS NOT NULL
     GROUP BY city, dominant_pollutant
-    QUALIFY row_number() OVER (PARTITION BY city ORDER BY pollutant_aqi DESC, dominant_pollutant) = 1
+    QUALIFY rank() OVER (PARTITION BY city ORDER BY pollutant_aqi DESC, dominant_pollutant) = 1
 )
 SELECT city, count(*) AS history_rows, avg(aqi) AS base_aqi,
     avg(0.5 * wind_norm + 0.3 * temp_norm + 0.2 * (1 - precip_norm)) AS weather_factor,

@@ -2,7 +2,9 @@ WITH fire AS (
     SELECT city, date, incident_count >= 5 OR total_acres >= 100 AS burning
     FROM fire_outlook
     WHERE is_forecast AND date > DATE '2025-09-15'
-    QUALIFY rank() OVER (PARTITION BY city, date ORDER BY forecast_generated_at DESC NULLS FIRST) = 1
+    QUALIFY rank() OVER (
+        PARTITION BY city, date ORDER BY forecast_generated_at DESC NULLS FIRST
+    ) = 1
 ), air AS (
     SELECT city, date, aqi
     FROM aqi_outlook

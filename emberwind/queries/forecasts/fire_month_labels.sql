@@ -8,6 +8,6 @@ WITH commonest AS (
     GROUP BY GROUPING SETS ((city, month(date)), (city))
 )
 SELECT g.*, c.* EXCLUDE (city, month)
-FROM (SELECT city, unnest(range(1, 13))::INT AS month FROM commonest WHERE commonest.month IS NULL) g
+FROM (SELECT DISTINCT city, unnest(range(1, 13))::INT AS month FROM commonest) g
 JOIN commonest c ON c.city = g.city AND coalesce(c.month, g.month) = g.month
 QUALIFY row_number() OVER (PARTITION BY g.city, g.month ORDER BY c.month NULLS LAST) = 1

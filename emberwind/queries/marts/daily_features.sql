@@ -1,7 +1,7 @@
 WITH sites AS (
     SELECT city, date, avg(aqi) AS avg_aqi, site_name, parameter,
         ['Good', 'Moderate', 'Unhealthy for Sensitive Groups', 'Unhealthy', 'Very Unhealthy',
-            'Hazardous'][6 - len(list_filter([50, 100, 150, 200, 300], lambda top: avg(aqi) <= top))]
+            'Hazardous'][6 - len(list_filter([50, 100, 150, 200, 300], lambda x: avg(aqi) <= x))]
             AS aqi_label
     FROM aqi_daily
     GROUP BY city, date, site_name, parameter

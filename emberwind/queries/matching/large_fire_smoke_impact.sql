@@ -6,7 +6,8 @@ WITH large AS (
     SELECT perimeter_id, date, aqi
     FROM large JOIN ${valid_readings} ON date BETWEEN fire_date - 3 AND fire_date + 2
     WHERE 2 * 6371 * asin(least(1, sqrt(sin(radians(latitude - lat) / 2) ^ 2
-        + cos(radians(lat)) * cos(radians(latitude)) * sin(radians(longitude - lon) / 2) ^ 2))) <= 60
+        + cos(radians(lat)) * cos(radians(latitude)) * sin(radians(longitude - lon) / 2) ^ 2)))
+        <= 60
 )
 SELECT perimeter_id, fire_date, acres,
     count(aqi) FILTER (date < fire_date) AS readings_before,

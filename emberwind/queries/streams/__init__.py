@@ -12,9 +12,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from emberwind.jobs.quarantine import load_locations
 from emberwind.schemas import CITY_DAY, WEATHER_DAILY
 from emberwind.sources.inputs import Inputs
-from emberwind.sources.locations import valid_cities
 from emberwind.storage.warehouse import Warehouse
 from emberwind.streaming import air, fire, weather
 from emberwind.streaming.landing import replay
@@ -39,6 +39,11 @@ def stream_aqi_daily_max(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_aqi_window_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's worst poll in every six hours, from a windowed stream with a watermark."""
+    return _play(spark, data_dir, air.window_peaks, "aqi_responses").read("live_aqi_windows")
+
+
 def stream_aqi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per city and episode of streamed polls with bad air."""
     return _play(spark, data_dir, air.alerts, "aqi_responses").read("live_aqi_alerts")
@@ -46,9 +51,10 @@ def stream_aqi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_monitor_city_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The worst nearby reading of each city-day, from a stream of monitor lines."""
-    cities = valid_cities(Inputs(spark, data_dir).read("locations"))
-    job = partial(air.monitor_city_max, cities=cities)
-    return _play(spark, data_dir, job, "monitor_lines").read("live_monitor_aqi")
+    warehouse = Warehouse.at(spark, None)
+    load_locations(Inputs(spark, data_dir), warehouse)
+    _play(spark, data_dir, air.monitor_city_max, "monitor_lines", target=warehouse.root)
+    return warehouse.read("live_monitor_aqi")
 
 
 def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,10 +74,19 @@ def stream_fire_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return fire.timeliness(warehouse.read("live_fires"))
 
 
+def stream_new_fires(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fire that was reported in time, announced once, from a stream with a watermark."""
+    return _play(spark, data_dir, fire.announce_fires, "fire_current_pages").read("live_new_fires")
+
+
 def _play(
-    spark: SparkSession, data_dir: str, job: Callable[..., DataStreamWriter], *feeds: str
+    spark: SparkSession,
+    data_dir: str,
+    job: Callable[..., DataStreamWriter],
+    *feeds: str,
+    target: str | None = None,
 ) -> Warehouse:
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, None)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, target)
     archives = {name: inputs.read(name) for name in feeds}
     replay(spark, archives, f"{warehouse.root}/landing", partial(job, warehouse=warehouse))
     return warehouse

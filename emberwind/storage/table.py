@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from functools import cached_property
 from typing import Any
 from uuid import uuid4
 
@@ -26,7 +28,11 @@ from emberwind.functions.dates import month_number
 from emberwind.operators.rows import empty_frame, upsert
 from emberwind.storage.files import Folder
 
+log = logging.getLogger(__name__)
+
+# The period of rows without a date, and of all rows of a table that is stored whole.
 UNDATED = "0"
+_PERIOD = "stored_period"
 
 
 @dataclass(frozen=True)
@@ -100,7 +106,8 @@ class Table:
         """The periods that these rows belong to; the calendar bounds their number."""
         if self.layout.split_by is None:
             return set() if rows.isEmpty() else {UNDATED}
-        return {str(row[0]) for row in rows.select(self.layout.period_column()).distinct().collect()}
+        periods = rows.select(self.layout.period_column()).distinct()
+        return {str(row[0]) for row in periods.collect()}
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The rows as of now, of all periods or only the given ones."""
@@ -170,38 +177,39 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not use, for a retention job to remove."""
-        home = Folder(self.spark, self.path)
         used = {folder for folders in self._current().folders.values() for folder in folders}
-        present = (
-            f"data/{write}/{name}"
-            for write in home.names("data")
-            for name in home.names(f"data/{write}")
-            if name.startswith("period=")
-        )
-        return [f"{self.path}/{folder}" for folder in present if folder not in used]
+        return [
+            f"{self.path}/{folder}"
+            for write in self._home.names("data")
+            for folder in self._period_folders(f"data/{write}").values()
+            if folder not in used
+        ]
+
+    @cached_property
+    def _home(self) -> Folder:
+        return Folder(self.spark, self.path)
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         """Write the rows to a new folder and return its subfolders by period."""
         folder = f"data/{uuid4().hex}"
-        rows = rows.withColumn("period", self.layout.period_column())
+        rows = rows.select("*", self.layout.period_column().alias(_PERIOD))
         if self.layout.split_by:
             # Rebalancing splits a large period over many tasks and packs small ones together.
-            rows = rows.hint("rebalance", "period")
+            rows = rows.hint("rebalance", _PERIOD)
         if self.layout.sort_by:
-            rows = rows.sortWithinPartitions("period", *self.layout.sort_by)
-        rows.write.partitionBy("period").parquet(f"{self.path}/{folder}")
-        return {
-            name.removeprefix("period="): [f"{folder}/{name}"]
-            for name in Folder(self.spark, self.path).names(folder)
-            if name.startswith("period=")
-        }
+            rows = rows.sortWithinPartitions(_PERIOD, *self.layout.sort_by)
+        rows.write.partitionBy(_PERIOD).parquet(f"{self.path}/{folder}")
+        return {period: [written] for period, written in self._period_folders(folder).items()}
+
+    def _period_folders(self, write: str) -> dict[str, str]:
+        names = (name for name in self._home.names(write) if name.startswith(f"{_PERIOD}="))
+        return {name.partition("=")[2]: f"{write}/{name}" for name in names}
 
     def _current(self) -> _Version:
-        home = Folder(self.spark, self.path)
-        names = home.names("versions")
+        names = self._home.names("versions")
         if not names:
             return _Version()
-        return _Version(**json.loads(home.read_text(f"versions/{names[-1]}")))
+        return _Version(**json.loads(self._home.read_text(f"versions/{names[-1]}")))
 
     def _publish(
         self, base: _Version, folders: dict[str, list[str]], schema: StructType | None = None
@@ -212,8 +220,8 @@ class Table:
             folders=folders,
             progress={**base.progress, **self.notes},
         )
-        home = Folder(self.spark, self.path)
-        home.create_text(f"versions/{version.number:012d}.json", json.dumps(asdict(version)))
+        self._home.create_text(f"versions/{version.number:012d}.json", json.dumps(asdict(version)))
+        log.info("published version %d of %s", version.number, self.path)
         if self.spark.catalog.tableExists(self._view_name()):
             self.relation()
 

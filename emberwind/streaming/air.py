@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from emberwind.functions.air import HIGH_AQI
+from emberwind.functions.dates import event_time, utc_wall_time
 from emberwind.operators.picking import first_per_group
 from emberwind.plans import aqi_daily
 from emberwind.plans.matching import readings_near_cities
@@ -16,7 +17,14 @@ from emberwind.schemas import CITY_DAY
 from emberwind.sources.aqi_polls import poll_peaks
 from emberwind.storage.table import Table
 from emberwind.storage.warehouse import Warehouse
-from emberwind.streaming.sinks import append_unseen, batch_number, fold_into, table_writer
+from emberwind.streaming.landing import LANDING_DELAY
+from emberwind.streaming.sinks import (
+    append_unseen,
+    batch_number,
+    fold_into,
+    table_writer,
+    upsert_into,
+)
 
 # High polls belong to one alert while each follows the last by less than this.
 ALERT_GAP = timedelta(hours=36)
@@ -47,9 +55,40 @@ def daily_max(responses: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     return table_writer(observations, warehouse.table("live_aqi_daily_max"), fold_into(worst))
 
 
-def monitor_city_max(lines: DataFrame, cities: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep each city-day's worst monitor line, and its number of lines, in `live_monitor_aqi`."""
-    matched = readings_near_cities(lines, cities).selectExpr(
+def window_peaks(
+    responses: DataFrame, warehouse: Warehouse, length: str = "6 hours", delay: str = LANDING_DELAY
+) -> DataStreamWriter:
+    """Keep each city's worst poll per tumbling window of fetch time in `live_aqi_windows`.
+
+    Unlike `daily_max`, this reads no stored rows to decide: open windows are Spark's state, which
+    a watermark bounds. The price is that a poll landing more than `delay` late may be ignored.
+    """
+    rank = F.struct(-F.col("aqi"), "fetched_at", "response_id", "parameter", "aqi")
+    peaks = (
+        poll_peaks(responses)
+        .where("aqi >= 0")
+        .withColumn("event_time", event_time(F.col("fetched_at")))
+        .withWatermark("event_time", delay)
+        .groupBy("city", F.window("event_time", length))
+        .agg(F.min(rank).alias("peak"))
+        .select(
+            "city",
+            utc_wall_time(F.col("window.start")).alias("window_start"),
+            "peak.parameter",
+            "peak.aqi",
+            F.col("peak.fetched_at").alias("peak_fetched_at"),
+        )
+    )
+    step = upsert_into(["city", "window_start"])
+    return table_writer(peaks, warehouse.table("live_aqi_windows"), step).outputMode("update")
+
+
+def monitor_city_max(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Keep each city-day's worst monitor line, and its number of lines, in `live_monitor_aqi`.
+
+    The cities are those of the warehouse's `locations` table when the stream starts.
+    """
+    matched = readings_near_cities(lines, warehouse.read("locations")).selectExpr(
         *CITY_DAY, "1L AS readings", "line_id", "aqi", "aqsid", "parameter"
     )
 

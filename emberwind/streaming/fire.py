@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from emberwind.functions.dates import is_fresh
+from emberwind.functions.dates import event_time, is_fresh
 from emberwind.plans import fire_daily
 from emberwind.schemas import CITY_DAY
 from emberwind.sources.fire_pages import current_features, parse_current_pages
 from emberwind.storage.scratch import staged
 from emberwind.storage.table import Table
 from emberwind.storage.warehouse import Warehouse
+from emberwind.streaming.landing import LANDING_DELAY
 from emberwind.streaming.sinks import fold_into, table_writer
 
 FIRE_KEY = [*CITY_DAY, "incident_name", "discovered_ms"]
@@ -61,6 +62,26 @@ def track_fires(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     return table_writer(seen, warehouse.table("live_fires"), fold_into(per_fire))
 
 
+def announce_fires(
+    pages: DataFrame, warehouse: Warehouse, delay: str = LANDING_DELAY
+) -> DataStreamWriter:
+    """Append each fire to `live_new_fires` once, when a poll first lists it in time.
+
+    A fire's timely listings lie within two days, so Spark may forget it once the watermark has
+    passed; `delay` must be at least that long. A page landing later than `delay` may be ignored.
+    """
+    fires = (
+        sightings(pages)
+        .where("is_timely")
+        .select(*FIRE_KEY, event_time(F.col("fetched_at")).alias("event_time"))
+        .withWatermark("event_time", delay)
+        .dropDuplicatesWithinWatermark(FIRE_KEY)
+        .select(*FIRE_KEY)
+    )
+    table = warehouse.table("live_new_fires")
+    return table_writer(fires, table, lambda batch, target: target.append(batch))
+
+
 def timeliness(fires: DataFrame) -> DataFrame:
     """Per city-day of `live_fires`, how many fires the two-day refresh rule catches and loses."""
     return fires.groupBy(*CITY_DAY).agg(

@@ -14,6 +14,8 @@ from emberwind.functions.logic import flag
 from emberwind.schemas import INPUT_SCHEMAS
 from emberwind.storage.files import Folder
 
+# How long after its fetch a delivery may land and still count in the jobs that use a watermark.
+LANDING_DELAY = "7 days"
 MAX_BATCH_BYTES = 256 << 30
 WAVES = 3
 

@@ -47,6 +47,11 @@ def fold_into(reduce: Callable[[DataFrame], DataFrame]) -> BatchStep:
     return step
 
 
+def upsert_into(keys: Sequence[str]) -> BatchStep:
+    """A step for an aggregation in update mode: its rows replace the stored ones of their key."""
+    return lambda batch, table: table.upsert(batch, keys)
+
+
 def append_unseen(rows: DataFrame, table: Table, keys: Sequence[str]) -> None:
     """Append the rows whose key is not stored yet. Copies of a row must share its period."""
     table.create(rows.schema)

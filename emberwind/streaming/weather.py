@@ -12,7 +12,7 @@ from emberwind.plans.weather_daily import HEADLINE_MEASURES
 from emberwind.sources.aqi_polls import poll_peaks
 from emberwind.sources.weather import DELIVERY_ORDER, delivered_days, fetch_day_weather
 from emberwind.storage.warehouse import Warehouse
-from emberwind.streaming.sinks import fold_into, table_writer
+from emberwind.streaming.sinks import fold_into, table_writer, upsert_into
 
 
 def upsert_days(responses: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -53,6 +53,5 @@ def current_conditions(
             *(f"weather.{name}" for name in HEADLINE_MEASURES),
         )
     )
-    return table_writer(
-        board, warehouse.table("live_conditions"), lambda rows, table: table.upsert(rows, ["city"])
-    ).outputMode("update")
+    step = upsert_into(["city"])
+    return table_writer(board, warehouse.table("live_conditions"), step).outputMode("update")
