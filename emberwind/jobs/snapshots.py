@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from emberwind.operators.history import Versioning
 from emberwind.schemas import CITY_DAY
@@ -18,7 +19,7 @@ SNAPSHOT_TIME = time(4, 20)
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A history table and the rules by which it is versioned."""
+    """A history table and the rules by which it is versioned. `date` is one of its keys."""
 
     table: str
     versioning: Versioning
@@ -57,7 +58,10 @@ def take_snapshot(
     with staged(rules.decide(table.read(), source, run_time)) as decisions:
         repeated = decisions.where("source_rows > 1").select(*rules.keys, "source_rows")
         warehouse.table(f"{snapshot.table}_set_aside").overwrite(repeated)
+        # Usually only the newest days open versions, and the scan of the wide rows skips the rest.
+        opening = decisions.dropna(subset="opens_at").agg(F.min("date"), F.max("date")).first()
+        arrivals = source.where(F.col("date").between(*opening))
         table.noting({"last run": stamp}).merge(
             decisions.dropna(how="all", subset=["opens_at", "closes_at"]),
-            lambda history, changes: rules.apply(history, source, changes),
+            lambda history, changes: rules.apply(history, arrivals, changes),
         )

@@ -21,6 +21,6 @@ def load_model(warehouse: Warehouse, name: str) -> PipelineModel:
     """The newest version of a model that was stored completely."""
     home = Folder(warehouse.spark, warehouse.root)
     for version in reversed(home.names(f"models/{name}")):
-        if "complete" in home.names(f"models/{name}/{version}"):
+        if home.has(f"models/{name}/{version}/complete"):
             return PipelineModel.load(f"{warehouse.root}/models/{name}/{version}/model")
     raise FileNotFoundError(f"no model {name} has been stored in {warehouse.root}")

@@ -9,6 +9,7 @@ DuckDB's SQL, in the plainest way and without regard to scale; see `catalog.stat
 
 from datetime import date
 
+# A fixed default keeps ad hoc results reproducible. Scheduled jobs always name their run date.
 DEFAULT_RUN_DATE = date(2025, 9, 15)
 
 GROUPS = (

@@ -28,6 +28,14 @@ CITY_DAY = ["city", "date"]
 WEATHER_KEY = ["latitude", "longitude", "date", "city"]
 PAGE_KEY = ["request_id", "page_offset"]
 
+# The JSON feeds, with the columns in which the copies of a delivery are equal.
+DELIVERY_KEYS = {
+    "aqi_responses": ["response_id"],
+    "weather_responses": ["response_id"],
+    "fire_history_pages": PAGE_KEY,
+    "fire_current_pages": PAGE_KEY,
+}
+
 FIRE_MEASURES = ["incident_count", "total_acres", "avg_acres", "max_acres"]
 FIRE_LABELS = ["most_common_incident", "most_common_agency", "most_common_source"]
 WEATHER_MEASURES = [

@@ -9,14 +9,16 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Defaults, which anything given to `spark-submit` overrides.
 SETTINGS = {
     # Adaptive execution splits skewed join partitions and sizes output files.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Quiet days compress fifty-fold in Parquet, so file sizes are trusted less than shuffle sizes.
+    "spark.sql.autoBroadcastJoinThreshold": "2m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every column makes wide plans slow to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # On one machine, tables are small and listing a folder is cheap.
@@ -30,8 +32,17 @@ LOCAL_SETTINGS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; master and sizing are left to `spark-submit`."""
-    builder = SparkSession.builder.appName("emberwind")
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = (
+        SparkSession.builder.appName("emberwind")
+        # Recording the Python call site of every column makes wide plans slow to build.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=dict(settings or {}))
+        .getOrCreate()
+    )
+    for name, value in SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def local_session(

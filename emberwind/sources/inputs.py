@@ -5,15 +5,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from emberwind.schemas import INPUT_SCHEMAS, PAGE_KEY
+from emberwind.schemas import DELIVERY_KEYS, INPUT_SCHEMAS
 
-# The feeds whose rows are costly to parse, with the columns that identify a delivery.
-DELIVERY_KEYS = {
-    "aqi_responses": ["response_id"],
-    "weather_responses": ["response_id"],
-    "fire_history_pages": PAGE_KEY,
-    "fire_current_pages": PAGE_KEY,
+# The tables whose rows are costly to parse or match, with the keys by which to spread them over
+# tasks. Copies of a delivery, and neighbouring lines of a file, stay together.
+_SPREAD_KEYS = {
+    **DELIVERY_KEYS,
+    "monitor_lines": ["file_path", "line_id DIV 100000"],
+    "fire_perimeters": ["perimeter_id"],
 }
 
 
@@ -32,9 +33,10 @@ class Inputs:
         """A table under its declared schema. Filters and column choices reach the scan."""
         rows = self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
         cores = self.spark.sparkContext.defaultParallelism
-        if name in DELIVERY_KEYS and len(rows.inputFiles()) < cores:
-            # JSON compresses so well that a few small files can hold minutes of parsing.
-            return rows.repartition(cores, *DELIVERY_KEYS[name])
+        if name in _SPREAD_KEYS and len(rows.inputFiles()) < cores:
+            # Text compresses so well that a file too small to split can hold minutes of work.
+            # A large table has more files than there are cores and is never shuffled here.
+            return rows.repartition(cores, *map(F.expr, _SPREAD_KEYS[name]))
         return rows
 
     def relation(self, name: str) -> str:

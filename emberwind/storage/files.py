@@ -15,12 +15,16 @@ class Folder:
         self._locate = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._locate(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def has(self, name: str) -> bool:
+        """Whether a file or subfolder exists."""
+        return self._system.exists(self._locate(self.path, name))
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a subfolder; none if it does not exist."""
-        location = self._locate(self.path, folder)
-        if not self._system.exists(location):
+        if not self.has(folder):
             return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(location))
+        entries = self._system.listStatus(self._locate(self.path, folder))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
@@ -39,7 +43,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(final) or not self._system.rename(draft, final):
+        if self.has(name) or not self._system.rename(draft, final):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
     def move(self, name: str, new_name: str) -> None:

@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
@@ -33,6 +34,7 @@ log = logging.getLogger(__name__)
 # The period of rows without a date, and of all rows of a table that is stored whole.
 UNDATED = "0"
 _PERIOD = "stored_period"
+_VERSION_FILE = "versions/{:012d}.json"
 
 
 @dataclass(frozen=True)
@@ -91,7 +93,15 @@ class Table:
 
     def version(self) -> int:
         """How many writes have taken effect."""
-        return self._current().number
+
+        def is_absent(number: int) -> bool:
+            return not self._home.has(_VERSION_FILE.format(number))
+
+        # A stream leaves too many versions to list, but their numbers have no gaps.
+        limit = 1
+        while not is_absent(limit):
+            limit *= 2
+        return bisect_left(range(1, limit), True, key=is_absent)
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -175,6 +185,12 @@ class Table:
         """Replace the stored rows that have a key of the updates, and add the other updates."""
         self.merge(updates, lambda stored, rows: upsert(stored, rows, keys))
 
+    def compact(self) -> None:
+        """Rewrite the periods that appends have scattered over several folders."""
+        scattered = {name for name, folders in self._current().folders.items() if len(folders) > 1}
+        if scattered:
+            self.replace_periods(scattered, self.read(scattered))
+
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not use, for a retention job to remove."""
         used = {folder for folders in self._current().folders.values() for folder in folders}
@@ -206,10 +222,10 @@ class Table:
         return {name.partition("=")[2]: f"{write}/{name}" for name in names}
 
     def _current(self) -> _Version:
-        names = self._home.names("versions")
-        if not names:
+        number = self.version()
+        if not number:
             return _Version()
-        return _Version(**json.loads(self._home.read_text(f"versions/{names[-1]}")))
+        return _Version(**json.loads(self._home.read_text(_VERSION_FILE.format(number))))
 
     def _publish(
         self, base: _Version, folders: dict[str, list[str]], schema: StructType | None = None
@@ -220,7 +236,7 @@ class Table:
             folders=folders,
             progress={**base.progress, **self.notes},
         )
-        self._home.create_text(f"versions/{version.number:012d}.json", json.dumps(asdict(version)))
+        self._home.create_text(_VERSION_FILE.format(version.number), json.dumps(asdict(version)))
         log.info("published version %d of %s", version.number, self.path)
         if self.spark.catalog.tableExists(self._view_name()):
             self.relation()

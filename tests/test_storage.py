@@ -78,6 +78,17 @@ def test_readers_keep_their_version_and_superseded_folders_are_listed(table, fra
     assert [Path(folder).name for folder in table.unused_folders()] == ["stored_period=202502"]
 
 
+def test_compaction_merges_only_scattered_periods(table, frame):
+    for _ in range(4):
+        table.append(frame(SCHEMA, ROWS[:1]))
+    february = files(table, "202502")
+    for _ in range(2):
+        table.compact()
+    assert (len(files(table, "202501")), files(table, "202502")) == (1, february)
+    assert_rows(table.read(), ROWS + ROWS[:1] * 4)
+    assert table.version() == 6
+
+
 def test_reading_an_absent_table_says_so(warehouse):
     with pytest.raises(FileNotFoundError, match="fire_daily"):
         warehouse.read("fire_daily")
