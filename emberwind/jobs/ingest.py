@@ -80,6 +80,15 @@ def refresh_daily_tables(inputs: Tables, warehouse: Warehouse) -> DailyTables:
     return DailyTables(*run_together(warehouse.spark, *steps))
 
 
+def polled_rows(inputs: Tables) -> DailyTables:
+    """The rows that the three refreshes take from these inputs."""
+    return DailyTables(
+        weather_daily.from_polls(inputs.read("weather_responses")),
+        aqi_daily.from_polls(inputs.read("aqi_responses")),
+        fire_daily.from_polls(inputs.read("fire_current_pages")),
+    )
+
+
 def repair_weather_gaps(inputs: Tables, warehouse: Warehouse, run_date: date) -> None:
     """Add the city-days that the weather table lacks from archive responses; update nothing."""
     table, responses = warehouse.table("weather_daily"), inputs.read("weather_responses")

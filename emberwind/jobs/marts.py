@@ -34,7 +34,7 @@ def forecast_features(source: Tables) -> DataFrame:
 def build_history_mart(source: Tables, warehouse: Warehouse) -> None:
     """Store the history mart, ordered by city and date within each month."""
     rows = observed_marts.historical_analytics(daily_features(source))
-    warehouse.table("historical_analytics").overwrite(rows)
+    warehouse.table("historical_analytics").noting(_built_from(source)).overwrite(rows)
 
 
 def build_realtime_mart(source: Tables, warehouse: Warehouse, run_date: date) -> None:
@@ -93,19 +93,23 @@ def build_check_snapshot(source: Tables, warehouse: Warehouse, run_date: date) -
     return warehouse.read("key_checks").withColumn("snapshots_taken", F.lit(taken))
 
 
+def is_one_refresh_behind(warehouse: Warehouse) -> bool:
+    """Whether each daily table has had exactly one write since the history mart was stored."""
+    mart = warehouse.table("historical_analytics")
+    return mart.has_noted(_built_from(warehouse, writes_ago=1))
+
+
 def refresh_history_mart(warehouse: Warehouse, changes: DailyTables) -> None:
     """Update the stored history mart after these rows were merged into the daily tables.
 
     Each changed city is recomputed from its first changed day on, with running totals that carry
     on from its kept rows. Months before the earliest change are not rewritten.
     """
-    mart = warehouse.table("historical_analytics")
+    mart = warehouse.table("historical_analytics").noting(_built_from(warehouse))
     touched = union_all(rows.select(*CITY_DAY) for rows in changes.by_name().values())
     per_city = touched.groupBy(F.col("city").alias("changed_city"))
     with staged(per_city.agg(F.min("date").alias("redo_from"))) as starts:
-        earliest = starts.agg(F.min("redo_from")).first()[0]
-        if earliest is None:
-            return
+        earliest = starts.agg(F.min("redo_from")).first()[0] or date.max
         redone = F.expr("city = changed_city AND date >= redo_from")
         before = F.expr("city = changed_city AND date < redo_from")
 
@@ -125,3 +129,10 @@ def publish_dashboards(warehouse: Warehouse) -> None:
     """Store the dashboard figures of the stored latest-day and forecast marts."""
     marts = map(warehouse.read, ("realtime_analytics", "forecast_analytics"))
     warehouse.table("dashboard_extracts").overwrite(dashboards.extracts(*marts))
+
+
+def _built_from(source: Tables, writes_ago: int = 0) -> dict[str, list[int] | None]:
+    """A note of the versions of the daily tables. Input folders have no versions."""
+    if not isinstance(source, Warehouse):
+        return {"built from": None}
+    return {"built from": [source.table(name).version() - writes_ago for name in DAILY_TABLES]}

@@ -138,17 +138,19 @@ def _fire_features(target: str, leave_own_month_out: bool) -> dict[str, Column]:
         return shrunk_mean(total, days, prior, PRIOR_DAYS)
 
     city = normal("city", PRIOR_RATE)
-    return {"city_normal": F.log(city), "month_normal": F.log(normal("month", city))}
+    return {"city_normal": F.log(city), "month_lift": F.log(normal("month", city) / city)}
 
 
 def _fit_fires(observed: DataFrame, target: str) -> PipelineModel:
-    normals = _fire_features(target, leave_own_month_out=True)
-    names = [*normals, *_CLIMATE, *_SEASON]
-    examples = observed.withColumns({**normals, "label": F.col(target)})
+    """A Poisson model of the factor by which a month departs from its city's normal."""
+    names = ["month_lift", *_CLIMATE, *_SEASON]
+    examples = observed.withColumns(_fire_features(target, leave_own_month_out=True)).select(
+        F.col(target).alias("label"), "days", "city_normal", *names
+    )
     poisson = GeneralizedLinearRegression(
-        family="poisson", weightCol="days", regParam=1e-3, maxIter=15, tol=1e-3
+        family="poisson", offsetCol="city_normal", weightCol="days", regParam=0.01, tol=1e-3
     )
-    return features.fit(poisson, materialize(examples.select("label", "days", *names)), names)
+    return features.fit(poisson, materialize(examples), names)
 
 
 def _influences() -> dict[str, Column]:

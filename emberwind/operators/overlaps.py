@@ -35,7 +35,8 @@ def overlap_links(
     """
     ends = (F.col(end).cast("double").alias(end) for axis in axes for end in axis)
     boxes = materialize(boxes.select(F.col(node).alias("_node"), *ends, F.lit(0).alias("_cell")))
-    pending = boxes.join(materialize(_summarise(boxes, axes)), "_cell")
+    # Everything starts in one cell, so this summary is a single row.
+    pending = boxes.join(F.broadcast(_summarise(boxes, axes)), "_cell")
     links = []
     while True:
         boxes = materialize(_cut(pending, axes))

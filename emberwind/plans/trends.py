@@ -26,7 +26,7 @@ LARGEST_FIRES = 10
 # Percentiles are within 1/5000 of their rank; distinct counts have a standard error under 1%.
 PERCENTILES = (50, 90, 99)
 PERCENTILE_ACCURACY = 5000
-SKETCH_LOG2_BUCKETS = 14
+SKETCH_LOG2_SIZE = 14
 
 _CATEGORY_NAMES = ("good", "moderate", "sensitive", "unhealthy", "very_unhealthy", "hazardous")
 
@@ -203,9 +203,14 @@ def aqi_percentiles(lines: DataFrame) -> DataFrame:
 
 
 def distinct_fires(pages: DataFrame) -> DataFrame:
-    """Approximate numbers of different fires per city and year, per city, per year and overall."""
+    """Approximate numbers of different fires per city and year, per city, per year and overall.
+
+    A theta sketch keeps the smallest hashes, so it is exact for small groups and does not depend
+    on the order of the rows.
+    """
     # Ids are hashed first because the sketch would skip an empty string.
-    sketch = F.hll_sketch_agg(F.xxhash64("irwin_id"), SKETCH_LOG2_BUCKETS)
+    sketch = F.theta_sketch_agg(F.xxhash64("irwin_id"), SKETCH_LOG2_SIZE)
+    estimate = F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_LOG2_SIZE))
     levels = F.lit(["city_year", "city", "year", "all"])
     return (
         history_features(pages)
@@ -216,7 +221,7 @@ def distinct_fires(pages: DataFrame) -> DataFrame:
         .agg(
             F.get(levels, F.grouping_id().cast("int")).alias("level"),
             F.sum("features").alias("features"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_fires"),
+            estimate.alias("distinct_fires"),
         )
         .select("level", "city", "fire_year", "features", "distinct_fires")
     )

@@ -3,12 +3,13 @@
 import pytest
 
 from emberwind import cli
-from emberwind.jobs import forecasts, ingest, marts
+from emberwind.jobs import forecasts, ingest, marts, workflows
 from emberwind.jobs.snapshots import SNAPSHOTS
 from emberwind.queries.catalog import all_queries
+from emberwind.schemas import CITY_DAY, FIRE_DAILY
 from tests import builders as make
 from tests.builders import TODAY, at, day
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, tuples
 
 
 def crash(*arguments):
@@ -61,6 +62,33 @@ def test_nightly_run_resumes_appends_once_and_snapshots(inputs_of, warehouse):
     assert versions == [2, 1, 365]
 
 
+def test_later_nights_keep_old_months_unless_the_tables_changed(inputs_of, warehouse, frame):
+    def night(offset):
+        fire = make.polled_fire("Ash", 5, at(24 * offset))
+        polls = inputs_of(
+            weather_responses=[make.weather_poll(1, "Alder", at(24 * offset), [day(offset)])],
+            fire_current_pages=[make.fire_page(1, "Alder", at(24 * offset), [fire])],
+        )
+        assert workflows.nightly_run(polls, warehouse, day(offset))
+        mart = warehouse.table("historical_analytics")
+        totals = sorted(total for (total,) in tuples(mart.read().select("cumulative_incidents")))
+        return totals, mart.read({"202506"}).inputFiles()
+
+    june = inputs_of(
+        weather_daily=[make.weather_day("Alder", day(-90))],
+        fire_daily=[make.fire_day("Alder", day(-90), 10)],
+    )
+    ingest.adopt(june, warehouse, "weather_daily", "fire_daily")
+    _, june_files = night(0)
+    assert night(1) == ([10, 11, 12], june_files)
+    correction = frame(FIRE_DAILY, [make.fire_day("Alder", day(-90), 20)])
+    warehouse.table("fire_daily").upsert(correction, CITY_DAY)
+    assert night(2)[0] == [20, 21, 22, 23]
+    assert_rows(
+        warehouse.read("snapshot_realtime").where("valid_to IS NULL").select("date"), [(day(2),)]
+    )
+
+
 def test_a_failed_check_keeps_the_marts_and_blocks_the_snapshots(inputs_of, warehouse):
     two_sites = [make.aqi_day("Alder", TODAY, 5, site_name=site) for site in ("North", None)]
     inputs = inputs_of(weather_daily=[make.weather_day("Alder", TODAY)], aqi_daily=two_sites)
