@@ -41,7 +41,7 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
         labels = level.join(labels.withColumnRenamed("node", "parent"), "parent", "left").select(
             "node", F.coalesce("component", "parent").alias("component")
         )
-    return labels
+    return materialize(labels)
 
 
 def _contract(edges: DataFrame, edges_in_memory: int) -> DataFrame:

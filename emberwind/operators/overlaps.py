@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberwind.functions.logic import all_of
+from emberwind.operators.joins import salted_join
 from emberwind.operators.rows import union_all
 from emberwind.storage.scratch import materialize
 
@@ -34,24 +35,29 @@ def overlap_links(
     - otherwise it is cut again.
     """
     ends = (F.col(end).cast("double").alias(end) for axis in axes for end in axis)
-    boxes = materialize(boxes.select(F.col(node).alias("_node"), *ends, F.lit(0).alias("_cell")))
+    boxes = boxes.select(F.col(node).alias("_node"), *ends, F.lit(0).alias("_cell"))
+    boxes = materialize(boxes.distinct())
     # Everything starts in one cell, so this summary is a single row.
     pending = boxes.join(F.broadcast(_summarise(boxes, axes)), "_cell")
     links = []
     while True:
         boxes = materialize(_cut(pending, axes))
         crowded = materialize(_summarise(boxes, axes).where(F.col("_boxes") > capacity))
-        links.append(_compare(boxes.join(crowded, "_cell", "left_anti"), axes))
         if crowded.isEmpty():
-            return union_all(links)
-        members = boxes.join(crowded, "_cell")
-        with_hub = members.where(_is_hub(axes)).select("_cell").distinct()
-        links.append(
-            members.join(with_hub, "_cell", "left_semi")
-            .where("_first_node != _node")
-            .selectExpr("_first_node AS source", "_node AS target")
+            return union_all([*links, _compare(boxes, axes)])
+        hubs = (
+            salted_join(boxes, crowded, ["_cell"], "_boxes")
+            .groupBy("_cell")
+            .agg(F.bool_or(_is_hub(axes)).alias("_has_hub"))
         )
-        pending = members.join(with_hub, "_cell", "left_anti")
+        crowded = materialize(crowded.join(hubs, "_cell"))
+        members = salted_join(boxes, crowded, ["_cell"], "_boxes", "left")
+        spokes = members.where("_has_hub AND _first_node != _node")
+        links += [
+            _compare(members.where("_has_hub IS NULL"), axes),
+            spokes.selectExpr("_first_node AS source", "_node AS target"),
+        ]
+        pending = members.where("NOT _has_hub")
 
 
 def _summarise(boxes: DataFrame, axes: Axes) -> DataFrame:

@@ -30,7 +30,7 @@ def proximity_graph(events: DataFrame, km: float) -> tuple[DataFrame, DataFrame]
         .withColumn("_patch", patch)
         .withColumn("node", _node(F.col("_patch")))
     )
-    nodes = placed.groupBy(F.col("node").alias("target")).agg(*spatial.bounding_box())
+    nodes = materialize(placed.groupBy(F.col("node").alias("target")).agg(*spatial.bounding_box()))
     next_day = (
         placed.selectExpr("node AS source", "node + 1 AS target")
         .distinct()
@@ -45,7 +45,9 @@ def proximity_graph(events: DataFrame, km: float) -> tuple[DataFrame, DataFrame]
     )
     probes = materialize(probes.join(nodes, "target").where(spatial.box_partly_in_reach(km)))
     # The box around a node's events settles most links. The rest stop at their first partner.
-    certain = probes.where(spatial.box_wholly_in_reach(km)).select("source", "target").distinct()
+    certain = materialize(
+        probes.where(spatial.box_wholly_in_reach(km)).select("source", "target").distinct()
+    )
     found = (
         probes.join(certain, ["source", "target"], "left_anti")
         .join(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from emberwind.functions import air, fire, weather
 from emberwind.operators.components import connected_components
+from emberwind.operators.joins import salted_join
 from emberwind.operators.overlaps import overlap_links
 from emberwind.operators.proximity import proximity_graph
 from emberwind.operators.rows import union_all, union_tagged
@@ -46,15 +47,7 @@ def hazard_streaks(daily: DailyTables) -> DataFrame:
 def fire_complexes(perimeters: DataFrame) -> DataFrame:
     """Each perimeter with its complex: all that chain to it by fire id or by touching in time."""
     own = F.col("perimeter_id")
-    # Every fire is one node from the start, so its remappings need no edges among them.
-    fires = perimeters.dropna(subset="irwin_id").groupBy("irwin_id").agg(F.min(own).alias("node"))
-    unnamed = perimeters.where("irwin_id IS NULL").withColumn("node", own)
-    nodes = union_all([perimeters.join(fires, "irwin_id"), unnamed])
-    nodes = materialize(
-        nodes.withColumn("stands_for_fire", F.isnotnull("irwin_id") & (own == F.col("node"))).drop(
-            "irwin_id", "incident", "agency", "incident_type"
-        )
-    )
+    nodes = materialize(_with_fire_node(perimeters))
 
     # Two days are close enough exactly if the spans that start on them overlap.
     day = F.unix_date("fire_date")
@@ -73,7 +66,23 @@ def fire_complexes(perimeters: DataFrame) -> DataFrame:
         F.min("fire_date").alias("first_date"),
         F.max("acres").alias("max_acres"),
     )
-    return members.select(own, "component").join(complexes, "component").drop("component")
+    return salted_join(
+        members.select(own, "component"), materialize(complexes), ["component"], "perimeters"
+    ).drop("component")
+
+
+def _with_fire_node(perimeters: DataFrame) -> DataFrame:
+    """Add `node`, the first perimeter of the same fire, so that remappings need no edges."""
+    own = F.col("perimeter_id")
+    outlines = perimeters.drop("incident", "agency", "incident_type")
+    named = outlines.where("irwin_id IS NOT NULL")
+    fires = named.groupBy("irwin_id").agg(F.min(own).alias("node"), F.count("*").alias("maps"))
+    nodes = [
+        salted_join(named, materialize(fires), ["irwin_id"], "maps"),
+        outlines.where("irwin_id IS NULL").withColumn("node", own),
+    ]
+    stands_for_fire = F.isnotnull("irwin_id") & (own == F.col("node"))
+    return union_all(nodes).withColumn("stands_for_fire", stands_for_fire).drop("irwin_id", "maps")
 
 
 def smoke_episodes(aqi_daily: DataFrame, cities: DataFrame) -> DataFrame:

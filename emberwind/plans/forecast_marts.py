@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from emberwind.functions import air, fire
 from emberwind.functions.dates import season
+from emberwind.operators.joins import salted_join
 from emberwind.plans.outlooks import ISSUED, newest_aqi_issue, newest_fire_issue
 from emberwind.schemas import CITY_DAY, FIRE_LABELS, FIRE_MEASURES
+from emberwind.storage.scratch import materialize
 
 
 def forecast_features(fire_outlook: DataFrame, aqi_outlook: DataFrame) -> DataFrame:
@@ -31,8 +33,9 @@ def forecast_features(fire_outlook: DataFrame, aqi_outlook: DataFrame) -> DataFr
 
 def forecast_analytics(features: DataFrame) -> DataFrame:
     """The forecast mart: daily flags and tiers, each row carrying its city's summary."""
-    days = flagged_days(features)
-    return days.join(city_summaries(days), "city", "left")
+    days = materialize(flagged_days(features))
+    summaries = materialize(city_summaries(days))
+    return salted_join(days, summaries, ["city"], "days_in_aqi_parameter_types", "left")
 
 
 def flagged_days(features: DataFrame) -> DataFrame:

@@ -157,8 +157,7 @@ def snapshot_forecast(
 
     def seen_on(day: date) -> DataFrame:
         issues = (rows.where(F.col("forecast_generated_at") == day) for rows in outlooks)
-        features = forecast_marts.forecast_features(*issues)
-        return materialize(forecast_marts.forecast_analytics(features))
+        return forecast_marts.forecast_analytics(forecast_marts.forecast_features(*issues))
 
     return _catch_up(Warehouse.at(spark, target), "forecast_analytics", run_dates, seen_on)
 

@@ -30,7 +30,8 @@ def upsert_days(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         held = warehouse.table("live_fire_pages").noting(table.notes)
         if not held.has_noted(table.notes):
             held.append(parsed)
-        touched = parsed.select("city", "request_date").distinct()
+        # Only with a shuffle of its own on this side can a hot city-day be split in the join.
+        touched = parsed.select("city", "request_date").distinct().hint("rebalance")
         known = held.read(held.periods_of(parsed)).join(touched, touched.columns, "left_semi")
         with staged(fire_daily.from_timely_pages(known)) as days:
             table.upsert(days, CITY_DAY)

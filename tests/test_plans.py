@@ -5,7 +5,7 @@ import re
 import pytest
 
 from emberwind.jobs import marts
-from emberwind.operators.spatial import BROADCAST_LIMIT_SETTING
+from emberwind.operators.joins import BROADCAST_LIMIT_SETTING, SALT_ROWS_SETTING, salted_join
 from emberwind.periods import backfill_window
 from emberwind.plans import (
     aqi_daily,
@@ -19,6 +19,7 @@ from emberwind.plans import (
 from emberwind.sources.inputs import Inputs
 from emberwind.sources.locations import valid_cities
 from tests.builders import TODAY
+from tests.comparison import assert_rows, tuples
 
 
 def aqi_backfill(inputs):
@@ -38,6 +39,7 @@ CORE = {
     "fire polls": lambda i: fire_daily.from_polls(i.read("fire_current_pages")),
     "fire forecast": lambda i: fire_forecast.forecast(i.read("fire_daily"), TODAY),
     "history mart": lambda i: observed_marts.historical_analytics(marts.daily_features(i)),
+    "forecast features": marts.forecast_features,
     "forecast mart": lambda i: forecast_marts.forecast_analytics(marts.forecast_features(i)),
     "ranking": lambda i: trends.risk_ranking(i.read("fire_daily"), TODAY),
 }
@@ -76,6 +78,17 @@ def test_cities_are_broadcast_only_under_the_limit(plan_of, configure):
     assert "Broadcast" not in plan_of(aqi_backfill)
 
 
+def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark, configure):
+    configure(SALT_ROWS_SETTING, "50")
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = spark.range(3000).selectExpr("id", "IF(id < 1000, 0, id) AS k")
+    joined = salted_join(rows, rows.groupBy("k").count(), ["k"], "count")
+    assert_rows(joined, [(0, n, 1000) if n < 1000 else (n, n, 1) for n in range(3000)])
+    placed = tuples(joined.selectExpr("k", "spark_partition_id()"))
+    assert len({task for key, task in placed if key == 0}) > 1
+
+
 def test_top_fires_are_limited_before_the_shuffle(plan_of):
     plan = plan_of(lambda inputs: trends.largest_fires(inputs.read("fire_history_pages")))
     assert re.search("WindowGroupLimit.*Partial", plan)

@@ -12,13 +12,14 @@ from tests.comparison import assert_matches_statement
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if name in statement_files()]
 
-# The awkward tables also run far from UTC and without broadcast joins.
+# The awkward tables also run far from UTC, and with the joins that large tables get.
 SETTINGS = {
     "sample": {},
     "awkward": {
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.emberwind.broadcastLimitBytes": "0",
+        "spark.emberwind.rowsPerSalt": "3",
     },
 }
 

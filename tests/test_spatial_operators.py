@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from emberwind.operators import spatial
 from emberwind.operators.components import connected_components
+from emberwind.operators.joins import BROADCAST_LIMIT_SETTING, SALT_ROWS_SETTING
 from emberwind.operators.overlaps import overlap_links
 from emberwind.operators.proximity import proximity_graph
 from tests.builders import day
@@ -46,7 +47,7 @@ def groups_of(nodes, edges):
 @pytest.mark.parametrize("broadcast_limit", ["0", "100000000"])
 @pytest.mark.parametrize("radius", [60.0, 9000.0])
 def test_radius_join_finds_every_pair_once(frame, configure, broadcast_limit, radius):
-    configure(spatial.BROADCAST_LIMIT_SETTING, broadcast_limit)
+    configure(BROADCAST_LIMIT_SETTING, broadcast_limit)
     points, centres = list(positions(Random(1), 400)), list(positions(Random(2), 60))
     joined = spatial.radius_join(
         frame(f"point int, {POSITION}", points), frame(f"centre int, {POSITION}", centres), radius
@@ -122,7 +123,8 @@ def test_overlap_links_connect_what_all_pairs_would(frame):
     assert groups_of(range(401), links) == groups_of(range(401), pairs)
 
 
-def test_crowds_of_overlapping_boxes_need_few_links(frame):
+def test_crowds_of_overlapping_boxes_need_few_links(frame, configure):
+    configure(SALT_ROWS_SETTING, "100")
     draw = Random(7)
     starts = [(n, 50 * (n % 2) + draw.random()) for n in range(4000)]
     rows = frame("id bigint, low double, high double", [(n, x, x + 1) for n, x in starts])
