@@ -22,13 +22,18 @@ FEATURES = ["odds_ever", *(f"odds_{days}d" for days in RECENT_DAYS), *features.W
 def examples(fire_daily: DataFrame, weather_daily: DataFrame) -> DataFrame:
     """The city-days with a fire count and weather. Fire features look only at earlier days."""
 
-    def rate(first_day: int | None, prior: Column | float) -> Column:
-        earlier = day_window(["city"], first_day, -1)
-        total, count = F.sum("label").over(earlier), F.count("label").over(earlier)
-        return features.shrunk_mean(total, count, prior, PRIOR_DAYS)
-
-    ever = rate(None, PRIOR_RATE)
-    rates = {"odds_ever": ever, **{f"odds_{days}d": rate(-days, ever) for days in RECENT_DAYS}}
+    def until(days_ago: int) -> tuple[Column, Column]:
+        """The fire days and all days up to then. Their differences spare the sliding windows."""
+        past = day_window(["city"], None, -days_ago)
+        return F.zeroifnull(F.sum("label").over(past)), F.count("label").over(past)
+
+    fires, days = until(1)
+    rates = {"odds_ever": features.shrunk_mean(fires, days, PRIOR_RATE, PRIOR_DAYS)}
+    for recent in RECENT_DAYS:
+        older_fires, older_days = until(recent + 1)
+        rates[f"odds_{recent}d"] = features.shrunk_mean(
+            fires - older_fires, days - older_days, rates["odds_ever"], PRIOR_DAYS
+        )
     return (
         fire_daily.where("incident_count IS NOT NULL")
         .select(*CITY_DAY, (F.col("incident_count") > 0).cast("double").alias("label"))

@@ -44,7 +44,7 @@ def evaluate_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(expression)))
 
 
-def fan_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def fan_out(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Spread few rows over the cluster before each is exploded into many.
 
     Adaptive execution sizes tasks by their input and would leave all that work to a handful.
@@ -52,6 +52,18 @@ def fan_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
+def spread_if_few_files(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """Give every core a share of rows that are costly to process but lie in a handful of files.
+
+    Text compresses so well that one Parquet row group can hold minutes of work. A large table has
+    more files than the cluster has cores and is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or not 0 < len(rows.inputFiles()) < cores:
+        return rows
+    return rows.repartition(cores, *keys)
+
+
 def upsert(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every update, and the stored rows whose key has none. Null keys never match."""
     kept = stored.join(updates.select(*keys), list(keys), "left_anti")

@@ -5,22 +5,19 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from emberwind.operators.rows import spread_if_few_files
 from emberwind.schemas import DELIVERY_KEYS, INPUT_SCHEMAS
-
-# The tables whose rows are costly to parse or match, with the keys by which to spread them over
-# tasks. Copies of a delivery, and neighbouring lines of a file, stay together.
-_SPREAD_KEYS = {
-    **DELIVERY_KEYS,
-    "monitor_lines": ["file_path", "line_id DIV 100000"],
-    "fire_perimeters": ["perimeter_id"],
-}
+from emberwind.sources.monitors import read_monitor_files
+from emberwind.storage.files import Folder
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder that holds each table of `INPUT_SCHEMAS` as `<name>.parquet`, file or folder."""
+    """A folder that holds each table of `INPUT_SCHEMAS` as `<name>.parquet`, file or folder.
+
+    For the AQI backfills, the raw monitor files under `daily/` can stand in for `monitor_lines`.
+    """
 
     spark: SparkSession
     folder: str
@@ -31,14 +28,15 @@ class Inputs:
 
     def read(self, name: str) -> DataFrame:
         """A table under its declared schema. Filters and column choices reach the scan."""
+        if name == "monitor_lines" and self._has_only_monitor_files():
+            return read_monitor_files(self.spark, f"{self.folder}/daily")
         rows = self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
-        cores = self.spark.sparkContext.defaultParallelism
-        if name in _SPREAD_KEYS and len(rows.inputFiles()) < cores:
-            # Text compresses so well that a file too small to split can hold minutes of work.
-            # A large table has more files than there are cores and is never shuffled here.
-            return rows.repartition(cores, *map(F.expr, _SPREAD_KEYS[name]))
-        return rows
+        return spread_if_few_files(rows, DELIVERY_KEYS[name]) if name in DELIVERY_KEYS else rows
 
     def relation(self, name: str) -> str:
         """What to write after FROM to read the table in SQL."""
         return "parquet.`{}`".format(self.path(name).replace("`", "``"))
+
+    def _has_only_monitor_files(self) -> bool:
+        home = Folder(self.spark, self.folder)
+        return home.has("daily") and not home.has("monitor_lines.parquet")

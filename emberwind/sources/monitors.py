@@ -39,8 +39,7 @@ LINE_SCHEMA = struct_of(
 READING_COLUMNS = ["date", *LINE_SCHEMA.names[1:]]
 MISSING_MARKS = ("", "N/A")
 FILE_PATH_FORMAT = "'daily/'yyyy'/'yyyyMMdd'/daily_data_v2.dat'"
-# A large day is written by several tasks, split at multiples of this line id.
-MAX_LINES_PER_PART = 1_000_000
+MAX_LINES_PER_PART = 250_000
 
 _CHECKED_NUMBERS = ("aqi", "latitude", "longitude")
 
@@ -62,6 +61,13 @@ def lines_of_days(lines: DataFrame, ranges: Iterable[DateRange]) -> DataFrame:
     return lines.where(any_of([F.lit(False), *(F.col("file_path").between(*b) for b in bounds)]))
 
 
+def file_parts(lines: DataFrame) -> list[Column | str]:
+    """Keys that keep the lines of a file together, but cut a large landed file into parts."""
+    if "line_id" not in lines.columns:
+        return ["file_path"]
+    return ["file_path", F.floor(F.col("line_id") / MAX_LINES_PER_PART)]
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each line's typed `READING_COLUMNS` and its `outcome`: 'accepted' or why it is not."""
     parts = F.col("_parts")
@@ -105,13 +111,13 @@ def read_monitor_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_monitor_files(lines: DataFrame, root: str) -> None:
-    """Lay landed lines out as text files under the new folder `root`, one folder per file day."""
+    """Lay lines out as text files under the new folder `root`, one folder per file day."""
     folders = {"year": "yyyy", "month": "MM", "day": "yyyyMMdd"}
-    part = F.floor(F.col("line_id") / MAX_LINES_PER_PART).alias("part")
     (
-        fan_out(lines.select("line", file_day("file_path").alias("date"), part), ["date", "part"])
+        fan_out(lines, file_parts(lines))
+        .withColumn("date", file_day("file_path"))
         .withColumns({name: F.date_format("date", form) for name, form in folders.items()})
-        .drop("date", "part")
+        .select("line", *folders)
         .write.partitionBy(*folders)
         .text(root)
     )

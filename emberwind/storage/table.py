@@ -183,6 +183,8 @@ class Table:
 
     def upsert(self, updates: DataFrame, keys: Sequence[str]) -> None:
         """Replace the stored rows that have a key of the updates, and add the other updates."""
+        if not updates.groupBy(*keys).count().where("count > 1").isEmpty():
+            raise ValueError(f"the updates for {self.path} repeat a key of {list(keys)}")
         self.merge(updates, lambda stored, rows: upsert(stored, rows, keys))
 
     def compact(self) -> None:

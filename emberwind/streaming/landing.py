@@ -43,7 +43,7 @@ def replay(
     The rows arrive in the landing folder in waves of about equal size, oldest first. After each
     wave the job starts from its checkpoint, catches up and stops, as a scheduled stream would.
     """
-    home, run = Folder(spark, landing), uuid4().hex
+    home, run, session = Folder(spark, landing), uuid4().hex, _stream_session(spark)
     for name, rows in feeds.items():
         _write_waves(rows, f"{landing}/_waiting/{run}/{name}", waves)
     for wave in range(waves):
@@ -51,10 +51,20 @@ def replay(
             waiting = f"_waiting/{run}/{name}"
             if f"wave={wave}" in home.names(waiting):
                 home.move(f"{waiting}/wave={wave}", f"{name}/{run}-{wave}")
-        streams = (read_landing(spark, landing, name) for name in feeds)
+        streams = (read_landing(session, landing, name) for name in feeds)
         job(*streams).trigger(availableNow=True).start().awaitTermination()
 
 
+def _stream_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session with one state partition per core; each costs files in every batch."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return session
+
+
 def _write_waves(rows: DataFrame, folder: str, waves: int) -> None:
     age = epoch_seconds(F.col("fetched_at")) if "fetched_at" in rows.columns else F.col("line_id")
     shares = [(wave + 1) / waves for wave in range(waves)]

@@ -7,6 +7,7 @@ import pytest
 from emberwind.jobs import ingest, quarantine
 from emberwind.schemas import FIRE_MEASURES
 from emberwind.sources import monitors
+from emberwind.sources.inputs import Inputs
 from tests import builders as make
 from tests.builders import TODAY, at, day
 from tests.comparison import assert_rows
@@ -25,6 +26,15 @@ def test_monitor_files_are_dated_by_their_folder(spark, tmp_path):
     assert_rows(readings.select("date", "aqsid", "site_name", "aqi"), [(day(-1), "007", None, 40)])
 
 
+def test_raw_monitor_files_can_stand_in_for_landed_lines(inputs_of, warehouse, tmp_path):
+    lines = [make.reading(1, day(-1), 40), make.reading(2, day(-1826), 90)]
+    landed, raw = inputs_of(locations=CITY, monitor_lines=lines), tmp_path / "raw"
+    landed.read("locations").write.parquet(f"{raw}/locations.parquet")
+    monitors.write_monitor_files(landed.read("monitor_lines"), f"{raw}/daily")
+    ingest.backfill_aqi(Inputs(landed.spark, str(raw)), warehouse, TODAY)
+    assert_rows(warehouse.read("aqi_daily").select("date", "aqi"), [(day(-1), 40)])
+
+
 def test_a_monitor_serves_every_city_in_range_and_borrows_a_missing_name(inputs_of, warehouse):
     inputs = inputs_of(
         locations=[("West", "34", "-118.4"), ("East", "34", "-117.6"), ("Far", "36", "-118")],

@@ -65,6 +65,11 @@ def test_empty_overwrite_empties_the_table_unless_told_not_to(table, frame):
     assert table.read().columns == ["city", "date"] and table.read().isEmpty()
 
 
+def test_upsert_refuses_ambiguous_updates(table, frame):
+    with pytest.raises(ValueError, match="repeat a key"):
+        table.upsert(frame(SCHEMA, [("a", JANUARY, 7), ("a", JANUARY, 8)]), ["city", "date"])
+
+
 def test_partial_writes_refuse_other_columns(table, frame):
     with pytest.raises(ValueError, match="has the columns"):
         table.append(frame("date date, other int", []))
