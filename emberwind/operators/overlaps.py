@@ -66,18 +66,22 @@ def _summarise(boxes: DataFrame, axes: Axes) -> DataFrame:
     The stretch runs from the first end of a box to the last start of one. If it is empty, all
     boxes overlap on that axis.
     """
-    extents = [F.col(high) - F.col(low) for low, high in axes]
+    wanted = []
+    for low, high in axes:
+        # This power mean is pulled up by a few huge boxes, which bounds the mean number of copies.
+        typical = F.pow(F.avg(F.pow(F.col(high) - F.col(low), len(axes))), 1 / len(axes))
+        stretch = F.max(low) - F.min(high)
+        fitting = F.try_divide(stretch, CELL_TO_BOX_RATIO * typical)
+        wanted.append(F.when(stretch > 0, F.least(fitting, F.lit(MAX_CUTS_PER_AXIS))))
+
     stretches = []
     for index, (low, high) in enumerate(axes):
-        start, end = F.min(high), F.max(low)
-        # This power mean is pulled up by a few huge boxes, which bounds the mean number of copies.
-        typical = F.pow(F.avg(F.pow(extents[index], len(axes))), 1 / len(axes))
-        wanted = F.try_divide(end - start, CELL_TO_BOX_RATIO * typical)
-        slabs = F.greatest(F.floor(F.least(wanted, F.lit(MAX_CUTS_PER_AXIS))), F.lit(2))
+        # Even a tight cell must be cut, so the axes with the most room are at least halved.
+        at_least = F.when(2 * wanted[index] >= F.array_max(F.array(*wanted)), 2).otherwise(1)
         stretches += [
-            start.alias(f"_start{index}"),
-            end.alias(f"_end{index}"),
-            F.when(end > start, slabs).otherwise(1).alias(f"_slabs{index}"),
+            F.min(high).alias(f"_start{index}"),
+            F.max(low).alias(f"_end{index}"),
+            F.greatest(F.floor(wanted[index]), at_least).alias(f"_slabs{index}"),
         ]
     return boxes.groupBy("_cell").agg(
         F.count("*").alias("_boxes"), F.min("_node").alias("_first_node"), *stretches
@@ -94,8 +98,8 @@ def _is_hub(axes: Axes) -> Column:
 def _cut(members: DataFrame, axes: Axes) -> DataFrame:
     """Copy each box to the subcells that it touches.
 
-    The box that ends first and the one that starts last are always parted, so every subcell is
-    smaller than its cell. Subcells whose hashes collide are treated as one, which does no harm.
+    A cut parts the box that ends first from the one that starts last, so every subcell is smaller
+    than its cell. Subcells whose hashes collide are treated as one, which does no harm.
     """
     for index, ends in enumerate(axes):
         start, end, slabs = (F.col(f"_{name}{index}") for name in ("start", "end", "slabs"))

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberwind.functions.logic import nulls_last
+from emberwind.functions.logic import all_of, nulls_last
 from emberwind.functions.text import strip_whitespace
 from emberwind.operators.picking import first_per_group
 from emberwind.operators.rows import conform
@@ -28,11 +28,21 @@ def from_monitor_lines(lines: DataFrame, cities: DataFrame, days: Iterable[DateR
 def worst_reading(matched: DataFrame) -> DataFrame:
     """Per city and day the reading with the highest AQI. A name it lacks comes from the next."""
     rank = F.struct(-F.col("aqi"), *nulls_last(*_NAMES), "latitude", "longitude", "distance_km")
-    named = (F.min(F.when(F.isnotnull(name), F.col("rank")))[name].alias(name) for name in _NAMES)
+    fully_named = F.col("fully_named")
+
+    def first_where(condition: Column) -> Column:
+        # Nearly all readings are fully named, and all four picks share their one aggregate.
+        among_others = F.min(F.when(~fully_named & condition, F.col("rank")))
+        return F.least(F.min(F.when(fully_named, F.col("rank"))), among_others)
+
     return (
-        matched.withColumn("rank", rank)
+        matched.withColumns({"rank": rank, "fully_named": all_of(map(F.isnotnull, _NAMES))})
         .groupBy("date", "city")
-        .agg(F.max("aqi").alias("aqi"), F.min("rank").alias("worst"), *named)
+        .agg(
+            F.max("aqi").alias("aqi"),
+            first_where(F.lit(True)).alias("worst"),
+            *(first_where(F.isnotnull(name))[name].alias(name) for name in _NAMES),
+        )
         .select("*", "worst.latitude", "worst.longitude", "worst.distance_km")
         .select(*AQI_DAILY.names)
     )

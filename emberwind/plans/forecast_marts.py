@@ -12,6 +12,13 @@ from emberwind.plans.outlooks import ISSUED, newest_aqi_issue, newest_fire_issue
 from emberwind.schemas import CITY_DAY, FIRE_LABELS, FIRE_MEASURES
 from emberwind.storage.scratch import materialize
 
+# The features that the mart publishes, in order.
+SHOWN_FEATURES = """
+    city date season incident_count total_acres max_acres
+    most_common_incident most_common_agency most_common_source
+    wildfire_risk_score aqi aqi_parameter aqi_range
+""".split()
+
 
 def forecast_features(fire_outlook: DataFrame, aqi_outlook: DataFrame) -> DataFrame:
     """Each forecast fire day, once per pollutant forecast for it, with season, risk and range."""
@@ -41,11 +48,7 @@ def forecast_analytics(features: DataFrame) -> DataFrame:
 def flagged_days(features: DataFrame) -> DataFrame:
     """The daily columns of the mart."""
     incidents, acres, risk = map(F.col, ("incident_count", "total_acres", "wildfire_risk_score"))
-    shown = features.select(
-        *(*CITY_DAY, "season", "incident_count", "total_acres", "max_acres", *FIRE_LABELS),
-        *("wildfire_risk_score", "aqi", "aqi_parameter", "aqi_range"),
-    )
-    return shown.withColumns(
+    return features.select(*SHOWN_FEATURES).withColumns(
         {
             **fire.fire_flags(incidents, acres),
             **fire.smoke_flags(F.col("aqi"), risk),

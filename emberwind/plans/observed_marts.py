@@ -11,29 +11,34 @@ from pyspark.sql import functions as F
 from emberwind.functions import air, fire, weather
 from emberwind.functions.dates import date_parts, month_number, season
 from emberwind.operators.running import Running, with_running
-from emberwind.schemas import CITY_DAY, DAILY_TABLES, FIRE_LABELS, FIRE_MEASURES, WEATHER_MEASURES
+from emberwind.schemas import CITY_DAY, DAILY_TABLES
 from emberwind.storage.warehouse import Tables
 
 # The published columns of the feature model and of the history mart, in order.
-FEATURE_COLUMNS = [
-    *("city", "date", "latitude", "longitude", "year", "month", "day"),
-    *(name for name in WEATHER_MEASURES if not name.startswith("wind_")),
-    *("wind_speed_10m_max", "season", "is_rainy_day", "is_heavy_rain_day", "comfort_score"),
-    *("avg_aqi", "site_name", "parameter", "aqi_label"),
-    *(*FIRE_MEASURES, *FIRE_LABELS, "wildfire_risk_score", "weather_type"),
-]
-HISTORY_COLUMNS = [
-    *("city", "date", "year", "month", "season"),
-    *("temp_max", "temp_mean", "temp_min", "wind_speed_10m_max", "uv_index_max"),
-    *("precipitation_sum", "weather_type", "weather_code", "comfort_score"),
-    *("avg_aqi", "aqi_parameter", "days_in_aqi_parameter_type", "aqi_label", "site_name"),
-    *(*FIRE_MEASURES, *FIRE_LABELS, "wildfire_risk_score", "area_incident_impact_score"),
-    *("abnormal_day_uv", "abnormal_day_temp_max", "abnormal_day_wind"),
-    *("heat_wave_day", "high_wind_day", "high_uv_day"),
-    *("high_incident_day", "high_wildfire_area_day"),
-    *("cumulative_incidents", "cumulative_wildfire_area"),
-    *("daily_impact_tier", "cumulative_high_impact_area"),
-]
+FEATURE_COLUMNS = """
+    city date latitude longitude year month day
+    temp_max temp_mean temp_min apparent_temp_max apparent_temp_mean apparent_temp_min
+    precipitation_sum rain_sum precipitation_hours
+    precipitation_probability_max precipitation_probability_mean precipitation_probability_min
+    weather_code uv_index_max uv_index_clear_sky_max wind_speed_10m_max
+    season is_rainy_day is_heavy_rain_day comfort_score
+    avg_aqi site_name parameter aqi_label
+    incident_count total_acres avg_acres max_acres
+    most_common_incident most_common_agency most_common_source
+    wildfire_risk_score weather_type
+""".split()
+HISTORY_COLUMNS = """
+    city date year month season
+    temp_max temp_mean temp_min wind_speed_10m_max uv_index_max
+    precipitation_sum weather_type weather_code comfort_score
+    avg_aqi aqi_parameter days_in_aqi_parameter_type aqi_label site_name
+    incident_count total_acres avg_acres max_acres
+    most_common_incident most_common_agency most_common_source
+    wildfire_risk_score area_incident_impact_score
+    abnormal_day_uv abnormal_day_temp_max abnormal_day_wind
+    heat_wave_day high_wind_day high_uv_day high_incident_day high_wildfire_area_day
+    cumulative_incidents cumulative_wildfire_area daily_impact_tier cumulative_high_impact_area
+""".split()
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from emberwind.operators.picking import last_per_group
 from emberwind.operators.running import as_of_join, versions
 from emberwind.periods import BACKFILL_DAYS, backfill_window
-from emberwind.schemas import CITY_DAY, WEATHER_DAILY, WEATHER_KEY, WEATHER_MEASURES
+from emberwind.schemas import CITY_DAY, WEATHER_DAILY, WEATHER_KEY
 from emberwind.sources import aqi_polls, weather
 from emberwind.sources.weather import DELIVERY_ORDER, delivered_days
 
@@ -19,12 +19,10 @@ ARCHIVE_REQUEST_DAYS = 365
 
 # Polled temperatures, rain amounts, wind speed and UV are stored with two decimals.
 POLLED_DECIMALS = 2
-ROUNDED_MEASURES = [
-    *(name for name in WEATHER_MEASURES if "temp_" in name or name.startswith("uv_")),
-    "precipitation_sum",
-    "rain_sum",
-    "wind_speed_10m_max",
-]
+ROUNDED_MEASURES = """
+    temp_max temp_mean temp_min apparent_temp_max apparent_temp_mean apparent_temp_min
+    precipitation_sum rain_sum wind_speed_10m_max uv_index_max uv_index_clear_sky_max
+""".split()
 # The measures shown beside live air quality, and those whose revisions are tracked.
 HEADLINE_MEASURES = ["temp_max", "wind_speed_10m_max", "precipitation_sum"]
 TRACKED_MEASURES = ["temp_max", "temp_mean", "temp_min", "precipitation_sum", "wind_speed_10m_max"]

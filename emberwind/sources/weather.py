@@ -13,9 +13,12 @@ from emberwind.sources.deliveries import accepted, inspect_deliveries
 
 # The service's name for each stored measure; only the temperatures differ.
 SERVICE_NAMES = {name: name for name in WEATHER_MEASURES} | {
-    f"{stored}_{statistic}": f"{service}_{statistic}"
-    for stored, service in (("temp", "temperature_2m"), ("apparent_temp", "apparent_temperature"))
-    for statistic in ("max", "mean", "min")
+    "temp_max": "temperature_2m_max",
+    "temp_mean": "temperature_2m_mean",
+    "temp_min": "temperature_2m_min",
+    "apparent_temp_max": "apparent_temperature_max",
+    "apparent_temp_mean": "apparent_temperature_mean",
+    "apparent_temp_min": "apparent_temperature_min",
 }
 _MEASURE_ARRAYS = dict.fromkeys(SERVICE_NAMES.values(), ArrayType(DOUBLE))
 BODY = struct_of(daily=struct_of(time=ArrayType(TEXT), **_MEASURE_ARRAYS))
