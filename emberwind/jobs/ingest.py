@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from emberwind.operators.rows import conform
 from emberwind.periods import DateRange, backfill_window
 from emberwind.plans import aqi_daily, fire_daily, weather_daily
-from emberwind.plans.observed_marts import DailyTables
+from emberwind.plans.daily_tables import DailyTables
 from emberwind.schemas import AQI_DAILY, CITY_DAY, WEATHER_DAILY, WEATHER_KEY
 from emberwind.session import run_together
 from emberwind.sources.locations import valid_cities

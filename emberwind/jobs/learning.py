@@ -12,7 +12,7 @@ from emberwind.models import fire_day, next_day_aqi
 from emberwind.models.store import save_model
 from emberwind.models.two_stage import TwoStageModel
 from emberwind.periods import DateRange
-from emberwind.plans.observed_marts import DailyTables
+from emberwind.plans.daily_tables import DailyTables
 from emberwind.session import run_together
 from emberwind.storage.scratch import materialize
 from emberwind.storage.warehouse import Tables, Warehouse

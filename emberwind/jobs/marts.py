@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from emberwind.jobs.snapshots import SNAPSHOTS, snapshot_time, take_snapshot
 from emberwind.operators.rows import union_all
 from emberwind.plans import dashboards, forecast_marts, observed_marts, quality
-from emberwind.plans.observed_marts import DailyTables
+from emberwind.plans.daily_tables import DailyTables
 from emberwind.schemas import CITY_DAY, DAILY_TABLES, OUTLOOK_TABLES
 from emberwind.session import run_together
 from emberwind.storage.scratch import staged

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from emberwind.operators.rows import union_all
 from emberwind.operators.scaling import spreads
-from emberwind.plans.observed_marts import DailyTables
+from emberwind.plans.daily_tables import DailyTables
 from emberwind.storage.scratch import materialize
 
 # Each value of a city's profile, and the column of the daily tables that it is the mean of.

@@ -11,8 +11,7 @@ from emberwind.functions.numbers import clamp
 from emberwind.models import features
 from emberwind.operators.series import day_window
 from emberwind.plans.aqi_forecast import AQI_BOUNDS
-from emberwind.plans.observed_marts import DailyTables
-from emberwind.plans.trends import air_and_fire_days
+from emberwind.plans.daily_tables import DailyTables, air_and_fire_days
 from emberwind.schemas import CITY_DAY
 
 # Each feature is a signal's mean over so many days, or all, up to the eve of the predicted day.

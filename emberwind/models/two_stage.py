@@ -29,7 +29,7 @@ from emberwind.operators.seasonal import forecast_days
 from emberwind.periods import DateRange, years_before
 from emberwind.plans.aqi_daily import pollutant_peaks
 from emberwind.plans.aqi_forecast import AQI_BOUNDS, HISTORY_YEARS
-from emberwind.plans.observed_marts import DailyTables
+from emberwind.plans.daily_tables import DailyTables
 from emberwind.session import run_together
 from emberwind.storage.scratch import materialize
 

@@ -13,8 +13,8 @@ from emberwind.operators.proximity import proximity_graph
 from emberwind.operators.rows import union_all, union_tagged
 from emberwind.operators.series import streaks
 from emberwind.operators.spatial import radius_subtotals
+from emberwind.plans.daily_tables import DailyTables
 from emberwind.plans.matching import MONITOR_RADIUS_KM
-from emberwind.plans.observed_marts import DailyTables
 from emberwind.schemas import CITY_DAY
 from emberwind.sources.monitors import valid_readings
 from emberwind.sources.perimeters import mapped_perimeters, with_fire_date

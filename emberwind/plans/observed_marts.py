@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberwind.functions import air, fire, weather
 from emberwind.functions.dates import date_parts, month_number, season
 from emberwind.operators.running import Running, with_running
-from emberwind.schemas import CITY_DAY, DAILY_TABLES
-from emberwind.storage.warehouse import Tables
+from emberwind.plans.daily_tables import DailyTables, has_complete_weather
+from emberwind.schemas import CITY_DAY
 
 # The published columns of the feature model and of the history mart, in order.
 FEATURE_COLUMNS = """
@@ -41,29 +40,6 @@ HISTORY_COLUMNS = """
 """.split()
 
 
-@dataclass(frozen=True)
-class DailyTables:
-    """The three daily tables, which most marts and reports read together."""
-
-    weather: DataFrame
-    aqi: DataFrame
-    fire: DataFrame
-
-    @classmethod
-    def read(cls, tables: Tables) -> DailyTables:
-        """The daily tables of an input folder or a warehouse."""
-        return cls(*map(tables.read, DAILY_TABLES))
-
-    def by_name(self) -> dict[str, DataFrame]:
-        """The tables under their stored names."""
-        return dict(zip(DAILY_TABLES, (self.weather, self.aqi, self.fire)))
-
-
-def has_complete_weather() -> Column:
-    """Whether a weather row has what it takes for its day to enter the marts."""
-    return F.expr("temp_mean IS NOT NULL AND precipitation_sum IS NOT NULL")
-
-
 def daily_features(daily: DailyTables) -> DataFrame:
     """Each complete weather row with its day's fires, once per site and pollutant of that day.
 

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from emberwind.functions import air, fire, weather
 from emberwind.functions.dates import season
 from emberwind.operators.picking import last_per_group, top_per_group
-from emberwind.operators.rows import union_all
 from emberwind.operators.running import with_rank
 from emberwind.operators.series import day_window
-from emberwind.plans.aqi_daily import daily_peaks, measured
-from emberwind.plans.observed_marts import DailyTables, has_complete_weather
+from emberwind.plans.aqi_daily import daily_peaks
+from emberwind.plans.daily_tables import DailyTables, air_and_fire_days, has_complete_weather
 from emberwind.schemas import CITY_DAY
 from emberwind.sources.fire_pages import history_features
 from emberwind.sources.monitors import valid_readings
@@ -31,12 +30,6 @@ SKETCH_LOG2_SIZE = 14
 _CATEGORY_NAMES = ("good", "moderate", "sensitive", "unhealthy", "very_unhealthy", "hazardous")
 
 
-def air_and_fire_days(aqi_daily: DataFrame, fire_daily: DataFrame) -> DataFrame:
-    """One row per city-day of either table: highest `aqi`, `incident_count` and `total_acres`."""
-    peaks = (F.max(name).alias(name) for name in ("aqi", "incident_count", "total_acres"))
-    return union_all([measured(aqi_daily), fire_daily]).groupBy(*CITY_DAY).agg(*peaks)
-
-
 def season_summary(daily: DailyTables) -> DataFrame:
     """Weather, air and fires per city, calendar year and season."""
     position = ["latitude", "longitude"]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emberwind.jobs import quarantine
 from emberwind.periods import backfill_window
 from emberwind.plans import quality, weather_daily
-from emberwind.plans.observed_marts import DailyTables
+from emberwind.plans.daily_tables import DailyTables
 from emberwind.queries import DEFAULT_RUN_DATE
 from emberwind.schemas import DAILY_TABLES, OUTLOOK_TABLES
 from emberwind.sources.inputs import Inputs

@@ -11,7 +11,7 @@ from emberwind.models.city_clusters import city_profiles, cluster_cities
 from emberwind.models.impact_weights import fit_impact_weights
 from emberwind.periods import DateRange, quarter_to_date, years_before
 from emberwind.plans.aqi_forecast import HISTORY_YEARS
-from emberwind.plans.observed_marts import DailyTables
+from emberwind.plans.daily_tables import DailyTables
 from emberwind.queries import DEFAULT_RUN_DATE
 from emberwind.sources.inputs import Inputs
 from emberwind.storage.warehouse import Warehouse

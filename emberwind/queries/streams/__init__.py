@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from emberwind.jobs.quarantine import load_locations
-from emberwind.schemas import CITY_DAY, WEATHER_DAILY
+from emberwind.schemas import CITY_DAY
 from emberwind.sources.inputs import Inputs
 from emberwind.storage.warehouse import Warehouse
 from emberwind.streaming import air, fire, weather
@@ -22,8 +22,7 @@ from emberwind.streaming.landing import replay
 
 def stream_weather_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily weather from a stream of polls, the last delivery of a day winning."""
-    warehouse = _play(spark, data_dir, weather.upsert_days, "weather_responses")
-    return warehouse.read("live_weather").select(*WEATHER_DAILY.names)
+    return _play(spark, data_dir, weather.upsert_days, "weather_responses").read("weather_daily")
 
 
 def stream_aqi_append(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from emberwind.plans import events, trends
-from emberwind.plans.observed_marts import DailyTables
+from emberwind.plans.daily_tables import DailyTables
 from emberwind.queries import DEFAULT_RUN_DATE
 from emberwind.sources.inputs import Inputs
 

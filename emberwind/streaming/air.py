@@ -24,17 +24,20 @@ from emberwind.streaming.sinks import (
     fold_into,
     table_writer,
     upsert_into,
+    write_helper,
 )
 
 # High polls belong to one alert while each follows the last by less than this.
 ALERT_GAP = timedelta(hours=36)
 
+_append_new_responses = append_unseen(["response_id"])
+
 
 def append_polls(responses: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append each poll's worst pollutant to `live_aqi_polls`, once however often it lands."""
 
     def step(observations: DataFrame, table: Table) -> None:
-        append_unseen(aqi_daily.worst_pollutant_per_poll(observations), table, ["response_id"])
+        _append_new_responses(aqi_daily.worst_pollutant_per_poll(observations), table)
 
     observations = aqi_daily.dated_observations(responses)
     return table_writer(observations, warehouse.table("live_aqi_polls"), step)
@@ -108,10 +111,10 @@ def alerts(responses: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     high = poll_peaks(responses).where(F.col("aqi") > HIGH_AQI).drop("parameter")
 
     def step(polls: DataFrame, table: Table) -> None:
-        log = warehouse.table("live_high_polls").noting(table.notes)
         this_batch = F.lit(batch_number(table)).cast("bigint")
-        if not log.has_noted(table.notes):
-            append_unseen(polls.distinct().withColumn("batch", this_batch), log, ["response_id"])
+        entries = polls.distinct().withColumn("batch", this_batch)
+        log = warehouse.table("live_high_polls")
+        write_helper(log, table, entries, _append_new_responses)
         new = _spans_per_day(log.read(log.periods_of(polls)).where(F.col("batch") == this_batch))
         table.create(new.schema)
         reach = polls.agg((F.min("fetched_at") - F.lit(ALERT_GAP)).cast("date")).first()[0]

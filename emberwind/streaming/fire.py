@@ -14,7 +14,7 @@ from emberwind.storage.scratch import staged
 from emberwind.storage.table import Table
 from emberwind.storage.warehouse import Warehouse
 from emberwind.streaming.landing import LANDING_DELAY
-from emberwind.streaming.sinks import fold_into, table_writer
+from emberwind.streaming.sinks import append_all, fold_into, table_writer, write_helper
 
 FIRE_KEY = [*CITY_DAY, "incident_name", "discovered_ms"]
 
@@ -27,9 +27,8 @@ def upsert_days(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """
 
     def step(parsed: DataFrame, table: Table) -> None:
-        held = warehouse.table("live_fire_pages").noting(table.notes)
-        if not held.has_noted(table.notes):
-            held.append(parsed)
+        held = warehouse.table("live_fire_pages")
+        write_helper(held, table, parsed, append_all)
         # Only with a shuffle of its own on this side can a hot city-day be split in the join.
         touched = parsed.select("city", "request_date").distinct().hint("rebalance")
         known = held.read(held.periods_of(parsed)).join(touched, touched.columns, "left_semi")
@@ -79,8 +78,7 @@ def announce_fires(
         .dropDuplicatesWithinWatermark(FIRE_KEY)
         .select(*FIRE_KEY)
     )
-    table = warehouse.table("live_new_fires")
-    return table_writer(fires, table, lambda batch, target: target.append(batch))
+    return table_writer(fires, warehouse.table("live_new_fires"), append_all)
 
 
 def timeliness(fires: DataFrame) -> DataFrame:

@@ -52,11 +52,26 @@ def upsert_into(keys: Sequence[str]) -> BatchStep:
     return lambda batch, table: table.upsert(batch, keys)
 
 
-def append_unseen(rows: DataFrame, table: Table, keys: Sequence[str]) -> None:
-    """Append the rows whose key is not stored yet. Copies of a row must share its period."""
-    table.create(rows.schema)
-    stored = table.read(table.periods_of(rows))
-    table.append(rows.join(stored, list(keys), "left_anti"))
+def append_all(batch: DataFrame, table: Table) -> None:
+    """The step that appends every row."""
+    table.append(batch)
+
+
+def append_unseen(keys: Sequence[str]) -> BatchStep:
+    """A step that appends the rows whose key is not stored yet. Copies must share their period."""
+
+    def step(batch: DataFrame, table: Table) -> None:
+        table.create(batch.schema)
+        stored = table.read(table.periods_of(batch))
+        table.append(batch.join(stored, list(keys), "left_anti"))
+
+    return step
+
+
+def write_helper(helper: Table, table: Table, batch: DataFrame, step: BatchStep) -> None:
+    """Within a step on `table`, first run a step on a helper table, also once per batch."""
+    if not helper.has_noted(table.notes):
+        step(batch, helper.noting(table.notes))
 
 
 def batch_number(table: Table) -> int:

@@ -9,20 +9,31 @@ from pyspark.sql.streaming import DataStreamWriter
 from emberwind.operators.rows import union_all
 from emberwind.plans import weather_daily
 from emberwind.plans.weather_daily import HEADLINE_MEASURES
+from emberwind.schemas import WEATHER_DAILY, WEATHER_KEY
 from emberwind.sources.aqi_polls import poll_peaks
 from emberwind.sources.weather import DELIVERY_ORDER, delivered_days, fetch_day_weather
+from emberwind.storage.scratch import staged
+from emberwind.storage.table import Table
 from emberwind.storage.warehouse import Warehouse
-from emberwind.streaming.sinks import fold_into, table_writer, upsert_into
+from emberwind.streaming.sinks import fold_into, table_writer, upsert_into, write_helper
 
 
 def upsert_days(responses: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep the last delivery of each polled day in `live_weather`.
+    """Keep `weather_daily` current: each polled day follows its last delivery.
 
-    Rows remember their delivery, so an older one that lands later never overwrites a newer one.
+    `live_weather` remembers which delivery that was, so an older one that lands later never
+    overwrites a newer one.
     """
-    days = weather_daily.round_polled(delivered_days(responses, "recent").drop("feed"))
-    latest = fold_into(weather_daily.latest_deliveries)
-    return table_writer(days, warehouse.table("live_weather"), latest)
+
+    def step(days: DataFrame, table: Table) -> None:
+        latest = warehouse.table("live_weather")
+        write_helper(latest, table, days, fold_into(weather_daily.latest_deliveries))
+        winners = latest.read(latest.periods_of(days)).join(days, "response_id", "left_semi")
+        with staged(weather_daily.round_polled(winners).select(*WEATHER_DAILY.names)) as updates:
+            table.upsert(updates, WEATHER_KEY)
+
+    delivered = delivered_days(responses, "recent").drop("feed")
+    return table_writer(delivered, warehouse.table("weather_daily"), step)
 
 
 def current_conditions(

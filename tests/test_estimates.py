@@ -10,7 +10,7 @@ from emberwind.models import fire_day, next_day_aqi
 from emberwind.models.city_clusters import PROFILE, cluster_cities
 from emberwind.models.store import load_model
 from emberwind.models.two_stage import TwoStageModel
-from emberwind.plans.observed_marts import DailyTables
+from emberwind.plans.daily_tables import DailyTables
 from emberwind.queries import models, trends
 from emberwind.queries.catalog import statement
 from emberwind.sources.inputs import Inputs

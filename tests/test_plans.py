@@ -6,6 +6,7 @@ import pytest
 
 from emberwind.jobs import marts
 from emberwind.operators.joins import BROADCAST_LIMIT_SETTING, SALT_ROWS_SETTING, salted_join
+from emberwind.operators.spatial import radius_join
 from emberwind.periods import backfill_window
 from emberwind.plans import (
     aqi_daily,
@@ -89,6 +90,18 @@ def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark, configure):
     assert len({task for key, task in placed if key == 0}) > 1
 
 
+def test_a_crowded_cell_is_split_when_cities_are_not_broadcast(spark, configure, capsys):
+    configure(BROADCAST_LIMIT_SETTING, "0")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    points = spark.range(20_000).selectExpr("35 + id / 1e7 AS latitude", "-112D AS longitude")
+    cities = spark.range(50).selectExpr("id", "double(id) AS latitude", "-112D AS longitude")
+    pairs = radius_join(points, cities, 60.0)
+    assert len(tuples(pairs)) == 20_000
+    pairs.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_top_fires_are_limited_before_the_shuffle(plan_of):
     plan = plan_of(lambda inputs: trends.largest_fires(inputs.read("fire_history_pages")))
     assert re.search("WindowGroupLimit.*Partial", plan)

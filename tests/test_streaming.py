@@ -35,7 +35,7 @@ def high_poll(response_id, hour):
 def test_an_older_delivery_that_lands_later_changes_nothing(deliver, warehouse):
     deliver("weather", make.weather_poll(1, "Alder", at(9), [TODAY], temp_max=[None]))
     deliver("weather", make.weather_poll(2, "Alder", at(3), [TODAY], temp_max=[30]))
-    assert_rows(warehouse.read("live_weather").select("temp_max"), [(None,)])
+    assert_rows(warehouse.read("weather_daily").select("temp_max"), [(None,)])
 
 
 def test_a_response_that_lands_again_is_not_appended_again(deliver, warehouse):
@@ -88,6 +88,22 @@ def test_a_crash_neither_loses_nor_doubles_a_batch(
     assert_rows(warehouse.read("live_monitor_aqi").select("readings", "line_id"), [(2, 1)])
 
 
+def test_a_crash_between_the_log_and_the_alerts_counts_the_poll_once(deliver, warehouse):
+    write = Table.replace_periods
+
+    def crash_on_alerts(table, *arguments):
+        if table.path.endswith("live_aqi_alerts"):
+            raise RuntimeError("cluster lost")
+        write(table, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Table, "replace_periods", crash_on_alerts)
+        deliver("aqi-alerts", high_poll(1, 0))
+    assert warehouse.read("live_high_polls").count() == 1
+    deliver("aqi-alerts", high_poll(1, 0))
+    assert_rows(warehouse.read("live_aqi_alerts").select("polls"), [(1,)])
+
+
 @pytest.mark.parametrize(
     ("stream", "query", "result"),
     [
