@@ -59,7 +59,8 @@ def spread_if_few_files(rows: DataFrame, keys: Sequence[Column | str]) -> DataFr
     more files than the cluster has cores and is left as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or not 0 < len(rows.inputFiles()) < cores:
+    # The files are counted in the JVM; `inputFiles()` would fetch millions of names one by one.
+    if rows.isStreaming or not 0 < len(rows._jdf.inputFiles()) < cores:
         return rows
     return rows.repartition(cores, *keys)
 

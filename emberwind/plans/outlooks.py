@@ -25,7 +25,9 @@ def newest_fire_issue(fire_outlook: DataFrame) -> DataFrame:
 
 def newest_aqi_issue(aqi_outlook: DataFrame) -> DataFrame:
     """Like `newest_fire_issue`, per city, date and pollutant."""
-    return last_per_group(aqi_outlook, [*CITY_DAY, "parameter"], nulls_last(ISSUED))
+    # A city-day has one row per issue, so it can stay together and be joined without a new shuffle.
+    by_city_day = aqi_outlook.repartition(*CITY_DAY)
+    return last_per_group(by_city_day, [*CITY_DAY, "parameter"], nulls_last(ISSUED))
 
 
 def fire_revisions(fire_outlook: DataFrame) -> DataFrame:
