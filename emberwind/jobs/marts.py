@@ -93,10 +93,10 @@ def build_check_snapshot(source: Tables, warehouse: Warehouse, run_date: date) -
     return warehouse.read("key_checks").withColumn("snapshots_taken", F.lit(taken))
 
 
-def is_one_refresh_behind(warehouse: Warehouse) -> bool:
-    """Whether each daily table has had exactly one write since the history mart was stored."""
+def history_lags_by(warehouse: Warehouse, writes: int) -> bool:
+    """Whether each daily table has had exactly so many writes since the history mart was stored."""
     mart = warehouse.table("historical_analytics")
-    return mart.has_noted(_built_from(warehouse, writes_ago=1))
+    return mart.has_noted(_built_from(warehouse, writes_ago=writes))
 
 
 def refresh_history_mart(warehouse: Warehouse, changes: DailyTables) -> None:
@@ -117,9 +117,10 @@ def refresh_history_mart(warehouse: Warehouse, changes: DailyTables) -> None:
             table = warehouse.table(name)
             return table.read(table.periods(since=earliest))
 
-        daily = DailyTables(*(recent(name).join(starts, redone, "semi") for name in DAILY_TABLES))
+        features = observed_marts.daily_features(DailyTables(*map(recent, DAILY_TABLES)))
         fresh = observed_marts.historical_analytics(
-            observed_marts.daily_features(daily), earlier=mart.read().join(starts, before, "semi")
+            features.where(F.col("date") >= earliest).join(starts, redone, "semi"),
+            earlier=mart.read().join(starts, before, "semi"),
         )
         kept = recent("historical_analytics").join(starts, redone, "anti")
         mart.replace_periods(mart.periods(since=earliest), kept.unionByName(fresh))

@@ -73,7 +73,7 @@ def historical_mart_refresh(
     """Merge the polls into the daily tables and redo only what they change in the history mart."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, target)
     ingest.adopt(inputs, warehouse, *DAILY_TABLES)
-    if not warehouse.table("historical_analytics").exists():
+    if not marts.history_lags_by(warehouse, writes=0):
         marts.build_history_mart(warehouse, warehouse)
     marts.refresh_history_mart(warehouse, ingest.refresh_daily_tables(inputs, warehouse))
     return warehouse.read("historical_analytics")
