@@ -58,6 +58,6 @@ def _same(got: object, wanted: object) -> bool:
 
 def _sort_key(row: tuple) -> tuple:
     """Text and dates first, so that noise in a number cannot change the order of unlike rows."""
-    numeric = [isinstance(value, (int, float)) for value in row]
-    exact = [repr(value) if not number else "" for value, number in zip(row, numeric)]
-    return exact, [float(f"{value:.7g}") if number else 0.0 for value, number in zip(row, numeric)]
+    labels = ["" if isinstance(value, (int, float)) else repr(value) for value in row]
+    numbers = [value for value in row if isinstance(value, (int, float))]
+    return labels, [float(f"{number:.7g}") for number in numbers], numbers
