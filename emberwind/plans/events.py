@@ -10,7 +10,7 @@ from emberwind.operators.components import connected_components
 from emberwind.operators.joins import salted_join
 from emberwind.operators.overlaps import overlap_links
 from emberwind.operators.proximity import proximity_graph
-from emberwind.operators.rows import union_all, union_tagged
+from emberwind.operators.rows import spread_if_few_files, union_all, union_tagged
 from emberwind.operators.series import streaks
 from emberwind.operators.spatial import radius_subtotals
 from emberwind.plans.daily_tables import DailyTables
@@ -119,6 +119,7 @@ def smoke_impact(perimeters: DataFrame, lines: DataFrame) -> DataFrame:
     """Per large perimeter, the monitor readings around its centre before and after discovery."""
     large = F.col("acres") >= SMOKE_MIN_ACRES
     fires = mapped_perimeters(perimeters).where(large & F.isnotnull("fire_date"))
+    fires = spread_if_few_files(fires, ["perimeter_id"])
     shifts = F.explode(F.sequence(F.lit(-SMOKE_DAYS), F.lit(SMOKE_DAYS - 1)))
     fire_days = fires.withColumn("shift", shifts).selectExpr(
         "perimeter_id",
