@@ -4,28 +4,40 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 BROADCAST_LIMIT_SETTING = "spark.emberwind.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
 SALT_ROWS_SETTING = "spark.emberwind.rowsPerSalt"
 DEFAULT_SALT_ROWS = 500_000
-# Any further key holds less than a ten-thousandth of the rows and is joined unsalted.
-MAX_SALTED_KEYS = 10_000
+
+
+def measured_bytes(rows: DataFrame) -> int:
+    """The size of the rows in memory, counted from the rows themselves."""
+    sizes = [_value_bytes(rows[field.name], field.dataType) for field in rows.schema]
+    return rows.agg(F.zeroifnull(F.sum(sum(sizes, F.lit(8))))).first()[0]
+
+
+def broadcast_limit(rows: DataFrame) -> int:
+    """The most bytes that the rows' session lets the library send to every executor."""
+    return _setting(rows, BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT)
+
+
+def rows_per_salt(rows: DataFrame) -> int:
+    """How many rows of one key the rows' session lets meet in a task."""
+    return _setting(rows, SALT_ROWS_SETTING, DEFAULT_SALT_ROWS)
 
 
 def measured_side(rows: DataFrame) -> DataFrame:
-    """Mark flat rows for broadcast if they measure under the limit, else for a shuffle join.
+    """Mark rows for broadcast if they measure under the limit, else for a shuffle join.
 
     Spark's own estimate ignores that a side was exploded, so it is not trusted here. In a shuffle
     join, adaptive execution splits the partitions of hot keys.
     """
-    text = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = sum(text, F.lit(8 * (len(rows.columns) + 1)))
-    size = rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
-    limit = _setting(rows, BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT)
-    return F.broadcast(rows) if size <= limit else rows.hint("merge")
+    fits = measured_bytes(rows) <= broadcast_limit(rows)
+    return F.broadcast(rows) if fits else rows.hint("merge")
 
 
 def salted_join(
@@ -35,20 +47,31 @@ def salted_join(
 
     Adaptive execution does not split a hot key when the other side was just aggregated on it. So
     a large group's summary is copied, and its rows are dealt out to the copies by their hash,
-    which a retried task repeats exactly. `summary` is read twice.
+    which a retried task repeats exactly. `summary` is read several times, so store it first.
     """
-    parts = F.ceil(F.col(size) / _setting(rows, SALT_ROWS_SETTING, DEFAULT_SALT_ROWS))
+    parts = F.ceil(F.col(size) / rows_per_salt(rows))
     large = summary.select(*keys, parts.alias("_parts")).where("_parts > 1")
-    largest = F.broadcast(large.orderBy(F.desc("_parts"), *keys).limit(MAX_SALTED_KEYS))
     salt = F.zeroifnull(F.pmod(F.xxhash64(*rows.columns), F.col("_parts")))
     copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return (
-        rows.join(largest, list(keys), "left")
+        rows.join(measured_side(large), list(keys), "left")
         .withColumn("_salt", salt)
         .join(copies, [*keys, "_salt"], how)
         .drop("_parts", "_salt")
     )
 
 
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    slot = F.lit(8).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        return slot + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), slot * 2)
+    if isinstance(kind, ArrayType):
+        items = F.aggregate(value, slot, lambda n, item: n + _value_bytes(item, kind.elementType))
+        return slot + F.zeroifnull(items)
+    return slot
+
+
 def _setting(rows: DataFrame, name: str, default: int) -> int:
     return int(rows.sparkSession.conf.get(name, str(default)))
