@@ -4,24 +4,26 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from emberwind.llm.arrays import binaries_of, even_slices, expand, lists_of, offsets_of, structs_of
+from emberwind.llm.arrays import binaries_of, expand, lists_of, offsets_of, run_starts, structs_of
 from emberwind.llm.frames import with_derived
 from emberwind.llm.texts import Kernel, Texts, is_space, per_text, valid_text
 
 PIECE_COLUMNS = {"piece": "int", "start": "bigint", "length": "bigint", "ids_crc32": "bigint"}
 CACHED_WORDS = 500_000
 _SLICE_BYTES = 4 << 20
-_CALL_BYTES = 1 << 14
+# The tokenizer is fastest on strings of about this length.
+_CALL_BYTES = 1 << 10
 # The first bytes of all white space characters beyond ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -84,9 +86,8 @@ class Encoder:
 class WordCachingEncoder(Encoder):
     """Gives the same ids for byte-level BPE, but calls the tokenizer once per distinct word.
 
-    Such a tokenizer never merges across the start of the last white space character before a word,
-    so texts are cut there. When the cache is full, the words that came first, among which are the
-    frequent ones, stay.
+    Texts are cut into words where no token can reach across. When the cache is full, the words
+    that came first, among which are the frequent ones, stay.
     """
 
     def __init__(self, tokenizer: Tokenizer, capacity: int = CACHED_WORDS):
@@ -103,12 +104,8 @@ class WordCachingEncoder(Encoder):
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets of the texts among them."""
         batch = Texts.of(texts, separator=b"")
-        spaces = np.flatnonzero(is_space(batch.data))
-        following = batch.padded[spaces + 1]
-        is_cut = np.zeros(len(batch.data) + 1, bool)
+        is_cut = _token_boundaries(batch)
         is_cut[batch.offsets] = True
-        unsure = is_space(following) | np.isin(following, _WIDE_SPACE_LEADS) | is_cut[spaces + 1]
-        is_cut[spaces[~unsure]] = True
         cuts = np.flatnonzero(is_cut)
 
         known = len(self._words)
@@ -119,23 +116,38 @@ class WordCachingEncoder(Encoder):
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, batch.offsets)]
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        sizes = pc.binary_length(words).to_numpy()
-        strings, ids = words.cast(pa.string()).to_numpy(zero_copy_only=False), []
-        for part in even_slices(sizes, _CALL_BYTES):
-            (encoded,) = self._tokenizer.encode_batch_fast(
-                [strings[part].tolist()], is_pretokenized=True, add_special_tokens=False
-            )
-            ids += encoded.ids
+        """Each word's ids. Words are joined for a call wherever that keeps their boundary."""
+        batch = Texts.of(words, separator=b"")
+        text, starts, ids = batch.data.tobytes(), batch.offsets[:-1], []
+        calls = run_starts(starts // _CALL_BYTES, np.cumsum(~_token_boundaries(batch)[starts]))
+        for start, end in pairwise([*starts[calls].tolist(), len(text)]):
+            joined = [text[start:end].decode()]
+            ids += self._tokenizer.encode_batch_fast(joined, add_special_tokens=False)[0].ids
         ids = np.array(ids, np.int32)
-        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(sizes))
+        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), batch.offsets)
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
 
+def _token_boundaries(texts: Texts) -> np.ndarray:
+    """The positions, up to the end, at which byte-level BPE is sure to begin a token.
+
+    Those are the last white space before a word, and a comma or full stop after a letter.
+    """
+    sure = np.zeros(len(texts.data) + 1, bool)
+    spaces = np.flatnonzero(is_space(texts.data))
+    following = texts.padded[spaces + 1]
+    sure[spaces] = ~is_space(following) & ~np.isin(following, _WIDE_SPACE_LEADS)
+    sure[texts.offsets[1:] - 1] = False
+    stops = np.flatnonzero((texts.data == ord(",")) | (texts.data == ord(".")))
+    sure[stops] = (texts.padded[stops - 1] | 0x20) - ord("a") < 26
+    return sure
+
+
 def _splits_at_spaces(definition: dict) -> bool:
     """Whether a tokenizer is plain byte-level BPE, in which no token reaches across words."""
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     reaching = any(
-        token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
+        token["lstrip"] or token["rstrip"] or re.search(r"[\s,.]", token["content"])
         for token in definition["added_tokens"]
     )
     return (
