@@ -26,7 +26,7 @@ def inspect_deliveries(deliveries: DataFrame, schema: DataType) -> DataFrame:
     are ignored, and a key whose value has an unexpected type reads as null.
     """
     # The parser stops after one value and takes an object where an array is due. Inside an
-    # envelope it does neither, so a single pass both parses and validates the body.
+    # envelope it does neither.
     text = F.concat(F.lit('{"payload":'), "body", F.lit(',"sealed":true}'))
     envelope = struct_of(payload=schema, sealed=BOOLEAN, complaint=TEXT)
     parsed = evaluate_once(deliveries, "_json", F.from_json(text, envelope, _STRICT_JSON))
@@ -35,11 +35,16 @@ def inspect_deliveries(deliveries: DataFrame, schema: DataType) -> DataFrame:
     bad_syntax = F.isnotnull("_json.complaint") & F.try_parse_json("body").isNull()
     body = F.col("body")
     unreadable = F.isnull("_json.sealed") | F.isnull("_json.payload")
+    # What follows a body's first value can pass for more keys of the envelope. Between brackets
+    # the same text is a second element or an error, so only one whole value passes both tests.
+    one_value = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))).eqNullSafe(1)
+    # A key is the word itself, or has some of its letters escaped.
+    may_name_error = body.contains('"error"') | body.contains("\\u00")
     faults = {
         "status": ~F.col("status").eqNullSafe(HTTP_OK),
         "empty": unreadable & (body.isNull() | ~body.rlike(r"\S")),
-        "malformed": unreadable | bad_syntax,
-        "error": body.contains('"error"') & F.array_contains(F.json_object_keys(body), "error"),
+        "malformed": unreadable | bad_syntax | ~one_value,
+        "error": may_name_error & F.array_contains(F.json_object_keys(body), "error"),
     }
     outcome = {"payload": F.col("_json.payload"), "reason": first_match(faults)}
     return parsed.withColumns(outcome).drop("_json")
