@@ -44,7 +44,17 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
     return materialize(labels)
 
 
+def spanning_forest(edges: DataFrame) -> DataFrame:
+    """Edges with the same components, at most one per node and chunk. Nothing is shuffled."""
+    stars = _stars(edges.select("source", "target"), EDGES_IN_MEMORY).where("node != root")
+    return stars.selectExpr("root AS source", "node AS target")
+
+
 def _contract(edges: DataFrame, edges_in_memory: int) -> DataFrame:
+    return _stars(edges.select("source", "target").hint("rebalance", "source"), edges_in_memory)
+
+
+def _stars(edges: DataFrame, edges_in_memory: int) -> DataFrame:
     """Rows (`node`, `root`) that connect the same nodes as the edges, found chunk by chunk."""
 
     # Both functions are local so that they are shipped with the task and executors need no copy
@@ -76,5 +86,4 @@ def _contract(edges: DataFrame, edges_in_memory: int) -> DataFrame:
         if size:
             yield stars_of(chunk)
 
-    grouped = edges.select("source", "target").hint("rebalance", "source")
-    return grouped.mapInArrow(contract_partition, "node bigint, root bigint")
+    return edges.mapInArrow(contract_partition, "node bigint, root bigint")

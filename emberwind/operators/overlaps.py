@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberwind.functions.logic import all_of
+from emberwind.operators.components import spanning_forest
 from emberwind.operators.joins import salted_join
 from emberwind.operators.rows import union_all
 from emberwind.storage.scratch import materialize
@@ -30,8 +31,9 @@ def overlap_links(
     have the same components as all overlapping pairs but stay few in number. Space is cut into
     cells, and each cell is settled in one of three ways:
 
-    - with at most `capacity` boxes, they are compared directly;
-    - with a hub, a box that meets all the others, everything is linked to one node;
+    - with at most `capacity` boxes, they are compared directly and a spanning forest is kept;
+    - with hubs, everything is linked to one node. Hubs are one box that meets all the others, or
+      two that meet each other and all the others between them, as in a lattice of long thin boxes;
     - otherwise it is cut again.
     """
     ends = (F.col(end).cast("double").alias(end) for axis in axes for end in axis)
@@ -48,7 +50,7 @@ def overlap_links(
         hubs = (
             salted_join(boxes, crowded, ["_cell"], "_boxes")
             .groupBy("_cell")
-            .agg(F.bool_or(_is_hub(axes)).alias("_has_hub"))
+            .agg(_has_hubs(axes).alias("_has_hub"))
         )
         crowded = materialize(crowded.join(hubs, "_cell"))
         members = salted_join(boxes, crowded, ["_cell"], "_boxes", "left")
@@ -88,11 +90,25 @@ def _summarise(boxes: DataFrame, axes: Axes) -> DataFrame:
     )
 
 
-def _is_hub(axes: Axes) -> Column:
-    return all_of(
-        F.expr(f"{low} <= _start{index} AND {high} >= _end{index}")
+def _has_hubs(axes: Axes) -> Column:
+    """An aggregate over a cell's boxes, which are told apart by the axes that they span.
+
+    A box spans an axis if it overlaps all others on it. Two boxes that span every axis between
+    them are sure to meet.
+    """
+    spanned = (
+        F.expr(f"IF({low} <= _start{index} AND {high} >= _end{index}, {1 << index}, 0)")
         for index, (low, high) in enumerate(axes)
     )
+    kinds = F.collect_set(sum(spanned))
+
+    def meet(one: Column, other: Column) -> Column:
+        return one.bitwiseOR(other) == (1 << len(axes)) - 1
+
+    def are_hubs(one: Column, other: Column) -> Column:
+        return meet(one, other) & F.forall(kinds, lambda kind: meet(kind, one) | meet(kind, other))
+
+    return F.exists(kinds, lambda one: F.exists(kinds, lambda other: are_hubs(one, other)))
 
 
 def _cut(members: DataFrame, axes: Axes) -> DataFrame:
@@ -117,7 +133,7 @@ def _cut(members: DataFrame, axes: Axes) -> DataFrame:
 def _compare(boxes: DataFrame, axes: Axes) -> DataFrame:
     overlap = all_of(F.expr(f"a.{low} <= b.{high} AND b.{low} <= a.{high}") for low, high in axes)
     candidates = F.expr("a._cell = b._cell AND a._node < b._node")
-    return (
+    return spanning_forest(
         boxes.alias("a")
         .join(boxes.alias("b"), candidates & overlap)
         .selectExpr("a._node AS source", "b._node AS target")

@@ -133,6 +133,16 @@ def test_crowds_of_overlapping_boxes_need_few_links(frame, configure):
     assert len(groups_of(range(4000), links)) == 2
 
 
+@pytest.mark.parametrize("size", [100, 400, 1600])
+def test_a_lattice_of_crossing_thin_boxes_needs_few_links(frame, size):
+    boxes = [(n, 0, size, n, n + 0.1) for n in range(size)]
+    boxes += [(size + n, n, n + 0.1, 0, size) for n in range(size)] + [(-1, 0.5, 0.6, 0.5, 0.6)]
+    rows = frame("id bigint, x0 double, x1 double, y0 double, y1 double", boxes)
+    links = tuples(overlap_links(rows, "id", [("x0", "x1"), ("y0", "y1")]))
+    assert len(links) < 5 * len(boxes)
+    assert sorted(map(len, groups_of(range(-1, 2 * size), links))) == [1, 2 * size]
+
+
 def test_proximity_graph_connects_what_all_pairs_would(frame):
     draw = Random(8)
     places = list(positions(draw, 250, SPOTS[2:5], spread=1.2))
