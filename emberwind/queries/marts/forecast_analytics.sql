@@ -16,10 +16,13 @@ WITH flagged AS (
         count(DISTINCT aqi_parameter) AS aqi_parameter_types,
         count(*) AS days_in_aqi_parameter_types,
         max(most_common_incident) AS wildfire_incident_source,
-        if(greatest(high_incident_days, high_wildfire_area_days) >= 5
-                OR bool_or(wildfire_risk_score >= 75), 'High',
-            if(high_incident_days >= 2 OR high_aqi_days >= 3 OR bool_or(wildfire_risk_score >= 50),
-                'Medium', 'Lower')) || ' Impact Area' AS area_impact_level
+        CASE
+            WHEN high_incident_days >= 5 OR high_wildfire_area_days >= 5
+                OR max(wildfire_risk_score) >= 75 THEN 'High Impact Area'
+            WHEN high_incident_days >= 2 OR high_aqi_days >= 3
+                OR max(wildfire_risk_score) >= 50 THEN 'Medium Impact Area'
+            ELSE 'Lower Impact Area'
+        END AS area_impact_level
     FROM flagged
     GROUP BY city
 )

@@ -20,8 +20,10 @@ SELECT city, date, year, month, season, COLUMNS('^temp_'), wind_speed_10m_max, u
     sum(area) OVER so_far AS cumulative_wildfire_area,
     if(n >= 5 OR area >= 100, 'High', if(n >= 2 OR area >= 50, 'Medium', 'Lower'))
         AS daily_impact_tier,
-    if(cumulative_incidents >= 100 OR cumulative_wildfire_area >= 5000, 'High',
-        if(cumulative_incidents >= 50 OR cumulative_wildfire_area >= 2000, 'Medium', 'Lower'))
-        || ' Impact' AS cumulative_high_impact_area
+    CASE
+        WHEN cumulative_incidents >= 100 OR cumulative_wildfire_area >= 5000 THEN 'High Impact'
+        WHEN cumulative_incidents >= 50 OR cumulative_wildfire_area >= 2000 THEN 'Medium Impact'
+        ELSE 'Lower Impact'
+    END AS cumulative_high_impact_area
 FROM filled
 WINDOW so_far AS (PARTITION BY city ORDER BY place)
