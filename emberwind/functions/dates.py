@@ -57,21 +57,16 @@ def epoch_seconds(time: Column) -> Column:
     return (time - time_literal(_EPOCH)).cast("bigint")
 
 
-def event_time(time: Column) -> Column:
-    """A UTC timestamp without zone as the instant that watermarks need, to the second."""
-    return F.timestamp_seconds(epoch_seconds(time))
-
-
-def utc_wall_time(instant: Column) -> Column:
-    """The reverse of `event_time`."""
-    return time_literal(_EPOCH) + F.unix_seconds(instant).cast("interval second")
-
-
 def time_slot(time: Column, minutes: int) -> Column:
     """The number of the slot of `minutes` minutes that holds a timestamp."""
     return F.floor(epoch_seconds(time) / (minutes * 60))
 
 
+def slot_start(time: Column, minutes: int) -> Column:
+    """The time at which the `time_slot` of a timestamp begins."""
+    return time_literal(_EPOCH) + (time_slot(time, minutes) * minutes).cast("interval minute")
+
+
 def month_number(day: Column | str) -> Column:
     """The month of a date as the integer yyyyMM."""
     return F.year(day) * 100 + F.month(day)

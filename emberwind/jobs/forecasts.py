@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from emberwind.plans import fire_forecast
 from emberwind.plans.aqi_forecast import AqiModel
+from emberwind.storage.catalog import create_database
+from emberwind.storage.scratch import scratch_scope
 from emberwind.storage.warehouse import Tables, Warehouse
 
 FIRE_VIEW = "fire_actual_and_forecast"
@@ -17,26 +19,28 @@ def forecast_fires(source: Tables, warehouse: Warehouse, run_date: date) -> None
     """Issue the fire forecast and publish it beside the actuals. No history keeps the old one."""
     rows = fire_forecast.forecast(source.read("fire_daily"), run_date)
     warehouse.table("fire_outlook").overwrite(rows, keep_if_empty=True)
-    publish_fire_view(warehouse.spark, source, warehouse)
+    publish_fire_view(warehouse, source, warehouse)
 
 
-def publish_fire_view(
-    spark: SparkSession, actuals: Tables, forecasts: Tables, name: str = FIRE_VIEW
-) -> DataFrame:
-    """Publish observed and forecast fire days as one view, which is resolved anew at every use."""
+def publish_fire_view(warehouse: Warehouse, actuals: Tables, forecasts: Tables) -> DataFrame:
+    """Publish observed and forecast fire days as one view in the warehouse's database."""
+    spark, name = warehouse.spark, f"{warehouse.database}.{FIRE_VIEW}"
     query = fire_forecast.actual_and_forecast_sql(
         actuals.relation("fire_daily"), forecasts.relation("fire_outlook")
     )
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
+    create_database(spark, warehouse.database, warehouse.root)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
     return spark.table(name)
 
 
+@scratch_scope()
 def forecast_aqi(source: Tables, warehouse: Warehouse, run_date: date) -> None:
     """Issue the AQI and pollutant forecast from the fire forecast. No rows keep the old one."""
     rows = _fit(source, run_date).forecast(source.read("fire_outlook"))
     warehouse.table("aqi_outlook").overwrite(rows, keep_if_empty=True)
 
 
+@scratch_scope()
 def forecast_aqi_simple(source: Tables, warehouse: Warehouse, run_date: date) -> None:
     """Issue the unguarded AQI forecast. No rows empty its table."""
     rows = _fit(source, run_date).simple_forecast(source.read("fire_outlook"))

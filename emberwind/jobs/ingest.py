@@ -1,125 +1,121 @@
-"""Jobs that load the three daily tables: backfills, daily refreshes and repairs."""
+"""Jobs that load the three daily tables: backfills, daily refreshes and reloads."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Collection, Iterable
+from contextlib import nullcontext
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberwind.operators.rows import conform
-from emberwind.periods import DateRange, backfill_window
+from emberwind.periods import DateRange, backfill_window, revisable_from
 from emberwind.plans import aqi_daily, fire_daily, weather_daily
-from emberwind.plans.daily_tables import DailyTables
-from emberwind.schemas import AQI_DAILY, CITY_DAY, WEATHER_DAILY, WEATHER_KEY
+from emberwind.schemas import CITY_DAY, WEATHER_DAILY, WEATHER_KEY
 from emberwind.session import run_together
+from emberwind.sources.inputs import Inputs
 from emberwind.sources.locations import valid_cities
-from emberwind.storage.scratch import materialize
-from emberwind.storage.warehouse import Tables, Warehouse
+from emberwind.storage.scratch import scratch_scope, staged
+from emberwind.storage.warehouse import Warehouse
 
 CHUNK_DAYS = 30
 CHUNKS_PER_JOB = 24
 _CHUNK_NOTE = "chunked backfill"
+# The tables whose days polls replace.
+_REVISED = ("weather_daily", "fire_daily")
 
 
-def adopt(inputs: Tables, warehouse: Warehouse, *names: str) -> None:
+def adopt(inputs: Inputs, warehouse: Warehouse, *names: str) -> None:
     """Copy tables that an earlier system left into the warehouse, unless it has them already."""
 
     def copy(name: str) -> None:
-        if not warehouse.table(name).exists():
-            warehouse.table(name).overwrite(inputs.read(name))
+        table, rows = warehouse.table(name), inputs.read(name)
+        if table.exists():
+            return
+        if name in _REVISED:
+            # The present is where nearly all rows end; a few may be dated far ahead.
+            today = rows.agg(F.percentile_approx("date", 0.99, 1000)).first()[0]
+            table = table.by_day(today and revisable_from(today))
+        table.overwrite(rows)
 
     run_together(warehouse.spark, *(partial(copy, name) for name in names))
 
 
-def backfill_weather(inputs: Tables, warehouse: Warehouse, run_date: date) -> None:
+def backfill_weather(inputs: Inputs, warehouse: Warehouse, run_date: date) -> None:
     """Replace the weather table with five years of archive responses, even if there are none."""
     rows = weather_daily.from_archive(inputs.read("weather_responses"), run_date)
-    warehouse.table("weather_daily").overwrite(rows)
+    warehouse.table("weather_daily").by_day(revisable_from(run_date)).overwrite(rows)
 
 
-def backfill_aqi(inputs: Tables, warehouse: Warehouse, run_date: date) -> None:
+def backfill_aqi(inputs: Inputs, warehouse: Warehouse, run_date: date) -> None:
     """Replace the AQI table with five years of monitor files."""
     table = warehouse.table("aqi_daily").noting({_CHUNK_NOTE: None})
-    table.overwrite(_monitor_days(inputs, [backfill_window(run_date)]))
+    table.overwrite(monitor_days(inputs, [backfill_window(run_date)]))
 
 
-def backfill_fires(inputs: Tables, warehouse: Warehouse, run_date: date) -> None:
+@scratch_scope()
+def backfill_fires(inputs: Inputs, warehouse: Warehouse, run_date: date) -> None:
     """Replace the fire table with five years of history pages, unless they hold no fires."""
     rows = fire_daily.from_history(inputs.read("fire_history_pages"), run_date)
-    warehouse.table("fire_daily").overwrite(rows, keep_if_empty=True)
+    table = warehouse.table("fire_daily").by_day(revisable_from(run_date))
+    table.overwrite(rows, keep_if_empty=True)
 
 
-def refresh_weather(inputs: Tables, warehouse: Warehouse) -> DataFrame:
-    """Merge polled weather into its table and return the merged rows."""
-    rows = materialize(weather_daily.from_polls(inputs.read("weather_responses")))
-    warehouse.table("weather_daily").upsert(rows, WEATHER_KEY)
-    return rows
+def refresh_weather(inputs: Inputs, warehouse: Warehouse, log_changes: bool = False) -> None:
+    """Merge polled weather into its table."""
+    with staged(weather_daily.from_polls(inputs.read("weather_responses"))) as rows:
+        if log_changes:
+            warehouse.table("changed_weather_daily").overwrite(first_days(rows))
+        warehouse.table("weather_daily").upsert(rows, WEATHER_KEY, unique=True)
 
 
-def refresh_aqi(inputs: Tables, warehouse: Warehouse) -> DataFrame:
-    """Append each poll's worst pollutant to the AQI table and return the appended rows."""
-    rows = materialize(aqi_daily.from_polls(inputs.read("aqi_responses")))
-    warehouse.table("aqi_daily").append(rows)
-    return rows
+def refresh_aqi(inputs: Inputs, warehouse: Warehouse, log_changes: bool = False) -> None:
+    """Append each poll's worst pollutant to the AQI table."""
+    polled = aqi_daily.from_polls(inputs.read("aqi_responses"))
+    with staged(polled) if log_changes else nullcontext(polled) as rows:
+        if log_changes:
+            warehouse.table("changed_aqi_daily").overwrite(first_days(rows))
+        warehouse.table("aqi_daily").append(rows)
 
 
-def refresh_fires(inputs: Tables, warehouse: Warehouse) -> DataFrame:
-    """Merge the polled fire days into their table and return the merged rows."""
-    rows = materialize(fire_daily.from_polls(inputs.read("fire_current_pages")))
-    warehouse.table("fire_daily").upsert(rows, CITY_DAY)
-    return rows
+@scratch_scope()
+def refresh_fires(inputs: Inputs, warehouse: Warehouse, log_changes: bool = False) -> None:
+    """Merge the polled fire days into their table."""
+    with staged(fire_daily.from_polls(inputs.read("fire_current_pages"))) as rows:
+        if log_changes:
+            warehouse.table("changed_fire_daily").overwrite(first_days(rows))
+        warehouse.table("fire_daily").upsert(rows, CITY_DAY, unique=True)
 
 
-def refresh_daily_tables(inputs: Tables, warehouse: Warehouse) -> DailyTables:
-    """Run the three refreshes and return the rows that each brought."""
-    jobs = (refresh_weather, refresh_aqi, refresh_fires)
-    steps = (partial(job, inputs, warehouse) for job in jobs)
-    return DailyTables(*run_together(warehouse.spark, *steps))
+def refresh_steps(inputs: Inputs, warehouse: Warehouse) -> dict[str, Callable[[], None]]:
+    """The refresh of each daily table. Each first notes its changes for the history mart."""
+    jobs = {"weather_daily": refresh_weather, "aqi_daily": refresh_aqi, "fire_daily": refresh_fires}
+    return {name: partial(job, inputs, warehouse, log_changes=True) for name, job in jobs.items()}
 
 
-def polled_rows(inputs: Tables) -> DailyTables:
-    """The rows that the three refreshes take from these inputs."""
-    return DailyTables(
-        weather_daily.from_polls(inputs.read("weather_responses")),
-        aqi_daily.from_polls(inputs.read("aqi_responses")),
-        fire_daily.from_polls(inputs.read("fire_current_pages")),
-    )
+def first_days(rows: DataFrame) -> DataFrame:
+    """Each `city` of some rows with its earliest `date`."""
+    return rows.groupBy("city").agg(F.min("date").alias("date"))
 
 
-def repair_weather_gaps(inputs: Tables, warehouse: Warehouse, run_date: date) -> None:
+def repair_weather_gaps(inputs: Inputs, warehouse: Warehouse, run_date: date) -> None:
     """Add the city-days that the weather table lacks from archive responses; update nothing."""
     table, responses = warehouse.table("weather_daily"), inputs.read("weather_responses")
     table.create(WEATHER_DAILY)
     table.append(weather_daily.missing_days(table.read(), responses, run_date))
 
 
-def reload_aqi_months(inputs: Tables, warehouse: Warehouse, months: Iterable[date]) -> None:
+def reload_aqi_months(inputs: Inputs, warehouse: Warehouse, months: Iterable[date]) -> None:
     """Redo the months that hold the given days from the monitor files, and touch no others."""
     table = warehouse.table("aqi_daily")
     ranges = {DateRange.month_of(day) for day in months}
-    periods = {table.layout.period_of(month.first) for month in ranges}
-    table.replace_periods(periods, _monitor_days(inputs, ranges))
-
-
-def deduplicate_aqi(warehouse: Warehouse) -> DataFrame:
-    """Rewrite the AQI table to one worst row per city-day; return those with their `merged_rows`.
-
-    Rows without city, date or AQI go to quarantine first, so no failure can lose them.
-    """
-    table, quarantine = warehouse.table("aqi_daily"), warehouse.table("rejected_aqi_rows")
-    rows, source = table.read(), {"taken from version": table.version()}
-    if not quarantine.has_noted(source):
-        quarantine.noting(source).append(rows.where(~aqi_daily.is_usable()))
-    kept = materialize(aqi_daily.one_row_per_day(rows))
-    table.overwrite(conform(kept, AQI_DAILY))
-    return kept
+    periods = {period for month in ranges for period in table.periods(month.first, month.last)}
+    table.replace_periods(periods, monitor_days(inputs, ranges))
 
 
 def backfill_aqi_in_chunks(
-    inputs: Tables,
+    inputs: Inputs,
     warehouse: Warehouse,
     run_date: date,
     chunks_per_job: int = CHUNKS_PER_JOB,
@@ -139,7 +135,7 @@ def backfill_aqi_in_chunks(
         finished = [*finished, *(str(chunk.first) for chunk in group)]
         target = table.noting({_CHUNK_NOTE: {"run_date": str(run_date), "finished": finished}})
         store = target.overwrite if is_first else target.append
-        store(_monitor_days(inputs, [DateRange(group[0].first, group[-1].last)]))
+        store(monitor_days(inputs, [DateRange(group[0].first, group[-1].last)]))
 
 
 def chunk_report(warehouse: Warehouse, run_date: date) -> DataFrame:
@@ -164,6 +160,7 @@ def chunk_report(warehouse: Warehouse, run_date: date) -> DataFrame:
     return bounded.join(loaded, "id", "left").fillna(0).drop("id")
 
 
-def _monitor_days(inputs: Tables, days: Iterable[DateRange]) -> DataFrame:
+def monitor_days(inputs: Inputs, days: Collection[DateRange]) -> DataFrame:
+    """The AQI table's rows for the monitor files of the given days."""
     cities = valid_cities(inputs.read("locations"))
-    return aqi_daily.from_monitor_lines(inputs.read("monitor_lines"), cities, days)
+    return aqi_daily.from_monitor_lines(inputs.monitor_lines(days), cities)

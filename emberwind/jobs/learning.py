@@ -14,7 +14,7 @@ from emberwind.models.two_stage import TwoStageModel
 from emberwind.periods import DateRange
 from emberwind.plans.daily_tables import DailyTables
 from emberwind.session import run_together
-from emberwind.storage.scratch import materialize
+from emberwind.storage.scratch import materialize, scratch_scope
 from emberwind.storage.warehouse import Tables, Warehouse
 
 
@@ -35,6 +35,7 @@ def train_next_day_aqi(source: Tables, warehouse: Warehouse, scored: DateRange)
     return next_day_aqi.score(model, held_out)
 
 
+@scratch_scope()
 def issue_learned_forecast(source: Tables, warehouse: Warehouse, run_date: date) -> None:
     """Train both stages, store them as `two_stage_<target>`, and store their year ahead."""
     model = TwoStageModel.fit(DailyTables.read(source), run_date)

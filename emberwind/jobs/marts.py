@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -15,7 +16,7 @@ from emberwind.plans import dashboards, forecast_marts, observed_marts, quality
 from emberwind.plans.daily_tables import DailyTables
 from emberwind.schemas import CITY_DAY, DAILY_TABLES, OUTLOOK_TABLES
 from emberwind.session import run_together
-from emberwind.storage.scratch import staged
+from emberwind.storage.scratch import scratch_scope, staged
 from emberwind.storage.warehouse import Tables, Warehouse
 
 log = logging.getLogger(__name__)
@@ -32,9 +33,13 @@ def forecast_features(source: Tables) -> DataFrame:
 
 
 def build_history_mart(source: Tables, warehouse: Warehouse) -> None:
-    """Store the history mart, ordered by city and date within each month."""
-    rows = observed_marts.historical_analytics(daily_features(source))
-    warehouse.table("historical_analytics").noting(_built_from(source)).overwrite(rows)
+    """Store the history mart, each year of it ordered by city and date.
+
+    The running totals read the features twice, so those are joined once and staged.
+    """
+    mart = warehouse.table("historical_analytics").noting(_built_from(source))
+    with staged(daily_features(source).drop(*observed_marts.UNUSED_IN_HISTORY)) as features:
+        mart.overwrite(observed_marts.historical_analytics(features))
 
 
 def build_realtime_mart(source: Tables, warehouse: Warehouse, run_date: date) -> None:
@@ -44,12 +49,23 @@ def build_realtime_mart(source: Tables, warehouse: Warehouse, run_date: date) ->
     warehouse.table("realtime_analytics").overwrite(rows)
 
 
+@scratch_scope()
 def build_forecast_mart(source: Tables, warehouse: Warehouse) -> None:
     """Store the forecast mart."""
     rows = forecast_marts.forecast_analytics(forecast_features(source))
     warehouse.table("forecast_analytics").overwrite(rows)
 
 
+def build_marts(source: Tables, warehouse: Warehouse, run_date: date) -> None:
+    """Store the three marts."""
+    run_together(
+        warehouse.spark,
+        partial(build_history_mart, source, warehouse),
+        partial(build_realtime_mart, source, warehouse, run_date),
+        partial(build_forecast_mart, source, warehouse),
+    )
+
+
 def check_models(source: Tables, warehouse: Warehouse) -> None:
     """Store the key checks of the two feature models and of the three marts as stored."""
     models = {
@@ -82,31 +98,33 @@ def snapshot_if_checked(warehouse: Warehouse, run_date: date) -> bool:
 
 def build_check_snapshot(source: Tables, warehouse: Warehouse, run_date: date) -> DataFrame:
     """Store the marts, check them, snapshot them if all is well, and return the checks."""
-    run_together(
-        warehouse.spark,
-        partial(build_history_mart, source, warehouse),
-        partial(build_realtime_mart, source, warehouse, run_date),
-        partial(build_forecast_mart, source, warehouse),
-    )
+    build_marts(source, warehouse, run_date)
     check_models(source, warehouse)
     taken = snapshot_if_checked(warehouse, run_date)
     return warehouse.read("key_checks").withColumn("snapshots_taken", F.lit(taken))
 
 
-def history_lags_by(warehouse: Warehouse, writes: int) -> bool:
-    """Whether each daily table has had exactly so many writes since the history mart was stored."""
-    mart = warehouse.table("historical_analytics")
-    return mart.has_noted(_built_from(warehouse, writes_ago=writes))
+def history_lags_by(warehouse: Warehouse, **writes: int) -> bool:
+    """Whether the daily tables have had exactly these writes since the history mart was stored."""
+    return warehouse.table("historical_analytics").has_noted(_built_from(warehouse, **writes))
+
+
+def update_history_mart(warehouse: Warehouse, **writes: int) -> None:
+    """Redo only what these writes to the daily tables changed; rebuild if there were others."""
+    if history_lags_by(warehouse, **writes):
+        _refresh_history_mart(warehouse, list(writes))
+    else:
+        build_history_mart(warehouse, warehouse)
 
 
-def refresh_history_mart(warehouse: Warehouse, changes: DailyTables) -> None:
-    """Update the stored history mart after these rows were merged into the daily tables.
+def _refresh_history_mart(warehouse: Warehouse, changed: Sequence[str]) -> None:
+    """Update the stored history mart from the changes that were noted for these daily tables.
 
     Each changed city is recomputed from its first changed day on, with running totals that carry
-    on from its kept rows. Months before the earliest change are not rewritten.
+    on from its kept rows. Years before the earliest change are not rewritten.
     """
     mart = warehouse.table("historical_analytics").noting(_built_from(warehouse))
-    touched = union_all(rows.select(*CITY_DAY) for rows in changes.by_name().values())
+    touched = union_all(warehouse.read(f"changed_{name}") for name in changed)
     per_city = touched.groupBy(F.col("city").alias("changed_city"))
     with staged(per_city.agg(F.min("date").alias("redo_from"))) as starts:
         earliest = starts.agg(F.min("redo_from")).first()[0] or date.max
@@ -118,12 +136,12 @@ def refresh_history_mart(warehouse: Warehouse, changes: DailyTables) -> None:
             return table.read(table.periods(since=earliest))
 
         features = observed_marts.daily_features(DailyTables(*map(recent, DAILY_TABLES)))
-        fresh = observed_marts.historical_analytics(
-            features.where(F.col("date") >= earliest).join(starts, redone, "semi"),
-            earlier=mart.read().join(starts, before, "semi"),
-        )
+        features = features.where(F.col("date") >= earliest).join(starts, redone, "semi")
+        earlier = mart.read().join(starts, before, "semi")
         kept = recent("historical_analytics").join(starts, redone, "anti")
-        mart.replace_periods(mart.periods(since=earliest), kept.unionByName(fresh))
+        with staged(features) as joined:
+            fresh = observed_marts.historical_analytics(joined, earlier)
+            mart.replace_periods(mart.periods(since=earliest), kept.unionByName(fresh))
 
 
 def publish_dashboards(warehouse: Warehouse) -> None:
@@ -132,8 +150,15 @@ def publish_dashboards(warehouse: Warehouse) -> None:
     warehouse.table("dashboard_extracts").overwrite(dashboards.extracts(*marts))
 
 
-def _built_from(source: Tables, writes_ago: int = 0) -> dict[str, list[int] | None]:
+def publish_historical_dashboard(warehouse: Warehouse) -> None:
+    """Store the dashboard figures of the stored history mart."""
+    figures = dashboards.historical(warehouse.read("historical_analytics"))
+    warehouse.table("historical_dashboard").overwrite(figures)
+
+
+def _built_from(source: Tables, **writes_ago: int) -> dict[str, list[int] | None]:
     """A note of the versions of the daily tables. Input folders have no versions."""
     if not isinstance(source, Warehouse):
         return {"built from": None}
-    return {"built from": [source.table(name).version() - writes_ago for name in DAILY_TABLES]}
+    versions = [source.table(name).version() - writes_ago.get(name, 0) for name in DAILY_TABLES]
+    return {"built from": versions}

@@ -8,13 +8,20 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberwind.operators.history import Versioning
+from emberwind.functions.dates import time_literal
+from emberwind.operators.history import RevisionVersioning, Versioning
+from emberwind.operators.rows import union_tagged
+from emberwind.plans.observed_marts import worst_row_per_day
 from emberwind.schemas import CITY_DAY
 from emberwind.storage.scratch import staged
 from emberwind.storage.warehouse import Warehouse
 
 # The time of day, in UTC, at which the nightly snapshots are stamped.
 SNAPSHOT_TIME = time(4, 20)
+_OVERVIEW_COLUMNS = """
+    mart city date temp_max aqi parameter incident_count total_acres wildfire_risk_score
+    impact_tier cumulative_incidents valid_from valid_to
+""".split()
 
 
 @dataclass(frozen=True)
@@ -35,6 +42,8 @@ SNAPSHOTS = {
         Versioning([*CITY_DAY, "aqi_parameter"], "date", null_as={"aqi_parameter": "UNKNOWN"}),
     ),
 }
+# This one dates rows by their load, and so records how a city-day's values were revised.
+REVISIONS = Snapshot("snapshot_revisions", RevisionVersioning(CITY_DAY, "loaded_at"))
 
 
 def snapshot_time(run_date: date) -> datetime:
@@ -65,3 +74,25 @@ def take_snapshot(
             decisions.dropna(how="all", subset=["opens_at", "closes_at"]),
             lambda history, changes: rules.apply(history, arrivals, changes),
         )
+
+
+def record_revisions(warehouse: Warehouse, load_time: datetime) -> None:
+    """Version the stored history mart, one row per city-day, as it stands at the load time."""
+    days = worst_row_per_day(warehouse.read("historical_analytics"))
+    with staged(days.withColumn("loaded_at", time_literal(load_time))) as source:
+        take_snapshot(warehouse, REVISIONS, source, load_time)
+
+
+def version_overview(warehouse: Warehouse) -> DataFrame:
+    """The versions of the three marts in one shape, with the main figures that each mart has."""
+    shared_names = {
+        "avg_aqi": "aqi",
+        "aqi_parameter": "parameter",
+        "daily_impact_tier": "impact_tier",
+        "forecast_impact_tier": "impact_tier",
+    }
+    versions = {
+        mart: warehouse.read(snapshot.table).withColumnsRenamed(shared_names)
+        for mart, snapshot in SNAPSHOTS.items()
+    }
+    return union_tagged(versions, "mart").select(*_OVERVIEW_COLUMNS)

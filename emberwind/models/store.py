@@ -14,7 +14,7 @@ def save_model(model: PipelineModel, warehouse: Warehouse, name: str) -> None:
     versions = home.names(f"models/{name}")
     folder = f"models/{name}/{int(versions[-1]) + 1 if versions else 1:06d}"
     model.save(f"{warehouse.root}/{folder}/model")
-    home.create_text(f"{folder}/complete", "")
+    home.write_text(f"{folder}/complete", "")
 
 
 def load_model(warehouse: Warehouse, name: str) -> PipelineModel:

@@ -19,7 +19,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from emberwind.functions.dates import time_literal
 from emberwind.functions.logic import all_of
@@ -35,7 +35,7 @@ class Versioning:
     """What identifies a row and tells its age.
 
     `null_as` gives the text that null stands for in a key column; rows with any other null key are
-    not versioned. With a load time as `updated_at`, revised values become new versions.
+    not versioned. With a load time as `updated_at`, every load opens new versions.
     """
 
     keys: Sequence[str]
@@ -103,3 +103,31 @@ class Versioning:
 
     def _age(self) -> Column:
         return F.col(self.updated_at).cast(TIME)
+
+
+@dataclass(frozen=True)
+class RevisionVersioning(Versioning):
+    """Like `Versioning`, but a newer row opens a version only if one of its values differs.
+
+    Null equals only null, and doubles are equal within `tolerance`. The comparison shuffles the
+    open versions and the source once each.
+    """
+
+    tolerance: float = 1e-6
+
+    def decide(self, history: DataFrame, source: DataFrame, run_time: datetime) -> DataFrame:
+        """The keys that need attention, with `opens_at`, `closes_at` and their `source_rows`."""
+        keys = [self._key(name).alias(name) for name in self.keys]
+        columns = [f for f in source.schema if f.name not in (*self.keys, self.updated_at)]
+        values = F.struct(*(column.name for column in columns))
+        stored = history.where("valid_to IS NULL").select(*keys, values.alias("_old"))
+        offered = source.select(*keys, values.alias("_new"))
+        unchanged = stored.join(offered, list(self.keys)).where(all_of(map(self._same, columns)))
+        once = unchanged.selectExpr(*self.keys, "1L AS source_rows")
+        return super().decide(history, source, run_time).join(once, once.columns, "left_anti")
+
+    def _same(self, column: StructField) -> Column:
+        old, new = F.col("_old")[column.name], F.col("_new")[column.name]
+        if isinstance(column.dataType, DoubleType):
+            return old.eqNullSafe(new) | (F.abs(old - new) <= self.tolerance)
+        return old.eqNullSafe(new)

@@ -65,6 +65,11 @@ def refresh_window(run_date: date) -> DateRange:
     return DateRange.ending(run_date, 2)
 
 
+def revisable_from(run_date: date) -> date:
+    """The start of the month before the run. Tables keep later days apart, for updates to come."""
+    return (run_date.replace(day=1) - timedelta(1)).replace(day=1)
+
+
 def training_window(run_date: date) -> DateRange:
     """The history that a seasonal forecast learns from."""
     return DateRange(run_date - timedelta(LOOKBACK_DAYS), run_date)

@@ -2,32 +2,56 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberwind.functions.geo import haversine_km
 from emberwind.functions.logic import all_of, nulls_last
 from emberwind.functions.text import strip_whitespace
 from emberwind.operators.picking import first_per_group
 from emberwind.operators.rows import conform
-from emberwind.periods import DateRange
-from emberwind.plans.matching import readings_near_cities
+from emberwind.operators.spatial import radius_join
+from emberwind.plans.matching import MONITOR_RADIUS_KM, PLACE_DAY, pollutant_readings
 from emberwind.schemas import AQI_DAILY, CITY_DAY
 from emberwind.sources import aqi_polls
-from emberwind.sources.monitors import lines_of_days
 
 _NAMES = ("aqsid", "parameter", "site_name")
+_POSITION = ("latitude", "longitude")
+
 
+def from_monitor_lines(lines: DataFrame, cities: DataFrame) -> DataFrame:
+    """Per city and day the reading with the highest AQI. A name it lacks comes from the next.
 
-def from_monitor_lines(lines: DataFrame, cities: DataFrame, days: Iterable[DateRange]) -> DataFrame:
-    """The table's rows for the files of the given days."""
-    return worst_reading(readings_near_cities(lines_of_days(lines, days), cities))
+    Of a place's readings of a day, only those that can supply a value meet the cities: usually
+    one. A distance is computed only for the winner.
+    """
+    picks = F.array_distinct(F.array_compact(F.array("worst", *_NAMES)))
+    contenders = (
+        _first_readings(pollutant_readings(lines), PLACE_DAY)
+        .select("date", F.explode(picks).alias("pick"))
+        .select("date", "pick.*")
+        .selectExpr("date", "-mildness AS aqi", *_NAMES, *_POSITION)
+    )
+    centre = {"city_lat": F.col("latitude"), "city_lon": F.col("longitude")}
+    matched = radius_join(contenders, cities.withColumns(centre), MONITOR_RADIUS_KM)
+    place = (F.col(f"worst.{name}") for name in (*centre, *_POSITION))
+    return (
+        _first_readings(matched, ["date", "city"], *centre)
+        .select(
+            *CITY_DAY,
+            *(f"{name}.{name}" for name in _NAMES),
+            (-F.col("worst.mildness")).alias("aqi"),
+            "worst.latitude",
+            "worst.longitude",
+            haversine_km(*place).alias("distance_km"),
+        )
+        .select(*AQI_DAILY.names)
+    )
 
 
-def worst_reading(matched: DataFrame) -> DataFrame:
-    """Per city and day the reading with the highest AQI. A name it lacks comes from the next."""
-    rank = F.struct(-F.col("aqi"), *nulls_last(*_NAMES), "latitude", "longitude", "distance_km")
+def _first_readings(readings: DataFrame, keys: list[str], *carried: str) -> DataFrame:
+    """Per key the `worst` reading and, under each of `_NAMES`, the worst that has that name."""
+    rank = F.struct((-F.col("aqi")).alias("mildness"), *nulls_last(*_NAMES), *_POSITION, *carried)
     fully_named = F.col("fully_named")
 
     def first_where(condition: Column) -> Column:
@@ -35,16 +59,14 @@ def worst_reading(matched: DataFrame) -> DataFrame:
         among_others = F.min(F.when(~fully_named & condition, F.col("rank")))
         return F.least(F.min(F.when(fully_named, F.col("rank"))), among_others)
 
+    named = all_of(map(F.isnotnull, _NAMES)).alias("fully_named")
     return (
-        matched.withColumns({"rank": rank, "fully_named": all_of(map(F.isnotnull, _NAMES))})
-        .groupBy("date", "city")
+        readings.select(*keys, rank.alias("rank"), named)
+        .groupBy(*keys)
         .agg(
-            F.max("aqi").alias("aqi"),
             first_where(F.lit(True)).alias("worst"),
-            *(first_where(F.isnotnull(name))[name].alias(name) for name in _NAMES),
+            *(first_where(F.isnotnull(f"rank.{name}")).alias(name) for name in _NAMES),
         )
-        .select("*", "worst.latitude", "worst.longitude", "worst.distance_km")
-        .select(*AQI_DAILY.names)
     )
 
 

@@ -1,7 +1,7 @@
-"""The figures behind the latest-day and forecast dashboards, as one long table.
+"""The figures behind the latest-day, forecast and historical dashboards, as long tables.
 
 A row is one number: `dashboard` and `panel` say where it is shown; `city` (null for all cities),
-`period` (a day or the first day of a month) and `category` say what it covers; `metric` names it.
+`period` and `category` say what it covers; `metric` names it.
 A mart can hold a city-day several times, so each is first reduced to its row with the worst air.
 """
 
@@ -15,18 +15,60 @@ from pyspark.sql import functions as F
 from emberwind.functions.air import HIGH_AQI
 from emberwind.operators.picking import last_per_group
 from emberwind.operators.rows import union_tagged
+from emberwind.plans.observed_marts import worst_row_per_day
 from emberwind.schemas import CITY_DAY
 
 # What a panel can be broken down by, with the type of each.
 _DIMENSIONS = {"city": "string", "period": "date", "category": "string"}
+# The columns of the history mart that its dashboard averages, sums, and counts days by.
+_AVERAGED = ("temp_mean", "comfort_score", "avg_aqi")
+_SUMMED = """
+    incident_count total_acres heat_wave_day high_wind_day high_uv_day
+    high_incident_day high_wildfire_area_day
+""".split()
+_COUNTED_BY = ("season", "weather_type", "aqi_label", "aqi_parameter", "daily_impact_tier")
+_RISK = "wildfire_risk_score"
 
 
 def extracts(realtime: DataFrame, forecast: DataFrame) -> DataFrame:
-    """The figures of both dashboards, from the latest-day mart and the forecast mart."""
+    """The latest-day and forecast figures. A period is a day or the first day of a month."""
     figures = {"latest_day": _latest_day(realtime), "forecast": _forecast(forecast)}
     return union_tagged(figures, "dashboard")
 
 
+def historical(mart: DataFrame) -> DataFrame:
+    """The figures of the history mart, for each month (yyyy-MM), each year (yyyy) and 'all' time.
+
+    City-days are first totalled by month. Years, all time and all cities add up those totals.
+    """
+    used = [*_AVERAGED, *_SUMMED, *_COUNTED_BY, _RISK, "site_name", "days_in_aqi_parameter_type"]
+    days = worst_row_per_day(mart.select(*CITY_DAY, *used))
+    panels = F.map_from_arrays(F.lit(["measures", *_COUNTED_BY]), F.array(F.lit("all"), *_COUNTED_BY))
+    totals = {name: F.sum(name) for name in (*_AVERAGED, *_SUMMED)}
+    totals |= {f"{name}_days": F.count(name) for name in _AVERAGED} | {"days": F.count("*")}
+    months = (
+        days.select("*", F.explode(panels).alias("panel", "category"))
+        .groupBy("panel", "city", F.date_format("date", "yyyy-MM").alias("month"), "category")
+        .agg(*(total.alias(name) for name, total in totals.items()), F.max(_RISK).alias(_RISK))
+    )
+
+    measures = {name: F.try_divide(name, f"{name}_days") for name in _AVERAGED}
+    measures |= {name: F.col(name) for name in (*_SUMMED, _RISK)}
+    figures = F.when(
+        F.col("panel") == "measures",
+        F.map_from_arrays(F.lit(list(measures)), F.array(*measures.values())),
+    ).otherwise(F.create_map(F.lit("days"), F.col("days").cast("double")))
+    keys = ["panel", "city", "period", "category"]
+    return (
+        months.withColumn("period", F.explode(F.expr("array(month, left(month, 4), 'all')")))
+        .withColumn("city", F.explode(F.expr("array(city, NULL)")))
+        .groupBy(*keys)
+        .agg(*(F.sum(name).alias(name) for name in totals), F.max(_RISK).alias(_RISK))
+        .withColumn("dashboard", F.lit("historical"))
+        .select("dashboard", *keys, F.explode(figures).alias("metric", "value"))
+    )
+
+
 def _latest_day(mart: DataFrame) -> DataFrame:
     order = ["avg_aqi", "parameter", "site_name", "latitude", "longitude"]
     air_category = "IF(avg_aqi IS NULL, 'No reading', aqi_label)"

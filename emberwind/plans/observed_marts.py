@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from emberwind.functions import air, fire, weather
 from emberwind.functions.dates import date_parts, month_number, season
+from emberwind.functions.logic import nulls_last
+from emberwind.operators.picking import first_per_group
 from emberwind.operators.running import Running, with_running
 from emberwind.plans.daily_tables import DailyTables, has_complete_weather
 from emberwind.schemas import CITY_DAY
@@ -38,6 +40,7 @@ HISTORY_COLUMNS = """
     heat_wave_day high_wind_day high_uv_day high_incident_day high_wildfire_area_day
     cumulative_incidents cumulative_wildfire_area daily_impact_tier cumulative_high_impact_area
 """.split()
+UNUSED_IN_HISTORY = set(FEATURE_COLUMNS) - {*HISTORY_COLUMNS, "parameter", "latitude", "longitude"}
 
 
 def daily_features(daily: DailyTables) -> DataFrame:
@@ -69,6 +72,7 @@ def historical_analytics(features: DataFrame, earlier: DataFrame | None = None)
     """The history mart: features with hazard flags, running totals and impact tiers.
 
     To continue a mart, pass its rows before each city's first feature row as `earlier`.
+    `features` is read twice.
     """
     incidents, acres = F.col("incident_count"), F.col("total_acres")
     totals = {
@@ -94,6 +98,12 @@ def historical_analytics(features: DataFrame, earlier: DataFrame | None = None)
     )
 
 
+def worst_row_per_day(history: DataFrame) -> DataFrame:
+    """Each city-day of the history mart once: the last row of its site with the worst air."""
+    by_air = [F.isnull("avg_aqi"), -F.col("avg_aqi"), *nulls_last("aqi_parameter", "site_name")]
+    return first_per_group(history, CITY_DAY, [*by_air, -F.col("days_in_aqi_parameter_type")])
+
+
 def latest_date(weather_daily: DataFrame, run_date: date) -> date | None:
     """The last day up to the run on which any city has complete weather."""
     usable = weather_daily.where(has_complete_weather() & (F.col("date") <= run_date))

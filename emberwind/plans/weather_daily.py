@@ -52,6 +52,11 @@ def from_polls(responses: DataFrame) -> DataFrame:
     return round_polled(latest).select(*WEATHER_DAILY.names)
 
 
+def one_row_per_day(stored: DataFrame) -> DataFrame:
+    """Of a city-day's rows, the one with the greatest latitude and then longitude, whole."""
+    return last_per_group(stored, CITY_DAY, ["latitude", "longitude"])
+
+
 def missing_days(stored: DataFrame, responses: DataFrame, run_date: date) -> DataFrame:
     """One archive row for each city-day that the table lacks under any coordinates."""
     candidates = from_archive(responses, run_date, CITY_DAY)

@@ -21,7 +21,8 @@ def monitor_file_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the landed lines to daily text files and read those into valid readings."""
     folder = scratch_folder(spark).path
     monitors.write_monitor_files(Inputs(spark, data_dir).read("monitor_lines"), folder)
-    return monitors.valid_readings(monitors.read_monitor_files(spark, folder))
+    lines = monitors.read_monitor_files(spark, folder, monitors.WRITTEN_NAMES)
+    return monitors.valid_readings(lines)
 
 
 def aqi_observation_parse(spark: SparkSession, data_dir: str) -> DataFrame:

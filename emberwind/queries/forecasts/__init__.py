@@ -43,10 +43,12 @@ def aqi_forecast_simple(
     return warehouse.read("aqi_outlook_simple")
 
 
-def fire_actual_and_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def fire_actual_and_forecast(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Publish observed and forecast fire days as one view, and read it."""
     inputs = Inputs(spark, data_dir)
-    return forecasts.publish_fire_view(spark, inputs, inputs)
+    return forecasts.publish_fire_view(Warehouse.at(spark, target), inputs, inputs)
 
 
 def seasonal_pollutant_forecast(

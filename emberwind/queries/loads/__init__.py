@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberwind.jobs import ingest
+from emberwind.jobs import ingest, repairs
 from emberwind.queries import DEFAULT_RUN_DATE
 from emberwind.sources.inputs import Inputs
 from emberwind.storage.warehouse import Warehouse
@@ -102,7 +102,7 @@ def weather_gap_repair(
 def aqi_daily_dedup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Reduce the AQI table to its worst row per city-day and quarantine the unusable rows."""
     _, warehouse = _with_table(spark, data_dir, target, "aqi_daily")
-    return ingest.deduplicate_aqi(warehouse)
+    return repairs.deduplicate_aqi(warehouse)
 
 
 def _with_table(

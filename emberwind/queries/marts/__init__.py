@@ -3,27 +3,36 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberwind.jobs import ingest, marts, workflows
-from emberwind.jobs.snapshots import SNAPSHOTS, snapshot_time, take_snapshot
+from emberwind.jobs import ingest, marts, publishing, workflows
+from emberwind.jobs.snapshots import (
+    REVISIONS,
+    SNAPSHOTS,
+    record_revisions,
+    snapshot_time,
+    take_snapshot,
+    version_overview,
+)
+from emberwind.operators.rows import union_tagged
 from emberwind.periods import backfill_window
 from emberwind.plans import forecast_marts, observed_marts
 from emberwind.queries import DEFAULT_RUN_DATE
 from emberwind.schemas import DAILY_TABLES, OUTLOOK_TABLES
-from emberwind.session import run_together
+from emberwind.session import run_together, sibling_session
 from emberwind.sources.inputs import Inputs
-from emberwind.storage.scratch import materialize
+from emberwind.storage.scratch import materialize, scratch_scope
 from emberwind.storage.warehouse import Warehouse
 
 # The past days for which the snapshot queries catch up, unless told otherwise.
 DEFAULT_HISTORY_RUNS = (date(2025, 9, 1), date(2025, 9, 8), date(2025, 9, 15))
 DEFAULT_REALTIME_RUNS = tuple(date(2025, 9, day) for day in range(12, 16))
 DEFAULT_FORECAST_RUNS = (date(2025, 6, 16), date(2025, 9, 13), date(2025, 9, 14))
+DEFAULT_LOAD_TIMES = (snapshot_time(date(2025, 9, 14)), snapshot_time(DEFAULT_RUN_DATE))
 
 
 def initial_load(
@@ -45,6 +54,31 @@ def nightly_run(
     return warehouse.read("forecast_analytics")
 
 
+def nightly_repair_and_snapshot(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, target: str | None = None
+) -> DataFrame:
+    """Run the night with repeated city-days repaired; return the versions of all three marts."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, target)
+    ingest.adopt(inputs, warehouse, *DAILY_TABLES)
+    if not workflows.nightly_run(inputs, warehouse, run_date, repair=True):
+        raise RuntimeError(f"no snapshots were taken; see {warehouse.relation('key_checks')}")
+    return version_overview(warehouse)
+
+
+def publish_named_marts(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, target: str | None = None
+) -> DataFrame:
+    """What another session reads by name from the marts, before and after a merge of fires."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, target)
+    reader = sibling_session(spark)
+    ingest.adopt(inputs, warehouse, *DAILY_TABLES, *OUTLOOK_TABLES)
+    publishing.publish_marts(warehouse, run_date)
+    before = materialize(publishing.census(reader, warehouse.database), spark)
+    publishing.publish_polled_fires(inputs, warehouse, run_date)
+    after = materialize(publishing.census(reader, warehouse.database), spark)
+    return union_tagged({"before": before, "after": after}, "stage")
+
+
 def marts_build_check_snapshot(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, target: str | None = None
 ) -> DataFrame:
@@ -71,11 +105,8 @@ def historical_mart_refresh(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Merge the polls into the daily tables and redo only what they change in the history mart."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, target)
-    ingest.adopt(inputs, warehouse, *DAILY_TABLES)
-    if not marts.history_lags_by(warehouse, writes=0):
-        marts.build_history_mart(warehouse, warehouse)
-    marts.refresh_history_mart(warehouse, ingest.refresh_daily_tables(inputs, warehouse))
+    inputs, warehouse = _with_history_mart(spark, data_dir, target)
+    workflows.take_in_polls(inputs, warehouse, load=data_dir)
     return warehouse.read("historical_analytics")
 
 
@@ -114,6 +145,31 @@ def dashboard_extracts(
     return warehouse.read("dashboard_extracts")
 
 
+def historical_dashboard(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Store the history mart's figures by month, year and all time, per city and for all."""
+    warehouse = Warehouse.at(spark, target)
+    marts.build_history_mart(Inputs(spark, data_dir), warehouse)
+    marts.publish_historical_dashboard(warehouse)
+    return warehouse.read("historical_dashboard")
+
+
+def snapshot_revisions(
+    spark: SparkSession,
+    data_dir: str,
+    load_times: tuple[datetime, datetime] = DEFAULT_LOAD_TIMES,
+    target: str | None = None,
+) -> DataFrame:
+    """Snapshot the history mart before and after the polls, so revised values open versions."""
+    inputs, warehouse = _with_history_mart(spark, data_dir, target)
+    before, after = load_times
+    record_revisions(warehouse, before)
+    workflows.take_in_polls(inputs, warehouse, load=str(after))
+    record_revisions(warehouse, after)
+    return warehouse.read(REVISIONS.table).drop("loaded_at", "updated_at_ts")
+
+
 def snapshot_historical(
     spark: SparkSession,
     data_dir: str,
@@ -121,12 +177,15 @@ def snapshot_historical(
     target: str | None = None,
 ) -> DataFrame:
     """Snapshot the history mart for several days, each seeing the five years before it."""
-    mart = materialize(observed_marts.historical_analytics(daily_features(spark, data_dir)))
+    warehouse = Warehouse.at(spark, target)
+    with scratch_scope():
+        features = materialize(daily_features(spark, data_dir))
+        mart = materialize(observed_marts.historical_analytics(features))
 
-    def seen_on(day: date) -> DataFrame:
-        return mart.where(backfill_window(day).covers())
+        def seen_on(day: date) -> DataFrame:
+            return mart.where(backfill_window(day).covers())
 
-    return _catch_up(Warehouse.at(spark, target), "historical_analytics", run_dates, seen_on)
+        return _catch_up(warehouse, "historical_analytics", run_dates, seen_on)
 
 
 def snapshot_realtime(
@@ -162,6 +221,17 @@ def snapshot_forecast(
     return _catch_up(Warehouse.at(spark, target), "forecast_analytics", run_dates, seen_on)
 
 
+def _with_history_mart(
+    spark: SparkSession, data_dir: str, target: str | None
+) -> tuple[Inputs, Warehouse]:
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, target)
+    ingest.adopt(inputs, warehouse, *DAILY_TABLES)
+    if not marts.history_lags_by(warehouse):
+        marts.build_history_mart(warehouse, warehouse)
+    return inputs, warehouse
+
+
+@scratch_scope()
 def _catch_up(
     warehouse: Warehouse, mart: str, days: Sequence[date], seen_on: Callable[[date], DataFrame]
 ) -> DataFrame:

@@ -39,8 +39,11 @@ def stream_aqi_daily_max(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_aqi_window_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's worst poll in every six hours, from a windowed stream with a watermark."""
-    return _play(spark, data_dir, air.window_peaks, "aqi_responses").read("live_aqi_windows")
+    """Each city's worst poll in every six hours, however late it lands."""
+    warehouse = _play(spark, data_dir, air.window_peaks, "aqi_responses")
+    return warehouse.read("live_aqi_windows").selectExpr(
+        "city", "window_start", "parameter", "aqi", "fetched_at AS peak_fetched_at"
+    )
 
 
 def stream_aqi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +77,7 @@ def stream_fire_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_new_fires(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fire that was reported in time, announced once, from a stream with a watermark."""
+    """Every fire that was reported in time, announced once, however late its page lands."""
     return _play(spark, data_dir, fire.announce_fires, "fire_current_pages").read("live_new_fires")
 
 

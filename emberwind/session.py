@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -54,6 +55,15 @@ def local_session(
     return build_session({**LOCAL_SETTINGS, **sizing, **(settings or {})})
 
 
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A new session with the same settings and catalog, but none of the temporary views."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a stage needs to use the whole cluster."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -66,5 +76,6 @@ def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     Every step runs to its end before the first failure is raised.
     """
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = (inheritable_thread_target(spark)(step) for step in steps)
+        futures = [pool.submit(copy_context().run, step) for step in inheriting]
     return [future.result() for future in futures]

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberwind.operators.rows import spread_if_few_files
-from emberwind.schemas import DELIVERY_KEYS, INPUT_SCHEMAS
-from emberwind.sources.monitors import read_monitor_files
+from emberwind.periods import DateRange
+from emberwind.schemas import INPUT_SCHEMAS
+from emberwind.sources.monitors import lines_of_days, read_monitor_days, read_monitor_files
 from emberwind.storage.files import Folder
 
 
@@ -30,8 +31,13 @@ class Inputs:
         """A table under its declared schema. Filters and column choices reach the scan."""
         if name == "monitor_lines" and self._has_only_monitor_files():
             return read_monitor_files(self.spark, f"{self.folder}/daily")
-        rows = self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
-        return spread_if_few_files(rows, DELIVERY_KEYS[name]) if name in DELIVERY_KEYS else rows
+        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
+
+    def monitor_lines(self, days: Collection[DateRange]) -> DataFrame:
+        """The monitor lines of some ranges of days. The files of other days are not read."""
+        if self._has_only_monitor_files():
+            return read_monitor_days(self.spark, f"{self.folder}/daily", days)
+        return lines_of_days(self.read("monitor_lines"), days)
 
     def relation(self, name: str) -> str:
         """What to write after FROM to read the table in SQL."""

@@ -6,7 +6,7 @@ Lines come either from a landing table or from `read_monitor_files`. Both give `
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from emberwind.functions.numbers import to_number
 from emberwind.operators.rows import evaluate_once, fan_out
 from emberwind.periods import DateRange
 from emberwind.schemas import TEXT, struct_of
+from emberwind.storage.files import Folder
 
 # The fields of a line, in file order.
 LINE_SCHEMA = struct_of(
@@ -38,7 +39,10 @@ LINE_SCHEMA = struct_of(
 # The date inside a line is unreliable; the file's day is used in its place.
 READING_COLUMNS = ["date", *LINE_SCHEMA.names[1:]]
 MISSING_MARKS = ("", "N/A")
-FILE_PATH_FORMAT = "'daily/'yyyy'/'yyyyMMdd'/daily_data_v2.dat'"
+FILE_NAME = "daily_data_v2.dat"
+FILE_PATH_FORMAT = f"'daily/'yyyy'/'yyyyMMdd'/{FILE_NAME}'"
+# What Spark calls the files of `write_monitor_files`.
+WRITTEN_NAMES = "part-*.txt"
 MAX_LINES_PER_PART = 250_000
 
 _CHECKED_NUMBERS = ("aqi", "latitude", "longitude")
@@ -102,9 +106,23 @@ def valid_readings(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).where("outcome = 'accepted'").drop("file_path", "line", "outcome")
 
 
-def read_monitor_files(spark: SparkSession, root: str) -> DataFrame:
-    """The lines of all files under `root` that lie in a folder whose name ends in yyyyMMdd."""
-    files = spark.read.text(root, recursiveFileLookup=True)
+def read_monitor_files(spark: SparkSession, root: str, names: str = FILE_NAME) -> DataFrame:
+    """The lines of the files so named under `root`, in folders whose name ends in yyyyMMdd."""
+    return _dated_lines(spark.read.text(root, recursiveFileLookup=True, pathGlobFilter=names))
+
+
+def read_monitor_days(spark: SparkSession, root: str, ranges: Collection[DateRange]) -> DataFrame:
+    """The lines of `<root>/<yyyy>/<yyyyMMdd>` for the given days only. Missing days are skipped."""
+    home = Folder(spark, root)
+    years = {year for days in ranges for year in range(days.first.year, days.last.year + 1)}
+    wanted = {f"{day.first:%Y%m%d}" for days in ranges for day in days.chunks(1)}
+    folders = [
+        f"{root}/{year}/{day}" for year in years for day in home.names(str(year)) if day in wanted
+    ]
+    return _dated_lines(spark.read.text(folders, pathGlobFilter=FILE_NAME))
+
+
+def _dated_lines(files: DataFrame) -> DataFrame:
     published_as = daily_file_path(file_day("_metadata.file_path"))
     lines = evaluate_once(files, "file_path", published_as).dropna(subset="file_path")
     return lines.select("file_path", F.col("value").alias("line"))

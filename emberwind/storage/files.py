@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -12,9 +13,14 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
+        self._jvm = spark._jvm
         self._locate = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._locate(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The folder's absolute path with its file system, which means the same to any reader."""
+        return self._system.makeQualified(self._locate(self.path)).toString()
+
     def has(self, name: str) -> bool:
         """Whether a file or subfolder exists."""
         return self._system.exists(self._locate(self.path, name))
@@ -34,17 +40,21 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Create a small text file that appears whole or not at all. The name must be new."""
+    def write_text(self, name: str, text: str) -> None:
+        """Give a small file new content by one rename, so that it is never seen half written."""
         draft, final = self._locate(self.path, f".{uuid4().hex}"), self._locate(self.path, name)
-        self._system.mkdirs(final.getParent())
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._system.rename(draft, final):
-            raise FileExistsError(f"{self.path}/{name} was created by another writer")
+        # Only a file context can rename onto a name that is in use.
+        rename = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = SparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        contexts = getattr(self._jvm, "org.apache.hadoop.fs.FileContext")
+        context = contexts.getFileContext(self._system.getUri(), self._system.getConf())
+        context.rename(draft, final, options)
 
     def move(self, name: str, new_name: str) -> None:
         """Move a file or subfolder to a name that is not in use."""

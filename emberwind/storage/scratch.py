@@ -7,14 +7,15 @@ the optimizer a real size to plan the next join with.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from emberwind.storage.files import ScratchFolder
 
-_scopes: list[list[ScratchFolder]] = []
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -32,36 +33,40 @@ def shared_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession) -> ScratchFolder:
     """A new shared folder, kept until the enclosing `scratch_scope` ends, if there is one."""
     folder = ScratchFolder(spark, shared_root(spark))
-    if _scopes:
-        _scopes[-1].append(folder)
+    when_scope_ends(folder.remove)
     return folder
 
 
+def when_scope_ends(clean_up: Callable[[], object]) -> None:
+    """Leave a step to the enclosing `scratch_scope`, if there is one."""
+    if scope := _scope.get():
+        scope.callback(clean_up)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove, at the end of the block, the scratch folders that this process made during it.
+    """Remove, at the end of the block, the scratch folders that were made inside it.
 
-    Results may read those folders lazily, so write or collect them inside the block.
+    Results may read those folders lazily, so write or collect them inside the block. Jobs that
+    store their result wear this as a decorator. Each thread has its own scopes.
     """
-    _scopes.append([])
-    try:
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
         yield
-    finally:
-        for folder in _scopes.pop():
-            folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now, once, and return a scan of the result."""
-    return _write_and_scan(rows, scratch_folder(rows.sparkSession), rows.sparkSession)
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute the rows now, once, and return a scan of the result.
+
+    Pass `spark` to read them back in another session than their own, such as a stream's parent.
+    """
+    spark = spark or rows.sparkSession
+    return _write_and_scan(rows, scratch_folder(spark), spark)
 
 
 @contextmanager
 def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
-    """Like `materialize`, for rows that are not needed after the block.
-
-    Pass `spark` to read them back in another session than their own, such as a stream's parent.
-    """
+    """Like `materialize`, for rows that are not needed after the block."""
     spark = spark or rows.sparkSession
     folder = ScratchFolder(spark, shared_root(spark))
     try:

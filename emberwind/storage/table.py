@@ -1,19 +1,14 @@
-"""Parquet tables that are updated by writing new folders and then pointing to them.
+"""Partitioned Parquet tables in Spark's catalog, whose writes take effect wholly or not at all.
 
 Spark cannot merge into plain Parquet, and an overwrite that fails has already lost the old rows.
-So every write goes to a new folder, and a small JSON file then lists the folders that make up the
-table. Until that file appears, readers see the old rows. The same file carries the writer's
-progress notes, which lets a restarted job know exactly what it has already stored.
-
-A table has one writer at a time. Nothing is deleted; see `Table.unused_folders`.
+So rows are staged in a new folder, one commit record is replaced, and the catalog's partitions are
+then pointed at the new files. The record also carries the writer's progress notes, which tell a
+restarted job what it has stored. A table has one writer at a time, and no rows are ever deleted.
 """
 
 from __future__ import annotations
 
-import hashlib
 import json
-import logging
-from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
@@ -21,59 +16,25 @@ from functools import cached_property
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from emberwind.functions.dates import month_number
-from emberwind.operators.rows import empty_frame, upsert
+from emberwind.operators.rows import upsert
+from emberwind.storage import catalog
+from emberwind.storage.catalog import PART, Commit
 from emberwind.storage.files import Folder
+from emberwind.storage.layout import PERIOD, Layout
 
-log = logging.getLogger(__name__)
-
-# The period of rows without a date, and of all rows of a table that is stored whole.
-UNDATED = "0"
-_PERIOD = "stored_period"
-_VERSION_FILE = "versions/{:012d}.json"
-
-
-@dataclass(frozen=True)
-class Layout:
-    """How rows are arranged: one folder per month (or day) of `split_by`, sorted by `sort_by`.
-
-    Such a month or day is a period, named yyyyMM or yyyyMMdd. Updates rewrite whole periods.
-    """
-
-    split_by: str | None = None
-    daily: bool = False
-    sort_by: Sequence[str] = ()
-
-    def period_column(self) -> Column:
-        """The period of each row."""
-        if self.split_by is None:
-            return F.lit(0)
-        month = month_number(self.split_by)
-        return F.zeroifnull(month * 100 + F.dayofmonth(self.split_by) if self.daily else month)
-
-    def period_of(self, day: date) -> str:
-        """The name of the period that holds a day."""
-        month = day.year * 100 + day.month
-        return str(month * 100 + day.day if self.daily else month) if self.split_by else UNDATED
-
-
-@dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    schema: dict | None = None
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    progress: dict[str, Any] = field(default_factory=dict)
+_RECORD = "_commit.json"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Each write takes effect wholly or not at all and creates it if absent."""
+    """The table at `path`, known to Spark as `name`. Any write creates it if it is absent."""
 
     spark: SparkSession
+    name: str
     path: str
     layout: Layout = Layout()
     notes: Mapping[str, Any] = field(default_factory=dict)
@@ -82,6 +43,10 @@ class Table:
         """A handle whose writes also record these progress notes."""
         return replace(self, notes={**self.notes, **notes})
 
+    def by_day(self, since: date | None = date.min) -> Table:
+        """A handle whose writes give each day from `since` on a period of its own."""
+        return replace(self, layout=replace(self.layout, days_from=since))
+
     def progress(self) -> dict[str, Any]:
         """The latest value of every note recorded so far."""
         return self._current().progress
@@ -93,155 +58,110 @@ class Table:
 
     def version(self) -> int:
         """How many writes have taken effect."""
-
-        def is_absent(number: int) -> bool:
-            return not self._home.has(_VERSION_FILE.format(number))
-
-        # A stream leaves too many versions to list, but their numbers have no gaps.
-        limit = 1
-        while not is_absent(limit):
-            limit *= 2
-        return bisect_left(range(1, limit), True, key=is_absent)
+        return self._current().number
 
     def exists(self) -> bool:
         """Whether the table has been created."""
-        return self._current().schema is not None
-
-    def periods(self, since: date | None = None) -> set[str]:
-        """The periods that hold rows, optionally only from that of a given day on."""
-        first = int(self.layout.period_of(since)) if since else None
-        return {name for name in self._current().folders if first is None or int(name) >= first}
-
-    def periods_of(self, rows: DataFrame) -> set[str]:
-        """The periods that these rows belong to; the calendar bounds their number."""
-        if self.layout.split_by is None:
-            return set() if rows.isEmpty() else {UNDATED}
-        periods = rows.select(self.layout.period_column()).distinct()
-        return {str(row[0]) for row in periods.collect()}
-
-    def read(self, periods: Collection[str] | None = None) -> DataFrame:
-        """The rows as of now, of all periods or only the given ones."""
-        version = self._current()
-        if version.schema is None:
-            raise FileNotFoundError(f"no table has been written to {self.path}")
-        schema = StructType.fromJson(version.schema)
-        paths = [
-            f"{self.path}/{folder}"
-            for period, folders in version.folders.items()
-            if periods is None or period in periods
-            for folder in folders
-        ]
-        if not paths:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def relation(self) -> str:
-        """A name for the table in SQL, which follows all later writes of this session."""
-        self.read().createOrReplaceTempView(self._view_name())
-        return self._view_name()
+        return self.version() > 0
+
+    def periods(self, since: date = date.min, until: date = date.max) -> set[int]:
+        """The stored periods that can hold a day of the given range."""
+        stored = map(int, self._current().folders)
+        return {period for period in stored if self.layout.overlaps(period, since, until)}
+
+    def periods_of(self, rows: DataFrame) -> set[int]:
+        """The periods that can hold these rows; the calendar bounds their number."""
+        periods = rows.select(F.explode(F.array(*self.layout.possible_periods()))).distinct()
+        return {row[0] for row in periods.collect()}
+
+    def register(self) -> str:
+        """The table's name, after making sure that the catalog shows its last commit."""
+        with catalog.LOCK:
+            commit = self._current()
+            if not commit.number:
+                raise FileNotFoundError(f"no table has been written to {self.path}")
+            catalog.show(self.spark, self.name, self.path, commit)
+        return self.name
+
+    def read(self, periods: Collection[int] | None = None) -> DataFrame:
+        """The rows of all periods or the given ones. A later filter on one day prunes too."""
+        rows = self.spark.table(self.register())
+        wanted = self.layout.holds_row() if periods is None else F.col(PERIOD).isin(*periods)
+        return rows.where(wanted).drop(PERIOD, PART)
 
     def create(self, schema: StructType) -> None:
         """Create the table without rows, unless it exists. This records no progress."""
-        version = self._current()
-        if version.schema is None:
-            replace(self, notes={})._publish(version, {}, schema)
+        if not self.exists():
+            replace(self, notes={})._commit(Commit(), {}, schema)
 
     def overwrite(self, rows: DataFrame, keep_if_empty: bool = False) -> None:
         """Replace schema and rows. With `keep_if_empty`, no rows leave the old ones in place."""
-        version = self._current()
-        written = self._write(rows)
-        if keep_if_empty and not written and version.schema is not None:
-            self._publish(version, version.folders)
+        base, written = self._current(), self._stage(rows)
+        if keep_if_empty and not written and base.number:
+            self._commit(base, base.folders, StructType.fromJson(base.schema))
         else:
-            self._publish(version, written, rows.schema)
+            self._commit(base, written, rows.schema)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without rewriting any."""
         self.replace_periods((), rows)
 
-    def replace_periods(self, periods: Collection[str], rows: DataFrame) -> None:
+    def replace_periods(self, periods: Collection[int], rows: DataFrame) -> None:
         """Drop the stored rows of these periods and add the given rows."""
-        version = self._current()
-        schema = StructType.fromJson(version.schema) if version.schema else rows.schema
+        base = self._current()
+        schema = StructType.fromJson(base.schema) if base.number else rows.schema
         if set(rows.columns) != set(schema.names):
-            raise ValueError(f"{self.path} has the columns {schema.names}, not {rows.columns}")
-        folders = {name: kept for name, kept in version.folders.items() if name not in periods}
-        for name, added in self._write(rows.to(schema)).items():
+            raise ValueError(f"{self.name} has the columns {schema.names}, not {rows.columns}")
+        folders = {name: kept for name, kept in base.folders.items() if int(name) not in periods}
+        for name, added in self._stage(rows.to(schema)).items():
             folders[name] = folders.get(name, []) + added
-        self._publish(version, folders, schema)
+        self._commit(base, folders, schema)
 
     def merge(
         self, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
         """Rewrite the periods that the updates touch as `combine(stored rows, updates)`.
 
-        The updates are read several times, so materialize them if they are costly.
+        An update of a few weeks is written by day, so the next one rewrites only its own days.
+        The updates are read several times, so stage them if they are costly.
         """
         self.create(updates.schema)
-        periods = self.periods_of(updates) if self.periods() else set()
-        self.replace_periods(periods, combine(self.read(periods), updates))
+        periods = self.periods_of(updates)
+        target = self.by_day() if self.layout.is_brief(periods) else self
+        target.replace_periods(periods, combine(self.read(periods), updates))
 
-    def upsert(self, updates: DataFrame, keys: Sequence[str]) -> None:
-        """Replace the stored rows that have a key of the updates, and add the other updates."""
-        if not updates.groupBy(*keys).count().where("count > 1").isEmpty():
-            raise ValueError(f"the updates for {self.path} repeat a key of {list(keys)}")
-        self.merge(updates, lambda stored, rows: upsert(stored, rows, keys))
+    def upsert(self, updates: DataFrame, keys: Sequence[str], unique: bool = False) -> None:
+        """Replace the stored rows that have a key of the updates, and add the other updates.
 
-    def compact(self) -> None:
-        """Rewrite the periods that appends have scattered over several folders."""
-        scattered = {name for name, folders in self._current().folders.items() if len(folders) > 1}
-        if scattered:
-            self.replace_periods(scattered, self.read(scattered))
-
-    def unused_folders(self) -> list[str]:
-        """Folders that the current version does not use, for a retention job to remove."""
-        used = {folder for folders in self._current().folders.values() for folder in folders}
-        return [
-            f"{self.path}/{folder}"
-            for write in self._home.names("data")
-            for folder in self._period_folders(f"data/{write}").values()
-            if folder not in used
-        ]
+        Updates that repeat a key are refused; `unique` spares that check for rows just grouped.
+        """
+        if not (unique or updates.groupBy(*keys).count().where("count > 1").isEmpty()):
+            raise ValueError(f"the updates for {self.name} repeat a key of {list(keys)}")
+        self.merge(updates, lambda stored, rows: upsert(stored, rows, keys))
 
     @cached_property
     def _home(self) -> Folder:
         return Folder(self.spark, self.path)
 
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
-        """Write the rows to a new folder and return its subfolders by period."""
-        folder = f"data/{uuid4().hex}"
-        rows = rows.select("*", self.layout.period_column().alias(_PERIOD))
-        if self.layout.split_by:
-            # Rebalancing splits a large period over many tasks and packs small ones together.
-            rows = rows.hint("rebalance", _PERIOD)
-        if self.layout.sort_by:
-            rows = rows.sortWithinPartitions(_PERIOD, *self.layout.sort_by)
-        rows.write.partitionBy(_PERIOD).parquet(f"{self.path}/{folder}")
-        return {period: [written] for period, written in self._period_folders(folder).items()}
-
-    def _period_folders(self, write: str) -> dict[str, str]:
-        names = (name for name in self._home.names(write) if name.startswith(f"{_PERIOD}="))
-        return {name.partition("=")[2]: f"{write}/{name}" for name in names}
-
-    def _current(self) -> _Version:
-        number = self.version()
-        if not number:
-            return _Version()
-        return _Version(**json.loads(self._home.read_text(_VERSION_FILE.format(number))))
-
-    def _publish(
-        self, base: _Version, folders: dict[str, list[str]], schema: StructType | None = None
-    ) -> None:
-        version = _Version(
-            number=base.number + 1,
-            schema=base.schema if schema is None else schema.toNullable().jsonValue(),
-            folders=folders,
-            progress={**base.progress, **self.notes},
-        )
-        self._home.create_text(_VERSION_FILE.format(version.number), json.dumps(asdict(version)))
-        log.info("published version %d of %s", version.number, self.path)
-        if self.spark.catalog.tableExists(self._view_name()):
-            self.relation()
-
-    def _view_name(self) -> str:
-        return f"table_{hashlib.sha256(self.path.encode()).hexdigest()[:16]}"
+    def _stage(self, rows: DataFrame) -> dict[str, list[str]]:
+        """Write the rows to a new folder, and return its name for each period in it."""
+        folder = uuid4().hex
+        self.layout.arrange(rows).write.partitionBy(PERIOD).parquet(f"{self.path}/{folder}")
+        names = (name.partition("=") for name in self._home.names(folder))
+        return {period: [folder] for column, _, period in names if column == PERIOD}
+
+    def _current(self) -> Commit:
+        with catalog.LOCK:
+            if not self._home.has(_RECORD):
+                return Commit()
+            return Commit(**json.loads(self._home.read_text(_RECORD)))
+
+    def _commit(self, base: Commit, folders: dict[str, list[str]], schema: StructType) -> None:
+        progress = {**base.progress, **self.notes}
+        columns = schema.toNullable().jsonValue()
+        commit = Commit(base.number + 1, uuid4().hex, columns, folders, progress)
+        with catalog.LOCK:
+            if self._current().id != base.id:
+                raise RuntimeError(f"{self.name} was changed by another writer")
+            self._home.write_text(_RECORD, json.dumps(asdict(commit)))
+            catalog.show(self.spark, self.name, self.path, commit, base)

@@ -1,64 +1,81 @@
-"""The tables that the jobs maintain, under one root folder."""
+"""The tables that the jobs maintain, under one root folder and in one catalog database."""
 
 from __future__ import annotations
 
+import re
+import zlib
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from datetime import date
 from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from emberwind.schemas import CITY_DAY
-from emberwind.storage.scratch import scratch_folder
-from emberwind.storage.table import Layout, Table
+from emberwind.storage.files import Folder
+from emberwind.storage.layout import YEAR, Layout
+from emberwind.storage.scratch import scratch_folder, when_scope_ends
+from emberwind.storage.table import Table
 
 _WHOLE = Layout()
 _BY_MONTH = Layout("date", sort_by=CITY_DAY)
-_BY_DAY = Layout("date", daily=True)
+
+
+def _by_day(column: str = "date") -> Layout:
+    return Layout(column, days_from=date.min)
+
 
 # Tables that are only ever replaced are stored whole, which saves a shuffle. Long histories are
-# split by month, and the state of polled streams by day, so that an update rewrites little.
+# split by month and their recent end by day, so that an update rewrites little.
 LAYOUTS = {
     "locations": _WHOLE,
     "weather_daily": _BY_MONTH,
     "aqi_daily": _BY_MONTH,
     "fire_daily": _BY_MONTH,
     "weather_revisions": _WHOLE,
+    # Each city's first day that the last refresh or repair of a daily table changed
+    "changed_weather_daily": _WHOLE,
+    "changed_aqi_daily": _WHOLE,
+    "changed_fire_daily": _WHOLE,
     # Forecasts
     "fire_outlook": _WHOLE,
     "aqi_outlook": _WHOLE,
     "aqi_outlook_simple": _WHOLE,
     "learned_outlook": _WHOLE,
     # Marts
-    "historical_analytics": _BY_MONTH,
+    "historical_analytics": Layout("date", span=YEAR, sort_by=CITY_DAY, ordered=True),
     "realtime_analytics": _WHOLE,
     "forecast_analytics": _WHOLE,
     "dashboard_extracts": _WHOLE,
+    "historical_dashboard": _WHOLE,
     "key_checks": _WHOLE,
     # Snapshots, each with the repeated keys that its last run set aside
     "snapshot_historical": _BY_MONTH,
     "snapshot_historical_set_aside": _WHOLE,
-    "snapshot_realtime": _BY_DAY,
+    "snapshot_realtime": _by_day(),
     "snapshot_realtime_set_aside": _WHOLE,
     "snapshot_forecast": _BY_MONTH,
     "snapshot_forecast_set_aside": _WHOLE,
+    "snapshot_revisions": _BY_MONTH,
+    "snapshot_revisions_set_aside": _WHOLE,
     # Quarantine
     "good_deliveries": _WHOLE,
     "rejected_deliveries": _WHOLE,
     "rejected_monitor_lines": _WHOLE,
     "rejected_aqi_rows": _WHOLE,
+    "rejected_weather_rows": _WHOLE,
     # Streams
-    "live_weather": _BY_DAY,
-    "live_aqi_polls": Layout("fetched_at", daily=True),
-    "live_aqi_daily_max": _BY_DAY,
-    "live_aqi_windows": Layout("window_start", daily=True),
+    "live_weather": _by_day(),
+    "live_aqi_polls": _by_day("fetched_at"),
+    "live_aqi_daily_max": _by_day(),
+    "live_aqi_windows": _by_day("window_start"),
     "live_monitor_aqi": _BY_MONTH,
     "live_conditions": _WHOLE,
-    "live_high_polls": Layout("fetched_at", daily=True),
-    "live_aqi_alerts": Layout("last_seen_at"),
-    "live_fire_pages": Layout("request_date", daily=True),
-    "live_fires": Layout("date"),
-    "live_new_fires": _BY_DAY,
+    "live_high_polls": _by_day("fetched_at"),
+    "live_aqi_alerts": _by_day("last_seen_at"),
+    "live_fire_pages": _by_day("request_date"),
+    "live_fires": _by_day(),
+    "live_new_fires": _by_day(),
 }
 
 
@@ -74,16 +91,33 @@ class Tables(Protocol):
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A root folder with one subfolder per table or trained model."""
+    """A root folder with one subfolder per table or trained model.
+
+    Every session that shares the catalog can read a table as `<database>.<table>`.
+    """
 
     spark: SparkSession
     root: str
+    database: str
     notes: Mapping[str, Any] = field(default_factory=dict)
 
+    def __post_init__(self):
+        if not re.fullmatch(r"\w+", self.database, re.ASCII):
+            raise ValueError(f"{self.database!r} is no name for a database")
+
     @classmethod
-    def at(cls, spark: SparkSession, root: str | None) -> Warehouse:
-        """The warehouse at `root`, or a new one in shared scratch space if none is given."""
-        return cls(spark, root.rstrip("/") if root else scratch_folder(spark).path)
+    def at(cls, spark: SparkSession, root: str | None, database: str | None = None) -> Warehouse:
+        """The warehouse at `root`, or a new one in shared scratch space if none is given.
+
+        Unless it is named, the database is called after the root.
+        """
+        if root is None:
+            root = scratch_folder(spark).path
+            if database is None:
+                database = root.rpartition("/")[2].replace("-", "_")
+                when_scope_ends(lambda: spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE"))
+        root = Folder(spark, root).qualified()
+        return cls(spark, root, database or f"emberwind_{zlib.crc32(root.encode()):08x}")
 
     def noting(self, notes: Mapping[str, Any]) -> Warehouse:
         """A handle whose tables record these progress notes with every write."""
@@ -91,15 +125,16 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """One of the tables in `LAYOUTS`."""
-        return Table(self.spark, f"{self.root}/{name}", LAYOUTS[name], self.notes)
+        known_as, path = f"{self.database}.{name}", f"{self.root}/{name}"
+        return Table(self.spark, known_as, path, LAYOUTS[name], self.notes)
 
     def read(self, name: str) -> DataFrame:
-        """The rows of a table as of now."""
+        """The rows of a table."""
         return self.table(name).read()
 
     def relation(self, name: str) -> str:
         """What to write after FROM to read the table in SQL."""
-        return self.table(name).relation()
+        return self.table(name).register()
 
     def store(self, name: str, rows: DataFrame, keep_if_empty: bool = False) -> DataFrame:
         """Overwrite a table and return what it then holds."""

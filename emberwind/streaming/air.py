@@ -9,26 +9,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from emberwind.functions.air import HIGH_AQI
-from emberwind.functions.dates import event_time, utc_wall_time
+from emberwind.functions.dates import slot_start
 from emberwind.operators.picking import first_per_group
+from emberwind.operators.spatial import radius_join
 from emberwind.plans import aqi_daily
-from emberwind.plans.matching import readings_near_cities
+from emberwind.plans.matching import MONITOR_RADIUS_KM, PLACE_DAY, pollutant_readings
 from emberwind.schemas import CITY_DAY
 from emberwind.sources.aqi_polls import poll_peaks
+from emberwind.storage.scratch import staged
 from emberwind.storage.table import Table
 from emberwind.storage.warehouse import Warehouse
-from emberwind.streaming.landing import LANDING_DELAY
 from emberwind.streaming.sinks import (
     append_unseen,
     batch_number,
     fold_into,
     table_writer,
-    upsert_into,
     write_helper,
 )
 
 # High polls belong to one alert while each follows the last by less than this.
 ALERT_GAP = timedelta(hours=36)
+WINDOW_MINUTES = 6 * 60
 
 _append_new_responses = append_unseen(["response_id"])
 
@@ -59,47 +60,39 @@ def daily_max(responses: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 
 def window_peaks(
-    responses: DataFrame, warehouse: Warehouse, length: str = "6 hours", delay: str = LANDING_DELAY
+    responses: DataFrame, warehouse: Warehouse, minutes: int = WINDOW_MINUTES
 ) -> DataStreamWriter:
-    """Keep each city's worst poll per tumbling window of fetch time in `live_aqi_windows`.
+    """Keep each city's first worst poll per tumbling window of fetch time in `live_aqi_windows`."""
+    polls = poll_peaks(responses).where("aqi >= 0")
+    polls = polls.withColumn("window_start", slot_start(F.col("fetched_at"), minutes))
 
-    Unlike `daily_max`, this reads no stored rows to decide: open windows are Spark's state, which
-    a watermark bounds. The price is that a poll landing more than `delay` late may be ignored.
-    """
-    rank = F.struct(-F.col("aqi"), "fetched_at", "response_id", "parameter", "aqi")
-    peaks = (
-        poll_peaks(responses)
-        .where("aqi >= 0")
-        .withColumn("event_time", event_time(F.col("fetched_at")))
-        .withWatermark("event_time", delay)
-        .groupBy("city", F.window("event_time", length))
-        .agg(F.min(rank).alias("peak"))
-        .select(
-            "city",
-            utc_wall_time(F.col("window.start")).alias("window_start"),
-            "peak.parameter",
-            "peak.aqi",
-            F.col("peak.fetched_at").alias("peak_fetched_at"),
-        )
-    )
-    step = upsert_into(["city", "window_start"])
-    return table_writer(peaks, warehouse.table("live_aqi_windows"), step).outputMode("update")
+    def worst(rows: DataFrame) -> DataFrame:
+        order = [-F.col("aqi"), "fetched_at", "response_id"]
+        return first_per_group(rows, ["city", "window_start"], order)
+
+    return table_writer(polls, warehouse.table("live_aqi_windows"), fold_into(worst))
 
 
 def monitor_city_max(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep each city-day's worst monitor line, and its number of lines, in `live_monitor_aqi`.
 
-    The cities are those of the warehouse's `locations` table when the stream starts.
+    The cities are those of the warehouse's `locations` table. A place's lines of a day are reduced
+    to one before they meet them.
     """
-    matched = readings_near_cities(lines, warehouse.read("locations")).selectExpr(
-        *CITY_DAY, "1L AS readings", "line_id", "aqi", "aqsid", "parameter"
-    )
+    carried = ["readings", "line_id", "aqi", "aqsid", "parameter"]
+    readings = pollutant_readings(lines).withColumn("readings", F.lit(1).cast("bigint"))
 
-    def worst(rows: DataFrame) -> DataFrame:
-        order = [-F.col("aqi"), "line_id"]
-        return first_per_group(rows, CITY_DAY, order, readings=F.sum("readings"))
+    def worst(rows: DataFrame, keys: list[str] = CITY_DAY) -> DataFrame:
+        return first_per_group(rows, keys, [-F.col("aqi"), "line_id"], readings=F.sum("readings"))
+
+    def step(batch: DataFrame, table: Table) -> None:
+        cities = warehouse.read("locations")
+        matched = radius_join(worst(batch, PLACE_DAY), cities, MONITOR_RADIUS_KM)
+        with staged(worst(matched.select(*CITY_DAY, *carried))) as days:
+            fold_into(worst)(days, table)
 
-    return table_writer(matched, warehouse.table("live_monitor_aqi"), fold_into(worst))
+    target = warehouse.table("live_monitor_aqi")
+    return table_writer(readings.select(*PLACE_DAY, *carried), target, step)
 
 
 def alerts(responses: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

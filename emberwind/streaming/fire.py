@@ -6,15 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from emberwind.functions.dates import event_time, is_fresh
+from emberwind.functions.dates import is_fresh
 from emberwind.plans import fire_daily
 from emberwind.schemas import CITY_DAY
 from emberwind.sources.fire_pages import current_features, parse_current_pages
 from emberwind.storage.scratch import staged
 from emberwind.storage.table import Table
 from emberwind.storage.warehouse import Warehouse
-from emberwind.streaming.landing import LANDING_DELAY
-from emberwind.streaming.sinks import append_all, fold_into, table_writer, write_helper
+from emberwind.streaming.sinks import (
+    append_all,
+    append_unseen,
+    fold_into,
+    table_writer,
+    write_helper,
+)
 
 FIRE_KEY = [*CITY_DAY, "incident_name", "discovered_ms"]
 
@@ -33,7 +38,7 @@ def upsert_days(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         touched = parsed.select("city", "request_date").distinct().hint("rebalance")
         known = held.read(held.periods_of(parsed)).join(touched, touched.columns, "left_semi")
         with staged(fire_daily.from_timely_pages(known)) as days:
-            table.upsert(days, CITY_DAY)
+            table.upsert(days, CITY_DAY, unique=True)
 
     return table_writer(fire_daily.timely_pages(pages), warehouse.table("fire_daily"), step)
 
@@ -62,23 +67,17 @@ def track_fires(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     return table_writer(seen, warehouse.table("live_fires"), fold_into(per_fire))
 
 
-def announce_fires(
-    pages: DataFrame, warehouse: Warehouse, delay: str = LANDING_DELAY
-) -> DataStreamWriter:
+def announce_fires(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append each fire to `live_new_fires` once, when a poll first lists it in time.
 
-    A fire's timely listings lie within two days, so Spark may forget it once the watermark has
-    passed; `delay` must be at least that long. A page landing later than `delay` may be ignored.
+    In time is meant of the fetch. The page may land any time later.
     """
-    fires = (
-        sightings(pages)
-        .where("is_timely")
-        .select(*FIRE_KEY, event_time(F.col("fetched_at")).alias("event_time"))
-        .withWatermark("event_time", delay)
-        .dropDuplicatesWithinWatermark(FIRE_KEY)
-        .select(*FIRE_KEY)
-    )
-    return table_writer(fires, warehouse.table("live_new_fires"), append_all)
+
+    def step(fires: DataFrame, table: Table) -> None:
+        append_unseen(FIRE_KEY)(fires.distinct(), table)
+
+    timely = sightings(pages).where("is_timely").select(*FIRE_KEY)
+    return table_writer(timely, warehouse.table("live_new_fires"), step)
 
 
 def timeliness(fires: DataFrame) -> DataFrame:

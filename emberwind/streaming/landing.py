@@ -12,10 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from emberwind.functions.dates import epoch_seconds
 from emberwind.functions.logic import flag
 from emberwind.schemas import INPUT_SCHEMAS
+from emberwind.session import sibling_session
 from emberwind.storage.files import Folder
 
-# How long after its fetch a delivery may land and still count in the jobs that use a watermark.
-LANDING_DELAY = "7 days"
 MAX_BATCH_BYTES = 256 << 30
 WAVES = 3
 
@@ -57,10 +56,7 @@ def replay(
 
 def _stream_session(spark: SparkSession) -> SparkSession:
     """A copy of the session with one state partition per core; each costs files in every batch."""
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items():
-        if spark.conf.isModifiable(name):
-            session.conf.set(name, value)
+    session = sibling_session(spark)
     session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
     return session
 

@@ -49,7 +49,7 @@ def fold_into(reduce: Callable[[DataFrame], DataFrame]) -> BatchStep:
 
 def upsert_into(keys: Sequence[str]) -> BatchStep:
     """A step for an aggregation in update mode: its rows replace the stored ones of their key."""
-    return lambda batch, table: table.upsert(batch, keys)
+    return lambda batch, table: table.upsert(batch, keys, unique=True)
 
 
 def append_all(batch: DataFrame, table: Table) -> None:
@@ -58,12 +58,16 @@ def append_all(batch: DataFrame, table: Table) -> None:
 
 
 def append_unseen(keys: Sequence[str]) -> BatchStep:
-    """A step that appends the rows whose key is not stored yet. Copies must share their period."""
+    """A step that appends the rows whose key is not stored yet; null equals null.
+
+    Copies must share their day.
+    """
 
     def step(batch: DataFrame, table: Table) -> None:
         table.create(batch.schema)
         stored = table.read(table.periods_of(batch))
-        table.append(batch.join(stored, list(keys), "left_anti"))
+        same = [batch[key].eqNullSafe(stored[key]) for key in keys]
+        table.append(batch.join(stored, same, "left_anti"))
 
     return step
 

@@ -30,7 +30,7 @@ def upsert_days(responses: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         write_helper(latest, table, days, fold_into(weather_daily.latest_deliveries))
         winners = latest.read(latest.periods_of(days)).join(days, "response_id", "left_semi")
         with staged(weather_daily.round_polled(winners).select(*WEATHER_DAILY.names)) as updates:
-            table.upsert(updates, WEATHER_KEY)
+            table.upsert(updates, WEATHER_KEY, unique=True)
 
     delivered = delivered_days(responses, "recent").drop("feed")
     return table_writer(delivered, warehouse.table("weather_daily"), step)

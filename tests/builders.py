@@ -18,6 +18,15 @@ from emberwind.schemas import INPUT_SCHEMAS
 from emberwind.sources.weather import SERVICE_NAMES
 
 TODAY = date(2025, 9, 15)
+# Pages, damaged on purpose, that a lenient parser reads as a day without fires, and what is wrong.
+DECEPTIVE_BODIES = {
+    '{"features":[]},"x":1': "malformed",
+    '{"features":[]},"sealed":true}': "malformed",
+    '{"features":[]}]': "malformed",
+    '{"features":[]},{}': "malformed",
+    r'{"\u0065rror":{"code":500}}': "error",
+    '{"error":null}': "error",
+}
 
 
 def day(offset: int) -> date:
@@ -118,6 +127,17 @@ def fire_day(city: str, on: date, count: float | None, acres: float | None = 0.0
     return {"city": city, "date": on, "incident_count": count, "total_acres": acres, **values}
 
 
+def fire_issue(city, on, issued: date | None, count, acres=0.0, **values) -> dict:
+    """A row of the fire outlook."""
+    tags = {"is_forecast": True, "forecast_generated_at": issued}
+    return fire_day(city, on, count, acres, **tags | values)
+
+
+def aqi_issue(city, on, issued: date | None, aqi, **values) -> dict:
+    """A row of the AQI outlook."""
+    return aqi_day(city, on, aqi, **{"is_forecast": True, "forecast_generated_at": issued} | values)
+
+
 def _delivery(city: str, fetched_at: datetime, body: object, **columns) -> dict:
     text = json.dumps(body, default=str)
     return {"city": city, "fetched_at": fetched_at, "status": 200, "body": text, **columns}

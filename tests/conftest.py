@@ -29,6 +29,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables, sf0.01", False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -50,6 +52,12 @@ def inputs_of(spark, tmp_path):
     return lambda **tables: Inputs(spark, write_inputs(next(folders), tables))
 
 
+@pytest.fixture
+def ask(spark, inputs_of):
+    """Runs a query on a new input folder with the given rows by table name."""
+    return lambda query, **tables: query(spark, inputs_of(**tables).folder)
+
+
 @pytest.fixture
 def configure(spark):
     """Sets Spark options for the rest of the test."""

@@ -81,17 +81,18 @@ def test_without_history_only_the_simple_forecast_is_emptied(inputs_of, warehous
     assert [warehouse.read(table).count() for table in jobs] == [1, 1, 0]
 
 
-def test_the_view_follows_warehouse_tables(spark, inputs_of, warehouse, frame):
+def test_the_view_follows_warehouse_tables_in_another_session(spark, inputs_of, warehouse, frame):
+    reader, view = spark.newSession(), f"{warehouse.database}.{forecasts.FIRE_VIEW}"
     ingest.adopt(inputs_of(fire_daily=[fire_day("Alder", day(-1), 1)]), warehouse, "fire_daily")
     forecasts.forecast_fires(warehouse, warehouse, TODAY)
-    assert spark.table(forecasts.FIRE_VIEW).count() == 1 + 365
+    assert reader.table(view).count() == 1 + 365
     warehouse.table("fire_daily").append(frame(FIRE_DAILY, [fire_day("Alder", TODAY, 1)]))
     warehouse.table("fire_outlook").overwrite(frame(FIRE_OUTLOOK, []))
-    assert spark.table(forecasts.FIRE_VIEW).count() == 2
+    assert reader.table(view).count() == 2
 
 
-def test_the_view_follows_input_files(spark, inputs_of):
-    inputs = inputs_of()
-    assert forecasts.publish_fire_view(spark, inputs, inputs).isEmpty()
+def test_the_view_follows_input_files(spark, inputs_of, warehouse):
+    inputs, view = inputs_of(), f"{warehouse.database}.{forecasts.FIRE_VIEW}"
+    assert forecasts.publish_fire_view(warehouse, inputs, inputs).isEmpty()
     write_inputs(Path(inputs.folder), {"fire_daily": [fire_day("Alder", TODAY, 1)]})
-    assert_rows(spark.table(forecasts.FIRE_VIEW).select("is_forecast", "horizon_day"), [(False, 0)])
+    assert_rows(spark.table(view).select("is_forecast", "horizon_day"), [(False, 0)])

@@ -73,11 +73,13 @@ def test_discovery_day_is_utc_in_any_session(check, configure):
     check(dates.epoch_ms_to_date, "bigint", known + unknown)
 
 
-def test_event_time_survives_a_daylight_saving_gap(check, configure):
+def test_slots_ignore_a_daylight_saving_gap(check, configure):
     configure("spark.sql.session.timeZone", "America/Los_Angeles")
-    skipped = datetime(2025, 3, 9, 2, 30)
-    cases = [(skipped, skipped)]
-    check(lambda time: dates.utc_wall_time(dates.event_time(time)), "timestamp_ntz", cases)
+    cases = [
+        (datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 9, 2)),
+        (datetime(1969, 12, 31, 23, 59), datetime(1969, 12, 31, 23)),
+    ]
+    check(lambda time: dates.slot_start(time, 60), "timestamp_ntz", cases)
 
 
 def test_seasons(check):

@@ -4,7 +4,8 @@ from datetime import date
 
 import pytest
 
-from emberwind.jobs import ingest, quarantine
+from emberwind.jobs import ingest, quarantine, repairs
+from emberwind.periods import DateRange
 from emberwind.schemas import FIRE_MEASURES
 from emberwind.sources import monitors
 from emberwind.sources.inputs import Inputs
@@ -22,17 +23,35 @@ def test_monitor_files_are_dated_by_their_folder(spark, tmp_path):
     # Made-up damage: a blank line, a web page and a line with a field too many.
     (folder / "daily_data_v2.dat").write_text("\n".join([good, "", "<html>", good + "|x"]))
     (tmp_path / "daily" / "notes.txt").write_text(good)
+    (folder / "other.bak").write_text(good)
     readings = monitors.valid_readings(monitors.read_monitor_files(spark, str(tmp_path)))
     assert_rows(readings.select("date", "aqsid", "site_name", "aqi"), [(day(-1), "007", None, 40)])
 
 
-def test_raw_monitor_files_can_stand_in_for_landed_lines(inputs_of, warehouse, tmp_path):
-    lines = [make.reading(1, day(-1), 40), make.reading(2, day(-1826), 90)]
-    landed, raw = inputs_of(locations=CITY, monitor_lines=lines), tmp_path / "raw"
-    landed.read("locations").write.parquet(f"{raw}/locations.parquet")
-    monitors.write_monitor_files(landed.read("monitor_lines"), f"{raw}/daily")
-    ingest.backfill_aqi(Inputs(landed.spark, str(raw)), warehouse, TODAY)
-    assert_rows(warehouse.read("aqi_daily").select("date", "aqi"), [(day(-1), 40)])
+def test_raw_monitor_files_stand_in_and_only_wanted_days_are_opened(inputs_of, warehouse, tmp_path):
+    raw = Inputs(warehouse.spark, str(tmp_path / "raw"))
+    inputs_of(locations=CITY).read("locations").write.parquet(raw.path("locations"))
+    for line in (make.reading(1, day(-n), n) for n in (1, 40, 1826)):
+        file = tmp_path / "raw" / line["file_path"]
+        file.parent.mkdir(parents=True)
+        file.write_text(line["line"])
+        file.with_name("other.bak").write_text(make.reading(2, TODAY, 400)["line"])
+    ingest.backfill_aqi(raw, warehouse, TODAY)
+    assert_rows(warehouse.read("aqi_daily").select("date", "aqi"), [(day(-1), 1), (day(-40), 40)])
+    assert len(raw.monitor_lines([DateRange.month_of(TODAY)]).inputFiles()) == 1
+    assert raw.monitor_lines([DateRange.month_of(date(1999, 1, 1))]).isEmpty()
+
+
+def test_names_are_borrowed_from_milder_readings_of_the_same_place(inputs_of, warehouse):
+    lines = [
+        make.reading(1, day(-1), 90, aqsid="", site="", pollutant=""),
+        make.reading(2, day(-1), 80, aqsid="", site="", pollutant="CO"),
+        make.reading(3, day(-1), 70, aqsid="", site="Elsewhere", lat=34.1),
+        make.reading(4, day(-1), 60, aqsid="004", site="Here"),
+    ]
+    ingest.backfill_aqi(inputs_of(locations=CITY, monitor_lines=lines), warehouse, TODAY)
+    expected = (day(-1), "Alder", "Elsewhere", "CO", 90, 34, -118, 0, "004")
+    assert_rows(warehouse.read("aqi_daily"), [expected])
 
 
 def test_a_monitor_serves_every_city_in_range_and_borrows_a_missing_name(inputs_of, warehouse):
@@ -92,6 +111,20 @@ def test_only_complete_fire_requests_replace_a_stored_day(inputs_of, warehouse):
     )
 
 
+def test_bodies_that_only_look_sound_are_quarantined_and_erase_nothing(inputs_of, warehouse):
+    pages = [
+        make.fire_page(number, "Alder", at(2), []) | {"body": body}
+        for number, body in enumerate(make.DECEPTIVE_BODIES)
+    ]
+    inputs = inputs_of(fire_daily=[make.fire_day("Alder", TODAY, 7)], fire_current_pages=pages)
+    ingest.adopt(inputs, warehouse, "fire_daily")
+    ingest.refresh_fires(inputs, warehouse)
+    quarantine.quarantine_deliveries(inputs, warehouse)
+    assert_rows(warehouse.read("fire_daily").select("incident_count"), [(7,)])
+    rejected = warehouse.read("rejected_deliveries").select("body", "reason")
+    assert_rows(rejected, make.DECEPTIVE_BODIES.items())
+
+
 def test_a_restarted_backfill_loads_only_unfinished_chunks(inputs_of, warehouse):
     def files_with(aqi):
         lines = [make.reading(1, day(-1825), aqi), make.reading(2, day(-1), aqi)]
@@ -116,7 +149,7 @@ def test_reloading_a_month_clears_it_and_leaves_other_files_alone(inputs_of, war
         monitor_lines=[make.reading(n, on, 50) for n, on in enumerate(days[:2])],
     )
     ingest.adopt(inputs, warehouse, "aqi_daily")
-    may = warehouse.table("aqi_daily").read({"202505"}).inputFiles()
+    may = warehouse.table("aqi_daily").read({20250500}).inputFiles()
     ingest.reload_aqi_months(inputs, warehouse, [date(2025, 6, 9), date(2025, 7, 9)])
     table = warehouse.read("aqi_daily")
     assert_rows(table.select("date", "aqi"), [(days[0], 1), (days[1], 50), (None, 1)])
@@ -127,7 +160,7 @@ def test_deduplicating_again_keeps_the_rows_and_the_quarantine(inputs_of, wareho
     rows = [make.aqi_day("Alder", TODAY, 5), make.aqi_day("Alder", TODAY, 5, aqsid="1")]
     ingest.adopt(inputs_of(aqi_daily=[*rows, make.aqi_day(None, TODAY, 7)]), warehouse, "aqi_daily")
     for merged in (2, 1):
-        assert_rows(ingest.deduplicate_aqi(warehouse).select("merged_rows"), [(merged,)])
+        assert_rows(repairs.deduplicate_aqi(warehouse).select("merged_rows"), [(merged,)])
         assert_rows(warehouse.read("aqi_daily").select("aqsid"), [("1",)])
         assert_rows(warehouse.read("rejected_aqi_rows").select("aqi"), [(7,)])
 

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from emberwind.jobs import marts
+from emberwind.jobs import ingest, marts
 from emberwind.operators.joins import BROADCAST_LIMIT_SETTING, SALT_ROWS_SETTING, salted_join
 from emberwind.operators.spatial import radius_join
 from emberwind.periods import backfill_window
@@ -18,15 +18,12 @@ from emberwind.plans import (
     weather_daily,
 )
 from emberwind.sources.inputs import Inputs
-from emberwind.sources.locations import valid_cities
 from tests.builders import TODAY
 from tests.comparison import assert_rows, tuples
 
 
 def aqi_backfill(inputs):
-    cities = valid_cities(inputs.read("locations"))
-    lines = inputs.read("monitor_lines")
-    return aqi_daily.from_monitor_lines(lines, cities, [backfill_window(TODAY)])
+    return ingest.monitor_days(inputs, [backfill_window(TODAY)])
 
 
 def latest_day_mart(inputs):

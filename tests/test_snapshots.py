@@ -2,7 +2,7 @@
 
 import pytest
 
-from emberwind.jobs.snapshots import SNAPSHOTS, Snapshot, take_snapshot
+from emberwind.jobs.snapshots import REVISIONS, SNAPSHOTS, Snapshot, take_snapshot
 from emberwind.operators.history import Versioning
 from emberwind.schemas import CITY_DAY
 from tests.builders import TODAY, at
@@ -18,7 +18,7 @@ def run(warehouse, frame):
 
     def take(snapshot, hour, *values):
         rows = [(city, TODAY, value, at(hour - 1)) for city, value in values]
-        source = frame("city string, date date, v int, loaded_at timestamp_ntz", rows)
+        source = frame("city string, date date, v double, loaded_at timestamp_ntz", rows)
         take_snapshot(warehouse, snapshot, source, at(hour))
         return warehouse.read(snapshot.table).select("city", "v", "valid_from", "valid_to")
 
@@ -43,6 +43,22 @@ def test_a_load_time_turns_revisions_into_versions(run):
     assert_rows(run(BY_LOAD_TIME, 20, ("a", 2)), [("a", 1, at(9), at(19)), ("a", 2, at(19), None)])
 
 
+def test_only_changed_values_are_revisions(run):
+    run(REVISIONS, 10, ("near", 1), ("far", 1), ("null", None), ("filled", None), ("gone", 1))
+    assert_rows(
+        run(REVISIONS, 20, ("near", 1 + 1e-7), ("far", 1.00001), ("null", None), ("filled", 0)),
+        [
+            ("near", 1, at(9), None),
+            ("far", 1, at(9), at(19)),
+            ("far", 1.00001, at(19), None),
+            ("null", None, at(9), None),
+            ("filled", None, at(9), at(19)),
+            ("filled", 0, at(19), None),
+            ("gone", 1, at(9), at(20)),
+        ],
+    )
+
+
 def test_repeated_keys_are_set_aside(run, warehouse):
     versions = run(BY_DATE, 10, ("once", 1), ("twice", 1), ("twice", 2))
     assert_rows(versions, [("once", 1, at(0), None)])

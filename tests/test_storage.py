@@ -1,5 +1,6 @@
 """Tables change wholly or not at all, and scratch space is cleaned up."""
 
+import re
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,8 +9,12 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from emberwind.session import run_together
+from emberwind.storage import catalog
+from emberwind.storage.layout import Layout
 from emberwind.storage.scratch import materialize, scratch_scope, shared_root, staged
-from emberwind.storage.table import Layout, Table
+from emberwind.storage.table import Table
+from emberwind.storage.warehouse import Warehouse
 from tests.comparison import assert_rows
 
 SCHEMA = "city string, date date, v int"
@@ -18,8 +23,9 @@ ROWS = [("a", JANUARY, 1), ("a", FEBRUARY, 2), ("b", FEBRUARY, 3), ("a", None, 4
 
 
 @pytest.fixture
-def table(spark, frame, tmp_path):
-    stored = Table(spark, str(tmp_path / "table"), Layout("date", sort_by=["city", "date"]))
+def table(spark, frame, warehouse):
+    layout = Layout("date", sort_by=["city", "date"])
+    stored = Table(spark, f"{warehouse.database}.days", f"{warehouse.root}/it's days", layout)
     stored.overwrite(frame(SCHEMA, ROWS))
     return stored
 
@@ -29,12 +35,12 @@ def files(table, *periods):
 
 
 def test_upsert_replaces_whole_rows_and_rewrites_only_their_month(table, frame):
-    untouched = files(table, "202501", "0")
+    untouched = files(table, 20250100, 0)
     updates = [("a", FEBRUARY, None), ("c", FEBRUARY, 5)]
     for _ in range(2):
         table.upsert(frame(SCHEMA, updates), ["city", "date"])
         assert_rows(table.read(), [ROWS[0], *ROWS[2:], *updates])
-    assert files(table, "202501", "0") == untouched
+    assert files(table, 20250100, 0) == untouched
 
 
 def test_empty_updates_and_appends_rewrite_nothing(table, frame):
@@ -75,23 +81,51 @@ def test_partial_writes_refuse_other_columns(table, frame):
         table.append(frame("date date, other int", []))
 
 
-def test_readers_keep_their_version_and_superseded_folders_are_listed(table, frame):
-    earlier = table.read()
-    table.replace_periods({"202502"}, frame(SCHEMA, []))
-    assert_rows(earlier, ROWS)
-    assert_rows(table.read(), [ROWS[0], ROWS[3]])
-    assert [Path(folder).name for folder in table.unused_folders()] == ["stored_period=202502"]
+def test_after_a_brief_update_the_next_rewrites_only_its_day(table, frame):
+    for offset in (2, 3):
+        before = files(table)
+        table.upsert(frame(SCHEMA, [("a", FEBRUARY.replace(day=offset), 9)]), ["city", "date"])
+    assert len(files(table) - before) == 1 and before < files(table)
+    assert table.periods(since=FEBRUARY.replace(day=2)) == {20250202, 20250203}
+    assert table.periods(JANUARY, FEBRUARY) == {20250100, 20250201}
 
 
-def test_compaction_merges_only_scattered_periods(table, frame):
-    for _ in range(4):
+def test_a_long_update_finds_rows_in_days_and_months(table, frame):
+    table.upsert(frame(SCHEMA, [("a", FEBRUARY, 7)]), ["city", "date"])
+    updates = [("a", JANUARY, 8), *(("a", date(2025, month, 1), 8) for month in range(2, 7))]
+    table.upsert(frame(SCHEMA, updates), ["city", "date"])
+    assert_rows(table.read(), [*ROWS[2:], *updates])
+
+
+def test_a_filter_on_one_day_opens_one_partition(table, configure, capsys):
+    configure("spark.sql.maxMetadataStringLength", "2000")
+    one_day = table.read().where(F.col("date") == FEBRUARY)
+    one_day.explain()
+    assert re.search(r"\(1 paths\).*PartitionFilters: \[.*20250200", capsys.readouterr().out)
+    assert_rows(one_day, ROWS[1:3])
+
+
+def test_another_session_reads_by_name_and_sees_later_writes(spark, table, frame):
+    reader, query = spark.newSession(), f"SELECT city, date, v FROM {table.name}"
+    assert_rows(reader.sql(query), ROWS)
+    table.replace_periods({20250200, 0}, frame(SCHEMA, [("c", FEBRUARY, 5)]))
+    assert_rows(reader.sql(query), [ROWS[0], ("c", FEBRUARY, 5)])
+
+
+def test_a_catalog_that_missed_a_commit_or_is_new_catches_up(spark, table, frame, warehouse):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(catalog, "show", lambda *arguments: None)
         table.append(frame(SCHEMA, ROWS[:1]))
-    february = files(table, "202502")
-    for _ in range(2):
-        table.compact()
-    assert (len(files(table, "202501")), files(table, "202502")) == (1, february)
-    assert_rows(table.read(), ROWS + ROWS[:1] * 4)
-    assert table.version() == 6
+    assert_rows(table.read(), ROWS + ROWS[:1])
+    spark.sql(f"DROP DATABASE {warehouse.database} CASCADE")
+    assert_rows(table.read(), ROWS + ROWS[:1])
+
+
+def test_a_foreign_table_of_the_same_name_is_left_alone(spark, table, frame, warehouse):
+    spark.sql(f"CREATE TABLE {warehouse.database}.locations (mine int) USING parquet")
+    with pytest.raises(ValueError, match="another table"):
+        warehouse.store("locations", frame(SCHEMA, ROWS))
+    assert spark.table(f"{warehouse.database}.locations").columns == ["mine"]
 
 
 def test_reading_an_absent_table_says_so(warehouse):
@@ -111,6 +145,14 @@ def test_scratch_lies_in_the_shared_folder_and_goes_when_its_scope_ends(spark, f
     assert outer and all(path.exists() for path in outer)
 
 
+def test_a_scope_covers_its_threads_and_its_scratch_warehouses(spark, frame):
+    with scratch_scope():
+        (scratch,) = run_together(spark, lambda: Warehouse.at(spark, None))
+        scratch.store("locations", frame(SCHEMA, ROWS))
+    assert not Path(urlparse(scratch.root).path).exists()
+    assert not spark.catalog.databaseExists(scratch.database)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

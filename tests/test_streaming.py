@@ -1,18 +1,21 @@
 """Streams under late, repeated and split deliveries, and under crashes."""
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from emberwind import cli
+from emberwind.jobs.ingest import adopt
 from emberwind.jobs.quarantine import load_locations
+from emberwind.queries.catalog import group_queries
 from emberwind.storage.table import Table
-from emberwind.streaming.fire import timeliness
+from emberwind.streaming import landing
 from tests import builders as make
 from tests.awkward import awkward_tables
-from tests.builders import TODAY, at
+from tests.builders import TODAY, at, day
 from tests.comparison import assert_matches_statement, assert_rows
 
 
@@ -63,10 +66,50 @@ def test_pages_are_held_until_their_request_is_complete(deliver, warehouse):
     assert_rows(warehouse.read("fire_daily").select("incident_count"), [(4,)])
 
 
-def test_the_watermark_admits_late_polls_only_within_the_delay(deliver, warehouse):
-    deliver("aqi-windows", high_poll(1, 0))
-    deliver("aqi-windows", high_poll(2, -6 * 24), high_poll(3, -9 * 24))
-    assert_rows(warehouse.read("live_aqi_windows").select("aqi"), [(101,), (102,)])
+def test_neither_a_wrong_clock_nor_a_month_s_delay_loses_a_poll(deliver, warehouse):
+    deliver("aqi-windows", high_poll(1, 30 * 24))
+    deliver("aqi-windows", high_poll(2, 5.9), high_poll(3, -30 * 24))
+    deliver("aqi-windows", high_poll(4, 0), high_poll(5, 6))
+    assert_rows(
+        warehouse.read("live_aqi_windows").select("window_start", "aqi"),
+        [(at(30 * 24), 101), (at(-30 * 24), 103), (at(0), 104), (at(6), 105)],
+    )
+
+
+def test_a_fire_is_announced_once_however_late_its_page_lands(deliver, warehouse):
+    def page(hour, name):
+        return make.fire_page(hour, "Alder", at(hour + 1), [make.polled_fire(name, 1, at(hour))])
+
+    deliver("new-fires", page(30 * 24, "Ahead"), page(0, None))
+    deliver("new-fires", page(-30 * 24, "Late"), page(0, None), page(-30 * 24, "Late"))
+    announced = warehouse.read("live_new_fires").select("incident_name")
+    assert_rows(announced, [("Ahead",), (None,), ("Late",)])
+
+
+def test_deceptive_pages_leave_the_stored_day(deliver, warehouse, inputs_of):
+    adopt(inputs_of(fire_daily=[make.fire_day("Alder", TODAY, 7)]), warehouse, "fire_daily")
+    bodies = enumerate(make.DECEPTIVE_BODIES)
+    deliver("fire-daily", *(make.fire_page(n, "Alder", at(2), []) | {"body": b} for n, b in bodies))
+    assert_rows(warehouse.read("fire_daily").select("incident_count"), [(7,)])
+
+
+@pytest.mark.parametrize(
+    ("stream", "table", "stored", "delivery"),
+    [
+        ("weather", "weather_daily", make.weather_day, make.weather_poll(1, "A", at(3), [TODAY])),
+        ("fire-daily", "fire_daily", partial(make.fire_day, count=1), make.fire_page(1, "A", at(3), [])),
+    ],
+    ids=["weather", "fires"],
+)
+def test_a_batch_of_one_row_rewrites_one_day(
+    spark, deliver, warehouse, inputs_of, stream, table, stored, delivery
+):
+    rows = [stored(city, day(-offset)) for city in "ABC" for offset in range(90)]
+    adopt(inputs_of(**{table: rows}), warehouse, table)
+    before = set(warehouse.read(table).inputFiles())
+    deliver(stream, delivery)
+    assert spark.read.parquet(*set(warehouse.read(table).inputFiles()) - before).count() == 3
+    assert warehouse.read(table).count() == len(rows)
 
 
 @pytest.mark.parametrize("stored_before_crash", [False, True])
@@ -104,19 +147,15 @@ def test_a_crash_between_the_log_and_the_alerts_counts_the_poll_once(deliver, wa
     assert_rows(warehouse.read("live_aqi_alerts").select("polls"), [(1,)])
 
 
-@pytest.mark.parametrize(
-    ("stream", "query", "result"),
-    [
-        ("aqi-alerts", "stream_aqi_alerts", lambda tables: tables.read("live_aqi_alerts")),
-        ("fire-daily", "stream_fire_daily", lambda tables: tables.read("fire_daily")),
-        ("fires", "stream_fire_late_data", lambda tables: timeliness(tables.read("live_fires"))),
-    ],
-    ids=["alerts", "fire days", "fires"],
-)
-def test_arrival_order_does_not_matter(deliver, warehouse, inputs_of, stream, query, result):
-    feed = cli.STREAMS[stream][1][0]
-    rows = awkward_tables(seed=2)[feed]
-    Random(0).shuffle(rows)
-    for batch in range(3):
-        deliver(stream, *rows[batch::3])
-    assert_matches_statement(result(warehouse), query, inputs_of(**{feed: rows}).folder)
+def test_arrival_order_matters_to_no_stream(spark, inputs_of, monkeypatch):
+    def in_random_waves(rows, folder, waves):
+        rows.withColumn("wave", F.floor(F.rand(0) * waves)).write.partitionBy("wave").parquet(folder)
+
+    monkeypatch.setattr(landing, "_write_waves", in_random_waves)
+    folder, queries = inputs_of(**awkward_tables(seed=2)).folder, group_queries("streams")
+
+    def compare(name):
+        assert_matches_statement(queries[name](spark, folder), name, folder)
+
+    with ThreadPoolExecutor(5) as pool:
+        list(pool.map(compare, queries))

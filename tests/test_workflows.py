@@ -1,12 +1,18 @@
 """The scheduled workflows from the command line, with a failure and a restart in each."""
 
+from collections import Counter
+from itertools import groupby
+
 import pytest
 
 from emberwind import cli
 from emberwind.jobs import forecasts, ingest, marts, workflows
 from emberwind.jobs.snapshots import SNAPSHOTS
 from emberwind.queries.catalog import all_queries
-from emberwind.schemas import CITY_DAY, FIRE_DAILY
+from emberwind.schemas import CITY_DAY, DAILY_TABLES, FIRE_DAILY
+from emberwind.sources.inputs import Inputs
+from emberwind.storage.files import Folder
+from emberwind.storage.scratch import shared_root
 from tests import builders as make
 from tests.builders import TODAY, at, day
 from tests.comparison import assert_rows, tuples
@@ -62,7 +68,7 @@ def test_nightly_run_resumes_appends_once_and_snapshots(inputs_of, warehouse):
     assert versions == [2, 1, 365]
 
 
-def test_later_nights_keep_old_months_unless_the_tables_changed(inputs_of, warehouse, frame):
+def test_later_nights_keep_old_years_unless_the_tables_changed(inputs_of, warehouse, frame):
     def night(offset):
         fire = make.polled_fire("Ash", 5, at(24 * offset))
         polls = inputs_of(
@@ -72,16 +78,16 @@ def test_later_nights_keep_old_months_unless_the_tables_changed(inputs_of, wareh
         assert workflows.nightly_run(polls, warehouse, day(offset))
         mart = warehouse.table("historical_analytics")
         totals = sorted(total for (total,) in tuples(mart.read().select("cumulative_incidents")))
-        return totals, mart.read({"202506"}).inputFiles()
+        return totals, mart.read({20240000}).inputFiles()
 
-    june = inputs_of(
-        weather_daily=[make.weather_day("Alder", day(-90))],
-        fire_daily=[make.fire_day("Alder", day(-90), 10)],
+    last_year = inputs_of(
+        weather_daily=[make.weather_day("Alder", day(-400))],
+        fire_daily=[make.fire_day("Alder", day(-400), 10)],
     )
-    ingest.adopt(june, warehouse, "weather_daily", "fire_daily")
-    _, june_files = night(0)
-    assert night(1) == ([10, 11, 12], june_files)
-    correction = frame(FIRE_DAILY, [make.fire_day("Alder", day(-90), 20)])
+    ingest.adopt(last_year, warehouse, "weather_daily", "fire_daily")
+    _, old_files = night(0)
+    assert night(1) == ([10, 11, 12], old_files)
+    correction = frame(FIRE_DAILY, [make.fire_day("Alder", day(-400), 20)])
     warehouse.table("fire_daily").upsert(correction, CITY_DAY)
     assert night(2)[0] == [20, 21, 22, 23]
     assert_rows(
@@ -89,6 +95,65 @@ def test_later_nights_keep_old_months_unless_the_tables_changed(inputs_of, wareh
     )
 
 
+def test_repairs_let_a_night_reach_its_snapshots_and_resume(inputs_of, warehouse, monkeypatch):
+    polls = [make.aqi_poll(n, "Alder", at(n), (TODAY, "OZONE", aqi)) for n, aqi in enumerate([80, 90])]
+    inputs = inputs_of(
+        weather_daily=[
+            make.weather_day("Alder", day(-400), latitude=35.0, temp_max=None),
+            make.weather_day("Alder", day(-400), temp_max=30.0),
+            make.weather_day("Alder", TODAY),
+        ],
+        aqi_daily=[make.aqi_day("Alder", None, 7), make.aqi_day("Alder", day(-200), 1)],
+        fire_daily=[make.fire_day("Alder", day(-400), 10)],
+        aqi_responses=polls,
+    )
+    ingest.adopt(inputs, warehouse, *DAILY_TABLES)
+    marts.build_history_mart(warehouse, warehouse)
+    sound_month = warehouse.table("aqi_daily").read({20250200}).inputFiles()
+    monkeypatch.setattr(marts, "build_history_mart", crash)
+    arguments = [*command("nightly", inputs, warehouse), "--repair"]
+    fail_then_restart(arguments, warehouse, forecasts, "forecast_aqi", DAILY_TABLES)
+    assert_rows(
+        warehouse.read("snapshot_historical").select("temp_max", "avg_aqi", "cumulative_incidents"),
+        [(None, None, 10), (None, 90, 10)],
+    )
+    assert_rows(warehouse.read("rejected_aqi_rows").select("aqi"), [(7,), (80,)])
+    assert_rows(warehouse.read("rejected_weather_rows").select("temp_max"), [(30,)])
+    assert warehouse.table("aqi_daily").read({20250200}).inputFiles() == sound_month != []
+
+
+def test_a_night_reads_each_feed_once_and_leaves_no_scratch(spark, inputs_of, warehouse, monkeypatch):
+    inputs, reads, read = inputs_of(fire_daily=[make.fire_day("A", TODAY, 1)]), Counter(), Inputs.read
+    ingest.adopt(inputs, warehouse, *DAILY_TABLES)
+    marts.build_history_mart(warehouse, warehouse)
+    monkeypatch.setattr(Inputs, "read", lambda self, name: reads.update([name]) or read(self, name))
+    scratch = Folder(spark, shared_root(spark))
+    before = scratch.names(".")
+    workflows.nightly_run(inputs, warehouse, TODAY)
+    assert reads == {"weather_responses": 1, "aqi_responses": 1, "fire_current_pages": 1}
+    assert scratch.names(".") == before
+
+
+def test_each_year_of_the_history_mart_is_stored_by_city_and_date(
+    spark, sample_dir, warehouse, configure
+):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    marts.build_history_mart(Inputs(spark, sample_dir), warehouse)
+    stored = spark.table(warehouse.relation("historical_analytics")).selectExpr(
+        "_metadata.file_path", "_metadata.row_index", "year", *CITY_DAY
+    )
+    keys = [row[2:] for row in sorted(tuples(stored))]
+    assert keys == sorted(keys)
+    assert len(stored.inputFiles()) <= len(list(groupby(key[0] for key in keys))) + 3
+
+
+def test_a_new_catalog_gets_every_name_back(spark, inputs_of, warehouse, capsys):
+    inputs = inputs_of(fire_daily=[make.fire_day("Alder", TODAY, 1)])
+    ingest.adopt(inputs, warehouse, "fire_daily", "fire_outlook")
+    assert cli.main(["--database=renamed", "register", "--warehouse", warehouse.root]) == 0
+    assert [spark.table(name).count() for name in capsys.readouterr().out.split()] == [1, 0, 1]
+
+
 def test_a_failed_check_keeps_the_marts_and_blocks_the_snapshots(inputs_of, warehouse):
     two_sites = [make.aqi_day("Alder", TODAY, 5, site_name=site) for site in ("North", None)]
     inputs = inputs_of(weather_daily=[make.weather_day("Alder", TODAY)], aqi_daily=two_sites)
