@@ -24,6 +24,19 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     return 2 * EARTH_RADIUS_KM * F.nanvl(F.asin(half_chord), F.lit(math.pi / 2))
 
 
+def bearing(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Degrees clockwise from north in which the great circle sets out; 0 to the same position."""
+    here, there, east = F.radians(lat1), F.radians(lat2), F.radians(lon2 - lon1)
+    north = F.cos(here) * F.sin(there) - F.sin(here) * F.cos(there) * F.cos(east)
+    return F.pmod(F.degrees(F.atan2(F.sin(east) * F.cos(there), north)), F.lit(360))
+
+
+def angle_between(one: Column, other: Column) -> Column:
+    """The smaller angle between two directions, from 0 to 180 degrees."""
+    apart = F.abs(one - other) % 360
+    return F.least(apart, 360 - apart)
+
+
 def earth_centred(latitude: Column | str, longitude: Column | str) -> list[Column]:
     """A position as x, y and z in kilometres from the centre of the Earth."""
     north, east = F.radians(latitude), F.radians(longitude)

@@ -6,9 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberwind.jobs import quarantine
+from emberwind.jobs import ingest, quarantine
 from emberwind.periods import backfill_window
-from emberwind.plans import quality, weather_daily
+from emberwind.plans import fire_daily, quality, reconciliation, weather_daily
 from emberwind.plans.daily_tables import DailyTables
 from emberwind.queries import DEFAULT_RUN_DATE
 from emberwind.schemas import DAILY_TABLES, OUTLOOK_TABLES
@@ -57,6 +57,19 @@ def weather_backfill_plan(
     return weather_daily.backfill_plan(cities, inputs.read("weather_responses"), run_date)
 
 
+def backfill_reconciliation(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """How many stored days the three backfills would lose, add or change, per city and year."""
+    inputs = Inputs(spark, data_dir)
+    backfilled = DailyTables(
+        weather_daily.from_archive(inputs.read("weather_responses"), run_date),
+        ingest.monitor_days(inputs, [backfill_window(run_date)]),
+        fire_daily.from_history(inputs.read("fire_history_pages"), run_date),
+    )
+    return reconciliation.reconcile(DailyTables.read(inputs), backfilled)
+
+
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city-days that a stored table repeats, and that the marts would count twice."""
     return quality.duplicate_key_report(_stored_tables(spark, data_dir))

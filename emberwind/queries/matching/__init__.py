@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberwind.plans import events, fire_daily, matching
+from emberwind.plans import events, fire_daily, matching, smoke_sources
 from emberwind.queries import DEFAULT_RUN_DATE
 from emberwind.sources.inputs import Inputs
 from emberwind.sources.locations import valid_cities
@@ -58,6 +58,12 @@ def regional_smoke_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.smoke_episodes(*_with_cities(spark, data_dir, "aqi_daily"))
 
 
+def smoke_source_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city-day of unhealthy air with the recent fires nearby and the largest one upwind."""
+    days = map(Inputs(spark, data_dir).read, ("aqi_daily", "weather_daily"))
+    return smoke_sources.attribute(*days, *_with_cities(spark, data_dir, "fire_perimeters"))
+
+
 def _with_cities(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, DataFrame]:
     inputs = Inputs(spark, data_dir)
     return inputs.read(name), valid_cities(inputs.read("locations"))
