@@ -15,7 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberwind.llm.frames import look_up
-from emberwind.llm.role_repair import END, LEGAL_NEXT, ROLES, START, Lattice, Move, Moves, RepairCosts
+from emberwind.llm.role_repair import (
+    END,
+    LEGAL_NEXT,
+    ROLES,
+    START,
+    Lattice,
+    Move,
+    Moves,
+    RepairCosts,
+)
 from emberwind.storage.scratch import materialize
 
 # Other common names of the four roles.
@@ -38,7 +47,7 @@ _SUMMARY = "array<struct<entry: string, exit: string, cost: bigint>>"
 
 @dataclass(frozen=True)
 class Template:
-    """The markup around a turn, ChatML by default. `markers` inside a text are broken by a space."""
+    """The markup around a turn, ChatML by default. `markers` in a text are broken by a space."""
 
     opening: str = "<|im_start|>{role}\n"
     closing: str = "<|im_end|>\n"

@@ -163,7 +163,8 @@ def _decisions(events: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray
 def _count_bits(counts: np.ndarray, batch: pa.RecordBatch) -> None:
     events, times = columns_of(batch, "event", "times")
     slots, _, bits = _decisions(events, len(counts))
-    np.add.at(counts.ravel(), (2 * slots + bits).ravel(), np.resize(times.astype(float), slots.size))
+    cells = (2 * slots + bits).ravel()
+    np.add.at(counts.ravel(), cells, np.resize(times.astype(float), len(cells)))
 
 
 def _train(events: DataFrame, n_events: int, counts: Broadcast) -> np.ndarray:

@@ -27,7 +27,7 @@ from emberwind.storage.scratch import materialize
 
 LEAKS_TYPE = "array<struct<item_id: bigint, cosine: double, overlap: double, has_answer: boolean>>"
 _LEAK = pa.struct(
-    {"item_id": pa.int64(), "cosine": pa.float64(), "overlap": pa.float64(), "has_answer": pa.bool_()}
+    dict(item_id=pa.int64(), cosine=pa.float64(), overlap=pa.float64(), has_answer=pa.bool_())
 )
 # In a task, the vectors and word hashes of items take about this many times their text.
 _ITEM_GROWTH = 12
@@ -146,12 +146,13 @@ class _Search:
             if (owner, item, start) in checked:
                 continue
             checked.add((owner, item, start))
-            best = found[owner].get(self._ids[item])
+            item_id = self._ids[item]
+            best = found[owner].get(item_id)
             match = self._check(item, passages.words_of(owner), start)
             if match and (best is None or match["overlap"] > best["overlap"]):
-                found[owner][self._ids[item]] = {"cosine": cosine, **match}
+                found[owner][item_id] = {"item_id": item_id, "cosine": cosine, **match}
         listed = [
-            [{"item_id": key, **leaks[key]} for key in sorted(leaks, key=lambda n: (n is not None, n))]
+            [leaks[key] for key in sorted(leaks, key=lambda key: (key is not None, key))]
             for leaks in found
         ]
         return pa.array(listed, pa.list_(_LEAK))

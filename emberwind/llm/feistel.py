@@ -46,8 +46,10 @@ def permute(places: Column, secret: str, tweak: Column, backwards: bool = False)
             moved = old["low"] + F.pmod(old["number"] - old["low"] + shift, old["size"])
             return F.when(moves(position), _place(moved, old["low"], old["size"])).otherwise(old)
 
-        resting = F.transform(current, lambda p, i: F.when(moves(i), p["low"]).otherwise(p["number"]))
-        message = F.concat_ws("|", tweak, number.cast("string"), resting.cast("array<string>"))
+        def unmoved(old: Column, position: Column) -> Column:
+            return F.when(moves(position), old["low"]).otherwise(old["number"]).cast("string")
+
+        message = F.concat_ws("|", tweak, number.cast("string"), F.transform(current, unmoved))
         digest = F.sha2(F.concat(key, message, key), 256)
         return let(digest, lambda d: F.transform(current, lambda p, i: shifted(d, p, i)))
 

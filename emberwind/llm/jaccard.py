@@ -56,7 +56,8 @@ class JaccardJoin:
         joined, name = look_up(docs, self._classes(docs), digest=text_digest())
         found = F.col(name)
         component = F.when(found["size"] > 0, found["component_id"]).otherwise(F.col("doc_id"))
-        return joined.withColumns({"n_shingles": found["size"], "component_id": component}).drop(name)
+        outputs = {"n_shingles": found["size"], "component_id": component}
+        return joined.withColumns(outputs).drop(name)
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """One row of each class, unchanged: that with the smallest `doc_id`, null ids last."""
@@ -107,10 +108,8 @@ class JaccardJoin:
         share = min(_PROBE_MARGIN * (1 - self.threshold), 1.0)
         owner = F.xxhash64("digest").alias("owner")
         with stored_steps(docs.sparkSession) as store:
-            probed = store(
-                docs.select("doc_id", text_digest().alias("digest"), self._shingles(share).alias("s"))
-                .select("doc_id", "digest", "s.*")
-            )
+            columns = text_digest().alias("digest"), self._shingles(share).alias("set")
+            probed = store(docs.select("doc_id", *columns).select("doc_id", "digest", "set.*"))
             unshared = (
                 probed.select(owner, "shingles")
                 .select("owner", F.explode("shingles").alias("shingle"))
@@ -266,8 +265,9 @@ def _contested(postings: DataFrame, store: Store) -> DataFrame:
         F.min("size").alias("least_size"),
         F.max("reach").alias("most_reach"),
     )
+    contested = store(shingles.where("n_classes > 1 AND least_size <= most_reach"))
     return (
-        postings.join(store(shingles.where("n_classes > 1 AND least_size <= most_reach")), "shingle")
+        postings.join(contested, "shingle")
         .where("reach >= least_size AND size <= most_reach")
         .select(*postings.columns, "n_sets", F.expr("component != main AS outsider"))
     )

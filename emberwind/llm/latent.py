@@ -65,7 +65,8 @@ class Passages:
     def tiling(self) -> tuple[np.ndarray, np.ndarray]:
         """The first block and the terms of every second passage; these hold each word once."""
         first = np.flatnonzero(self.places % 2 == 0)
-        second = np.where(self._continues()[first, None], np.roll(self.terms, -1, 0)[first], _NO_TERM)
+        following = np.roll(self.terms, -1, axis=0)[first]
+        second = np.where(self._continues()[first, None], following, _NO_TERM)
         return first, np.hstack([self.terms[first], second])
 
     def unit_vectors(self, term_vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -209,4 +209,5 @@ def _without_lines(numbers: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
-    return F.when(F.size(numbers) > 0, let(F.split("text", "\n"), remaining)).otherwise(F.col("text"))
+    shortened = let(F.split("text", "\n"), remaining)
+    return F.when(F.size(numbers) > 0, shortened).otherwise(F.col("text"))

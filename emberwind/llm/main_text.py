@@ -79,7 +79,7 @@ def cluster_threshold(values: np.ndarray) -> float:
 
 
 def _in_furniture(elements: list[Element]) -> list[bool]:
-    """Which elements lie in furniture. What encloses the article is a wrapper, whatever its name."""
+    """Which elements lie in furniture. What encloses the article is none, whatever its name."""
     mains, articles, headlines = (
         _subtree_sums([element.tag == tag for element in elements], elements)
         for tag in ("main", "article", "h1")

@@ -85,7 +85,8 @@ def pack_pieces(
     before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     starts = materialize(sizes.select("length", "lane", before.alias("before")))
     in_lane = F.row_number().over(Window.partitionBy("length", lane).orderBy(*order_by, row)) - 1
-    ranked, found = look_up(dealt.withColumn(rank, in_lane), starts, length=length, lane=F.col(lane))
+    ranked = dealt.withColumn(rank, in_lane)
+    ranked, found = look_up(ranked, starts, length=length, lane=F.col(lane))
     ranked = ranked.withColumn(rank, F.col(found)["before"] + F.col(rank))
 
     planned = measured_side(spark.createDataFrame(plan).select(F.struct("*").alias(slots)))

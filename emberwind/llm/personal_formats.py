@@ -93,7 +93,8 @@ def _email_places(email: Column) -> Column:
 
     def of_character(character: Column) -> Column:
         code = F.ascii(F.when(character.rlike("[A-Z]"), F.lower(character)).otherwise(character))
-        return F.coalesce(place(code, (ord("a"), ord("z")), (ord("0"), ord("9"))), fixed_place(code))
+        moving = place(code, (ord("a"), ord("z")), (ord("0"), ord("9")))
+        return F.coalesce(moving, fixed_place(code))
 
     domain = F.crc32(F.lower(F.substring_index(email, "@", -1)).cast("binary"))
     name = F.transform(_characters(F.substring_index(email, "@", 1)), of_character)
@@ -128,7 +129,7 @@ def _write_iban(iban: Column, digits: Column) -> Column:
 
 
 def _card_places(card: Column) -> Column:
-    """The first digit, which names the network, stays. Timestamps start with a 1 and are no cards."""
+    """The first digit names the network and stays. Timestamps start with a 1 and are no cards."""
 
     def of_digit(digit: Column, position: Column) -> Column:
         network = F.when(digit >= 2, fixed_place(digit))
@@ -149,7 +150,8 @@ def _write_card(card: Column, digits: Column) -> Column:
 
 def _ssn_places(ssn: Column) -> Column:
     area, group, serial = (F.split(ssn, "-")[n].cast("long") for n in range(3))
-    return F.array(place(area, (1, 665), (667, 899)), place(group, (1, 99)), place(serial, (1, 9999)))
+    issued_area = place(area, (1, 665), (667, 899))
+    return F.array(issued_area, place(group, (1, 99)), place(serial, (1, 9999)))
 
 
 def _write_ssn(_: Column, numbers: Column) -> Column:
@@ -169,11 +171,11 @@ def _write_ip(address: Column, octets: Column) -> Column:
 
 
 def _phone_places(phone: Column) -> Column:
-    """The country code stays, and is left out for North America, where it is optional."""
+    """The digits after the country code: after an optional 1, or else after the first three."""
 
     def of_digits(digits: Column) -> Column:
-        foreign = phone.rlike(r"^\+[2-9]")
-        kept = F.when(foreign, 3).when(phone.startswith("+") | (F.size(digits) > 10), 1).otherwise(0)
+        has_code = phone.startswith("+") | (F.size(digits) > 10)
+        kept = F.when(phone.rlike(r"^\+[2-9]"), 3).when(has_code, 1).otherwise(0)
         national = F.slice(digits, kept + 1, F.size(digits))
         return F.transform(
             national,

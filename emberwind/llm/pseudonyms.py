@@ -96,5 +96,6 @@ class Pseudonymizer:
 
     def _rewritten(self, replacements: Column) -> Column:
         between = F.split("text", any_of(self._formats))
-        pieces = F.zip_with(between, replacements, lambda gap, new: F.concat_ws("", gap, new["value"]))
+        values = replacements["value"]
+        pieces = F.zip_with(between, values, lambda gap, value: F.concat_ws("", gap, value))
         return F.when(F.size(replacements) > 0, F.array_join(pieces, "")).otherwise(F.col("text"))

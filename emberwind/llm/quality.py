@@ -87,8 +87,9 @@ class QualityRules:
         counted, counts = materialize(counted.drop("text")), F.struct(*COUNTS)
         joined, found = self._with_thresholds(counted, counts)
         outliers, failed = _outliers(counts, F.col(found)), self._base_failed(counts)
-        verdict = {"base_failed": failed, "outliers": outliers}
-        return joined.withColumns({**verdict, "kept": ~failed & (F.size(outliers) == 0)}).drop(found)
+        kept = ~failed & (F.size(outliers) == 0)
+        verdict = {"base_failed": failed, "outliers": outliers, "kept": kept}
+        return joined.withColumns(verdict).drop(found)
 
     def keep(self, docs: DataFrame) -> DataFrame:
         """The documents that pass, unchanged. Texts are read twice rather than stored."""

@@ -83,7 +83,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     Both models learn from four fifths of the documents; a row without an id is among those.
     """
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
-    docs = read_table(spark, data_dir).select("doc_id", "text", fold.eqNullSafe(1).alias("held_out"))
+    held_out = fold.eqNullSafe(1).alias("held_out")
+    docs = read_table(spark, data_dir).select("doc_id", "text", held_out)
     training = docs.where("NOT held_out")
     return unigram_scores(ContextMixer.fit(training).score(docs), training).select(
         "doc_id",

@@ -26,6 +26,7 @@ from emberwind.storage.scratch import materialize
 
 # Each task numbers the bytes of its regions in a range of this many bits.
 _POSITION_BITS = 40
+_REGION = "digest binary, start bigint, origin bigint, bytes binary"
 
 
 @dataclass(frozen=True)
@@ -58,11 +59,8 @@ class RepeatRemoval:
         texts = texts.select(text_digest().alias("digest"), text_bytes().alias("text"))
         with stored_steps(docs.sparkSession) as store:
             suspect = measured_side(self._suspect_spans(texts, store))
-            regions = store(
-                texts.join(suspect, "digest")
-                .dropDuplicates(["digest"])
-                .mapInArrow(_cut_regions, "digest binary, start bigint, origin bigint, bytes binary")
-            )
+            distinct = texts.join(suspect, "digest").dropDuplicates(["digest"])
+            regions = store(distinct.mapInArrow(_cut_regions, _REGION))
             runs = repeated_positions(
                 regions, self.min_bytes, self.first_bytes, store, self.runs_per_bucket
             )
@@ -76,7 +74,7 @@ class RepeatRemoval:
             return materialize(_merged(repeated.unionByName(copied)))
 
     def _suspect_spans(self, texts: DataFrame, keep: Store) -> DataFrame:
-        """Per `digest`, the `spans` covered by windows whose anchor is also one in another place."""
+        """Per `digest`, the `spans` covered by windows whose anchor is also one elsewhere."""
         window = self.min_bytes
 
         def list_anchors(batch: pa.Array) -> pa.Array:
@@ -133,7 +131,8 @@ def _without(spans: Column) -> Column:
 
     def between(text: Column) -> Column:
         def gap(start: Column, end: Column) -> Column:
-            return F.substring(text, start.cast("int") + 1, (end - start).cast("int")).cast("string")
+            first, size = (start + 1).cast("int"), (end - start).cast("int")
+            return F.substring(text, first, size).cast("string")
 
         starts = F.array_prepend(spans["end"], F.lit(0).cast("long"))
         ends = F.array_append(spans["start"], F.octet_length(text).cast("long"))

@@ -63,7 +63,8 @@ def token_pieces(
     fields = ", ".join(f"{name}: {kind}" for name, kind in columns.items())
     pieces = per_text(open_tokenizer, f"array<struct<{fields}>>", valid_text(), _SLICE_BYTES)
     listed = docs.withColumn("text", pieces)
-    return with_derived(listed, F.explode("text"), lambda p: {n: p[n] for n in columns}).drop("text")
+    rows = with_derived(listed, F.explode("text"), lambda piece: {n: piece[n] for n in columns})
+    return rows.drop("text")
 
 
 class Encoder:

@@ -1,4 +1,4 @@
-"""A smoothed word-frequency model: the yardstick that a language model's scores are read against."""
+"""A smoothed word-frequency model: the yardstick for a language model's scores."""
 
 from __future__ import annotations
 
@@ -91,7 +91,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _look_up_words(counts: DataFrame) -> Column:
     """A text's `n_words`, the `n_known` and `gain` of those among the counts, and the `others`."""
-    shared = counts.sparkSession.sparkContext.broadcast(columns_of(counts.toArrow(), "word", "count"))
+    table = columns_of(counts.toArrow(), "word", "count")
+    shared = counts.sparkSession.sparkContext.broadcast(table)
 
     def open_counts() -> Kernel:
         index, gains = pd.Index(shared.value[0]), np.log10(shared.value[1] / SMOOTHING + 1)
@@ -109,4 +110,5 @@ def _look_up_words(counts: DataFrame) -> Column:
 
         return score
 
-    return per_text(open_counts, "n_words bigint, n_known bigint, gain double, others array<bigint>")
+    returns = "n_words bigint, n_known bigint, gain double, others array<bigint>"
+    return per_text(open_counts, returns)

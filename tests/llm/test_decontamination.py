@@ -60,7 +60,8 @@ def test_singular_values_are_those_of_the_exact_matrix(documents):
 
 def test_copies_are_found_among_odd_rows_and_a_crowd_of_one_text(documents, table):
     rows = [(n, planted(n, text)) for n, text in ITEMS]
-    rows += [(100 + n, planted(n, "“" + ",\n".join(text.upper().split()) + "”")) for n, text in ITEMS]
+    shouted = [(n, text.upper().replace(" ", ",\n")) for n, text in ITEMS]
+    rows += [(100 + n, planted(n, f"“{text}”")) for n, text in shouted]
     rows += [(200, f"{prose('far', 200_000)} {ITEMS[0][1]}"), (201, ITEMS[1][1]), *odd_rows()]
     rows += [(1000 + n, prose(n, 300)) for n in range(300)]
     rows += [(2000 + n, prose("crowd", 8000)) for n in range(60)]

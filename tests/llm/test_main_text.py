@@ -28,7 +28,8 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>{LINKS}<td>Imprint</table>",
     "wrapped in a form": f"<form><nav>{LINKS}</nav><div>{BODY}</div></form>",
     "furniture inside": f"<article><header>{BODY[:19]}</header>{BODY[19:]}<form><p>Name</form>"
-    f"<p hidden>x</p><span class=ad>y</span>{LINKS}<article class=comment>{ASIDE}</article></article>",
+    f"<p hidden>x</p><span class=ad>y</span>{LINKS}"
+    f"<article class=comment>{ASIDE}</article></article>",
 }
 
 
@@ -58,8 +59,8 @@ def test_small_and_broken_pages(page, text):
 @given(
     st.lists(
         st.sampled_from(
-            "<p> </p> <div> </div> <a> </a> <li> <td> <tr> <nav> </nav> <article> </article> <main> "
-            "<h1> <script> </script> <svg> <br/> <!-- --> <![ <? & &#x < > word longer-word".split()
+            "<p> </p> <div> </div> <a> </a> <li> <td> <tr> <nav> </nav> <article> </article> "
+            "<main> <h1> <script> </script> <svg> <br/> <!-- --> <![ <? & &#x < > a longer-word".split()
         )
     )
 )

@@ -58,7 +58,8 @@ def test_thresholds_follow_the_source_within_limits(documents, configure, broadc
     rows += [(1000 + n, with_symbols(n, 5), "en", None) for n in range(60)]
     rows += [(2000 + n, with_symbols(n, 1, "$$"), "en", "junk") for n in range(60)]
     rows += [(3000, with_symbols("x", 5), "en", "news"), (3001, with_symbols("x", 5), "fr", "tiny")]
-    rows += [(500, prose("y", 120), None, "tiny")] * 2 + [(3002, prose(1, 120).upper(), "en", "news")]
+    rows += [(500, prose("y", 120), None, "tiny")] * 2
+    rows += [(3002, prose(1, 120).upper(), "en", "news")]
     docs = documents(rows)
     kept = QualityRules().keep(docs)
     assert kept.columns == docs.columns

@@ -46,7 +46,8 @@ def test_passages_are_found_to_the_byte_among_odd_rows(documents):
 
 
 @pytest.mark.parametrize(
-    "removal", [RepeatRemoval(13, 2), RepeatRemoval(14, 9, runs_per_bucket=40), RepeatRemoval(12, 50)]
+    "removal",
+    [RepeatRemoval(13, 2), RepeatRemoval(14, 9, runs_per_bucket=40), RepeatRemoval(12, 50)],
 )
 def test_dense_chance_repeats_match_brute_force(documents, configure, removal):
     configure(BROADCAST_LIMIT_SETTING, "0")
