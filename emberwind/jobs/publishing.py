@@ -35,7 +35,7 @@ def publish_polled_fires(inputs: Inputs, warehouse: Warehouse, run_date: date) -
 
 
 def register_all(warehouse: Warehouse) -> list[str]:
-    """Enter all stored tables and the fire view into a catalog that lacks them; return the names."""
+    """Enter all stored tables and the fire view into the catalog, and return their names."""
     stored = [name for name in LAYOUTS if warehouse.table(name).exists()]
     names = [warehouse.relation(name) for name in stored]
     if {"fire_daily", "fire_outlook"} <= set(stored):

@@ -55,7 +55,7 @@ def _repair(
     choose: Callable[[DataFrame], DataFrame],
     usable: Column,
 ) -> None:
-    """Rewrite only the periods that have a fault, and add their city-days to the table's changes."""
+    """Rewrite only the periods that have a fault, and note those city-days as changed."""
     table = warehouse.table(name).by_day(revisable_from(run_date))
     is_sound = ((F.count("*") == 1) & F.bool_and(usable)).alias("is_sound")
     faults = materialize(table.read().groupBy(*CITY_DAY).agg(is_sound).where("NOT is_sound"))

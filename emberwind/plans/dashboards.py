@@ -43,7 +43,8 @@ def historical(mart: DataFrame) -> DataFrame:
     """
     used = [*_AVERAGED, *_SUMMED, *_COUNTED_BY, _RISK, "site_name", "days_in_aqi_parameter_type"]
     days = worst_row_per_day(mart.select(*CITY_DAY, *used))
-    panels = F.map_from_arrays(F.lit(["measures", *_COUNTED_BY]), F.array(F.lit("all"), *_COUNTED_BY))
+    categories = F.array(F.lit("all"), *_COUNTED_BY)
+    panels = F.map_from_arrays(F.lit(["measures", *_COUNTED_BY]), categories)
     totals = {name: F.sum(name) for name in (*_AVERAGED, *_SUMMED)}
     totals |= {f"{name}_days": F.count(name) for name in _AVERAGED} | {"days": F.count("*")}
     months = (

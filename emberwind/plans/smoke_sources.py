@@ -28,10 +28,11 @@ def attribute(
     days = materialize(_bad_air_days(aqi, weather, cities))
     middle = F.expr("(min_lat + max_lat) / 2"), F.expr("(min_lon + max_lon) / 2")
     # Each outline is laid out over the days on which it counts, which makes this an equi-join.
+    counting = F.sequence("fire_date", F.date_add("fire_date", RECENT_DAYS))
     outlines = (
         perimeters_near_cities(perimeters, cities)
         .withColumn("bearing", bearing(F.col("latitude"), F.col("longitude"), *middle))
-        .withColumn("date", F.explode(F.sequence("fire_date", F.date_add("fire_date", RECENT_DAYS))))
+        .withColumn("date", F.explode(counting))
         .withColumn("unnamed", F.when(F.isnull("irwin_id"), F.col("perimeter_id")))
         .select(*CITY_DAY, "irwin_id", "unnamed", "perimeter_id", "incident", "acres", "bearing")
         .join(days.drop("aqi"), CITY_DAY)

@@ -12,7 +12,8 @@ counted AS (
     FROM counted
     GROUP BY city, period
 )
-SELECT 'historical' AS dashboard, 'measures' AS panel, city, period, 'all' AS category, metric, value
+SELECT 'historical' AS dashboard, 'measures' AS panel, city, period, 'all' AS category,
+    metric, value
 FROM measures UNPIVOT INCLUDE NULLS (value FOR metric IN (COLUMNS(* EXCLUDE (city, period))))
 UNION ALL
 SELECT 'historical', panel, city, period, category, 'days', count(*)

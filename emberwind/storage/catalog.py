@@ -34,11 +34,13 @@ class Commit:
 
 
 def create_database(spark: SparkSession, name: str, root: str) -> None:
-    """Create a database unless it exists. Its own folder stays empty, so dropping it is harmless."""
+    """Create a database unless it exists. Its own folder holds no table, so it can be dropped."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_text(f'{root}/_database')}")
 
 
-def show(spark: SparkSession, name: str, path: str, commit: Commit, base: Commit = Commit()) -> None:
+def show(
+    spark: SparkSession, name: str, path: str, commit: Commit, base: Commit = Commit()
+) -> None:
     """Make the catalog show a commit: by its changes if it shows `base`, and otherwise anew."""
     shown = None
     if spark.catalog.tableExists(name):

@@ -97,7 +97,12 @@ def test_deceptive_pages_leave_the_stored_day(deliver, warehouse, inputs_of):
     ("stream", "table", "stored", "delivery"),
     [
         ("weather", "weather_daily", make.weather_day, make.weather_poll(1, "A", at(3), [TODAY])),
-        ("fire-daily", "fire_daily", partial(make.fire_day, count=1), make.fire_page(1, "A", at(3), [])),
+        (
+            "fire-daily",
+            "fire_daily",
+            partial(make.fire_day, count=1),
+            make.fire_page(1, "A", at(3), []),
+        ),
     ],
     ids=["weather", "fires"],
 )
@@ -149,7 +154,8 @@ def test_a_crash_between_the_log_and_the_alerts_counts_the_poll_once(deliver, wa
 
 def test_arrival_order_matters_to_no_stream(spark, inputs_of, monkeypatch):
     def in_random_waves(rows, folder, waves):
-        rows.withColumn("wave", F.floor(F.rand(0) * waves)).write.partitionBy("wave").parquet(folder)
+        dealt = rows.withColumn("wave", F.floor(F.rand(0) * waves))
+        dealt.write.partitionBy("wave").parquet(folder)
 
     monkeypatch.setattr(landing, "_write_waves", in_random_waves)
     folder, queries = inputs_of(**awkward_tables(seed=2)).folder, group_queries("streams")

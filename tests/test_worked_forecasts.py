@@ -11,7 +11,7 @@ OCTOBERS = [fire_day("Alder", date(2022, 10, 1), 2), fire_day("Alder", date(2023
 
 
 def test_the_backtest_scores_only_days_that_happened(ask):
-    happened = [fire_day("Alder", date(2024, 10, 20), 9), fire_day("Alder", date(2024, 10, 21), None)]
+    happened = [fire_day("Alder", date(2024, 10, n), count) for n, count in ((20, 9), (21, None))]
     rows = [*OCTOBERS, *happened, fire_day("New", date(2024, 10, 20), 1)]
     scores = ask(forecasts.fire_forecast_backtest, fire_daily=rows)
     rmse = ((3.9**2 + 5.1**2) / 2) ** 0.5

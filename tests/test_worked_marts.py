@@ -19,8 +19,9 @@ def test_weather_flags_start_exactly_at_their_thresholds(ask):
     days = [weather_day(city, TODAY, **dict(zip(measures, levels[city]))) for city in levels]
     days[-1]["uv_index_clear_sky_max"] = 7
     features = ask(marts.daily_features, weather_daily=days)
+    derived = "is_rainy_day", "is_heavy_rain_day", "weather_type", "comfort_score"
     assert_rows(
-        features.select("city", "is_rainy_day", "is_heavy_rain_day", "weather_type", "comfort_score"),
+        features.select("city", *derived),
         [
             ("unknown", 0, 0, "Clear Skies", None),
             ("below", 1, 0, "Rain", 75.005),
@@ -50,9 +51,10 @@ def test_running_totals_cross_years_and_reach_each_impact_level(ask):
     weather = [weather_day(fire["city"], fire["date"]) for fire in fires]
     mart = ask(marts.historical_analytics, weather_daily=weather, fire_daily=fires)
     levels = ["Lower Impact", "Medium Impact", "Medium Impact", "High Impact"]
+    incidents, acres, none = (49, 50, 50, 100), (1999.5, 2000, 4999, 5000), (0, 0, 0, 0)
     assert_rows(
-        mart.select("cumulative_incidents", "cumulative_wildfire_area", "cumulative_high_impact_area"),
-        [*zip((49, 50, 50, 100), [0] * 4, levels), *zip([0] * 4, (1999.5, 2000, 4999, 5000), levels)],
+        mart.select([name for name in mart.columns if name.startswith("cumulative_")]),
+        [*zip(incidents, none, levels), *zip(none, acres, levels)],
     )
 
 

@@ -13,8 +13,8 @@ ALDER = ("Alder", "34", "-118")
 
 def spot_fire(perimeter_id, lat, lon, discovered, acres, **others):
     corners = {"min_lat": lat, "max_lat": lat, "min_lon": lon, "max_lon": lon}
-    found = make.epoch_ms(at(24 * discovered))
-    return {"perimeter_id": perimeter_id, "discovered_ms": found, "acres": acres, **corners, **others}
+    found = {"discovered_ms": make.epoch_ms(at(24 * discovered))}
+    return {"perimeter_id": perimeter_id, "acres": acres, **found, **corners, **others}
 
 
 def test_the_nearest_city_is_the_first_by_name_on_a_tie(ask):
@@ -62,10 +62,11 @@ def test_perimeters_that_touch_the_envelope_count(ask):
 
 
 def test_smoke_comes_from_the_largest_recent_fire_upwind(ask):
+    air = {0: 101, 1: 100, 7: 150, 9: 200}
     sources = ask(
         matching.smoke_source_attribution,
         locations=[ALDER],
-        aqi_daily=[aqi_day("Alder", day(n), aqi) for n, aqi in ((0, 101), (1, 100), (7, 150), (9, 200))],
+        aqi_daily=[aqi_day("Alder", day(n), aqi) for n, aqi in air.items()],
         weather_daily=[
             weather_day("Alder", TODAY, wind_direction_10m_dominant=180),
             weather_day("Alder", TODAY, latitude=35, wind_direction_10m_dominant=350),

@@ -25,7 +25,10 @@ def test_a_season_takes_one_complete_station_per_day(ask):
     )
     assert_rows(
         summary.drop("city", "year"),
-        [("Winter", 2, 1, 1, 1, 1, 15, 101, 102, 2, 0), ("Spring", 1, 0, 0, 0, 0, 20, None, None, 0, 0)],
+        [
+            ("Winter", 2, 1, 1, 1, 1, 15, 101, 102, 2, 0),
+            ("Spring", 1, 0, 0, 0, 0, 20, None, None, 0, 0),
+        ],
     )
 
 
@@ -39,9 +42,10 @@ def test_a_category_includes_its_upper_limit(ask):
 
 
 def test_rolling_windows_count_calendar_days(ask):
+    air = {30: 90, 7: 30, 6: 10, 3: -1}
     rolling = ask(
         trends.city_rolling_trends,
-        aqi_daily=[aqi_day("Alder", day(-n), aqi) for n, aqi in ((30, 90), (7, 30), (6, 10), (3, -1))],
+        aqi_daily=[aqi_day("Alder", day(-n), aqi) for n, aqi in air.items()],
         fire_daily=[fire_day("Alder", day(-29), 4, 8), fire_day("Alder", TODAY, None, 1)],
     )
     assert_rows(
@@ -114,7 +118,8 @@ def test_a_file_is_missing_unusable_or_fine(ask):
 def test_null_and_repeated_keys_are_reported(ask):
     rows = [aqi_day(None, TODAY, 0, site_name="")] * 2 + [aqi_day(None, TODAY, None)]
     rows += [aqi_day("Alder", TODAY, 1), aqi_day("alder", TODAY, 1)]
-    assert_rows(ask(health.duplicate_key_report, aqi_daily=rows), [("aqi_daily", None, TODAY, 3, 2)])
+    repeated = ask(health.duplicate_key_report, aqi_daily=rows)
+    assert_rows(repeated, [("aqi_daily", None, TODAY, 3, 2)])
     nulls = {row[:2]: row[2:] for row in ask(health.null_report, aqi_daily=rows).collect()}
     assert len(nulls) == 57
     assert nulls["aqi_daily", "city"] == (5, 3, 0.6, False)
@@ -146,7 +151,7 @@ def test_an_archive_chunk_is_done_only_with_all_its_days(ask):
 def test_gap_repair_adds_one_row_per_missing_day_and_changes_none(ask):
     days = [day(-2), day(-1), TODAY]
     responses = [
-        make.weather_poll(n, "Alder", at(hour), days, "archive", lat=30 + n, temp_max=[n + 0.123] * 3)
+        make.weather_poll(n, "Alder", at(hour), days, "archive", 30 + n, temp_max=[n + 0.123] * 3)
         for n, hour in ((1, 5), (2, 5), (3, 4))
     ]
     stored = [weather_day("Alder", day(-2))]
@@ -163,7 +168,7 @@ def test_reconciliation_tells_lost_added_same_and_changed_days(ask):
         locations=[("Alder", "34", "-118")],
         monitor_lines=[make.reading(n, day(-n), 5) for n in (1, 2, 3, 4)],
         aqi_daily=[aqi_day("Alder", day(-n), aqi) for n, aqi in stored.items()]
-        + [aqi_day("Alder", day(-1), 2), aqi_day("Alder", date(2010, 1, 1), 2), aqi_day(None, TODAY, 1)],
+        + [aqi_day("Alder", on, 2) for on in (day(-1), date(2010, 1, 1), None)],
     )
     assert_rows(
         report,

@@ -96,7 +96,7 @@ def test_later_nights_keep_old_years_unless_the_tables_changed(inputs_of, wareho
 
 
 def test_repairs_let_a_night_reach_its_snapshots_and_resume(inputs_of, warehouse, monkeypatch):
-    polls = [make.aqi_poll(n, "Alder", at(n), (TODAY, "OZONE", aqi)) for n, aqi in enumerate([80, 90])]
+    polls = [make.aqi_poll(n, "Alder", at(n), (TODAY, "OZONE", 80 + 10 * n)) for n in (0, 1)]
     inputs = inputs_of(
         weather_daily=[
             make.weather_day("Alder", day(-400), latitude=35.0, temp_max=None),
@@ -122,8 +122,9 @@ def test_repairs_let_a_night_reach_its_snapshots_and_resume(inputs_of, warehouse
     assert warehouse.table("aqi_daily").read({20250200}).inputFiles() == sound_month != []
 
 
-def test_a_night_reads_each_feed_once_and_leaves_no_scratch(spark, inputs_of, warehouse, monkeypatch):
-    inputs, reads, read = inputs_of(fire_daily=[make.fire_day("A", TODAY, 1)]), Counter(), Inputs.read
+def test_a_night_reads_each_feed_once_and_leaves_no_copy(spark, inputs_of, warehouse, monkeypatch):
+    inputs = inputs_of(fire_daily=[make.fire_day("Alder", TODAY, 1)])
+    reads, read = Counter(), Inputs.read
     ingest.adopt(inputs, warehouse, *DAILY_TABLES)
     marts.build_history_mart(warehouse, warehouse)
     monkeypatch.setattr(Inputs, "read", lambda self, name: reads.update([name]) or read(self, name))
