@@ -60,7 +60,7 @@ def test_small_and_broken_pages(page, text):
     st.lists(
         st.sampled_from(
             "<p> </p> <div> </div> <a> </a> <li> <td> <tr> <nav> </nav> <article> </article> "
-            "<main> <h1> <script> </script> <svg> <br/> <!-- --> <![ <? & &#x < > a longer-word".split()
+            "<main> <h1> <script> </script> <svg> <br/> <!-- --> <![ <? & &#x < > a word".split()
         )
     )
 )
