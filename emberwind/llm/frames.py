@@ -70,11 +70,13 @@ def look_up(rows: DataFrame, table: DataFrame, **keys: Column) -> tuple[DataFram
     Null keys match each other. The table is broadcast only if it measures small enough.
     """
     found = free_name(rows, "found")
-    names = {key: free_name(rows, f"key_{key}") for key in keys}
+    own, its = ({key: free_name(rows, f"{side}_{key}") for key in keys} for side in ("own", "key"))
     values = F.struct(*(name for name in table.columns if name not in keys)).alias(found)
-    side = measured_side(table.select(*(F.col(key).alias(names[key]) for key in keys), values))
-    same = [value.eqNullSafe(F.col(names[key])) for key, value in keys.items()]
-    return rows.join(side, same, "left").drop(*names.values()), found
+    side = measured_side(table.select(*(F.col(key).alias(its[key]) for key in keys), values))
+    # As a column, a costly key is computed once and not again for each step of the join.
+    keyed = rows.withColumns({own[key]: value for key, value in keys.items()})
+    same = [F.col(own[key]).eqNullSafe(F.col(its[key])) for key in keys]
+    return keyed.join(side, same, "left").drop(*own.values(), *its.values()), found
 
 
 def map_sorted_groups(

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberwind.llm.frames import free_name, look_up
+from emberwind.llm.frames import free_name, look_up, stored_steps
 from emberwind.operators.joins import measured_side, rows_per_salt
 from emberwind.storage.scratch import materialize
 
@@ -68,7 +68,8 @@ def pack_pieces(
     """
     spark = pieces.sparkSession
     row, lane, rank, slots = (free_name(pieces, n) for n in ("row", "lane", "rank", "slots"))
-    pieces = materialize(pieces.withColumn(row, F.monotonically_increasing_id()))
+    with stored_steps(spark):
+        pieces = materialize(pieces.withColumn(row, F.monotonically_increasing_id()))
     length = F.col("length")
     fitting = F.when(length.between(1, capacity), length)
     histogram = dict(pieces.groupBy(fitting).count().collect())
