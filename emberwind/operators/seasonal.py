@@ -11,7 +11,7 @@ All measures go through the same aggregations, which reduce a series to 12 month
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -161,11 +161,13 @@ class SeasonalModel:
         `months`, with one row per series and month, decides which series are forecast and has its
         other columns carried along.
         """
-        profile = self.month_profile()
+        # The calendar bounds a series, so one scan and one shuffle by series feed both profiles.
+        series = replace(self, history=fan_out(self._training_rows(), self.keys))
+        profile = series.month_profile()
         if months is not None:
             profile = fan_out(months.join(profile, [*self.keys, "month"], "left"), self.keys)
         days = forecast_days(profile, self.run_date)
-        return days.join(self.day_profile(), [*self.keys, "day_of_year"], "left")
+        return days.join(series.day_profile(), [*self.keys, "day_of_year"], "left")
 
     def forecast(self, months: DataFrame | None = None) -> DataFrame:
         """The keys, any other columns of `months`, `date`, `horizon_day` and the measures."""

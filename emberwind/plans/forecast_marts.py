@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberwind.functions import air, fire
 from emberwind.functions.dates import season
-from emberwind.operators.joins import salted_join
 from emberwind.plans.outlooks import ISSUED, newest_aqi_issue, newest_fire_issue
 from emberwind.schemas import CITY_DAY, FIRE_LABELS, FIRE_MEASURES
-from emberwind.storage.scratch import materialize
 
 # The features that the mart publishes, in order.
 SHOWN_FEATURES = """
@@ -39,10 +37,30 @@ def forecast_features(fire_outlook: DataFrame, aqi_outlook: DataFrame) -> DataFr
 
 
 def forecast_analytics(features: DataFrame) -> DataFrame:
-    """The forecast mart: daily flags and tiers, each row carrying its city's summary."""
-    days = materialize(flagged_days(features))
-    summaries = materialize(city_summaries(days))
-    return salted_join(days, summaries, ["city"], "days_in_aqi_parameter_types", "left")
+    """The forecast mart: daily flags and tiers, each row carrying its city's summary.
+
+    A day with two pollutants counts twice in the sums. A city has at most one row per date and day
+    of issue, so the calendar bounds its window.
+    """
+    city = Window.partitionBy("city")
+    flags = ("high_incident_day", "high_wildfire_area_day", "high_aqi_day")
+    sums = {f"{name}s": F.sum(name).over(city) for name in flags}
+    summary = {
+        "forecast_days": F.max("day_number").over(city),
+        **sums,
+        "aqi_parameter_types": F.size(F.collect_set("aqi_parameter").over(city)).cast("bigint"),
+        "days_in_aqi_parameter_types": F.count("*").over(city),
+        "wildfire_incident_source": F.max("most_common_incident").over(city),
+        "peak_risk": F.max("wildfire_risk_score").over(city),
+    }
+    level = fire.area_impact_level(*map(F.col, (*sums, "peak_risk")))
+    return (
+        flagged_days(features)
+        .withColumn("day_number", F.dense_rank().over(city.orderBy("date")).cast("bigint"))
+        .withColumns(summary)
+        .withColumn("area_impact_level", level)
+        .drop("day_number", "peak_risk")
+    )
 
 
 def flagged_days(features: DataFrame) -> DataFrame:
@@ -55,17 +73,3 @@ def flagged_days(features: DataFrame) -> DataFrame:
             "forecast_impact_tier": fire.forecast_impact_tier(incidents, acres, risk),
         }
     )
-
-
-def city_summaries(days: DataFrame) -> DataFrame:
-    """One row per city of `flagged_days`. A day with two pollutants counts twice in the sums."""
-    flags = ("high_incident_day", "high_wildfire_area_day", "high_aqi_day")
-    level = fire.area_impact_level(*map(F.sum, flags), F.max("wildfire_risk_score"))
-    return days.groupBy("city").agg(
-        F.count_distinct("date").alias("forecast_days"),
-        *(F.sum(name).alias(f"{name}s") for name in flags),
-        F.count_distinct("aqi_parameter").alias("aqi_parameter_types"),
-        F.count("*").alias("days_in_aqi_parameter_types"),
-        F.max("most_common_incident").alias("wildfire_incident_source"),
-        level.alias("area_impact_level"),
-    )
