@@ -78,13 +78,13 @@ class AqiModel:
         """A bounded AQI and the leading pollutant per forecast day; missing inputs get defaults."""
         zeros = dict.fromkeys(["weather_factor", "incident_count", "total_acres"], 0)
         days = self._days(fire_outlook).fillna({"base_aqi": DEFAULT_BASE_AQI, **zeros})
-        return self._issue(days, clamp(_projected_aqi(F.col("weather_factor")), *AQI_BOUNDS))
+        return self._issue(days, clamp(projected_aqi(F.col("weather_factor")), *AQI_BOUNDS))
 
     def simple_forecast(self, fire_outlook: DataFrame) -> DataFrame:
         """An unbounded AQI, null if an input is. Weather counts only if all its features vary."""
         informative = all(spread.varies for spread in self.weather.values())
         factor = F.col("weather_factor") if informative else F.lit(0.0)
-        return self._issue(self._days(fire_outlook), _projected_aqi(factor)).drop("parameter")
+        return self._issue(self._days(fire_outlook), projected_aqi(factor)).drop("parameter")
 
     def _days(self, fire_outlook: DataFrame) -> DataFrame:
         fires = fire_outlook.where(F.col("is_forecast") & F.lit(self.has_history)).select(
@@ -102,9 +102,15 @@ class AqiModel:
         return days.withColumn("unrounded", aqi).withColumns(columns).select(*AQI_OUTLOOK.names)
 
 
-def _projected_aqi(weather_factor: Column) -> Column:
+def weather_factor(wind: Column, temp: Column, precip: Column) -> Column:
+    """How much wind, warmth and dryness amplify smoke, from features scaled to 0..1."""
+    return WIND_WEIGHT * wind + TEMP_WEIGHT * temp + DRYNESS_WEIGHT * (1 - precip)
+
+
+def projected_aqi(factor: Column) -> Column:
+    """The `base_aqi` of a forecast fire day plus its smoke, amplified by a weather factor."""
     smoke = AQI_PER_FIRE * F.col("incident_count") + AQI_PER_ACRE * F.col("total_acres")
-    return F.col("base_aqi") + smoke * (1 + weather_factor)
+    return F.col("base_aqi") + smoke * (1 + factor)
 
 
 def _baselines(totals: DataFrame, weather: dict[str, Spread]) -> DataFrame:
@@ -125,8 +131,7 @@ def _baselines(totals: DataFrame, weather: dict[str, Spread]) -> DataFrame:
         .withColumn("mean_aqi", F.col("aqi_total") / F.col("rows"))
     )
     rows = F.sum("rows")
-    wind, temp, precip = (weather[name].scale(F.sum(name) / rows) for name in FEATURES)
-    factor = WIND_WEIGHT * wind + TEMP_WEIGHT * temp + DRYNESS_WEIGHT * (1 - precip)
+    factor = weather_factor(*(weather[name].scale(F.sum(name) / rows) for name in FEATURES))
     rank = F.struct(-F.col("mean_aqi"), "pollutant", "mean_aqi")
     leader = F.min(F.when(F.isnotnull("pollutant"), rank))
     return pollutants.groupBy("city").agg(

@@ -10,6 +10,7 @@ from emberwind.jobs import forecasts
 from emberwind.periods import years_before
 from emberwind.plans import aqi_forecast, outlooks
 from emberwind.plans import fire_forecast as fire_plans
+from emberwind.plans import pollutant_outlook as pollutant_plans
 from emberwind.queries import DEFAULT_RUN_DATE
 from emberwind.schemas import OUTLOOK_TABLES
 from emberwind.sources.inputs import Inputs
@@ -59,6 +60,14 @@ def seasonal_pollutant_forecast(
     return aqi_forecast.seasonal_pollutant_forecast(history, run_date)
 
 
+def pollutant_outlook(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Daily AQI per city and pollutant, from the fire forecast and the last two weeks' weather."""
+    tables = map(Inputs(spark, data_dir).read, ("aqi_daily", "weather_daily", "fire_outlook"))
+    return pollutant_plans.forecast(*tables, run_date)
+
+
 def fire_month_profile(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from datetime import date
 
 from emberwind.queries import forecasts, models
-from tests.builders import TODAY, aqi_day, aqi_issue, day, fire_day, fire_issue
+from tests.builders import TODAY, aqi_day, aqi_issue, day, fire_day, fire_issue, weather_day
 from tests.comparison import assert_rows
 
 # Octobers had 2 and then 6 fires, so a day without history of its own is forecast as 6w + 4(1 - w).
@@ -101,3 +101,30 @@ def test_early_warnings_use_the_newest_issue_of_future_days(ask):
     assert_rows(
         warnings, [("Both", day(2), day(3), 2, 1, 1, 130), ("Air", None, day(9), 0, 1, 0, 100.5)]
     )
+
+
+def test_recent_wind_raises_each_pollutant_and_fades_by_half_each_week(ask):
+    # Only wind varies, so the factor is 0.2 plus half the scaled wind: 0.45 usually, 0.7 lately.
+    winds = {-14: 0, -13: 40, 1: 99}
+    outlook = ask(
+        forecasts.pollutant_outlook,
+        weather_daily=[weather_day("Alder", day(n), wind_speed_10m_max=winds[n]) for n in winds],
+        aqi_daily=[
+            aqi_day("Alder", day(-2), 20, parameter=" CO"),
+            aqi_day("Alder", day(-1), 40, parameter="CO"),
+            aqi_day("Alder", day(-1), 490, parameter="PM10"),
+            aqi_day("Birch", day(-1), 5, parameter="CO"),
+        ],
+        fire_outlook=[fire_issue("Alder", day(n), day(-1), 5, None) for n in (0, 7, 14)]
+        + [fire_issue("Birch", day(7), day(-1), None, 50)],
+    )
+    assert_rows(
+        outlook.select("city", "parameter", "weather_factor", "aqi"),
+        [
+            ("Alder", "CO", 0.575, 45.75),
+            ("Alder", "CO", 0.5125, 45.125),
+            ("Alder", "PM10", 0.575, 500),
+            ("Alder", "PM10", 0.5125, 500),
+            ("Birch", "CO", 0, 6),
+        ],
+    )
