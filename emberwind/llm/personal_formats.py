@@ -129,10 +129,10 @@ def _write_iban(iban: Column, digits: Column) -> Column:
 
 
 def _card_places(card: Column) -> Column:
-    """The first digit names the network and stays. Timestamps start with a 1 and are no cards."""
+    """The first digit stays. It must be that of a payment network, which rules out timestamps."""
 
     def of_digit(digit: Column, position: Column) -> Column:
-        network = F.when(digit >= 2, fixed_place(digit))
+        network = F.when(digit.between(2, 6), fixed_place(digit))
         return F.when(position == 0, network).otherwise(place(digit, (0, 9)))
 
     return F.transform(_digits(F.left(card, F.length(card) - 1)), of_digit)
