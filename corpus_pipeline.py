@@ -10,6 +10,9 @@ stage treats such rows as its operator documents. No documents give no rows.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +20,12 @@ from emberwind.llm.decontamination import keep_clean
 from emberwind.llm.frames import stored_steps
 from emberwind.llm.jaccard import JaccardJoin
 from emberwind.llm.line_dedup import LineDedup
-from emberwind.llm.packing import pack_pieces
+from emberwind.llm.packing import assemble_sequences, pack_pieces
 from emberwind.llm.quality import QualityRules
 from emberwind.llm.queries import read_table
 from emberwind.llm.tokens import PIECE_COLUMNS, default_tokenizer_file, token_pieces
+from emberwind.session import build_session, local_session
+from emberwind.storage.scratch import scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,3 +75,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = store(stage(spark, docs, sf_dir))
         return last(spark, docs, sf_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--local", action="store_true", help="use the settings for one machine")
+    parser.add_argument("--data", required=True, help="the folder of input tables")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    arguments = parser.parse_args(argv)
+    spark = local_session() if arguments.local else build_session()
+    with scratch_scope():
+        assemble_sequences(run(spark, arguments.data)).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
