@@ -50,6 +50,8 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, input_folder)
     assert all(len(row.ids) == row.length for row in pieces)
 
 
-@pytest.mark.parametrize("rows, kept", [([], []), ([(1, prose(1, 80)), (2, None)], [1])])
-def test_the_whole_runs_on_next_to_nothing(spark, input_folder, rows, kept):
-    assert [row.doc_id for row in corpus_pipeline.run(spark, input_folder(rows)).collect()] == kept
+@pytest.mark.parametrize("rows, sequences", [([], []), ([(1, prose(1, 80)), (2, None)], [[1]])])
+def test_the_command_runs_on_next_to_nothing(spark, input_folder, rows, sequences):
+    folder = input_folder(rows)
+    corpus_pipeline.main(["--data", folder, "--output", f"{folder}/sequences"])
+    assert [row.doc_ids for row in spark.read.parquet(f"{folder}/sequences").collect()] == sequences
