@@ -9,7 +9,7 @@ The result is that of one global best-fit pass, not of one per partition.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from emberwind.llm.frames import free_name, look_up, stored_steps
 from emberwind.operators.joins import measured_side, rows_per_salt
+from emberwind.session import task_count
 from emberwind.storage.scratch import materialize
 
 
@@ -57,14 +58,12 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
     return plan
 
 
-def pack_pieces(
-    pieces: DataFrame, capacity: int = 2048, order_by: Sequence[str] = ("doc_id", "piece")
-) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Give each row with a `length` a `sequence_id` and its `offset` there, without gaps.
 
-    Pieces of equal length take their slots in the order of `order_by`; rows that tie on it, repeat
-    or hold nulls there each get a slot too. No rows give no rows. A length that is null or does
-    not fit the capacity is a `ValueError`; `token_pieces` makes none.
+    No other column is read, so rows that repeat or hold nulls each get a slot. Which of two equally
+    long pieces gets which slot is open. No rows give no rows. A length that is null or does not fit
+    the capacity is a `ValueError`; `token_pieces` makes none.
     """
     spark = pieces.sparkSession
     row, lane, rank, slots = (free_name(pieces, n) for n in ("row", "lane", "rank", "slots"))
@@ -79,13 +78,13 @@ def pack_pieces(
     )
 
     # A common length is ranked in several lanes, each of which starts where the one before ends.
-    lane_rows = rows_per_salt(pieces)
+    lane_rows = min(rows_per_salt(pieces), sum(histogram.values()) // task_count(spark) + 1)
     lanes = ",".join(str(histogram.get(n, 0) // lane_rows + 1) for n in range(capacity + 1))
     dealt = pieces.withColumn(lane, F.pmod(F.xxhash64(row), F.expr(f"array({lanes})")[length]))
     sizes = dealt.groupBy("length", F.col(lane).alias("lane")).count()
     before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     starts = materialize(sizes.select("length", "lane", before.alias("before")))
-    in_lane = F.row_number().over(Window.partitionBy("length", lane).orderBy(*order_by, row)) - 1
+    in_lane = F.row_number().over(Window.partitionBy("length", lane).orderBy(row)) - 1
     ranked = dealt.withColumn(rank, in_lane)
     ranked, found = look_up(ranked, starts, length=length, lane=F.col(lane))
     ranked = ranked.withColumn(rank, F.col(found)["before"] + F.col(rank))
