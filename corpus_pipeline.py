@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberwind.llm.decontamination import keep_clean
-from emberwind.llm.frames import stored_steps
 from emberwind.llm.jaccard import JaccardJoin
 from emberwind.llm.line_dedup import LineDedup
 from emberwind.llm.packing import assemble_sequences, pack_pieces
@@ -25,7 +25,7 @@ from emberwind.llm.quality import QualityRules
 from emberwind.llm.queries import read_table
 from emberwind.llm.tokens import PIECE_COLUMNS, default_tokenizer_file, token_pieces
 from emberwind.session import build_session, local_session
-from emberwind.storage.scratch import scratch_scope
+from emberwind.storage.scratch import scratch_scope, staged
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,10 +70,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     stores its own pieces, so those copies are gone again when this returns.
     """
     *filters, (_, last) = STAGES
-    with stored_steps(spark) as store:
+    with ExitStack() as copies:
         docs = read_table(spark, sf_dir)
         for _, stage in filters:
-            docs = store(stage(spark, docs, sf_dir))
+            docs = copies.enter_context(staged(stage(spark, docs, sf_dir)))
         return last(spark, docs, sf_dir)
 
 
