@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,10 +66,14 @@ def nightly_repair_and_snapshot(
 
 
 def publish_named_marts(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = DEFAULT_RUN_DATE,
+    target: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """What another session reads by name from the marts, before and after a merge of fires."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, target)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, target, database)
     reader = sibling_session(spark)
     ingest.adopt(inputs, warehouse, *DAILY_TABLES, *OUTLOOK_TABLES)
     publishing.publish_marts(warehouse, run_date)
@@ -106,7 +110,7 @@ def historical_mart_refresh(
 ) -> DataFrame:
     """Merge the polls into the daily tables and redo only what they change in the history mart."""
     inputs, warehouse = _with_history_mart(spark, data_dir, target)
-    workflows.take_in_polls(inputs, warehouse, load=data_dir)
+    workflows.take_in_polls(inputs, warehouse, datetime.now(UTC))
     return warehouse.read("historical_analytics")
 
 
@@ -165,7 +169,7 @@ def snapshot_revisions(
     inputs, warehouse = _with_history_mart(spark, data_dir, target)
     before, after = load_times
     record_revisions(warehouse, before)
-    workflows.take_in_polls(inputs, warehouse, load=str(after))
+    workflows.take_in_polls(inputs, warehouse, after)
     record_revisions(warehouse, after)
     return warehouse.read(REVISIONS.table).drop("loaded_at", "updated_at_ts")
 
