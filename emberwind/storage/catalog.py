@@ -51,8 +51,10 @@ def show(
         return
     if shown != base.id or commit.schema != base.schema:
         base = Commit()
-        create_database(spark, name.partition(".")[0], path.rpartition("/")[0])
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        if shown is None:
+            create_database(spark, name.partition(".")[0], path.rpartition("/")[0])
+        else:
+            spark.sql(f"DROP TABLE {name}")
         spark.sql(
             f"CREATE TABLE {name} ({StructType.fromJson(commit.schema).toDDL()}) USING parquet "
             f"PARTITIONED BY ({PERIOD} INT, {PART} INT) LOCATION {_text(path)} "
