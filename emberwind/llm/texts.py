@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from emberwind.llm.arrays import GOLDEN, even_slices, expand, mix, offsets_of
+from emberwind.llm.memory import prefer_small_batches, release_free_memory
 
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1 << 16
@@ -49,10 +50,12 @@ def per_text(
 
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = make_kernel()
+        release_free_memory()
         for batch in batches:
             parts = text_slices(batch, slice_bytes)
             yield pa.concat_arrays([kernel(batch[part]) for part in parts])
 
+    prefer_small_batches()
     return F.arrow_udf(over_texts, returns)(text_bytes() if texts is None else texts)
 
 

@@ -20,8 +20,8 @@ from emberwind.llm.frames import with_derived
 from emberwind.llm.texts import Kernel, Texts, is_space, per_text, valid_text
 
 PIECE_COLUMNS = {"piece": "int", "start": "bigint", "length": "bigint", "ids_crc32": "bigint"}
-CACHED_WORDS = 500_000
-_SLICE_BYTES = 4 << 20
+CACHED_WORDS = 200_000
+_SLICE_BYTES = 2 << 20
 # The tokenizer is fastest on strings of about this length.
 _CALL_BYTES = 1 << 10
 # The first bytes of all white space characters beyond ASCII, in UTF-8.

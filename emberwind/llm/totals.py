@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from emberwind.llm.memory import prefer_small_batches, release_free_memory
+
 _PARTS = 1024
 _SCHEMA = "part bigint, values binary"
 
@@ -30,6 +32,7 @@ def sum_over_tasks(
         return pa.record_batch(columns, names=["part", "values"])
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_free_memory()
         total = np.zeros(shape)
         for batch in batches:
             add(total, batch)
@@ -44,6 +47,7 @@ def sum_over_tasks(
                 sums[number] = sums.get(number, 0) + values
         yield to_batch(sums)
 
+    prefer_small_batches()
     summed = rows.mapInArrow(accumulate, _SCHEMA).repartition("part").mapInArrow(combine, _SCHEMA)
     total = np.zeros(shape, dtype)
     parts = np.array_split(total.ravel(), _PARTS)
