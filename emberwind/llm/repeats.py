@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberwind.llm.arrays import lists_of, structs_of
@@ -93,8 +93,7 @@ class RepeatRemoval:
             runs = store(texts.select("digest", F.inline(per_text(lambda: list_anchors, returns))))
             anchors = runs.groupBy("anchor").agg((F.min(place) != F.max(place)).alias("shared"))
             suspect = runs.join(store(anchors.where("shared").select("anchor")), "anchor")
-            spans = suspect.selectExpr("digest", "start", "start + size AS end").distinct()
-            return keep(_merged(spans))
+            return keep(_merged(suspect.selectExpr("digest", "start", "start + size AS end")))
 
 
 def _cut_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,16 +112,18 @@ def _cut_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _merged(spans: DataFrame) -> DataFrame:
-    """Per `digest`, the sorted `spans` that result from joining those that touch or overlap."""
-    in_order = Window.partitionBy("digest").orderBy("start", "end")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    """Per `digest`, the sorted `spans` that result from joining those that touch or overlap.
+
+    With starts and ends sorted apart, there is a gap wherever a start lies past the end before it.
+    """
+    opening = "filter(starts, (at, i) -> coalesce(at > get(ends, i - 1), true)) AS start"
+    closing = "filter(ends, (at, i) -> coalesce(at < get(starts, i + 1), true)) AS end"
     return (
-        spans.withColumn("apart", F.col("start") > reached)
-        .withColumn("number", F.count_if("apart").over(in_order))
-        .groupBy("digest", "number")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .groupBy("digest")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+        spans.groupBy("digest")
+        .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+        .selectExpr("digest", "sort_array(spans.start) AS starts", "sort_array(spans.end) AS ends")
+        .selectExpr("digest", opening, closing)
+        .select("digest", F.arrays_zip("start", "end").alias("spans"))
     )
 
 
