@@ -90,10 +90,11 @@ class ContextMixer:
             return cls(counts, _train(events, n_events, counts), lower_case)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """The documents with `bits`, `bits_per_byte` and `log10_probability`, end mark included.
+        """The documents with the `figures` of their texts."""
+        return with_derived(docs, self.bits(), lambda bits: figures(bits, F.octet_length("text")))
 
-        Scoring does not change the model, so a score does not depend on the other rows.
-        """
+    def bits(self) -> Column:
+        """What `text` costs. Scoring leaves the model as it is, so other rows do not matter."""
         counts, parameters, lower_case = self.counts, self.parameters, self.lower_case
 
         def open_model() -> Kernel:
@@ -107,14 +108,16 @@ class ContextMixer:
 
             return total_bits
 
-        def outputs(bits: Column) -> dict[str, Column]:
-            return {
-                "bits": bits,
-                "bits_per_byte": bits / (F.zeroifnull(F.octet_length("text")) + 1),
-                "log10_probability": -bits * math.log10(2),
-            }
+        return per_text(open_model, "double", slice_bytes=_SLICE_BYTES)
+
 
-        return with_derived(docs, per_text(open_model, "double", slice_bytes=_SLICE_BYTES), outputs)
+def figures(bits: Column, n_bytes: Column) -> dict[str, Column]:
+    """The `bits`, `bits_per_byte` and `log10_probability` of a text, its end mark included."""
+    return {
+        "bits": bits,
+        "bits_per_byte": bits / (F.zeroifnull(n_bytes) + 1),
+        "log10_probability": -bits * math.log10(2),
+    }
 
 
 def _events(batch: pa.Array, lower_case: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberwind.llm.chat import format_conversations
-from emberwind.llm.context_mixing import ContextMixer
+from emberwind.llm.context_mixing import ContextMixer, figures
 from emberwind.llm.decontamination import find_leaks
 from emberwind.llm.jaccard import JaccardJoin
 from emberwind.llm.line_dedup import LineDedup
@@ -86,7 +86,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold.eqNullSafe(1).alias("held_out")
     docs = read_table(spark, data_dir).select("doc_id", "text", held_out)
     training = docs.where("NOT held_out")
-    return unigram_scores(ContextMixer.fit(training).score(docs), training).select(
+    # Added as plain columns, both models' scores come from one pass and one Python process.
+    costs = {"bits": ContextMixer.fit(training).bits(), "n_bytes": F.octet_length("text")}
+    scored = unigram_scores(docs.withColumns(costs), training)
+    return scored.withColumns(figures(*map(F.col, costs))).select(
         "doc_id",
         "held_out",
         "n_tokens",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -45,15 +45,17 @@ def per_text(
 ) -> Column:
     """A column that a kernel computes from the bytes of `text`, one slice of texts at a time.
 
-    `make_kernel` runs once per task, so it can open a model or keep a cache.
+    `make_kernel` runs once per task, so it can open a model or keep a cache. An iterator UDF could
+    do that too, but each of those needs a Python process of its own.
     """
-
-    def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kernel = make_kernel()
-        release_free_memory()
-        for batch in batches:
-            parts = text_slices(batch, slice_bytes)
-            yield pa.concat_arrays([kernel(batch[part]) for part in parts])
+    opened: list[Kernel] = []
+
+    def over_texts(batch: pa.Array) -> pa.Array:
+        if not opened:
+            opened.append(make_kernel())
+            release_free_memory()
+        parts = text_slices(batch, slice_bytes)
+        return pa.concat_arrays([opened[0](batch[part]) for part in parts])
 
     prefer_small_batches()
     return F.arrow_udf(over_texts, returns)(text_bytes() if texts is None else texts)
