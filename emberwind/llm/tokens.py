@@ -62,8 +62,7 @@ def token_pieces(
 
     fields = ", ".join(f"{name}: {kind}" for name, kind in columns.items())
     pieces = per_text(open_tokenizer, f"array<struct<{fields}>>", valid_text(), _SLICE_BYTES)
-    listed = docs.withColumn("text", pieces)
-    rows = with_derived(listed, F.explode("text"), lambda piece: {n: piece[n] for n in columns})
+    rows = with_derived(docs, F.explode(pieces), lambda piece: {n: piece[n] for n in columns})
     return rows.drop("text")
 
 

@@ -87,6 +87,11 @@ def test_sequences_give_every_document_back(documents, tokenizer, configure):
     assert clashing_columns_survive(pieces)
 
 
+def test_texts_are_tokenized_once(documents, capsys):
+    token_pieces(documents([]), default_tokenizer_file()).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_other_tokenizers_are_called_on_whole_texts(documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     piece = token_pieces(documents([(1, "Two  Words\n")]), path, end_id=7).first()
