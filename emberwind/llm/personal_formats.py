@@ -34,6 +34,15 @@ _PHONE = (
     r"(?:\+1[ .-]?|1[ .-])?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
     r"|\+[1-9](?:[ ()-]{0,2}[0-9]){7,14}"
 )
+# A credential is assigned to a telling name, follows "Bearer", or opens with a known issuer's mark.
+_CREDENTIAL = (
+    r"(?:[A-Za-z0-9_]{3,64}+(?<=(?i:token|secret|password|key))[\"']? {0,4}[=:] {0,4}[\"']?"
+    r"|Bearer |(?=AKIA|AIza|gh[oprsu]_|xox[abp]))"
+    r"(?=[A-Za-z_+/-]{0,64}+[0-9])[A-Za-z0-9_+/-]{16,}+(?:\.[A-Za-z0-9_-]{8,}+){0,4}"
+)
+_ISSUER_CHARS = 4
+# The ranges within which its characters move, chosen so that hexadecimal stays hexadecimal.
+_CREDENTIAL_RANGES = ("0", "9"), ("a", "f"), ("g", "z"), ("A", "F"), ("G", "Z")
 
 
 @dataclass(frozen=True)
@@ -56,6 +65,7 @@ def formats(day_first: bool = False) -> list[Format]:
     """All formats, in the order in which they are tried. `day_first` is for dates with slashes."""
     return [
         Format("email", _EMAIL, _email_places, _write_email),
+        Format("credential", _CREDENTIAL, _credential_places, _write_credential),
         Format("iban", _alone(_IBAN), _iban_places, _write_iban, check_digits=True),
         Format("card", _alone(_CARD), _card_places, _write_card, check_digits=True),
         Format("ssn", _alone(_SSN), _ssn_places, _write_ssn),
@@ -111,6 +121,24 @@ def _write_email(email: Column, codes: Column) -> Column:
     return F.concat(F.array_join(name, ""), F.lit("@"), F.substring_index(email, "@", -1))
 
 
+def _credential_places(match: Column) -> Column:
+    """The value without its name. Punctuation and the issuer's opening characters stay."""
+    ranges = [(ord(low), ord(high)) for low, high in _CREDENTIAL_RANGES]
+
+    def of_character(character: Column, position: Column) -> Column:
+        code = F.ascii(character)
+        moving = F.when(position >= _ISSUER_CHARS, place(code, *ranges))
+        return F.coalesce(moving, fixed_place(code))
+
+    value = F.regexp_replace(match, "^.*[=: \"']", "")
+    return F.transform(_characters(value), of_character)
+
+
+def _write_credential(match: Column, codes: Column) -> Column:
+    value = F.array_join(F.transform(codes, lambda code: F.char(code)), "")
+    return F.concat(F.left(match, F.length(match) - F.size(codes)), value)
+
+
 def _iban_places(iban: Column) -> Column:
     return F.transform(_digits(F.substring(iban, 5, 64)), lambda digit: place(digit, (0, 9)))
 

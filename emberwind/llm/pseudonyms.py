@@ -17,7 +17,7 @@ from emberwind.llm.feistel import permute
 from emberwind.llm.frames import let, with_derived
 from emberwind.llm.personal_formats import Format, any_of, formats
 
-KINDS = ("email", "iban", "card", "ssn", "ip", "date", "phone")
+KINDS = ("email", "credential", "iban", "card", "ssn", "ip", "date", "phone")
 
 
 @dataclass(frozen=True)
@@ -25,8 +25,9 @@ class Pseudonymizer:
     """Permutes values of the given `kinds` under a `secret`.
 
     Only valid values change: cards and IBANs with right check digits, possible social security
-    numbers and IPv4 addresses, real dates from 1900 to 2099, phone numbers, and the names in e-mail
-    addresses. `day_first` reads 01/02/2020 as the first of February. As under any permutation, a
+    numbers and IPv4 addresses, real dates from 1900 to 2099, phone numbers, the names in e-mail
+    addresses, and credentials: keys and tokens of 16 characters or more with a digit, whose first
+    four stay. `day_first` reads 01/02/2020 as the first of February. As under any permutation, a
     value is its own pseudonym with a chance of one in the size of its format.
 
     This is pseudonymisation, not anonymisation: the secret reverses it. So does its hash, which is
