@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from emberwind.llm.frames import look_up, stored_steps, text_digest, with_derived
 from emberwind.llm.latent import PASSAGE_WORDS, STRIDE, TERMS, Passages, fit_latent_space
-from emberwind.llm.texts import Kernel, per_text, valid_text
+from emberwind.llm.texts import Kernel, per_text, valid_text, window_hashes
 from emberwind.operators.joins import broadcast_limit, measured_bytes
 from emberwind.operators.rows import union_all
 from emberwind.storage.scratch import materialize
@@ -42,8 +42,9 @@ class LeakRules:
     `overlap` is the share of its words in its longest common subsequence with the text around a
     candidate. It has leaked if that is `copy_overlap` or more, or `paraphrase_overlap` or more
     with the answer nearby: `answer_share` of its words, weighted by IDF. An item without an answer
-    has its closing third as one. Case and punctuation never matter. A leak needs `min_words` common
-    words, so shorter items are never found.
+    has its closing third as one. However long an item is, `excerpt_words` of its words in a row are
+    a leak too. Case and punctuation never matter. A leak needs `min_words` common words, and an
+    excerpt that many different ones, so shorter items are never found.
     """
 
     rank: int = 192
@@ -52,6 +53,7 @@ class LeakRules:
     paraphrase_overlap: float = 0.5
     answer_share: float = 0.6
     min_words: int = 8
+    excerpt_words: int = 25
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -178,16 +180,24 @@ class _Search:
         around = text[max(start - slack, 0) : start + len(words) + slack]
         common = common_subsequence_length(words.tolist(), around.tolist())
         overlap = common / len(words)
-        if common < rules.min_words or overlap < rules.paraphrase_overlap:
-            return None
+        quoted = common >= rules.excerpt_words and self._has_excerpt(words, around)
+        aligned = common >= rules.min_words and overlap >= rules.paraphrase_overlap
         # Function words alone can make a long common subsequence, but weigh little.
-        if self._weight_share(words, around) < rules.paraphrase_overlap:
+        aligned = aligned and self._weight_share(words, around) >= rules.paraphrase_overlap
+        if not (quoted or aligned):
             return None
         answer = answer if len(answer) else words[2 * len(words) // 3 :]
         has_answer = self._weight_share(answer, around) >= rules.answer_share
-        leaked = has_answer or overlap >= rules.copy_overlap
+        leaked = quoted or has_answer or overlap >= rules.copy_overlap
         return {"overlap": overlap, "has_answer": has_answer} if leaked else None
 
+    def _has_excerpt(self, words: np.ndarray, around: np.ndarray) -> bool:
+        width = self._rules.excerpt_words
+        starts, windows = window_hashes(words, np.zeros(len(words)), width)
+        shared = np.isin(windows, window_hashes(around, np.zeros(len(around)), width)[1])
+        variety = (len(set(words[start : start + width])) for start in starts[shared])
+        return any(count >= self._rules.min_words for count in variety)
+
     def _weight_share(self, words: np.ndarray, around: np.ndarray) -> float:
         weights = self._idf[words & (TERMS - 1)]
         return float(weights[np.isin(words, around)].sum() / weights.sum())

@@ -84,6 +84,18 @@ def test_the_search_recalls_what_checking_every_passage_finds(documents, table):
     assert len(exhaustive) >= 190 and len(found) >= 0.95 * len(exhaustive)
 
 
+def test_an_excerpt_of_a_long_item_is_a_leak_but_a_phrase_or_filler_is_not(documents, table):
+    items = [(n, prose(f"long item {n}", 400)) for n in range(40)]
+
+    def excerpt(n, length):
+        return planted(n, " ".join(items[n][1].split()[7 * n : 7 * n + length]))
+
+    rows = [(n, excerpt(n, 40)) for n in range(40)] + [(100 + n, excerpt(n, 15)) for n in range(40)]
+    rows += [(200, planted(0, "0 1 " * 30)), *((1000 + n, prose(n, 300)) for n in range(200))]
+    benchmark = table(BENCHMARK, [*items, (50, f"{prose('table', 300)} {'0 1 ' * 30}")])
+    assert leaks_of(find_leaks(documents(rows), benchmark).collect()) == {(n, n) for n in range(40)}
+
+
 def test_the_answer_decides_a_loose_match_also_in_blocks(documents, table, configure):
     configure(BROADCAST_LIMIT_SETTING, "5000")
     question, answer = " ".join(f"q{n}" for n in range(30)), "forty two zebras"
