@@ -6,6 +6,7 @@ query, and each write brings new folders, so other sessions see it without a ref
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from threading import RLock
 from typing import Any
@@ -20,6 +21,7 @@ PART = "stored_part"
 # Held while a commit record and the catalog disagree, since jobs run side by side in threads.
 LOCK = RLock()
 _SHOWN = "emberwind.commit"
+_MOVES_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
@@ -61,14 +63,19 @@ def show(
             f"TBLPROPERTIES ('{_SHOWN}' = 'none')"
         )
 
+    def alter(change: str) -> None:
+        spark.sql(f"ALTER TABLE {name} {change}")
+
     old, new = _locations(path, base), _locations(path, commit)
-    changes = [f"{spec} SET {new[spec]}" for spec in new if old.get(spec, new[spec]) != new[spec]]
+    moves = [f"{spec} SET {new[spec]}" for spec in new if old.get(spec, new[spec]) != new[spec]]
+    # A statement can move only one partition, so several run side by side.
+    with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+        list(pool.map(alter, moves))
     if dropped := [spec for spec in old if spec not in new]:
-        changes.append(f"DROP IF EXISTS {', '.join(dropped)}")
+        alter(f"DROP IF EXISTS {', '.join(dropped)}")
     if added := [f"{spec} {new[spec]}" for spec in new if spec not in old]:
-        changes.append(f"ADD IF NOT EXISTS {' '.join(added)}")
-    for change in (*changes, f"SET TBLPROPERTIES ('{_SHOWN}' = '{commit.id}')"):
-        spark.sql(f"ALTER TABLE {name} {change}")
+        alter(f"ADD IF NOT EXISTS {' '.join(added)}")
+    alter(f"SET TBLPROPERTIES ('{_SHOWN}' = '{commit.id}')")
 
 
 def _locations(path: str, commit: Commit) -> dict[str, str]:
