@@ -27,6 +27,11 @@ LOCAL_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.files.openCostInBytes": "64k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # Batch jobs want throughput from the garbage collector, not short pauses.
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=256m",
+    # Sessions and streams share one class loader, and with it the code that Spark has compiled.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
