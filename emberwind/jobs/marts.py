@@ -35,11 +35,12 @@ def forecast_features(source: Tables) -> DataFrame:
 def build_history_mart(source: Tables, warehouse: Warehouse) -> None:
     """Store the history mart, each year of it ordered by city and date.
 
-    The running totals read the features twice, so those are joined once and staged.
+    The running totals read the features twice, so those are joined once and staged. The shuffle of
+    their windows also gives the stored order.
     """
     mart = warehouse.table("historical_analytics").noting(_built_from(source))
     with staged(daily_features(source).drop(*observed_marts.UNUSED_IN_HISTORY)) as features:
-        mart.overwrite(observed_marts.historical_analytics(features))
+        mart.as_dealt().overwrite(observed_marts.historical_analytics(features, in_ranges=True))
 
 
 def build_realtime_mart(source: Tables, warehouse: Warehouse, run_date: date) -> None:

@@ -68,11 +68,13 @@ def daily_features(daily: DailyTables) -> DataFrame:
     return days.join(fires, CITY_DAY, "left").join(sites, CITY_DAY, "left").select(*FEATURE_COLUMNS)
 
 
-def historical_analytics(features: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+def historical_analytics(
+    features: DataFrame, earlier: DataFrame | None = None, in_ranges: bool = False
+) -> DataFrame:
     """The history mart: features with hazard flags, running totals and impact tiers.
 
     To continue a mart, pass its rows before each city's first feature row as `earlier`.
-    `features` is read twice.
+    `in_ranges` leaves the rows in ranges of year, city and month. `features` is read repeatedly.
     """
     incidents, acres = F.col("incident_count"), F.col("total_acres")
     totals = {
@@ -91,8 +93,10 @@ def historical_analytics(features: DataFrame, earlier: DataFrame | None = None)
             F.col("cumulative_incidents"), F.col("cumulative_wildfire_area")
         ),
     }
+    # A year spans a hundred month numbers.
+    per_era = 100 if in_ranges else None
     return (
-        with_running(rows, ["city"], month_number("date"), list(order), totals, earlier)
+        with_running(rows, ["city"], month_number("date"), list(order), totals, earlier, per_era)
         .withColumns(derived)
         .select(*HISTORY_COLUMNS)
     )

@@ -24,6 +24,7 @@ class Layout:
     """One period per month or year (`span`) of `split_by`, but one per day from `days_from` on.
 
     Each file is sorted by `sort_by`. If `ordered`, a period's files also follow each other so.
+    Rows that are `dealt` already lie in the right tasks, and are not shuffled for writing.
     """
 
     split_by: str | None = None
@@ -31,6 +32,7 @@ class Layout:
     days_from: date | None = None
     sort_by: Sequence[str] = ()
     ordered: bool = False
+    dealt: bool = False
 
     def possible_periods(self) -> list[Column]:
         """The periods that a row can be in: that of its day, and that of its month or year."""
@@ -60,9 +62,9 @@ class Layout:
             recent = F.col(self.split_by).cast("date") >= F.lit(str(self.days_from)).cast("date")
             period = F.when(recent, day).otherwise(period)
         rows = rows.select("*", period.alias(PERIOD))
-        if self.ordered:
+        if self.ordered and not self.dealt:
             rows = rows.repartitionByRange(PERIOD, *self.sort_by)
-        elif self.split_by:
+        elif self.split_by and not self.dealt:
             # Rebalancing splits a large period over many tasks and packs small ones together.
             rows = rows.hint("rebalance", PERIOD)
         return rows.sortWithinPartitions(PERIOD, *self.sort_by) if self.sort_by else rows

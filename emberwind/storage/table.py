@@ -47,6 +47,10 @@ class Table:
         """A handle whose writes give each day from `since` on a period of its own."""
         return replace(self, layout=replace(self.layout, days_from=since))
 
+    def as_dealt(self) -> Table:
+        """A handle for writing rows whose tasks already follow the table's periods and order."""
+        return replace(self, layout=replace(self.layout, dealt=True))
+
     def progress(self) -> dict[str, Any]:
         """The latest value of every note recorded so far."""
         return self._current().progress
