@@ -38,7 +38,8 @@ _PHONE = (
 _CREDENTIAL = (
     r"(?:[A-Za-z0-9_]{3,64}+(?<=(?i:token|secret|password|key))[\"']? {0,4}[=:] {0,4}[\"']?"
     r"|Bearer |(?=AKIA|AIza|gh[oprsu]_|xox[abp]))"
-    r"(?=[A-Za-z_+/-]{0,64}+[0-9])[A-Za-z0-9_+/-]{16,}+(?:\.[A-Za-z0-9_-]{8,}+){0,4}"
+    r"(?=[A-Za-z_+/-]{0,64}+[0-9])[A-Za-z0-9_+/-]{16,8192}+(?![A-Za-z0-9_+/-])"
+    r"(?:\.[A-Za-z0-9_-]{8,8192}+){0,4}"
 )
 _ISSUER_CHARS = 4
 # The ranges within which its characters move, chosen so that hexadecimal stays hexadecimal.

@@ -26,7 +26,7 @@ class Pseudonymizer:
 
     Only valid values change: cards and IBANs with right check digits, possible social security
     numbers and IPv4 addresses, real dates from 1900 to 2099, phone numbers, the names in e-mail
-    addresses, and credentials: keys and tokens of 16 characters or more with a digit, whose first
+    addresses, and credentials: keys and tokens of 16 to 8,192 characters with a digit, whose first
     four stay. `day_first` reads 01/02/2020 as the first of February. As under any permutation, a
     value is its own pseudonym with a chance of one in the size of its format.
 
