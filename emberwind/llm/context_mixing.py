@@ -2,14 +2,16 @@
 
 A text is its bytes and an end mark, and a byte is eight binary decisions. For each decision:
 
-1. Six predictors, for the last one to five bytes and for the current word, look up in a hashed
-   table how often their context was followed by a zero and by a one.
+1. Six predictors, for the last one to five bytes and for the current word, look up how often exactly
+   their context was followed by a zero and by a one.
 2. A mixer adds up their log odds. A gate chooses its weights by the bit's place in the byte and by
    how well the longest contexts are known.
 3. An adaptive map, chosen by the byte's earlier bits, corrects what the mixer gets wrong.
 
-Counts add up over tasks. Mixer and map learn online, in shards whose results are averaged. All
-predictions depend on six bytes only, so equal six-byte events are handled once, with their count.
+All predictions depend on six bytes only, so equal six-byte events are handled once, with their
+count. Events are dealt into hash shards by the last three bytes of their context, which gives each
+shard the whole counts of its long contexts. Only those of one and two bytes are sent to all shards.
+Mixer and map learn online in each shard, and the results are averaged.
 """
 
 from __future__ import annotations
@@ -21,14 +23,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from emberwind.llm.arrays import columns_of, mix, run_starts
-from emberwind.llm.frames import stored_steps, with_derived
-from emberwind.llm.texts import Kernel, Texts, is_space, per_text, text_bytes, text_slices
-from emberwind.llm.totals import sum_over_tasks
+from emberwind.llm.arrays import columns_of, lists_of, mix, offsets_of, run_starts, structs_of
+from emberwind.llm.frames import free_name, look_up, stored_steps
+from emberwind.llm.memory import prefer_small_batches
+from emberwind.llm.texts import Texts, is_space, per_text, text_bytes, text_slices
+from emberwind.operators.joins import broadcast_limit
 from emberwind.session import task_count
+from emberwind.storage.scratch import materialize
 
 ORDER = 5
 PREDICTORS = ORDER + 1
@@ -37,7 +41,7 @@ EVENTS_PER_SHARD = 250_000
 _END = b"\xff"
 _SLICE_BYTES = 8 << 20
 _EVENTS_AT_ONCE = 2048
-_EVENTS_PER_COUNTER = 2_000_000
+_BYTES_PER_COST = 16
 _PRIOR_COUNT = np.float32(0.2)
 _LEVELS = 8
 _GATES = 8 * _LEVELS * _LEVELS
@@ -52,63 +56,94 @@ _WEIGHTS = PREDICTORS * _GATES
 _PARAMETERS = _WEIGHTS + 256 * _KNOTS
 
 
+@dataclass(frozen=True)
+class EventCounts:
+    """The stored `events` of the training texts, their number, and their three-byte `endings`.
+
+    The events grow with the corpus. The alphabet bounds the endings, so those are broadcast.
+    """
+
+    events: DataFrame
+    n_events: int
+    endings: Broadcast
+
+
 @dataclass(frozen=True)
 class ContextMixer:
-    """A trained model. Its size is fixed: 8 bytes for each of the `2 ** table_bits` slots.
+    """A trained model. It keeps every context of the training texts apart, and grows with them.
 
     A null text counts as empty, and costs its end mark. Repeated rows each count in training and
     each get their score. A model trained on no rows gives every byte eight bits.
     """
 
-    counts: Broadcast
+    counts: EventCounts
     parameters: np.ndarray
     lower_case: bool
 
     @classmethod
-    def fit(cls, docs: DataFrame, table_bits: int = 23, lower_case: bool = True) -> ContextMixer:
+    def fit(cls, docs: DataFrame, *, lower_case: bool = True) -> ContextMixer:
         """Learn from every byte of the documents. `lower_case` folds the letters A to Z."""
         spark = docs.sparkSession
-
-        def list_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for part in text_slices(batch["text"], _SLICE_BYTES):
-                    events, times, _ = _events(batch["text"][part], lower_case)
-                    yield pa.record_batch({"event": events, "times": times})
-
-        with stored_steps(spark) as store:
-            events = store(
-                docs.select(text_bytes().alias("text"))
-                .mapInArrow(list_events, "event bigint, times bigint")
-                .groupBy("event")
-                .agg(F.sum("times").alias("times"))
-            )
-            n_events = events.count()
-            counters = min(n_events // _EVENTS_PER_COUNTER + 1, task_count(spark))
-            shape = (1 << table_bits, 2)
-            counts = sum_over_tasks(events.coalesce(counters), _count_bits, shape, np.float32)
-            counts = spark.sparkContext.broadcast(counts)
-            return cls(counts, _train(events, n_events, counts), lower_case)
+        with stored_steps(spark):
+            events = materialize(_count_events(docs, lower_case))
+            ending = F.col("event").bitwiseAND(0xFFFFFF).alias("event")
+            endings = events.groupBy(ending).agg(F.sum("times").alias("times")).toArrow()
+            endings = spark.sparkContext.broadcast(columns_of(endings, "event", "times"))
+            counts = EventCounts(events, events.count(), endings)
+            return cls(counts, _train(counts), lower_case)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """The documents with the `figures` of their texts."""
-        return with_derived(docs, self.bits(), lambda bits: figures(bits, F.octet_length("text")))
-
-    def bits(self) -> Column:
-        """What `text` costs. Scoring leaves the model as it is, so other rows do not matter."""
-        counts, parameters, lower_case = self.counts, self.parameters, self.lower_case
-
-        def open_model() -> Kernel:
-            network = _Network(counts.value, parameters)
+        return self.with_bits(docs).withColumns(figures(F.col("bits"), F.octet_length("text")))
 
-            def total_bits(texts: pa.Array) -> pa.Array:
-                events, times, owners = _events(texts, lower_case)
-                parts = np.array_split(events, len(events) // _EVENTS_AT_ONCE + 1)
-                bits = np.concatenate([network.bits(part) for part in parts])
-                return pa.array(np.bincount(owners, np.repeat(bits, times), len(texts)))
+    def with_bits(self, docs: DataFrame) -> DataFrame:
+        """The documents with the `bits` that `text` costs, which do not depend on other rows.
 
-            return total_bits
-
-        return per_text(open_model, "double", slice_bytes=_SLICE_BYTES)
+        Each distinct event is priced once, in its shard. The costs of the commonest are looked up
+        in the tasks, as far as the broadcast limit allows, and those of the rest are joined.
+        """
+        row, common = free_name(docs, "row"), free_name(docs, "common")
+        with stored_steps(docs.sparkSession) as store:
+            costs = store(self._costs(store(_count_events(docs, self.lower_case))))
+            level = F.floor(F.log2("times")).alias("level")
+            room, least_level = broadcast_limit(docs) // _BYTES_PER_COST, 64
+            for number, n_events in sorted(costs.groupBy(level).count().collect(), reverse=True):
+                room -= n_events
+                least_level = number if room >= 0 else least_level
+
+            looked_up = _look_up_events(costs.where(level >= least_level), self.lower_case)
+            if room >= 0:
+                return docs.withColumn("bits", looked_up["bits"])
+            scored = docs.withColumn(common, looked_up)
+            scored = materialize(scored.withColumn(row, F.monotonically_increasing_id()))
+            rare = materialize(
+                scored.select(F.col(row).alias("row"), F.explode(f"{common}.others").alias("event"))
+                .join(costs.where(level < least_level), "event")
+                .groupBy("row")
+                .agg(F.sum("bits").alias("bits"))
+            )
+        scored = scored.withColumn(common, F.col(common)["bits"])
+        joined, found = look_up(scored, rare, row=F.col(row))
+        bits = F.col(common) + F.zeroifnull(F.col(found)["bits"])
+        return joined.withColumn("bits", bits).drop(row, common, found)
+
+    def _costs(self, wanted: DataFrame) -> DataFrame:
+        """Counted events with the `bits` that one occurrence of each costs."""
+        endings, parameters = self.counts.endings, self.parameters
+
+        def price_shard(shard: pa.Table) -> pa.Table:
+            events, times, known = columns_of(shard.sort_by("event"), "event", "times", "known")
+            network = _Network(_BitCounts(events[known], times[known], *endings.value), parameters)
+            events, times = events[~known], times[~known]
+            parts = np.array_split(events, len(events) // _EVENTS_AT_ONCE + 1)
+            bits = np.concatenate([network.bits(part) for part in parts])
+            return pa.table({"event": events, "times": times, "bits": bits})
+
+        both = self.counts.events.withColumn("known", F.lit(True)).unionByName(
+            wanted.withColumn("known", F.lit(False))
+        )
+        shards = _in_shards(both, max(self.counts.n_events, wanted.count()))
+        return shards.applyInArrow(price_shard, "event bigint, times bigint, bits double")
 
 
 def figures(bits: Column, n_bytes: Column) -> dict[str, Column]:
@@ -143,50 +178,132 @@ def _events(batch: pa.Array, lower_case: bool) -> tuple[np.ndarray, np.ndarray,
     return keys[starts].view(np.int64), np.diff(starts, append=len(keys)), owners
 
 
-def _decisions(events: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each of an event's eight bits: every predictor's slot, the bits before it, and the bit.
+def _count_events(docs: DataFrame, lower_case: bool) -> DataFrame:
+    """Each distinct `event` of the documents, and the `times` it occurs."""
 
-    The axes are predictor, bit and event. The slots of a half byte lie together, for the cache.
+    def list_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch["text"], _SLICE_BYTES):
+                events, times, _ = _events(batch["text"][part], lower_case)
+                yield pa.record_batch({"event": events, "times": times})
+
+    prefer_small_batches()
+    return (
+        docs.select(text_bytes().alias("text"))
+        .mapInArrow(list_events, "event bigint, times bigint")
+        .groupBy("event")
+        .agg(F.sum("times").alias("times"))
+    )
+
+
+def _in_shards(events: DataFrame, n_events: int) -> GroupedData:
+    """Group the events so that all which share a long context meet, in shards of a steady size."""
+    n_shards = n_events // EVENTS_PER_SHARD + 1
+    last_two = F.shiftright("event", 8).bitwiseAND(0xFFFF)
+    # A word of two bytes is one context after any white space, all of which is at most a blank.
+    third_last = F.greatest(F.shiftright("event", 24).bitwiseAND(0xFF), F.lit(ord(" ")))
+    events = events.withColumn("shard", F.pmod(F.xxhash64(last_two, third_last), F.lit(n_shards)))
+    tasks = max(n_shards, task_count(events.sparkSession))
+    return events.repartition(tasks, "shard").groupBy("shard")
+
+
+def _look_up_events(costs: DataFrame, lower_case: bool) -> Column:
+    """The `bits` of those of a text's events that are among the costs, and the `others`."""
+    table = costs.select("event", "bits").toArrow().sort_by("event")
+    listed, prices = columns_of(table, "event", "bits")
+    # A last entry above all events gives every search a place to end.
+    table = np.append(listed, np.iinfo(np.int64).max), np.append(prices, 0)
+    shared = costs.sparkSession.sparkContext.broadcast(table)
+
+    def total_bits(texts: pa.Array) -> pa.Array:
+        known, bits = shared.value
+        events, times, owners = _events(texts, lower_case)
+        places = np.searchsorted(known, events)
+        found = known[places] == events
+        totals = np.bincount(owners, np.repeat(bits[places] * found, times), len(texts))
+        others, owners = np.repeat(events[~found], times[~found]), owners[np.repeat(~found, times)]
+        order = np.argsort(owners, kind="stable")
+        return structs_of(bits=totals, others=lists_of(others[order], owners[order], len(texts)))
+
+    returns = "bits double, others array<bigint>"
+    return per_text(lambda: total_bits, returns, slice_bytes=_SLICE_BYTES)
+
+
+def _keys(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By predictor and event: context and byte as one number, and whether the context is short.
+
+    A short context follows from the last two bytes. Different contexts never share a number.
     """
     symbols, history = events & 0xFF, events >> 8
-    contexts = [history & ((1 << 8 * order) - 1) for order in range(1, ORDER + 1)]
-    word = history
+    lengths = np.empty((PREDICTORS, len(events)), np.int64)
+    lengths[:ORDER], lengths[ORDER] = np.arange(1, ORDER + 1)[:, None], ORDER
     for order in reversed(range(ORDER)):
-        word = np.where(is_space((history >> 8 * order).astype(np.uint8)), contexts[order], word)
-    tagged = (np.stack([*contexts, word]) << 8) + (np.arange(PREDICTORS)[:, None] << 5)
-    halves = mix(np.stack([tagged, tagged + 16 + (symbols >> 4)], axis=1)) & (n_slots - 1)
+        lengths[ORDER, is_space((history >> 8 * order).astype(np.uint8))] = order
+    is_word = (np.arange(PREDICTORS) == ORDER)[:, None]
+    contexts = (2 * lengths + is_word) << 8 * ORDER | history & ((1 << 8 * lengths) - 1)
+    return contexts << 8 | symbols, lengths + is_word <= 2
+
 
-    place = np.arange(8)[:, None]
-    earlier = (symbols | 0x100) >> (8 - place)
-    in_half = (earlier & ((1 << place % 4) - 1)) | (1 << place % 4)
-    slots = halves.view(np.int64)[:, :, None] ^ in_half.reshape(2, 4, -1)
-    return slots.reshape(PREDICTORS, 8, -1), earlier, (symbols >> (7 - place)) & 1
+def _decisions(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By bit and event: the bits of the byte before that one, and the bit."""
+    symbols, place = events & 0xFF, np.arange(8)[:, None]
+    return (symbols | 0x100) >> (8 - place), (symbols >> (7 - place)) & 1
 
 
-def _count_bits(counts: np.ndarray, batch: pa.RecordBatch) -> None:
-    events, times = columns_of(batch, "event", "times")
-    slots, _, bits = _decisions(events, len(counts))
-    cells = (2 * slots + bits).ravel()
-    np.add.at(counts.ravel(), cells, np.resize(times.astype(float), len(cells)))
+class _BitCounts:
+    """The exact counts for one shard: long contexts from its events, short ones from all endings.
 
+    In sorted keys, the bytes that follow a context and begin with the same bits lie together, so
+    their count is a difference of running totals.
+    """
 
-def _train(events: DataFrame, n_events: int, counts: Broadcast) -> np.ndarray:
+    def __init__(
+        self, events: np.ndarray, times: np.ndarray, endings: np.ndarray, ending_times: np.ndarray
+    ):
+        keys, counts = [], []
+        for source, weights, wanted in ((events, times, False), (endings, ending_times, True)):
+            found, short = _keys(source)
+            keys.append(found[short == wanted])
+            counts.append(np.broadcast_to(weights, found.shape)[short == wanted])
+        keys, counts = np.concatenate(keys), np.concatenate(counts)
+        order = np.argsort(keys)
+        starts = run_starts(keys[order])
+        self._keys = keys[order[starts]]
+        self._totals = offsets_of(counts[order])[np.append(starts, len(keys))]
+
+    def seen(self, events: np.ndarray) -> np.ndarray:
+        """By predictor, bit and event: how many zeros and how many ones followed the context."""
+        keys, inverse = np.unique(_keys(events)[0].ravel(), return_inverse=True)
+        low, high = self._below(keys & ~0xFF), self._below((keys | 0xFF) + 1)
+        seen = np.empty((8, len(keys), 2), np.float32)
+        for place in range(8):
+            bit = 0x80 >> place
+            middle = self._below(keys & -bit | bit)
+            seen[place, :, 0], seen[place, :, 1] = middle - low, high - middle
+            low, high = np.where(keys & bit, middle, low), np.where(keys & bit, high, middle)
+        return seen.take(inverse.reshape(PREDICTORS, -1), axis=1).swapaxes(0, 1)
+
+    def _below(self, keys: np.ndarray) -> np.ndarray:
+        return self._totals[np.searchsorted(self._keys, keys)]
+
+
+def _train(counts: EventCounts) -> np.ndarray:
     """The parameters after one online pass over all events, averaged over shards by their use."""
+    endings = counts.endings
 
     def train_shard(shard: pa.Table) -> pa.Table:
         events, times = columns_of(shard.sort_by("event"), "event", "times")
-        learner, steps = _Learner(counts.value), mix(events >> 8) % _STEPS_PER_SHARD
+        learner = _Learner(_BitCounts(events, times, *endings.value))
+        # The bytes that follow one context are learnt together, so that their errors can cancel.
+        steps = mix(events >> 8) % _STEPS_PER_SHARD
         for step in np.unique(steps):
             learner.learn(events[steps == step], times[steps == step])
         used = np.flatnonzero(learner.use)
         found = [used, learner.parameters[used], learner.use[used]]
         return pa.table(found, ["index", "value", "use"])
 
-    # The bytes that follow one context are learnt together, so that their errors can cancel.
-    shard = F.pmod(F.xxhash64(F.shiftright("event", 8)), F.lit(n_events // EVENTS_PER_SHARD + 1))
     learnt = (
-        events.withColumn("shard", shard)
-        .groupBy("shard")
+        _in_shards(counts.events, counts.n_events)
         .applyInArrow(train_shard, "index bigint, value float, use double")
         .groupBy("index")
         .agg((F.sum(F.col("value") * F.col("use")) / F.sum("use")).alias("value"))
@@ -204,7 +321,7 @@ def _initial_parameters() -> np.ndarray:
 class _Network:
     """The gated mixer and the adaptive map over a table of bit counts."""
 
-    def __init__(self, counts: np.ndarray, parameters: np.ndarray):
+    def __init__(self, counts: _BitCounts, parameters: np.ndarray):
         self.parameters = parameters
         self._counts = counts
         self._weights = parameters[:_WEIGHTS].reshape(PREDICTORS, _GATES)
@@ -212,8 +329,8 @@ class _Network:
 
     def bits(self, events: np.ndarray) -> np.ndarray:
         """What each event's byte costs."""
-        slots, earlier, bits = _decisions(events, len(self._counts))
-        _, _, mixed = self._mix(self._counts.take(slots, axis=0))
+        earlier, bits = _decisions(events)
+        _, _, mixed = self._mix(self._counts.seen(events))
         _, _, refined = self._refine(mixed, earlier)
         costs = np.log1p(np.exp(np.where(bits, -refined, refined)))
         return costs.sum(axis=0, dtype=np.float64) / math.log(2)
@@ -241,7 +358,7 @@ class _Network:
 class _Learner(_Network):
     """A network that learns by online Newton steps, and notes the `use` of each parameter."""
 
-    def __init__(self, counts: np.ndarray):
+    def __init__(self, counts: _BitCounts):
         super().__init__(counts, _initial_parameters())
         self.use = np.zeros(_PARAMETERS)
         self._gate_curvature = np.zeros((_GATES, PREDICTORS, PREDICTORS))
@@ -253,9 +370,9 @@ class _Learner(_Network):
         An event's own occurrence is taken out of the counts first, or the mixer would learn to
         trust contexts that it has seen only there.
         """
-        slots, earlier, bits = _decisions(events, len(self._counts))
+        earlier, bits = _decisions(events)
         own = np.eye(2, dtype=np.float32)[bits]
-        inputs, gates, mixed = self._mix(self._counts.take(slots, axis=0) - own)
+        inputs, gates, mixed = self._mix(self._counts.seen(events) - own)
         knots, upper, refined = self._refine(mixed, earlier)
 
         def by_gate(values: np.ndarray) -> np.ndarray:

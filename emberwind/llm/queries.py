@@ -87,9 +87,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir).select("doc_id", "text", held_out)
     training = docs.where("NOT held_out")
     # Added as plain columns, both models' scores come from one pass and one Python process.
-    costs = {"bits": ContextMixer.fit(training).bits(), "n_bytes": F.octet_length("text")}
-    scored = unigram_scores(docs.withColumns(costs), training)
-    return scored.withColumns(figures(*map(F.col, costs))).select(
+    priced = ContextMixer.fit(training).with_bits(docs)
+    scored = unigram_scores(priced.withColumn("n_bytes", F.octet_length("text")), training)
+    return scored.withColumns(figures(F.col("bits"), F.col("n_bytes"))).select(
         "doc_id",
         "held_out",
         "n_tokens",

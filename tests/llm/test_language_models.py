@@ -2,24 +2,54 @@
 
 import math
 import random
+import re
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from emberwind.llm import queries
-from emberwind.llm.context_mixing import ContextMixer, _Network
+from emberwind.llm import context_mixing, queries
+from emberwind.llm.arrays import columns_of
+from emberwind.llm.context_mixing import ContextMixer, _BitCounts, _Network
 from emberwind.llm.unigram import unigram_scores
+from emberwind.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.llm.corpora import clashing_columns_survive, odd_rows, prose, words_of
 
 END = object()
 
 
-def bits_byte_by_byte(model, text):
+def events_of(text):
     marked = b"\xff" * 5 + (text or "").encode().lower() + b"\xff"
-    events = np.array([int.from_bytes(marked[n : n + 6]) for n in range(len(marked) - 5)])
-    network = _Network(model.counts.value, model.parameters)
+    return np.array([int.from_bytes(marked[n : n + 6]) for n in range(len(marked) - 5)])
+
+
+def network_of(model):
+    events = columns_of(model.counts.events.toArrow(), "event", "times")
+    return _Network(_BitCounts(*events, *model.counts.endings.value), model.parameters)
+
+
+class CountsByHand:
+    """The zeros and ones after every context, in a dictionary."""
+
+    def __init__(self, texts):
+        events = (event for text in texts for event in events_of(text))
+        self.counts = Counter(step for event in events for step in self.steps(event))
+
+    @staticmethod
+    def steps(event):
+        history, bits = int(event >> 8).to_bytes(5), f"{event & 0xFF:08b}"
+        contexts = [*(history[-n:] for n in range(1, 6)), re.split(rb"\s", history)[-1]]
+        return [(*named, bits[:n], bits[n]) for named in enumerate(contexts) for n in range(8)]
+
+    def seen(self, events):
+        steps = (step for event in events for step in self.steps(event))
+        found = [self.counts[*step[:-1], bit] for step in steps for bit in "01"]
+        return np.array(found, np.float32).reshape(-1, 6, 8, 2).transpose(1, 2, 0, 3)
+
+
+def bits_byte_by_byte(network, text):
+    events = events_of(text)
     return sum(network.bits(part).sum() for part in np.array_split(events, len(events) // 4096 + 1))
 
 
@@ -44,22 +74,47 @@ def test_word_scores_match_brute_force_however_many_are_broadcast(documents, bro
 
 def test_scores_are_sums_of_proper_byte_probabilities(documents):
     rows = [(n, prose(n, 300)) for n in range(60)] + odd_rows()
-    model = ContextMixer.fit(documents(rows), table_bits=18)
+    model = ContextMixer.fit(documents(rows))
     found = model.score(documents(rows)).collect()
     assert len(found) == len(rows) and clashing_columns_survive(found)
+    network = network_of(model)
     for row in found:
-        assert row.bits == pytest.approx(bits_byte_by_byte(model, row.text), rel=1e-5)
+        assert row.bits == pytest.approx(bits_byte_by_byte(network, row.text), rel=1e-5)
         assert 10**row.log10_probability == pytest.approx(2**-row.bits)
 
-    network = _Network(model.counts.value, model.parameters)
     for context in (b"ba ke", b"\xff" * 5, b"#?!@%"):
         every_byte = (int.from_bytes(context) << 8) + np.arange(256)
         assert np.sum(2 ** -network.bits(every_byte)) == pytest.approx(1, abs=1e-4)
 
 
+def test_unseen_contexts_stay_unknown_however_many_others_were_seen(documents):
+    # Made-up noise, which has millions of distinct bit contexts.
+    noise = [(n, random.Random(n).randbytes(5000).hex()) for n in range(30)]
+    counts = ContextMixer.fit(documents(noise)).counts
+    model = ContextMixer(counts, ContextMixer.fit(documents([])).parameters, True)
+    short, long = sorted(model.score(documents([(0, "z"), (1, "zyxwvutsrqponmlkjihg")])).collect())
+    assert long.bits - short.bits == pytest.approx(8 * 19)
+
+
+@pytest.mark.parametrize("limit", [0, 4000, 1 << 20])
+def test_counts_are_exact_across_shards_however_many_costs_are_broadcast(
+    documents, configure, monkeypatch, limit
+):
+    configure(BROADCAST_LIMIT_SETTING, str(limit))
+    monkeypatch.setattr(context_mixing, "EVENTS_PER_SHARD", 200)
+    training = [prose(n, 40) for n in range(8)] + ["a bax\tbay\nbaz\r\0ba \0\0b é", None]
+    texts = [*training, training[0], prose("unseen", 60), "x\vbax\0\0\0b", ""]
+    model = ContextMixer.fit(documents(enumerate(training)))
+    network = _Network(CountsByHand(training), model.parameters)
+    found = model.score(documents((None, text) for text in texts)).collect()
+    assert Counter(row.text for row in found) == Counter(texts) and clashing_columns_survive(found)
+    for row in found:
+        assert row.bits == pytest.approx(bits_byte_by_byte(network, row.text), rel=1e-6)
+
+
 def test_learning_helps_on_unseen_prose_and_not_on_noise(documents):
-    model = ContextMixer.fit(documents((n, prose(n, 500)) for n in range(200)), table_bits=20)
-    untrained = ContextMixer.fit(documents([]), table_bits=12)
+    model = ContextMixer.fit(documents((n, prose(n, 500)) for n in range(200)))
+    untrained = ContextMixer.fit(documents([]))
     unseen = prose("unseen", 3000)
     # Made-up corruption: the same characters in random order.
     docs = documents([(0, unseen), (1, "".join(random.Random(6).sample(unseen, len(unseen))))])
