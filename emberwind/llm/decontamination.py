@@ -2,7 +2,8 @@
 
 Every overlapping passage of every document is placed in the corpus's latent space and compared by
 cosine with the passages of the benchmark. Where one comes close, the words around it are aligned
-with the whole item, and searched for the item's answer. Documents are never shuffled.
+with the whole item, and searched for the item's answer. A short quote hardly moves a passage's
+cosine, so every run of words is also looked up among the benchmark's. Documents are never shuffled.
 """
 
 from __future__ import annotations
@@ -17,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberwind.llm.arrays import GOLDEN, expand
 from emberwind.llm.frames import look_up, stored_steps, text_digest, with_derived
 from emberwind.llm.latent import PASSAGE_WORDS, STRIDE, TERMS, Passages, fit_latent_space
-from emberwind.llm.texts import Kernel, per_text, valid_text, window_hashes
+from emberwind.llm.texts import Kernel, per_text, valid_text
 from emberwind.operators.joins import broadcast_limit, measured_bytes
 from emberwind.operators.rows import union_all
 from emberwind.storage.scratch import materialize
@@ -32,6 +34,7 @@ _LEAK = pa.struct(
 _ITEM_GROWTH = 12
 _QUERIES_AT_ONCE = 512
 _PASSAGES_AT_ONCE = 1024
+_FILTER_BITS = 22
 
 
 @dataclass(frozen=True)
@@ -42,9 +45,13 @@ class LeakRules:
     `overlap` is the share of its words in its longest common subsequence with the text around a
     candidate. It has leaked if that is `copy_overlap` or more, or `paraphrase_overlap` or more
     with the answer nearby: `answer_share` of its words, weighted by IDF. An item without an answer
-    has its closing third as one. However long an item is, `excerpt_words` of its words in a row are
-    a leak too. Case and punctuation never matter. A leak needs `min_words` common words, and an
-    excerpt that many different ones, so shorter items are never found.
+    has its closing third as one. Such a match needs `min_words` common words.
+
+    Verbatim text is a leak whatever its cosine: `excerpt_words` of an item's words in a row, or
+    `quote_words` if they are rare, with `min_words` different ones in both cases; and a whole item
+    that has `min_words` words, is rare, or is all of the document. Words are rare if, by their IDF,
+    chance would put them together in less than one passage of the corpus. Case and punctuation
+    never matter.
     """
 
     rank: int = 192
@@ -54,6 +61,7 @@ class LeakRules:
     answer_share: float = 0.6
     min_words: int = 8
     excerpt_words: int = 25
+    quote_words: int = 13
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -83,7 +91,7 @@ def _leaks(
     A benchmark that is too large to broadcast is searched for in blocks, one pass for each.
     """
     spark, fitted = docs.sparkSession, fit_latent_space(docs, rules.rank)
-    space = spark.sparkContext.broadcast((fitted.idf, fitted.term_vectors))
+    space = spark.sparkContext.broadcast((fitted.idf, fitted.term_vectors, fitted.n_passages))
 
     def search_for(items: DataFrame) -> Column:
         shared = spark.sparkContext.broadcast(items.toArrow())
@@ -127,29 +135,94 @@ def common_subsequence_length(first: list[int], second: list[int]) -> int:
     return len(first) - unmatched.bit_count()
 
 
+def _run_hashes(words: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each width up to `longest`, with the hash of that many words from every place on."""
+    hashes = words
+    for width in range(1, longest + 1):
+        yield width, hashes
+        hashes = hashes[:-1] * GOLDEN
+        hashes += words[width:]
+
+
+class _Quotes:
+    """An index of the shortest run that is a leak, from each word of each item on."""
+
+    def __init__(self, rules: LeakRules, idf: np.ndarray, n_passages: float, items: Passages):
+        words, sizes = items.words, np.diff(items.word_offsets)
+        self._owners, self._places = expand(sizes)
+        self._filter = np.zeros(1 << _FILTER_BITS, bool)
+        self._by_width: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+
+        order, previous = np.argsort(words, kind="stable"), np.full(len(words), -1)
+        previous[order[1:]] = np.where(np.diff(words[order]) == 0, order[:-1], -1)
+        sizes, starts = sizes[self._owners], np.arange(len(words))
+        variety, weight = np.zeros((2, len(words)))
+        for width, hashes in _run_hashes(words, min(rules.excerpt_words, sizes.max(initial=0))):
+            starts = starts[self._places[starts] + width <= sizes[starts]]
+            fresh = previous[starts + width - 1] < starts
+            variety[starts] += fresh
+            weight[starts] += fresh * idf[words[starts + width - 1] & (TERMS - 1)]
+            rare, whole = weight[starts] > math.log(n_passages + 2), sizes[starts] == width
+            long = (width == rules.excerpt_words) | (rare & (width >= rules.quote_words))
+            telling = long & (variety[starts] >= rules.min_words)
+            telling |= whole & (rare | (width >= rules.min_words))
+            if len(listed := np.flatnonzero(telling | whole)):
+                listed = listed[np.argsort(hashes[starts[listed]])]
+                self._by_width[width] = hashes[starts[listed]], starts[listed], telling[listed]
+                self._filter[hashes[starts[listed]] >> 64 - _FILTER_BITS] = True
+            starts = starts[~telling]
+
+    def find(self, texts: Passages) -> Iterator[tuple[np.ndarray, ...]]:
+        """Groups of quotes: the text and place of their first word, and its item and place."""
+        offsets = texts.word_offsets
+        for width, hashes in _run_hashes(texts.words, max(self._by_width, default=0)):
+            if width not in self._by_width:
+                continue
+            known, starts, telling = self._by_width[width]
+            here = np.flatnonzero(self._filter[(hashes >> 64 - _FILTER_BITS).view(np.int64)])
+            first = np.searchsorted(known, hashes[here])
+            hit, number = expand(np.searchsorted(known, hashes[here], "right") - first)
+            here, entry = here[hit], first[hit] + number
+            owners = np.searchsorted(offsets, here, "right") - 1
+            places, sizes = here - offsets[owners], offsets[owners + 1] - offsets[owners]
+            valid = (places + width <= sizes) & (telling[entry] | (sizes == width))
+            there = starts[entry[valid]]
+            yield owners[valid], places[valid], self._owners[there], self._places[there]
+
+
 class _Search:
     """A block of benchmark items, ready to be searched for in a task."""
 
     def __init__(
-        self, rules: LeakRules, idf: np.ndarray, term_vectors: np.ndarray, items: pa.Table
+        self,
+        rules: LeakRules,
+        idf: np.ndarray,
+        term_vectors: np.ndarray,
+        n_passages: float,
+        items: pa.Table,
     ):
         self._rules, self._idf, self._term_vectors = rules, idf, term_vectors
         self._ids = items["item_id"].to_pylist()
         self._items = Passages.of(items["text"].combine_chunks())
         self._answers = Passages.of(items["answer"].combine_chunks())
         self._blocks, self._queries = self._items.unit_vectors(term_vectors)
+        self._quotes = _Quotes(rules, idf, n_passages, self._items)
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """The leaks of each text."""
         passages, checked = Passages.of(texts), set()
         found: list[dict] = [{} for _ in range(len(texts))]
-        for cosine, owner, item, start in sorted(self._candidates(passages), reverse=True):
+        placed = passages, *passages.unit_vectors(self._term_vectors)
+        quotes = list(self._quoted(*placed))
+        quoted = {quote[1:] for quote in quotes}
+        candidates = sorted([*self._candidates(*placed), *quotes], reverse=True)
+        for cosine, owner, item, start in candidates:
             if (owner, item, start) in checked:
                 continue
             checked.add((owner, item, start))
             item_id = self._ids[item]
-            best = found[owner].get(item_id)
-            match = self._check(item, passages.words_of(owner), start)
+            best, text = found[owner].get(item_id), passages.words_of(owner)
+            match = self._check(item, text, start, (owner, item, start) in quoted)
             if match and (best is None or match["overlap"] > best["overlap"]):
                 found[owner][item_id] = {"item_id": item_id, "cosine": cosine, **match}
         listed = [
@@ -158,9 +231,10 @@ class _Search:
         ]
         return pa.array(listed, pa.list_(_LEAK))
 
-    def _candidates(self, passages: Passages) -> Iterator[tuple[float, int, int, int]]:
+    def _candidates(
+        self, passages: Passages, blocks: np.ndarray, vectors: np.ndarray
+    ) -> Iterator[tuple[float, int, int, int]]:
         """Close passages: their cosine, text, item, and the word at which the item would start."""
-        blocks, vectors = passages.unit_vectors(self._term_vectors)
         for top in range(0, len(vectors), _PASSAGES_AT_ONCE):
             for left in range(0, len(self._queries), _QUERIES_AT_ONCE):
                 queries = self._queries[left : left + _QUERIES_AT_ONCE]
@@ -172,7 +246,18 @@ class _Search:
                 found = cosines[close], passages.owners[here], self._items.owners[there], starts
                 yield from zip(*(column.tolist() for column in found))
 
-    def _check(self, item: int, text: np.ndarray, start: int) -> dict | None:
+    def _quoted(
+        self, passages: Passages, blocks: np.ndarray, vectors: np.ndarray
+    ) -> Iterator[tuple[float, int, int, int]]:
+        """The same for the passages in which a quote begins, however low their cosine."""
+        for owners, here, items, there in self._quotes.find(passages):
+            rows = passages.passage_at(blocks, owners, here)
+            columns = self._items.passage_at(self._blocks, items, there)
+            found = np.column_stack([rows, columns, owners, items, here - there])
+            for row, column, *quote in np.unique(found, axis=0).tolist():
+                yield float(vectors[row] @ self._queries[column]), *quote
+
+    def _check(self, item: int, text: np.ndarray, start: int, quoted: bool) -> dict | None:
         """The evidence that the item stands at about `start` in the text, if it is enough."""
         rules, words = self._rules, self._items.words_of(item)
         answer = self._answers.words_of(item)
@@ -180,7 +265,6 @@ class _Search:
         around = text[max(start - slack, 0) : start + len(words) + slack]
         common = common_subsequence_length(words.tolist(), around.tolist())
         overlap = common / len(words)
-        quoted = common >= rules.excerpt_words and self._has_excerpt(words, around)
         aligned = common >= rules.min_words and overlap >= rules.paraphrase_overlap
         # Function words alone can make a long common subsequence, but weigh little.
         aligned = aligned and self._weight_share(words, around) >= rules.paraphrase_overlap
@@ -191,13 +275,6 @@ class _Search:
         leaked = quoted or has_answer or overlap >= rules.copy_overlap
         return {"overlap": overlap, "has_answer": has_answer} if leaked else None
 
-    def _has_excerpt(self, words: np.ndarray, around: np.ndarray) -> bool:
-        width = self._rules.excerpt_words
-        starts, windows = window_hashes(words, np.zeros(len(words)), width)
-        shared = np.isin(windows, window_hashes(around, np.zeros(len(around)), width)[1])
-        variety = (len(set(words[start : start + width])) for start in starts[shared])
-        return any(count >= self._rules.min_words for count in variety)
-
     def _weight_share(self, words: np.ndarray, around: np.ndarray) -> float:
         weights = self._idf[words & (TERMS - 1)]
         return float(weights[np.isin(words, around)].sum() / weights.sum())

@@ -77,17 +77,23 @@ class Passages:
         vectors = vectors[first] + vectors[first + continues[first]]
         return first, _to_unit_length(vectors)
 
+    def passage_at(self, first: np.ndarray, owners: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """For words by text and place: the last passage, of those from `first`, that holds each."""
+        blocks = np.searchsorted(self.owners, owners) + places // STRIDE
+        return np.searchsorted(first, blocks, "right") - 1
+
     def _continues(self) -> np.ndarray:
         return np.roll(self.places, -1) > 0
 
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """The `idf` and the vector of each hashed term, and the `singular_values` behind them."""
+    """Each hashed term's `idf` and vector, and the `singular_values` and passages behind them."""
 
     idf: np.ndarray
     term_vectors: np.ndarray
     singular_values: np.ndarray
+    n_passages: float
 
 
 def fit_latent_space(docs: DataFrame, rank: int) -> LatentSpace:
@@ -131,7 +137,7 @@ def fit_latent_space(docs: DataFrame, rank: int) -> LatentSpace:
     damping = np.maximum(values, np.median(values)) if len(values) else values
     seen = sketch[:, width:] > 0
     vectors = _to_unit_length(basis @ rotation[:, leading] / damping) * idf * seen
-    return LatentSpace(idf.ravel(), vectors.astype(np.float32), values)
+    return LatentSpace(idf.ravel(), vectors.astype(np.float32), values, sketch[_NO_TERM, width])
 
 
 def _sum_over_passages(

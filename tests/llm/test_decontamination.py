@@ -91,9 +91,24 @@ def test_an_excerpt_of_a_long_item_is_a_leak_but_a_phrase_or_filler_is_not(docum
         return planted(n, " ".join(items[n][1].split()[7 * n : 7 * n + length]))
 
     rows = [(n, excerpt(n, 40)) for n in range(40)] + [(100 + n, excerpt(n, 15)) for n in range(40)]
+    rows += [(300 + n, excerpt(n, 10)) for n in range(40)]
     rows += [(200, planted(0, "0 1 " * 30)), *((1000 + n, prose(n, 300)) for n in range(200))]
     benchmark = table(BENCHMARK, [*items, (50, f"{prose('table', 300)} {'0 1 ' * 30}")])
-    assert leaks_of(find_leaks(documents(rows), benchmark).collect()) == {(n, n) for n in range(40)}
+    found = leaks_of(find_leaks(documents(rows), benchmark).collect())
+    assert found == {(base + n, n) for n in range(40) for base in (0, 100)}
+
+
+def test_short_quotes_and_short_items_are_leaks_unless_chance_explains_them(documents, table):
+    # Made-up items: of 50 words, of three to seven rare words, and of the two commonest words.
+    long = [(n, prose(f"quoted {n}", 50)) for n in range(24)]
+    short = [(100 + n, " ".join(f"q{n}x{k}" for k in range(n))) for n in range(3, 8)]
+    rows = [(n, planted(n, " ".join(text.split()[n : n + 13 + n % 12]))) for n, text in long]
+    rows += [(n, planted(n, text)) for n, text in short]
+    rows += [(200, "Ba, ke!"), (201, planted(1, "ba ke"))]
+    rows += [(300, text) for text in ("q3x0 q3x1", "q3x2") for _ in range(3)]
+    rows += [(1000 + n, prose(n, 300)) for n in range(100)]
+    found = find_leaks(documents(rows), table(BENCHMARK, [*long, *short, (200, "ba ke")]))
+    assert leaks_of(found.collect()) == {(n, n) for n, _ in long + short} | {(200, 200)}
 
 
 def test_the_answer_decides_a_loose_match_also_in_blocks(documents, table, configure):
