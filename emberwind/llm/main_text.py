@@ -3,12 +3,15 @@
 Articles have much text and few tags; menus and link lists the opposite. Each line's ratio is
 smoothed with its neighbours', and the lines are clustered into a high and a low group. The high
 ones locate the content region, which is then taken whole, so that headings and one-word paragraphs
-stay. Text in links, or in what the page itself marks as menu, advert or comment, weighs nothing.
+stay. So are the dense regions that adjoin it, as an advert can split a story into unequal parts.
+Text in links, or in what the page itself marks as menu, advert or comment, weighs nothing.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +23,10 @@ from emberwind.llm.texts import per_text, text_bytes
 # The share of the dense text that an element needs to be the content region.
 REGION_SHARE = 0.8
 ARTICLE_SHARE = 0.5
+# So many lines of links, with no dense region among them, are a menu, at which a story ends.
+MENU_LINES = 3
+# Beside a story in paragraphs, a bare line of up to about a sentence is an advert or an imprint.
+SLOGAN_CHARS = 160
 
 
 def extract_main_text(pages: DataFrame, smoothing: float = 1.5) -> DataFrame:
@@ -47,19 +54,45 @@ def main_text(html: str, smoothing: float = 1.5) -> str:
     chars = usable * np.array([len(line.text) - line.link_chars for line in lines])
     if not chars.any():
         return ""
-    ratios = smooth(chars / np.array([max(line.n_tags, 1) for line in lines]), smoothing)
-    dense = (chars > 0) & (ratios >= cluster_threshold(ratios[chars > 0]))
+    own_ratios = chars / np.array([max(line.n_tags, 1) for line in lines])
+    ratios = smooth(own_ratios, smoothing)
+    threshold = cluster_threshold(ratios[chars > 0])
+    dense = (chars > 0) & (ratios >= threshold)
+    prose = np.array([elements[line.block].tag in PROSE for line in lines])
+    links = np.array([2 * line.link_chars > len(line.text) for line in lines])
 
     region = _content_region(lines, elements, chars * dense)
-    inside = _inherited([number == region for number in range(len(elements))], elements)
-    numbers = [n for n, line in enumerate(lines) if usable[n] and inside[line.block]]
-    if elements[region].tag not in ("article", "main"):
-        numbers = _around_dense_lines(numbers, lines, elements, dense)
-
-    def is_link_list(line: Line) -> bool:
-        return 2 * line.link_chars > len(line.text) and elements[line.block].tag not in PROSE
-
-    return "\n".join(lines[n].text for n in numbers if not is_link_list(lines[n]))
+    parts = _parts_beside(region, elements)
+    grouped = groupby(np.flatnonzero(usable).tolist(), lambda n: parts[lines[n].block])
+    runs = [(part, list(numbers)) for part, numbers in grouped]
+    middle = [part for part, _ in runs].index(region)
+    # Smoothing lifts slogans and imprints beside a story and lowers a paragraph beside an advert.
+    # So text outside paragraphs must be dense by itself too, or else reach the cluster's centre.
+    solid = own_ratios >= threshold
+    telling = np.where(prose, dense | solid, (dense & solid) | (own_ratios >= 2 * threshold))
+    telling &= ~links
+    in_paragraphs = 2 * (chars * prose)[runs[middle][1]].sum() > chars[runs[middle][1]].sum()
+
+    def content(part: int, numbers: list[int], chosen: np.ndarray) -> list[int]:
+        whole = elements[part].tag in ("article", "main")
+        return numbers if whole else _around_dense_lines(numbers, lines, elements, chosen)
+
+    def is_slogan(numbers: list[int]) -> bool:
+        lone = len(numbers) == 1 and not prose[numbers[0]]
+        return lone and chars[numbers[0]] <= SLOGAN_CHARS and in_paragraphs
+
+    def adjoining(outwards: list[tuple[int, list[int]]]) -> Iterator[int]:
+        n_links = 0
+        for part, numbers in outwards:
+            if telling[numbers].any() and not is_slogan(numbers):
+                n_links = 0
+                yield from content(part, numbers, telling | dense)
+            elif (n_links := n_links + links[numbers].sum()) >= MENU_LINES:
+                return
+
+    kept = content(*runs[middle], dense)
+    kept = sorted([*adjoining(runs[:middle][::-1]), *kept, *adjoining(runs[middle + 1 :])])
+    return "\n".join(lines[n].text for n in kept if prose[n] or not links[n])
 
 
 def smooth(values: np.ndarray, deviation: float) -> np.ndarray:
@@ -102,6 +135,23 @@ def _content_region(lines: list[Line], elements: list[Element], weights: np.ndar
     return 0
 
 
+def _parts_beside(region: int, elements: list[Element]) -> list[int]:
+    """For each element, the region or the outermost container beside it in which it lies.
+
+    What is in neither belongs to the innermost element that it shares with the region.
+    """
+    around, number = set(), region
+    while number:
+        number = elements[number].parent
+        around.add(number)
+    parts = list(range(len(elements)))
+    for number, element in enumerate(elements):
+        outer = parts[element.parent]
+        if number not in around and not (outer in around and element.tag in CONTAINERS):
+            parts[number] = outer
+    return parts
+
+
 def _around_dense_lines(
     numbers: list[int], lines: list[Line], elements: list[Element], dense: np.ndarray
 ) -> list[int]:

@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -39,6 +40,23 @@ def test_the_article_comes_back_whole_and_alone(layout):
     assert main_text(f"<html>{head}<body>{LAYOUTS[layout]}<!-- no -->").split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize(
+    "tag, sizes",
+    [*product(("div", "article"), ((17, 3), (3, 17), (2, 30, 1))), ("article", (12, 8))],
+    ids=str,
+)
+@pytest.mark.parametrize(
+    "advert",
+    [f"<div class=ad>{ASIDE}</div>", "<div>Buy now</div>", "<div><a href=x>Buy now</a></div>"],
+    ids=["marked", "unmarked", "link"],
+)
+def test_a_story_that_adverts_split_unequally_comes_back_whole(tag, sizes, advert):
+    parts = [[prose(f"{n} {k}", 60) for k in range(size)] for n, size in enumerate(sizes)]
+    story = advert.join(f"<{tag}><p>{'</p><p>'.join(part)}</p></{tag}>" for part in parts)
+    page = f"<div>{LINKS}</div>{story}<div>{LINKS}</div><div><p>{prose('imprint', 20)}</div>"
+    assert main_text(page).split("\n") == [block for part in parts for block in part]
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
