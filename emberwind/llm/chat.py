@@ -11,7 +11,7 @@ from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberwind.llm.frames import look_up
@@ -38,6 +38,7 @@ ROLE_ALIASES = {
     "function": "tool",
 }
 _LABELS = (*ROLES, None)
+_TIE = ("conv_id", "turn", "label")
 _RENDERED = (
     "text string, roles array<string>, assistant_spans array<struct<start: bigint, end: bigint>>, "
     "n_turns bigint, n_merged bigint, n_relabelled bigint, n_inserted bigint, cost bigint"
@@ -117,7 +118,7 @@ def _cut(rows: DataFrame, size: int) -> DataFrame:
     """The `turns` of long conversations in stretches of about `size`, ordered by their `place`.
 
     A stretch is a range of turn numbers. Where numbers repeat so often that a range holds too many
-    turns, each number and role stands alone, and is cut further by the hash of the texts.
+    turns, each number and role stands alone, and is cut further into ranges of the texts.
     """
     block = F.call_function("div", F.col("turn"), F.lit(size))
     rows = materialize(rows.distinct().withColumn("block", block))
@@ -125,14 +126,36 @@ def _cut(rows: DataFrame, size: int) -> DataFrame:
     crowded = materialize(
         ties.selectExpr("*", "sum(count) OVER (PARTITION BY conv_id, block) AS in_block")
         .where(F.col("in_block") > 2 * size)
-        .select("conv_id", "turn", "label", F.ceil(F.col("count") / size).alias("shares"))
+        .select(*_TIE, "count")
     )
-    rows, found = look_up(rows, crowded, **{k: F.col(k) for k in ("conv_id", "turn", "label")})
-    share = F.pmod(F.xxhash64("text"), F.col(found)["shares"])
+    rows, found = look_up(rows, crowded, **{key: F.col(key) for key in _TIE})
+    too_many = F.zeroifnull(F.col(found)["count"]) > size
+    ranked = rows.where(~too_many).withColumn("rank", F.lit(0))
+    if not crowded.where(F.col("count") > size).isEmpty():
+        ranked = ranked.unionByName(_ranked_by_text(rows.where(too_many)))
+    share = F.call_function("div", F.col("rank"), F.lit(size))
     place = F.when(F.isnull(found), F.array("block")).otherwise(
         F.array("block", "turn", "label", share)
     )
-    return materialize(_gather(rows.withColumn("place", place), "conv_id", "place"))
+    return materialize(_gather(ranked.withColumn("place", place), "conv_id", "place"))
+
+
+def _ranked_by_text(rows: DataFrame) -> DataFrame:
+    """Distinct turns with their `rank` by text among those of equal number and role, from zero.
+
+    A tie is sorted over many tasks, and only the size of each task's `piece` of it meets in one.
+    """
+    in_order = rows.repartitionByRange(*_TIE, "text").sortWithinPartitions(*_TIE, "text")
+    numbers = {"piece": F.spark_partition_id(), "rank": F.monotonically_increasing_id()}
+    rows, keys = materialize(in_order.withColumns(numbers)), (*_TIE, "piece")
+    before = F.sum("count").over(Window.partitionBy(*_TIE).orderBy("piece")) - F.col("count")
+    pieces = materialize(
+        rows.groupBy(*keys)
+        .agg(F.count("*").alias("count"), F.min("rank").alias("first"))
+        .select(*keys, (before - F.col("first")).alias("shift"))
+    )
+    rows, found = look_up(rows, pieces, **{key: F.col(key) for key in keys})
+    return rows.withColumn("rank", F.col("rank") + F.col(found)["shift"]).drop("piece", found)
 
 
 def _with_end_states(stretches: DataFrame, moves: Mapping[str | None, Moves]) -> DataFrame:

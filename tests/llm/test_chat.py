@@ -84,5 +84,19 @@ def test_parts_of_long_conversations_join_to_a_cheapest_legal_whole(table):
         assert sum(part.cost for part in parts) == least_cost(labels[conv_id])
 
 
+def test_crowded_ties_keep_the_order_of_their_texts(table, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    # Made-up turns without numbers, so that all of one role tie.
+    texts = sorted(f"{start}{n}" for start in ("t", "T", "é", "😀") for n in range(15))
+    rows = list(product((None, 1), [None], ("user", "assistant"), texts))
+    random.Random(3).shuffle(rows)
+    found = format_conversations(table(TURNS, rows + rows[::7]), turns_per_part=8).collect()
+    assert max(row.n_turns for row in found) == 8
+    for conv_id in (None, 1):
+        parts = sorted((row.part, row.text) for row in found if row.conv_id == conv_id)
+        turns = parsed("".join(text for _, text in parts))
+        assert [word for _, text in turns for word in text.split()] == texts * 2
+
+
 def test_no_turns_give_no_rows(table):
     assert format_conversations(table(TURNS, [])).count() == 0
