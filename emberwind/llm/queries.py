@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberwind.llm import warc
+from emberwind.llm.archive import ContentArchive, page_index
 from emberwind.llm.chat import format_conversations
 from emberwind.llm.context_mixing import ContextMixer, figures
 from emberwind.llm.decontamination import find_leaks
+from emberwind.llm.divergence import DivergenceAudit
 from emberwind.llm.jaccard import JaccardJoin
 from emberwind.llm.line_dedup import LineDedup
 from emberwind.llm.main_text import extract_main_text
@@ -15,9 +18,11 @@ from emberwind.llm.packing import pack_pieces
 from emberwind.llm.pseudonyms import Pseudonymizer
 from emberwind.llm.quality import QualityRules
 from emberwind.llm.repeats import RepeatRemoval
+from emberwind.llm.resampling import ImportanceResampler
 from emberwind.llm.texts import text_bytes
 from emberwind.llm.tokens import default_tokenizer_file, token_pieces
 from emberwind.llm.unigram import unigram_scores
+from emberwind.storage.scratch import scratch_folder, scratch_scope
 
 SECRET_SETTING = "spark.emberwind.pseudonymSecret"
 # Anyone can reverse pseudonyms made with this one. It is for trying the query out.
@@ -52,6 +57,61 @@ FROM judged
 GROUP BY row_id, doc_id
 """
 
+SOURCE_DIVERGENCE_SQL = r"""
+WITH docs AS (
+    SELECT row_number() OVER () AS row_id, coalesce(lang, '') AS lang,
+           coalesce(source, '') AS source,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                     'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), counts AS (
+    SELECT lang, source, term, count(*) AS n, count(DISTINCT row_id) AS holders
+    FROM (SELECT *, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+          FROM docs)
+    GROUP BY ALL
+), kept AS (
+    SELECT lang, term, sum(n) AS lang_n FROM counts GROUP BY ALL HAVING sum(holders) >= 30
+), sources AS (
+    SELECT DISTINCT lang, source FROM docs
+), shares AS (
+    SELECT lang, source, term, n,
+           1 + 1000000000 * (coalesce(n, 0) + 5)::HUGEINT // sum(coalesce(n, 0) + 5) OVER own AS p,
+           1 + 1000000000 * (lang_n + 5) // sum(lang_n + 5) OVER own AS q
+    FROM sources JOIN kept USING (lang) LEFT JOIN counts USING (lang, source, term)
+    WINDOW own AS (PARTITION BY lang, source)
+), distances AS (
+    SELECT lang, a.source, b.source AS item, sum(abs(a.p - b.p)) AS value
+    FROM shares a JOIN shares b USING (lang, term)
+    GROUP BY ALL
+), items AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM sources JOIN (SELECT lang, source AS item FROM sources) USING (lang)
+         LEFT JOIN distances USING (lang, source, item)
+    WHERE source != item
+    UNION ALL
+    SELECT lang, source, 'term', term, p - q FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM items
+QUALIFY part = 'pair' OR rank <= 50
+"""
+
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload FROM pages
+), judged AS (
+    SELECT *, strlen(payload) >= 1000 AND row_number() OVER copies > 1 AS is_revisit,
+           first(page_id) OVER copies AS response
+    FROM payloads
+    WINDOW copies AS (PARTITION BY payload ORDER BY page_id DESC NULLS LAST)
+)
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+       if(is_revisit, 'revisit', 'response') AS record_type,
+       if(is_revisit, response, NULL) AS refers_to
+FROM judged
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """A table of the input folder, which holds each as `<name>.parquet`."""
@@ -160,3 +220,26 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("pseudonyms").cast("long").alias("n_replaced"),
         F.array_join("pseudonyms.kind", ",").alias("kinds"),
     )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's words are from every other source's, and its most typical terms."""
+    return DivergenceAudit().report(read_table(spark, data_dir))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's record, as read from the WARC files of a content-addressed archive."""
+    files = scratch_folder(spark).path
+    with scratch_scope():
+        archive = ContentArchive(spark, scratch_folder(spark).path)
+        archive.add_pages(read_table(spark, data_dir, "pages"))
+        archive.export(files)
+    return page_index(warc.read_files(spark, files))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's weight towards the benchmark's wording, and its rank if it is drawn."""
+    docs = read_table(spark, data_dir).select("doc_id", "text")
+    target = read_table(spark, data_dir, "benchmark")
+    weighed = ImportanceResampler().apply(docs, target, with_text=False)
+    return weighed.select("doc_id", "n_features", "weight", "score", "rank")

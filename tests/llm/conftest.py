@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from itertools import count
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -34,3 +35,16 @@ def table(spark, tmp_path):
 def documents(table):
     """Builds documents from tuples of id, text and, optionally, language and source."""
     return lambda rows: table(DOCUMENTS, list(rows))
+
+
+@pytest.fixture
+def sample_sql(sample_dir):
+    """Runs DuckDB SQL over the sample's corpus tables and returns the rows as tuples."""
+
+    def run(sql):
+        with duckdb.connect() as database:
+            for name in ("documents", "pages", "benchmark", "conversations"):
+                database.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
+            return database.execute(sql).fetchall()
+
+    return run
