@@ -57,6 +57,11 @@ def epoch_seconds(time: Column) -> Column:
     return (time - time_literal(_EPOCH)).cast("bigint")
 
 
+def epoch_micros(time: Column) -> Column:
+    """Microseconds from 1970 to a UTC timestamp that is stored without zone."""
+    return ((time - time_literal(_EPOCH)).cast("decimal(20, 6)") * 1_000_000).cast("bigint")
+
+
 def time_slot(time: Column, minutes: int) -> Column:
     """The number of the slot of `minutes` minutes that holds a timestamp."""
     return F.floor(epoch_seconds(time) / (minutes * 60))

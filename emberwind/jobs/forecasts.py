@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from emberwind.plans import fire_forecast
 from emberwind.plans.aqi_forecast import AqiModel
-from emberwind.storage.catalog import create_database
+from emberwind.storage.catalog import define_view
 from emberwind.storage.scratch import scratch_scope
 from emberwind.storage.warehouse import Tables, Warehouse
 
@@ -28,8 +28,7 @@ def publish_fire_view(warehouse: Warehouse, actuals: Tables, forecasts: Tables)
     query = fire_forecast.actual_and_forecast_sql(
         actuals.relation("fire_daily"), forecasts.relation("fire_outlook")
     )
-    create_database(spark, warehouse.database, warehouse.root)
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    define_view(spark, name, warehouse.root, query)
     return spark.table(name)
 
 

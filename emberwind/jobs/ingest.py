@@ -23,7 +23,7 @@ CHUNK_DAYS = 30
 CHUNKS_PER_JOB = 24
 _CHUNK_NOTE = "chunked backfill"
 # The tables whose days polls replace.
-_REVISED = ("weather_daily", "fire_daily")
+REVISED_TABLES = ("weather_daily", "fire_daily")
 
 
 def adopt(inputs: Inputs, warehouse: Warehouse, *names: str) -> None:
@@ -33,7 +33,7 @@ def adopt(inputs: Inputs, warehouse: Warehouse, *names: str) -> None:
         table, rows = warehouse.table(name), inputs.read(name)
         if table.exists():
             return
-        if name in _REVISED:
+        if name in REVISED_TABLES:
             # The present is where nearly all rows end; a few may be dated far ahead.
             today = rows.agg(F.percentile_approx("date", 0.99, 1000)).first()[0]
             table = table.by_day(today and revisable_from(today))

@@ -33,7 +33,7 @@ def forecast_features(source: Tables) -> DataFrame:
 
 
 def build_history_mart(source: Tables, warehouse: Warehouse) -> None:
-    """Store the history mart, each year of it ordered by city and date.
+    """Store the history mart, each month of it ordered by city and date.
 
     The running totals read the features twice, so those are joined once and staged. The shuffle of
     their windows also gives the stored order.
@@ -109,6 +109,13 @@ def history_lags_by(warehouse: Warehouse, **writes: int) -> bool:
     return warehouse.table("historical_analytics").has_noted(_built_from(warehouse, **writes))
 
 
+def tables_ahead_of_history(warehouse: Warehouse) -> list[str]:
+    """The daily tables that were written after the history mart, or that it was not built from."""
+    built_from = warehouse.table("historical_analytics").progress().get("built from")
+    versions = dict(zip(DAILY_TABLES, built_from or ()))
+    return [name for name in DAILY_TABLES if versions.get(name) != warehouse.table(name).version()]
+
+
 def update_history_mart(warehouse: Warehouse, **writes: int) -> None:
     """Redo only what these writes to the daily tables changed; rebuild if there were others."""
     if history_lags_by(warehouse, **writes):
@@ -121,7 +128,7 @@ def _refresh_history_mart(warehouse: Warehouse, changed: Sequence[str]) -> None:
     """Update the stored history mart from the changes that were noted for these daily tables.
 
     Each changed city is recomputed from its first changed day on, with running totals that carry
-    on from its kept rows. Years before the earliest change are not rewritten.
+    on from its kept rows. Only months that lose a row are rewritten; the others just gain files.
     """
     mart = warehouse.table("historical_analytics").noting(_built_from(warehouse))
     touched = union_all(warehouse.read(f"changed_{name}") for name in changed)
@@ -138,10 +145,11 @@ def _refresh_history_mart(warehouse: Warehouse, changed: Sequence[str]) -> None:
         features = observed_marts.daily_features(DailyTables(*map(recent, DAILY_TABLES)))
         features = features.where(F.col("date") >= earliest).join(starts, redone, "semi")
         earlier = mart.read().join(starts, before, "semi")
-        kept = recent("historical_analytics").join(starts, redone, "anti")
+        stale = mart.periods_of(recent("historical_analytics").join(starts, redone, "semi"))
+        kept = mart.read(stale).join(starts, redone, "anti")
         with staged(features) as joined:
             fresh = observed_marts.historical_analytics(joined, earlier)
-            mart.replace_periods(mart.periods(since=earliest), kept.unionByName(fresh))
+            mart.replace_periods(stale, kept.unionByName(fresh))
 
 
 def publish_dashboards(warehouse: Warehouse) -> None:

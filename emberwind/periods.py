@@ -84,3 +84,15 @@ def quarter_to_date(run_date: date) -> DateRange:
     """The days from the start of the calendar quarter to the run, which learned models hold out."""
     first_month = (run_date.month - 1) // 3 * 3 + 1
     return DateRange(date(run_date.year, first_month, 1), run_date)
+
+
+def dashboard_ranges(run_date: date) -> dict[str, DateRange]:
+    """The dashboards' date filters: the day, week and year before the run, and the last winter."""
+    yesterday = run_date - timedelta(1)
+    spring = date(run_date.year - (run_date.month < 3), 3, 1)
+    return {
+        "day": DateRange.ending(yesterday, 1),
+        "week": DateRange.ending(yesterday, 7),
+        "winter": DateRange(date(spring.year - 1, 12, 1), spring - timedelta(1)),
+        "year": DateRange(years_before(run_date, 1), yesterday),
+    }

@@ -70,9 +70,9 @@ def _first_readings(readings: DataFrame, keys: list[str], *carried: str) -> Data
     )
 
 
-def dated_observations(responses: DataFrame) -> DataFrame:
-    """The polled observations that have both a date and an AQI, copies included."""
-    return aqi_polls.observations(responses).where("date IS NOT NULL AND aqi IS NOT NULL")
+def dated_observations(responses: DataFrame, distinct: bool = False) -> DataFrame:
+    """The polled observations that have a date and an AQI; unless `distinct`, also of copies."""
+    return aqi_polls.observations(responses, distinct).where("date IS NOT NULL AND aqi IS NOT NULL")
 
 
 def worst_pollutant_per_poll(observations: DataFrame) -> DataFrame:

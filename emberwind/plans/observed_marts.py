@@ -74,7 +74,7 @@ def historical_analytics(
     """The history mart: features with hazard flags, running totals and impact tiers.
 
     To continue a mart, pass its rows before each city's first feature row as `earlier`.
-    `in_ranges` leaves the rows in ranges of year, city and month. `features` is read repeatedly.
+    `in_ranges` leaves the rows in ranges of month and city. `features` is read repeatedly.
     """
     incidents, acres = F.col("incident_count"), F.col("total_acres")
     totals = {
@@ -93,8 +93,7 @@ def historical_analytics(
             F.col("cumulative_incidents"), F.col("cumulative_wildfire_area")
         ),
     }
-    # A year spans a hundred month numbers.
-    per_era = 100 if in_ranges else None
+    per_era = 1 if in_ranges else None
     return (
         with_running(rows, ["city"], month_number("date"), list(order), totals, earlier, per_era)
         .withColumns(derived)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from emberwind.jobs.quarantine import load_locations
-from emberwind.schemas import CITY_DAY
+from emberwind.plans.fire_tracking import timeliness
 from emberwind.sources.inputs import Inputs
 from emberwind.storage.warehouse import Warehouse
 from emberwind.streaming import air, fire, weather
@@ -32,18 +32,12 @@ def stream_aqi_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_aqi_daily_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """The worst pollutant of each city-day over all streamed polls."""
-    warehouse = _play(spark, data_dir, air.daily_max, "aqi_responses")
-    return warehouse.read("live_aqi_daily_max").select(
-        *CITY_DAY, "parameter", "aqi", "peak_fetched_at", "last_fetched_at"
-    )
+    return _play(spark, data_dir, air.daily_max, "aqi_responses").read("live_aqi_daily_max")
 
 
 def stream_aqi_window_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's worst poll in every six hours, however late it lands."""
-    warehouse = _play(spark, data_dir, air.window_peaks, "aqi_responses")
-    return warehouse.read("live_aqi_windows").selectExpr(
-        "city", "window_start", "parameter", "aqi", "fetched_at AS peak_fetched_at"
-    )
+    return _play(spark, data_dir, air.window_peaks, "aqi_responses").read("live_aqi_windows")
 
 
 def stream_aqi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +67,7 @@ def stream_fire_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fire_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city-day, the streamed fires that were reported in time and those reported too late."""
     warehouse = _play(spark, data_dir, fire.track_fires, "fire_current_pages")
-    return fire.timeliness(warehouse.read("live_fires"))
+    return timeliness(warehouse.read("live_fires"))
 
 
 def stream_new_fires(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ def struct_of(**fields: DataType) -> StructType:
 
 CITY_DAY = ["city", "date"]
 WEATHER_KEY = ["latitude", "longitude", "date", "city"]
+FIRE_KEY = ["city", "date", "incident_name", "discovered_ms"]
 PAGE_KEY = ["request_id", "page_offset"]
 
 # The JSON feeds, with the columns in which the copies of a delivery are equal.

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -20,6 +21,11 @@ SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "2m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     "spark.sql.session.timeZone": "UTC",
+    # Streams keep their state on disk and checkpoint only its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # On one machine, tables are small and listing a folder is cheap.
@@ -70,6 +76,16 @@ def sibling_session(spark: SparkSession) -> SparkSession:
     return session
 
 
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some settings of a session until the block ends."""
+    with ExitStack() as restore:
+        for name, value in settings.items():
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
+        yield
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a stage needs to use the whole cluster."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

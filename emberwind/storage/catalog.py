@@ -1,90 +1,169 @@
-"""Entering stored tables into Spark's catalog, where any session finds them by name.
+"""Publishing stored tables in Spark's catalog, where any session finds them by name.
 
-The tables are external, so no statement here removes files. Spark looks partitions up at every
-query, and each write brings new folders, so other sessions see it without a refresh.
+A name is a view over an external Parquet table in the database `<database>_files`. Each write
+prepares such a table out of sight, and one `ALTER VIEW` then switches all readers over to it.
+No statement here removes files.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import re
+from collections import defaultdict
+from collections.abc import Collection
 from dataclasses import dataclass, field
-from threading import RLock
 from typing import Any
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
-
-from emberwind.storage.layout import PERIOD
-
-# The second partition column, which numbers the writes that have added to a period.
-PART = "stored_part"
-# Held while a commit record and the catalog disagree, since jobs run side by side in threads.
-LOCK = RLock()
-_SHOWN = "emberwind.commit"
-_MOVES_AT_ONCE = 8
+from pyspark.sql.types import DateType, StructType
+
+from emberwind.storage.layout import PERIOD, UNDATED, Layout
+
+FILES_SUFFIX = "_files"
+# A query that was planned on one version can still run until so many more have been written.
+VERSIONS_KEPT = 8
+
+# Every day of some periods. Joined to it, rows pass a filter on their date on to their partitions.
+_CALENDAR = """
+    SELECT period, explode(sequence(start, if(period % 100 = 0, last_day(start), start))) AS day
+    FROM (
+        SELECT period,
+            make_date(period DIV 10000, period DIV 100 % 100, greatest(period % 100, 1)) AS start
+        FROM VALUES {periods} AS periods (period)
+    )
+"""
 
 
 @dataclass(frozen=True)
 class Commit:
-    """A table after `number` writes: its schema, each period's folders, and the writer's notes."""
+    """A table after `number` writes: its schema, each period's folder, and the writer's notes.
+
+    `revised` has the periods in which later rows replace earlier ones, with their former bytes.
+    """
 
     number: int = 0
     id: str = ""
     schema: dict | None = None
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    folders: dict[int, str] = field(default_factory=dict)
+    revised: dict[int, int] = field(default_factory=dict)
     progress: dict[str, Any] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class Version:
+    """One commit of the table at `path`, as the catalog shows it under `name`."""
+
+    spark: SparkSession
+    name: str
+    path: str
+    layout: Layout
+    commit: Commit
+
+    @property
+    def files(self) -> str:
+        """The external table with this version's partitions."""
+        return f"{self._stem}_{self.commit.number:010d}_{self.commit.id}"
+
+    def is_published(self) -> bool:
+        """Whether the name stands for this version. It must not stand for a foreign table."""
+        if not self.spark.catalog.tableExists(self.name):
+            return False
+        ((definition,),) = self.spark.sql(f"SHOW CREATE TABLE {self.name}").collect()
+        if self._stem not in definition:
+            raise ValueError(f"the catalog has another table called {self.name}")
+        return self.files in definition
+
+    def prepare(self) -> None:
+        """Enter the partitions into the catalog, where no reader looks yet."""
+        create_database(self.spark, self.files.partition(".")[0], self.path.rpartition("/")[0])
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.files} ({self._schema.toDDL()}) USING parquet "
+            f"PARTITIONED BY ({PERIOD} INT) LOCATION {_text(self.path)}"
+        )
+        partitions = " ".join(
+            f"PARTITION ({PERIOD} = {period}) LOCATION "
+            + _text(f"{self.path}/{period_folder(folder, period)}")
+            for period, folder in self.commit.folders.items()
+        )
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {self.files} ADD IF NOT EXISTS {partitions}")
+
+    def publish(self) -> None:
+        """Switch the name to this prepared version, then take old versions out of the catalog."""
+        query = self.query(self.commit.folders, prunable=True)
+        define_view(self.spark, self.name, self.path.rpartition("/")[0], query)
+        listed = self.spark.sql(f"SHOW TABLES IN {self.files.partition('.')[0]}").collect()
+        names = sorted(f"{row.namespace}.{row.tableName}" for row in listed)
+        own = re.compile(rf"{re.escape(self._stem)}_\d{{10}}_\w+", re.IGNORECASE)
+        for old in list(filter(own.fullmatch, names))[:-VERSIONS_KEPT]:
+            if old != self.files.lower():
+                self.spark.sql(f"DROP TABLE IF EXISTS {old}")
+
+    def query(self, periods: Collection[int], prunable: bool = False) -> str:
+        """SQL for the rows of these periods.
+
+        If it is `prunable`, any filter on the table's date opens only the partitions that have such
+        a day, by Spark's dynamic partition pruning.
+        """
+        by_date = {field.name for field in self._schema if field.dataType == DateType()}
+        day = self.layout.split_by if prunable and self.layout.split_by in by_date else None
+        alike = defaultdict(list)
+        for period in sorted(self.commit.folders.keys() & set(periods)):
+            alike[period in self.commit.revised, period == UNDATED].append(period)
+        nothing = f"SELECT * EXCEPT ({PERIOD}) FROM {self.files} WHERE false"
+        return " UNION ALL ".join(self._select(part, day) for part in alike.values()) or nothing
+
+    def _select(self, periods: list[int], day: str | None) -> str:
+        columns = {name: f"`{name}`" for name in self._schema.names}
+        listed, unseen = ", ".join(map(str, periods)), added_file_prefix(self.commit.number + 1)
+        rows = (
+            f"SELECT *, _metadata.file_name AS stored_file FROM {self.files} "
+            f"WHERE {PERIOD} IN ({listed}) AND _metadata.file_name < '{unseen}'"
+        )
+        if day and periods == [UNDATED]:
+            columns[day] = f"CAST(NULL AS DATE) AS `{day}`"
+        elif day:
+            rows = (
+                f"SELECT /*+ BROADCAST(calendar) */ * FROM ({rows}) AS stored "
+                f"LEFT SEMI JOIN ({_CALENDAR.format(periods=listed)}) AS calendar "
+                f"ON stored.{PERIOD} = calendar.period AND stored.`{day}` = calendar.day"
+            )
+        if periods[0] in self.commit.revised:
+            newest = f"PARTITION BY {', '.join(self.layout.key)} ORDER BY stored_file DESC"
+            ranked = f"SELECT *, row_number() OVER ({newest}) AS stored_rank FROM ({rows})"
+            rows = f"SELECT * FROM ({ranked}) WHERE stored_rank = 1"
+        return f"SELECT {', '.join(columns.values())} FROM ({rows})"
+
+    @property
+    def _stem(self) -> str:
+        return self.name.replace(".", f"{FILES_SUFFIX}.")
+
+    @property
+    def _schema(self) -> StructType:
+        return StructType.fromJson(self.commit.schema)
+
+
+def period_folder(folder: str, period: int) -> str:
+    """Where a write to `folder` puts the rows of a period."""
+    return f"{folder}/{PERIOD}={period}"
+
+
+def added_file_prefix(number: int) -> str:
+    """How the files start that a write adds to a period. Names sort in the order of the writes."""
+    return f"write-{number:010d}-"
+
+
 def create_database(spark: SparkSession, name: str, root: str) -> None:
     """Create a database unless it exists. Its own folder holds no table, so it can be dropped."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_text(f'{root}/_database')}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_text(f'{root}/_{name}')}")
 
 
-def show(
-    spark: SparkSession, name: str, path: str, commit: Commit, base: Commit = Commit()
-) -> None:
-    """Make the catalog show a commit: by its changes if it shows `base`, and otherwise anew."""
-    shown = None
+def define_view(spark: SparkSession, name: str, root: str, query: str) -> None:
+    """Create or change a view in one step. `CREATE OR REPLACE` would drop it first."""
     if spark.catalog.tableExists(name):
-        shown = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_SHOWN)
-        if shown is None:
-            raise ValueError(f"the catalog has another table called {name}")
-    if shown == commit.id:
-        return
-    if shown != base.id or commit.schema != base.schema:
-        base = Commit()
-        if shown is None:
-            create_database(spark, name.partition(".")[0], path.rpartition("/")[0])
-        else:
-            spark.sql(f"DROP TABLE {name}")
-        spark.sql(
-            f"CREATE TABLE {name} ({StructType.fromJson(commit.schema).toDDL()}) USING parquet "
-            f"PARTITIONED BY ({PERIOD} INT, {PART} INT) LOCATION {_text(path)} "
-            f"TBLPROPERTIES ('{_SHOWN}' = 'none')"
-        )
-
-    def alter(change: str) -> None:
-        spark.sql(f"ALTER TABLE {name} {change}")
-
-    old, new = _locations(path, base), _locations(path, commit)
-    moves = [f"{spec} SET {new[spec]}" for spec in new if old.get(spec, new[spec]) != new[spec]]
-    # A statement can move only one partition, so several run side by side.
-    with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
-        list(pool.map(alter, moves))
-    if dropped := [spec for spec in old if spec not in new]:
-        alter(f"DROP IF EXISTS {', '.join(dropped)}")
-    if added := [f"{spec} {new[spec]}" for spec in new if spec not in old]:
-        alter(f"ADD IF NOT EXISTS {' '.join(added)}")
-    alter(f"SET TBLPROPERTIES ('{_SHOWN}' = '{commit.id}')")
-
-
-def _locations(path: str, commit: Commit) -> dict[str, str]:
-    return {
-        f"PARTITION ({PERIOD} = {period}, {PART} = {part})": "LOCATION "
-        + _text(f"{path}/{folder}/{PERIOD}={period}")
-        for period, folders in commit.folders.items()
-        for part, folder in enumerate(folders)
-    }
+        spark.sql(f"ALTER VIEW {name} AS {query}")
+    else:
+        create_database(spark, name.partition(".")[0], root)
+        spark.sql(f"CREATE VIEW {name} AS {query}")
 
 
 def _text(value: str) -> str:

@@ -32,6 +32,10 @@ class Folder:
         entries = self._system.listStatus(self._locate(self.path, folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self, folder: str) -> int:
+        """The bytes of all files in a subfolder."""
+        return self._system.getContentSummary(self._locate(self.path, folder)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._system.open(self._locate(self.path, name))

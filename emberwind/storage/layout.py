@@ -10,50 +10,52 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberwind.functions.dates import month_number
-from emberwind.functions.logic import any_of
 
-# The partition column: yyyyMMdd for a day, yyyyMM00 for a month, yyyy0000 for a year, and 0 for
-# rows without a date and for tables that are stored whole.
+# The partition column: yyyyMMdd for a day, yyyyMM00 for a month, and 0 for rows without a date and
+# for tables that are stored whole.
 PERIOD = "stored_period"
-MONTH, YEAR = 100, 10_000
+UNDATED, MONTH = 0, 100
 BRIEF_MONTHS = 3
 
 
+def is_month(period: int) -> bool:
+    """Whether a period is a whole month."""
+    return period != UNDATED and period % MONTH == 0
+
+
+def overlaps(period: int, since: date, until: date) -> bool:
+    """Whether a period has any day of a range."""
+    first, last = ((day.year * 100 + day.month) * MONTH + day.day for day in (since, until))
+    return period <= last and first < period + (MONTH if is_month(period) else 1)
+
+
+def is_brief(periods: Collection[int]) -> bool:
+    """Whether these periods lie within a few months."""
+    return len({period // MONTH for period in periods}) <= BRIEF_MONTHS
+
+
 @dataclass(frozen=True)
 class Layout:
-    """One period per month or year (`span`) of `split_by`, but one per day from `days_from` on.
+    """One period per month of `split_by`, but one per day from `days_from` on.
 
-    Each file is sorted by `sort_by`. If `ordered`, a period's files also follow each other so.
+    Each file is sorted by `sort_by`. If `ordered`, a write's files also follow each other so.
     Rows that are `dealt` already lie in the right tasks, and are not shuffled for writing.
+    A `key`, which includes `split_by`, tells which stored row a revision replaces.
     """
 
     split_by: str | None = None
-    span: int = MONTH
     days_from: date | None = None
     sort_by: Sequence[str] = ()
     ordered: bool = False
     dealt: bool = False
+    key: Sequence[str] = ()
 
     def possible_periods(self) -> list[Column]:
-        """The periods that a row can be in: that of its day, and that of its month or year."""
+        """The periods that a row can be in: that of its day, and that of its month."""
         if self.split_by is None:
-            return [F.lit(0)] * 2
+            return [F.lit(UNDATED)] * 2
         month = month_number(self.split_by) * MONTH
-        longer = month if self.span == MONTH else F.year(self.split_by) * YEAR
-        return [F.zeroifnull(month + F.dayofmonth(self.split_by)), F.zeroifnull(longer)]
-
-    def holds_row(self) -> Column:
-        """True of every stored row. From it, Spark turns `date = x` into a partition filter."""
-        return any_of(F.col(PERIOD) == period for period in self.possible_periods())
-
-    def overlaps(self, period: int, since: date, until: date) -> bool:
-        """Whether a period has any day of a range."""
-        first, last = (day.year * YEAR + day.month * MONTH + day.day for day in (since, until))
-        return period <= last and first < period + (1 if period % self.span else self.span)
-
-    def is_brief(self, periods: Collection[int]) -> bool:
-        """Whether these periods lie within a few months."""
-        return self.span == MONTH and len({period // MONTH for period in periods}) <= BRIEF_MONTHS
+        return [F.zeroifnull(month + F.dayofmonth(self.split_by)), F.zeroifnull(month)]
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """The rows with their period, dealt to tasks and sorted for writing."""

@@ -1,8 +1,8 @@
 """Partitioned Parquet tables in Spark's catalog, whose writes take effect wholly or not at all.
 
 Spark cannot merge into plain Parquet, and an overwrite that fails has already lost the old rows.
-So rows are staged in a new folder, one commit record is replaced, and the catalog's partitions are
-then pointed at the new files. The record also carries the writer's progress notes, which tell a
+So rows are staged in a new folder, one commit record is replaced, and the table's name is then
+switched to the new version. The record also carries the writer's progress notes, which tell a
 restarted job what it has stored. A table has one writer at a time, and no rows are ever deleted.
 """
 
@@ -13,6 +13,7 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import cached_property
+from threading import RLock
 from typing import Any
 from uuid import uuid4
 
@@ -21,12 +22,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emberwind.operators.rows import upsert
-from emberwind.storage import catalog
-from emberwind.storage.catalog import PART, Commit
+from emberwind.storage.catalog import Commit, Version, added_file_prefix, period_folder
 from emberwind.storage.files import Folder
-from emberwind.storage.layout import PERIOD, Layout
+from emberwind.storage.layout import PERIOD, Layout, is_brief, is_month, overlaps
+
+# Revisions are merged into their period once they outweigh it by this many bytes.
+REVISION_SLACK = 64 << 10
 
 _RECORD = "_commit.json"
+# Held while a commit record and the catalog disagree, since jobs run side by side in threads.
+_LOCK = RLock()
 
 
 @dataclass(frozen=True)
@@ -70,8 +75,7 @@ class Table:
 
     def periods(self, since: date = date.min, until: date = date.max) -> set[int]:
         """The stored periods that can hold a day of the given range."""
-        stored = map(int, self._current().folders)
-        return {period for period in stored if self.layout.overlaps(period, since, until)}
+        return {period for period in self._current().folders if overlaps(period, since, until)}
 
     def periods_of(self, rows: DataFrame) -> set[int]:
         """The periods that can hold these rows; the calendar bounds their number."""
@@ -80,58 +84,64 @@ class Table:
 
     def register(self) -> str:
         """The table's name, after making sure that the catalog shows its last commit."""
-        with catalog.LOCK:
-            commit = self._current()
-            if not commit.number:
-                raise FileNotFoundError(f"no table has been written to {self.path}")
-            catalog.show(self.spark, self.name, self.path, commit)
-        return self.name
+        return self._published().name
 
     def read(self, periods: Collection[int] | None = None) -> DataFrame:
-        """The rows of all periods or the given ones. A later filter on one day prunes too."""
-        rows = self.spark.table(self.register())
-        wanted = self.layout.holds_row() if periods is None else F.col(PERIOD).isin(*periods)
-        return rows.where(wanted).drop(PERIOD, PART)
+        """The rows that the given periods hold now, or all rows. A later date filter prunes too."""
+        version = self._published()
+        if periods is None:
+            return self.spark.table(self.name)
+        return self.spark.sql(version.query(periods))
 
     def create(self, schema: StructType) -> None:
         """Create the table without rows, unless it exists. This records no progress."""
         if not self.exists():
-            replace(self, notes={})._commit(Commit(), {}, schema)
+            replace(self, notes={})._commit(Commit(), uuid4().hex, schema=_described(schema))
 
     def overwrite(self, rows: DataFrame, keep_if_empty: bool = False) -> None:
         """Replace schema and rows. With `keep_if_empty`, no rows leave the old ones in place."""
-        base, written = self._current(), self._stage(rows)
+        base, folder = self._current(), self._stage(rows)
+        written = dict.fromkeys(self._periods_in(folder), folder)
         if keep_if_empty and not written and base.number:
-            self._commit(base, base.folders, StructType.fromJson(base.schema))
+            self._commit(base, folder)
         else:
-            self._commit(base, written, rows.schema)
+            self._commit(base, folder, schema=_described(rows.schema), folders=written, revised={})
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows without rewriting any."""
+        """Add rows, as further files of their periods, without rewriting any."""
         self.replace_periods((), rows)
 
-    def replace_periods(self, periods: Collection[int], rows: DataFrame) -> None:
-        """Drop the stored rows of these periods and add the given rows."""
+    def replace_periods(
+        self, periods: Collection[int], rows: DataFrame, revising: bool = False
+    ) -> None:
+        """Drop the stored rows of these periods and add the given rows.
+
+        With `revising`, those that go to other periods replace the rows of their key there.
+        """
         base = self._current()
         schema = StructType.fromJson(base.schema) if base.number else rows.schema
         if set(rows.columns) != set(schema.names):
             raise ValueError(f"{self.name} has the columns {schema.names}, not {rows.columns}")
-        folders = {name: kept for name, kept in base.folders.items() if int(name) not in periods}
-        for name, added in self._stage(rows.to(schema)).items():
-            folders[name] = folders.get(name, []) + added
-        self._commit(base, folders, schema)
+        folder = self._stage(rows.to(schema))
+        written = dict.fromkeys(self._periods_in(folder), folder)
+        kept = {period: home for period, home in base.folders.items() if period not in periods}
+        revised = {period: size for period, size in base.revised.items() if period in kept}
+        if revising:
+            revised = {p: self._bytes(base, p) for p in written if p in kept} | revised
+        self._commit(
+            base, folder, schema=_described(schema), folders=written | kept, revised=revised
+        )
 
     def merge(
         self, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
-        """Rewrite the periods that the updates touch as `combine(stored rows, updates)`.
+        """Rewrite the touched and the revised periods as `combine(stored rows, updates)`.
 
         An update of a few weeks is written by day, so the next one rewrites only its own days.
         The updates are read several times, so stage them if they are costly.
         """
-        self.create(updates.schema)
-        periods = self.periods_of(updates)
-        target = self.by_day() if self.layout.is_brief(periods) else self
+        target, touched = self._about_to_take(updates)
+        periods = touched | self._current().revised.keys()
         target.replace_periods(periods, combine(self.read(periods), updates))
 
     def upsert(self, updates: DataFrame, keys: Sequence[str], unique: bool = False) -> None:
@@ -143,29 +153,95 @@ class Table:
             raise ValueError(f"the updates for {self.name} repeat a key of {list(keys)}")
         self.merge(updates, lambda stored, rows: upsert(stored, rows, keys))
 
+    def revise(self, updates: DataFrame) -> None:
+        """Upsert staged rows, one per key of the layout, at a cost that follows their number.
+
+        They are appended to their days, where readers take the newest row of each key; null equals
+        null. A day is rewritten only after it has doubled, which keeps that cost in proportion.
+        """
+        if not self.layout.key:
+            raise ValueError(f"{self.name} has no key")
+        target, touched = self._about_to_take(updates)
+        base, by_day = self._current(), target.layout.days_from == date.min
+        limits = {p: 2 * size + REVISION_SLACK for p, size in base.revised.items() if p in touched}
+        due = {period for period in touched if is_month(period) or not by_day}
+        due |= {period for period, limit in limits.items() if self._bytes(base, period) > limit}
+        if due & base.folders.keys():
+            stored = self.read(due)
+            same = [stored[name].eqNullSafe(updates[name]) for name in self.layout.key]
+            updates = stored.join(updates, same, "left_anti").unionByName(updates)
+        target.replace_periods(due, updates, revising=True)
+
     @cached_property
     def _home(self) -> Folder:
         return Folder(self.spark, self.path)
 
-    def _stage(self, rows: DataFrame) -> dict[str, list[str]]:
-        """Write the rows to a new folder, and return its name for each period in it."""
+    def _about_to_take(self, updates: DataFrame) -> tuple[Table, set[int]]:
+        self.create(updates.schema)
+        periods = self.periods_of(updates)
+        return self.by_day() if is_brief(periods) else self, periods
+
+    def _stage(self, rows: DataFrame) -> str:
         folder = uuid4().hex
         self.layout.arrange(rows).write.partitionBy(PERIOD).parquet(f"{self.path}/{folder}")
+        return folder
+
+    def _periods_in(self, folder: str) -> list[int]:
         names = (name.partition("=") for name in self._home.names(folder))
-        return {period: [folder] for column, _, period in names if column == PERIOD}
+        return [int(period) for column, _, period in names if column == PERIOD]
+
+    def _bytes(self, commit: Commit, period: int) -> int:
+        return self._home.size(period_folder(commit.folders[period], period))
 
     def _current(self) -> Commit:
-        with catalog.LOCK:
+        with _LOCK:
             if not self._home.has(_RECORD):
                 return Commit()
-            return Commit(**json.loads(self._home.read_text(_RECORD)))
+            record = json.loads(self._home.read_text(_RECORD))
+        for name in ("folders", "revised"):
+            record[name] = {int(period): value for period, value in record[name].items()}
+        return Commit(**record)
+
+    def _version(self, commit: Commit) -> Version:
+        return Version(self.spark, self.name, self.path, self.layout, commit)
+
+    def _published(self) -> Version:
+        with _LOCK:
+            version = self._version(self._current())
+            if not version.commit.number:
+                raise FileNotFoundError(f"no table has been written to {self.path}")
+            if not version.is_published():
+                self._move_additions(version.commit)
+                version.prepare()
+                version.publish()
+        return version
 
-    def _commit(self, base: Commit, folders: dict[str, list[str]], schema: StructType) -> None:
+    def _commit(self, base: Commit, folder: str, **changes: Any) -> None:
         progress = {**base.progress, **self.notes}
-        columns = schema.toNullable().jsonValue()
-        commit = Commit(base.number + 1, uuid4().hex, columns, folders, progress)
-        with catalog.LOCK:
+        commit = replace(base, number=base.number + 1, id=folder, progress=progress, **changes)
+        if not self._version(base).is_published() and base.number:
+            self._published()
+        version = self._version(commit)
+        version.prepare()
+        with _LOCK:
             if self._current().id != base.id:
                 raise RuntimeError(f"{self.name} was changed by another writer")
             self._home.write_text(_RECORD, json.dumps(asdict(commit)))
-            catalog.show(self.spark, self.name, self.path, commit, base)
+            self._move_additions(commit)
+            version.publish()
+
+    def _move_additions(self, commit: Commit) -> None:
+        """Move staged files into the older folders of their periods; safe to repeat.
+
+        Earlier versions skip these files by their names, so no reader sees only some of them.
+        """
+        for period in self._periods_in(commit.id):
+            if (folder := commit.folders[period]) != commit.id:
+                staged, home = period_folder(commit.id, period), period_folder(folder, period)
+                for name in self._home.names(staged):
+                    added = f"{home}/{added_file_prefix(commit.number)}{name}"
+                    self._home.move(f"{staged}/{name}", added)
+
+
+def _described(schema: StructType) -> dict:
+    return schema.toNullable().jsonValue()

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
+from functools import partial
 from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberwind.schemas import CITY_DAY
+from emberwind.schemas import CITY_DAY, FIRE_KEY, WEATHER_KEY
+from emberwind.storage.catalog import FILES_SUFFIX
 from emberwind.storage.files import Folder
-from emberwind.storage.layout import YEAR, Layout
+from emberwind.storage.layout import Layout
 from emberwind.storage.scratch import scratch_folder, when_scope_ends
 from emberwind.storage.table import Table
 
@@ -21,17 +23,17 @@ _WHOLE = Layout()
 _BY_MONTH = Layout("date", sort_by=CITY_DAY)
 
 
-def _by_day(column: str = "date") -> Layout:
-    return Layout(column, days_from=date.min)
+def _by_day(column: str = "date", key: Sequence[str] = ()) -> Layout:
+    return Layout(column, days_from=date.min, key=key)
 
 
 # Tables that are only ever replaced are stored whole, which saves a shuffle. Long histories are
 # split by month and their recent end by day, so that an update rewrites little.
 LAYOUTS = {
     "locations": _WHOLE,
-    "weather_daily": _BY_MONTH,
+    "weather_daily": replace(_BY_MONTH, key=WEATHER_KEY),
     "aqi_daily": _BY_MONTH,
-    "fire_daily": _BY_MONTH,
+    "fire_daily": replace(_BY_MONTH, key=CITY_DAY),
     "weather_revisions": _WHOLE,
     # Each city's first day that the last refresh or repair of a daily table changed
     "changed_weather_daily": _WHOLE,
@@ -43,7 +45,7 @@ LAYOUTS = {
     "aqi_outlook_simple": _WHOLE,
     "learned_outlook": _WHOLE,
     # Marts
-    "historical_analytics": Layout("date", span=YEAR, sort_by=CITY_DAY, ordered=True),
+    "historical_analytics": replace(_BY_MONTH, ordered=True),
     "realtime_analytics": _WHOLE,
     "forecast_analytics": _WHOLE,
     "dashboard_extracts": _WHOLE,
@@ -65,16 +67,14 @@ LAYOUTS = {
     "rejected_aqi_rows": _WHOLE,
     "rejected_weather_rows": _WHOLE,
     # Streams
-    "live_weather": _by_day(),
-    "live_aqi_polls": _by_day("fetched_at"),
-    "live_aqi_daily_max": _by_day(),
-    "live_aqi_windows": _by_day("window_start"),
-    "live_monitor_aqi": _BY_MONTH,
-    "live_conditions": _WHOLE,
-    "live_high_polls": _by_day("fetched_at"),
+    "live_aqi_polls": _by_day(),
+    "live_aqi_daily_max": _by_day(key=CITY_DAY),
+    "live_aqi_windows": _by_day("window_start", key=["city", "window_start"]),
+    "live_monitor_aqi": replace(_BY_MONTH, key=CITY_DAY),
+    "live_conditions": Layout(key=["city"]),
     "live_aqi_alerts": _by_day("last_seen_at"),
-    "live_fire_pages": _by_day("request_date"),
-    "live_fires": _by_day(),
+    "live_fire_requests": _by_day(),
+    "live_fires": _by_day(key=FIRE_KEY),
     "live_new_fires": _by_day(),
 }
 
@@ -115,7 +115,8 @@ class Warehouse:
             root = scratch_folder(spark).path
             if database is None:
                 database = root.rpartition("/")[2].replace("-", "_")
-                when_scope_ends(lambda: spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE"))
+                for name in (database + FILES_SUFFIX, database):
+                    when_scope_ends(partial(spark.sql, f"DROP DATABASE IF EXISTS {name} CASCADE"))
         root = Folder(spark, root).qualified()
         return cls(spark, root, database or f"emberwind_{zlib.crc32(root.encode()):08x}")
 
@@ -129,7 +130,7 @@ class Warehouse:
         return Table(self.spark, known_as, path, LAYOUTS[name], self.notes)
 
     def read(self, name: str) -> DataFrame:
-        """The rows of a table."""
+        """The rows of a table. A filter on its date opens only the partitions of such days."""
         return self.table(name).read()
 
     def relation(self, name: str) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -19,44 +19,39 @@ from emberwind.sources.aqi_polls import poll_peaks
 from emberwind.storage.scratch import staged
 from emberwind.storage.table import Table
 from emberwind.storage.warehouse import Warehouse
-from emberwind.streaming.sinks import (
-    append_unseen,
-    batch_number,
-    fold_into,
-    table_writer,
-    write_helper,
-)
+from emberwind.streaming.sinks import change_writer, table_writer
+from emberwind.streaming.state import new_extremes
 
 # High polls belong to one alert while each follows the last by less than this.
 ALERT_GAP = timedelta(hours=36)
 WINDOW_MINUTES = 6 * 60
 
-_append_new_responses = append_unseen(["response_id"])
+_PEAK = ("worst.parameter", "worst.aqi", "worst.fetched_at AS peak_fetched_at")
 
 
 def append_polls(responses: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Append each poll's worst pollutant to `live_aqi_polls`, once however often it lands."""
+    """Append each poll's worst pollutant to `live_aqi_polls`, once however often it lands.
 
-    def step(observations: DataFrame, table: Table) -> None:
-        _append_new_responses(aqi_daily.worst_pollutant_per_poll(observations), table)
+    The state is the id of every response seen.
+    """
+
+    def step(table: Table, observations: DataFrame) -> None:
+        table.append(aqi_daily.worst_pollutant_per_poll(observations))
 
-    observations = aqi_daily.dated_observations(responses)
+    observations = aqi_daily.dated_observations(responses, distinct=True)
     return table_writer(observations, warehouse.table("live_aqi_polls"), step)
 
 
 def daily_max(responses: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the first worst observation of each city-day in `live_aqi_daily_max`."""
-    observations = (
-        aqi_daily.dated_observations(responses)
-        .withColumn("last_fetched_at", F.col("fetched_at"))
-        .withColumnRenamed("fetched_at", "peak_fetched_at")
+    days = new_extremes(
+        aqi_daily.dated_observations(responses),
+        CITY_DAY,
+        least={"worst": _worst_first("position")},
+        greatest={"last_fetched_at": F.col("fetched_at")},
     )
-
-    def worst(rows: DataFrame) -> DataFrame:
-        order = [-F.col("aqi"), "peak_fetched_at", "response_id", "position"]
-        return first_per_group(rows, CITY_DAY, order, last_fetched_at=F.max("last_fetched_at"))
-
-    return table_writer(observations, warehouse.table("live_aqi_daily_max"), fold_into(worst))
+    rows = days.selectExpr(*CITY_DAY, *_PEAK, "last_fetched_at")
+    return change_writer(rows, warehouse.table("live_aqi_daily_max"))
 
 
 def window_peaks(
@@ -65,12 +60,9 @@ def window_peaks(
     """Keep each city's first worst poll per tumbling window of fetch time in `live_aqi_windows`."""
     polls = poll_peaks(responses).where("aqi >= 0")
     polls = polls.withColumn("window_start", slot_start(F.col("fetched_at"), minutes))
-
-    def worst(rows: DataFrame) -> DataFrame:
-        order = [-F.col("aqi"), "fetched_at", "response_id"]
-        return first_per_group(rows, ["city", "window_start"], order)
-
-    return table_writer(polls, warehouse.table("live_aqi_windows"), fold_into(worst))
+    keys = ["city", "window_start"]
+    windows = new_extremes(polls, keys, least={"worst": _worst_first()})
+    return change_writer(windows.selectExpr(*keys, *_PEAK), warehouse.table("live_aqi_windows"))
 
 
 def monitor_city_max(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -85,11 +77,14 @@ def monitor_city_max(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter
     def worst(rows: DataFrame, keys: list[str] = CITY_DAY) -> DataFrame:
         return first_per_group(rows, keys, [-F.col("aqi"), "line_id"], readings=F.sum("readings"))
 
-    def step(batch: DataFrame, table: Table) -> None:
+    def step(table: Table, batch: DataFrame) -> None:
         cities = warehouse.read("locations")
         matched = radius_join(worst(batch, PLACE_DAY), cities, MONITOR_RADIUS_KM)
         with staged(worst(matched.select(*CITY_DAY, *carried))) as days:
-            fold_into(worst)(days, table)
+            table.create(days.schema)
+            stored = table.read(table.periods_of(days)).join(days, CITY_DAY, "left_semi")
+            with staged(worst(stored.unionByName(days))) as changes:
+                table.revise(changes)
 
     target = warehouse.table("live_monitor_aqi")
     return table_writer(readings.select(*PLACE_DAY, *carried), target, step)
@@ -98,17 +93,13 @@ def monitor_city_max(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter
 def alerts(responses: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep one row per city and episode of high polls in `live_aqi_alerts`.
 
-    High polls are first logged in `live_high_polls`, which tells new ones from copies. The new ones
-    are then merged into the alerts that they could extend, so a late poll can join two alerts.
+    The state tells new high polls from copies. They are merged into the alerts that they could
+    extend, so a late poll can join two alerts.
     """
-    high = poll_peaks(responses).where(F.col("aqi") > HIGH_AQI).drop("parameter")
-
-    def step(polls: DataFrame, table: Table) -> None:
-        this_batch = F.lit(batch_number(table)).cast("bigint")
-        entries = polls.distinct().withColumn("batch", this_batch)
-        log = warehouse.table("live_high_polls")
-        write_helper(log, table, entries, _append_new_responses)
-        new = _spans_per_day(log.read(log.periods_of(polls)).where(F.col("batch") == this_batch))
+    high = poll_peaks(responses).where(F.col("aqi") > HIGH_AQI).dropDuplicates(["response_id"])
+
+    def step(table: Table, polls: DataFrame) -> None:
+        new = _spans_per_day(polls)
         table.create(new.schema)
         reach = polls.agg((F.min("fetched_at") - F.lit(ALERT_GAP)).cast("date")).first()[0]
         periods = table.periods(since=reach) if reach else set()
@@ -117,6 +108,12 @@ def alerts(responses: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     return table_writer(high, warehouse.table("live_aqi_alerts"), step)
 
 
+def _worst_first(*ties: str) -> Column:
+    """An observation as a value that sorts by falling AQI, and then by the time of its poll."""
+    mildness = (0 - F.col("aqi")).alias("mildness")
+    return F.struct(mildness, "fetched_at", "response_id", *ties, "parameter", "aqi")
+
+
 def _spans_per_day(polls: DataFrame) -> DataFrame:
     """One span per city and day. A day is shorter than the gap, so its polls share an alert."""
     return (

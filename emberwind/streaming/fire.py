@@ -6,65 +6,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from emberwind.functions.dates import is_fresh
+from emberwind.operators.picking import last_per_group
+from emberwind.operators.rows import union_all
 from emberwind.plans import fire_daily
-from emberwind.schemas import CITY_DAY
-from emberwind.sources.fire_pages import current_features, parse_current_pages
+from emberwind.plans.fire_tracking import sightings
+from emberwind.schemas import CITY_DAY, FIRE_DAILY, FIRE_KEY, PAGE_KEY
+from emberwind.sources.deliveries import HTTP_OK
 from emberwind.storage.scratch import staged
 from emberwind.storage.table import Table
 from emberwind.storage.warehouse import Warehouse
-from emberwind.streaming.sinks import (
-    append_all,
-    append_unseen,
-    fold_into,
-    table_writer,
-    write_helper,
-)
+from emberwind.streaming.sinks import append_to_helper, change_writer, table_writer
+from emberwind.streaming.state import completed_pages, new_extremes
 
-FIRE_KEY = [*CITY_DAY, "incident_name", "discovered_ms"]
+_REQUEST = [*CITY_DAY, "fetched_at", "request_id"]
 
 
 def upsert_days(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep `fire_daily` current: each city-day follows its last complete request.
 
-    Parsed pages are held in `live_fire_pages`, since the rest of a request may land in any later
-    batch. A batch recomputes only the city-days that it has pages for.
+    A request of several pages waits in the state store until they have all landed. Afterwards only
+    its totals remain, in `live_fire_requests`. They decide between a day's requests, and let the
+    day fall back on another one if a stray page proves its winner incomplete after all.
     """
-
-    def step(parsed: DataFrame, table: Table) -> None:
-        held = warehouse.table("live_fire_pages")
-        write_helper(held, table, parsed, append_all)
+    is_whole = F.expr("page_offset = 0 AND is_good AND NOT has_more")
+    landed = fire_daily.timely_pages(pages).withColumns(
+        {"is_ready": is_whole, "features": F.when(is_whole, F.col("features"))}
+    )
+    # Most requests have one page. A look at the raw text spares those a second parse.
+    is_alone = F.expr(f"page_offset = 0 AND status = {HTTP_OK} AND NOT contains(body, 'true')")
+    parts = fire_daily.timely_pages(pages.where(~is_alone.eqNullSafe(True))).where(~is_whole)
+    released = completed_pages(parts).withColumn("is_ready", F.lit(True))
+
+    def step(table: Table, batch: DataFrame) -> None:
+        log = warehouse.table("live_fire_requests")
+        append_to_helper(log, table, _log_entries(batch))
         # Only with a shuffle of its own on this side can a hot city-day be split in the join.
-        touched = parsed.select("city", "request_date").distinct().hint("rebalance")
-        known = held.read(held.periods_of(parsed)).join(touched, touched.columns, "left_semi")
-        with staged(fire_daily.from_timely_pages(known)) as days:
-            table.upsert(days, CITY_DAY, unique=True)
+        touched = batch.selectExpr("city", "request_date AS date").distinct().hint("rebalance")
+        entries = log.read(log.periods_of(touched)).join(touched, CITY_DAY, "left_semi")
+        with staged(_winning_days(entries)) as days:
+            table.revise(days)
 
-    return table_writer(fire_daily.timely_pages(pages), warehouse.table("fire_daily"), step)
-
-
-def sightings(pages: DataFrame) -> DataFrame:
-    """Every listing of a fire with a discovery day; `is_timely` if a refresh could still use it."""
-    return (
-        current_features(parse_current_pages(pages))
-        .withColumnRenamed("fire_date", "date")
-        .where("date IS NOT NULL")
-        .withColumn("is_timely", is_fresh("date", F.col("fetched_at")))
-    )
+    return table_writer(landed.unionByName(released), warehouse.table("fire_daily"), step)
 
 
 def track_fires(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep one row per fire in `live_fires`: whether it was seen in time, and how large by then."""
-    seen = sightings(pages).select(
-        *FIRE_KEY, "is_timely", F.when(F.col("is_timely"), F.col("acres")).alias("timely_acres")
-    )
+    """Keep one row per fire in `live_fires`: whether it was seen in time, and how large by then.
 
-    def per_fire(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*FIRE_KEY).agg(
-            F.bool_or("is_timely").alias("is_timely"), F.max("timely_acres").alias("timely_acres")
-        )
-
-    return table_writer(seen, warehouse.table("live_fires"), fold_into(per_fire))
+    The state recognises a fire however late it is listed again; unchanged, it writes nothing.
+    """
+    is_timely = F.col("is_timely")
+    seen = {"is_timely": is_timely, "timely_acres": F.when(is_timely, F.col("acres"))}
+    fires = new_extremes(sightings(pages), FIRE_KEY, greatest=seen)
+    return change_writer(fires, warehouse.table("live_fires"))
 
 
 def announce_fires(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -72,18 +65,33 @@ def announce_fires(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     In time is meant of the fetch. The page may land any time later.
     """
+    new = sightings(pages).where("is_timely").select(*FIRE_KEY).dropDuplicates()
+    return table_writer(new, warehouse.table("live_new_fires"), Table.append)
 
-    def step(fires: DataFrame, table: Table) -> None:
-        append_unseen(FIRE_KEY)(fires.distinct(), table)
 
-    timely = sightings(pages).where("is_timely").select(*FIRE_KEY)
-    return table_writer(timely, warehouse.table("live_new_fires"), step)
+def _log_entries(batch: DataFrame) -> DataFrame:
+    """Per request of a batch: the `offsets` seen and, if it is ready, its `pages` and `totals`."""
+    ready = batch.where("is_ready").dropDuplicates(PAGE_KEY)
+    totals = F.struct(*(name for name in FIRE_DAILY.names if name not in CITY_DAY))
+    days = fire_daily.from_pages(ready, per=["fetched_at", "request_id"])
+    seen = batch.withColumnRenamed("request_date", "date")
+    seen = seen.select(*_REQUEST, "page_offset", "is_ready")
+    return (
+        union_all([seen, days.select(*_REQUEST, totals.alias("totals"))])
+        .groupBy(*_REQUEST)
+        .agg(
+            F.collect_set("page_offset").alias("offsets"),
+            F.size(F.collect_set(F.when(F.col("is_ready"), F.col("page_offset")))).alias("pages"),
+            F.max("totals").alias("totals"),
+        )
+    )
 
 
-def timeliness(fires: DataFrame) -> DataFrame:
-    """Per city-day of `live_fires`, how many fires the two-day refresh rule catches and loses."""
-    return fires.groupBy(*CITY_DAY).agg(
-        F.count_if("is_timely").alias("timely_fires"),
-        F.count_if(~F.col("is_timely")).alias("late_fires"),
-        F.zeroifnull(F.sum("timely_acres")).alias("timely_acres"),
+def _winning_days(entries: DataFrame) -> DataFrame:
+    """Per city-day, the totals of the last request that has no page besides those totalled."""
+    seen = F.size(F.array_distinct(F.flatten(F.collect_set("offsets"))))
+    requests = entries.groupBy(*_REQUEST).agg(
+        F.max("totals").alias("totals"), (F.max("pages") == seen).alias("is_complete")
     )
+    winners = last_per_group(requests.where("is_complete"), CITY_DAY, ["fetched_at", "request_id"])
+    return winners.select(*CITY_DAY, "totals.*").select(*FIRE_DAILY.names)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,13 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from emberwind.storage.scratch import staged
 from emberwind.storage.table import Table
 
-BatchStep = Callable[[DataFrame, Table], None]
+BatchStep = Callable[[Table, DataFrame], None]
 
 _BATCH_NOTE = "stream batch"
 
 
 def table_writer(stream: DataFrame, table: Table, step: BatchStep) -> DataStreamWriter:
-    """A writer that calls `step(batch, table)`, which must end with one write to the table.
+    """A writer that calls `step(table, batch)`, which must end with one write to the table.
 
     That write records the batch number, so a batch that Spark offers again after a crash is
     skipped. The checkpoint lies in the table's folder, since neither means anything without the
@@ -28,56 +28,18 @@ def table_writer(stream: DataFrame, table: Table, step: BatchStep) -> DataStream
         # Staging comes first even for a skipped batch: stateful operators must see it through.
         with staged(batch, table.spark) as rows:
             if not table.has_noted(note):
-                step(rows, table.noting(note))
+                step(table.noting(note), rows)
 
     checkpoint = f"{table.path}/checkpoint"
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
 
 
-def fold_into(reduce: Callable[[DataFrame], DataFrame]) -> BatchStep:
-    """A step that reduces the batch together with the stored rows of the periods it touches.
-
-    The table is the state, so rows count however late they land and no watermark has to drop any.
-    `reduce` must return the columns that it takes and not care how its input was grouped before.
-    """
-
-    def step(batch: DataFrame, table: Table) -> None:
-        table.merge(batch, lambda stored, rows: reduce(stored.unionByName(rows)))
-
-    return step
-
-
-def upsert_into(keys: Sequence[str]) -> BatchStep:
-    """A step for an aggregation in update mode: its rows replace the stored ones of their key."""
-    return lambda batch, table: table.upsert(batch, keys, unique=True)
-
-
-def append_all(batch: DataFrame, table: Table) -> None:
-    """The step that appends every row."""
-    table.append(batch)
+def change_writer(changes: DataFrame, table: Table) -> DataStreamWriter:
+    """A writer for an aggregation on the table's key, which stores only the updated rows."""
+    return table_writer(changes, table, Table.revise).outputMode("update")
 
 
-def append_unseen(keys: Sequence[str]) -> BatchStep:
-    """A step that appends the rows whose key is not stored yet; null equals null.
-
-    Copies must share their day.
-    """
-
-    def step(batch: DataFrame, table: Table) -> None:
-        table.create(batch.schema)
-        stored = table.read(table.periods_of(batch))
-        same = [batch[key].eqNullSafe(stored[key]) for key in keys]
-        table.append(batch.join(stored, same, "left_anti"))
-
-    return step
-
-
-def write_helper(helper: Table, table: Table, batch: DataFrame, step: BatchStep) -> None:
-    """Within a step on `table`, first run a step on a helper table, also once per batch."""
+def append_to_helper(helper: Table, table: Table, rows: DataFrame) -> None:
+    """Within a step on `table`, first append rows to a helper table, also once per batch."""
     if not helper.has_noted(table.notes):
-        step(batch, helper.noting(table.notes))
-
-
-def batch_number(table: Table) -> int:
-    """The batch for which a step was given this table."""
-    return table.notes[_BATCH_NOTE]
+        helper.noting(table.notes).append(rows)

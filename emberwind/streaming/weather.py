@@ -9,31 +9,23 @@ from pyspark.sql.streaming import DataStreamWriter
 from emberwind.operators.rows import union_all
 from emberwind.plans import weather_daily
 from emberwind.plans.weather_daily import HEADLINE_MEASURES
-from emberwind.schemas import WEATHER_DAILY, WEATHER_KEY
+from emberwind.schemas import WEATHER_DAILY, WEATHER_KEY, WEATHER_MEASURES
 from emberwind.sources.aqi_polls import poll_peaks
 from emberwind.sources.weather import DELIVERY_ORDER, delivered_days, fetch_day_weather
-from emberwind.storage.scratch import staged
-from emberwind.storage.table import Table
 from emberwind.storage.warehouse import Warehouse
-from emberwind.streaming.sinks import fold_into, table_writer, upsert_into, write_helper
+from emberwind.streaming.sinks import change_writer
+from emberwind.streaming.state import new_extremes
 
 
 def upsert_days(responses: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep `weather_daily` current: each polled day follows its last delivery.
 
-    `live_weather` remembers which delivery that was, so an older one that lands later never
-    overwrites a newer one.
+    The state remembers that delivery, so a copy or an older one that lands later writes nothing.
     """
-
-    def step(days: DataFrame, table: Table) -> None:
-        latest = warehouse.table("live_weather")
-        write_helper(latest, table, days, fold_into(weather_daily.latest_deliveries))
-        winners = latest.read(latest.periods_of(days)).join(days, "response_id", "left_semi")
-        with staged(weather_daily.round_polled(winners).select(*WEATHER_DAILY.names)) as updates:
-            table.upsert(updates, WEATHER_KEY, unique=True)
-
-    delivered = delivered_days(responses, "recent").drop("feed")
-    return table_writer(delivered, warehouse.table("weather_daily"), step)
+    delivery = {"last": F.struct(*DELIVERY_ORDER, *WEATHER_MEASURES)}
+    days = new_extremes(delivered_days(responses, "recent"), WEATHER_KEY, greatest=delivery)
+    rows = weather_daily.round_polled(days.select(*WEATHER_KEY, "last.*"))
+    return change_writer(rows.select(*WEATHER_DAILY.names), warehouse.table("weather_daily"))
 
 
 def current_conditions(
@@ -52,17 +44,13 @@ def current_conditions(
             weather.select("city", F.struct(*DELIVERY_ORDER, *HEADLINE_MEASURES).alias("weather")),
         ]
     )
-    board = (
-        reports.groupBy("city")
-        .agg(F.max("air").alias("air"), F.max("weather").alias("weather"))
-        .selectExpr(
-            "city",
-            "air.fetched_at AS aqi_fetched_at",
-            "air.aqi",
-            "air.parameter",
-            "weather.fetched_at AS weather_fetched_at",
-            *(f"weather.{name}" for name in HEADLINE_MEASURES),
-        )
+    newest = {name: F.col(name) for name in ("air", "weather")}
+    board = new_extremes(reports, ["city"], greatest=newest).selectExpr(
+        "city",
+        "air.fetched_at AS aqi_fetched_at",
+        "air.aqi",
+        "air.parameter",
+        "weather.fetched_at AS weather_fetched_at",
+        *(f"weather.{name}" for name in HEADLINE_MEASURES),
     )
-    step = upsert_into(["city"])
-    return table_writer(board, warehouse.table("live_conditions"), step).outputMode("update")
+    return change_writer(board, warehouse.table("live_conditions"))

@@ -21,7 +21,7 @@ def test_the_files_of_many_tasks_follow_each_other(spark, sample_dir, warehouse,
     files = []
     for (name,) in mart.select(F.input_file_name()).distinct().collect():
         rows = pq.ParquetFile(urlparse(name).path).read(["city", "date"]).to_pylist()
-        files.append([(row["date"].year, row["city"], row["date"]) for row in rows])
+        files.append([(row["date"].replace(day=1), row["city"], row["date"]) for row in rows])
     keys = [key for file in sorted(files) for key in file]
     assert len(files) >= 13 and keys == sorted(keys)
 

@@ -1,6 +1,5 @@
 """Tables change wholly or not at all, and scratch space is cleaned up."""
 
-import re
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -97,14 +96,6 @@ def test_a_long_update_finds_rows_in_days_and_months(table, frame):
     assert_rows(table.read(), [*ROWS[2:], *updates])
 
 
-def test_a_filter_on_one_day_opens_one_partition(table, configure, capsys):
-    configure("spark.sql.maxMetadataStringLength", "2000")
-    one_day = table.read().where(F.col("date") == FEBRUARY)
-    one_day.explain()
-    assert re.search(r"\(1 paths\).*PartitionFilters: \[.*20250200", capsys.readouterr().out)
-    assert_rows(one_day, ROWS[1:3])
-
-
 def test_another_session_reads_by_name_and_sees_later_writes(spark, table, frame):
     reader, query = spark.newSession(), f"SELECT city, date, v FROM {table.name}"
     assert_rows(reader.sql(query), ROWS)
@@ -114,10 +105,11 @@ def test_another_session_reads_by_name_and_sees_later_writes(spark, table, frame
 
 def test_a_catalog_that_missed_a_commit_or_is_new_catches_up(spark, table, frame, warehouse):
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(catalog, "show", lambda *arguments: None)
+        patch.setattr(catalog.Version, "publish", lambda version: None)
         table.append(frame(SCHEMA, ROWS[:1]))
     assert_rows(table.read(), ROWS + ROWS[:1])
-    spark.sql(f"DROP DATABASE {warehouse.database} CASCADE")
+    for database in (warehouse.database, warehouse.database + catalog.FILES_SUFFIX):
+        spark.sql(f"DROP DATABASE {database} CASCADE")
     assert_rows(table.read(), ROWS + ROWS[:1])
 
 
@@ -150,7 +142,7 @@ def test_a_scope_covers_its_threads_and_its_scratch_warehouses(spark, frame):
         (scratch,) = run_together(spark, lambda: Warehouse.at(spark, None))
         scratch.store("locations", frame(SCHEMA, ROWS))
     assert not Path(urlparse(scratch.root).path).exists()
-    assert not spark.catalog.databaseExists(scratch.database)
+    assert not spark.catalog.listDatabases(f"{scratch.database}*")
 
 
 def test_a_cluster_must_name_a_shared_folder():

@@ -1,6 +1,7 @@
 """Streams under late, repeated and split deliveries, and under crashes."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 
 import pytest
@@ -31,6 +32,19 @@ def deliver(spark, warehouse, tmp_path):
     return run
 
 
+@pytest.fixture
+def rows_written(spark, deliver, warehouse):
+    """Delivers rows to a stream and counts the rows in the files that a table gains by that."""
+
+    def run(stream, name, *rows):
+        table = warehouse.table(name)
+        before = set(table.read().inputFiles()) if table.exists() else set()
+        deliver(stream, *rows)
+        return spark.read.parquet(*set(table.read().inputFiles()) - before).count()
+
+    return run
+
+
 def high_poll(response_id, hour):
     return make.aqi_poll(response_id, "Alder", at(hour), (TODAY, "OZONE", 100 + response_id))
 
@@ -106,52 +120,120 @@ def test_deceptive_pages_leave_the_stored_day(deliver, warehouse, inputs_of):
     ],
     ids=["weather", "fires"],
 )
-def test_a_batch_of_one_row_rewrites_one_day(
-    spark, deliver, warehouse, inputs_of, stream, table, stored, delivery
+def test_a_batch_of_one_row_writes_one_row(
+    rows_written, warehouse, inputs_of, stream, table, stored, delivery
 ):
     rows = [stored(city, day(-offset)) for city in "ABC" for offset in range(90)]
     adopt(inputs_of(**{table: rows}), warehouse, table)
-    before = set(warehouse.read(table).inputFiles())
-    deliver(stream, delivery)
-    assert spark.read.parquet(*set(warehouse.read(table).inputFiles()) - before).count() == 3
+    assert rows_written(stream, table, delivery) == 1
     assert warehouse.read(table).count() == len(rows)
 
 
+def test_only_changed_maxima_are_written(rows_written, warehouse):
+    def poll(number, city, hour, aqi):
+        return make.aqi_poll(number, city, at(hour), (TODAY, "OZONE", aqi))
+
+    write = partial(rows_written, "aqi-daily-max", "live_aqi_daily_max")
+    first = [poll(n, city, 5, 50) for n, city in enumerate("ABCDE")]
+    assert write(*first) == 5
+    assert write(first[0], poll(6, "B", 1, 40), poll(7, "C", 1, 60), poll(8, "D", 9, 40)) == 2
+    assert_rows(
+        warehouse.read("live_aqi_daily_max").drop("date", "parameter"),
+        [*((city, 50, at(5), at(5)) for city in "ABE"), ("C", 60, at(1), at(5))]
+        + [("D", 50, at(5), at(9))],
+    )
+
+
+def test_fires_are_recognised_without_reading_their_stored_day(deliver, warehouse, monkeypatch):
+    def page(hour, **acres):
+        fires = [make.polled_fire(name.strip("_") or None, n, at(0)) for name, n in acres.items()]
+        return make.fire_page(hour, "Alder", at(hour), fires)
+
+    deliver("fires", page(1, Ash=1, _=2), page(24 * 40, Late=9))
+    with monkeypatch.context() as patch:
+        patch.delattr(Table, "read")
+        deliver("fires", page(2, Ash=1, _=5, Late=3), page(24 * 41, Ash=70))
+    assert_rows(
+        warehouse.read("live_fires").select("incident_name", "is_timely", "timely_acres"),
+        [("Ash", True, 1), (None, True, 5), ("Late", True, 3)],
+    )
+
+
+def test_only_the_pages_of_open_requests_are_held(spark, deliver, warehouse):
+    def page(request, offset):
+        fires = [make.polled_fire("Ridge", 1.0, at(1))]
+        return make.fire_page(request, "Alder", at(request), fires, offset, more=offset < 1)
+
+    def held():
+        state = spark.read.format("statestore").load(f"{warehouse.root}/fire_daily/checkpoint")
+        return state.selectExpr("key.request_id", "explode(value.groupState.pages.start)")
+
+    deliver("fire-daily", page(1, 0), page(1, 1), page(2, 1), page(3, 0))
+    assert_rows(held(), [(2, 1), (3, 0)])
+    deliver("fire-daily", page(1, 1), page(2, 0), page(3, 1) | {"status": 500}, page(4, 0))
+    assert_rows(held(), [(4, 0)])
+
+
+def test_a_stray_page_gives_the_day_back_to_the_request_before(deliver, warehouse):
+    fire = make.polled_fire("Ridge", 1.0, at(1))
+    newer = partial(make.fire_page, 2, "Alder", at(9), [fire, fire])
+    deliver("fire-daily", make.fire_page(1, "Alder", at(3), [fire]), newer())
+    assert_rows(warehouse.read("fire_daily").select("incident_count"), [(2,)])
+    deliver("fire-daily", newer(offset=2))
+    assert_rows(warehouse.read("fire_daily").select("incident_count"), [(1,)])
+
+
+@contextmanager
+def crash_at_write_to(name, stored_before_crash=False):
+    write = Table.replace_periods
+
+    def crash(table, *arguments, **options):
+        if stored_before_crash or not table.path.endswith(name):
+            write(table, *arguments, **options)
+        if table.path.endswith(name):
+            raise RuntimeError("cluster lost")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "replace_periods", crash)
+        with pytest.raises(StreamingQueryException, match="cluster lost"):
+            yield
+
+
 @pytest.mark.parametrize("stored_before_crash", [False, True])
 def test_a_crash_neither_loses_nor_doubles_a_batch(
     deliver, warehouse, inputs_of, stored_before_crash
 ):
     load_locations(inputs_of(locations=[("Alder", "34", "-118")]), warehouse)
-    write = Table.replace_periods
-
-    def crash(*arguments):
-        if stored_before_crash:
-            write(*arguments)
-        raise RuntimeError("cluster lost")
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Table, "replace_periods", crash)
+    with crash_at_write_to("live_monitor_aqi", stored_before_crash):
         deliver("monitors", make.reading(1, TODAY, 50))
     deliver("monitors", make.reading(2, TODAY, 50))
     assert_rows(warehouse.read("live_monitor_aqi").select("readings", "line_id"), [(2, 1)])
 
 
-def test_a_crash_between_the_log_and_the_alerts_counts_the_poll_once(deliver, warehouse):
-    write = Table.replace_periods
-
-    def crash_on_alerts(table, *arguments):
-        if table.path.endswith("live_aqi_alerts"):
-            raise RuntimeError("cluster lost")
-        write(table, *arguments)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Table, "replace_periods", crash_on_alerts)
+def test_a_crash_between_the_state_and_the_alerts_counts_the_poll_once(deliver, warehouse):
+    with crash_at_write_to("live_aqi_alerts"):
         deliver("aqi-alerts", high_poll(1, 0))
-    assert warehouse.read("live_high_polls").count() == 1
     deliver("aqi-alerts", high_poll(1, 0))
     assert_rows(warehouse.read("live_aqi_alerts").select("polls"), [(1,)])
 
 
+def test_a_change_that_a_crash_kept_from_the_table_is_emitted_again(deliver, warehouse):
+    with crash_at_write_to("weather_daily"):
+        deliver("weather", make.weather_poll(1, "Alder", at(9), [TODAY], temp_max=[30]))
+    deliver("weather", make.weather_poll(2, "Alder", at(3), [TODAY], temp_max=[20]))
+    assert_rows(warehouse.read("weather_daily").select("temp_max"), [(30,)])
+
+
+def test_a_crash_between_the_totals_and_the_day_loses_no_released_page(deliver, warehouse):
+    page = partial(make.fire_page, 1, "Alder", at(3), [make.polled_fire("Ridge", 1.0, at(1))])
+    with crash_at_write_to("fire_daily"):
+        deliver("fire-daily", page(more=True), page(offset=1))
+    assert warehouse.read("live_fire_requests").count() == 1
+    deliver("fire-daily")
+    assert warehouse.read("live_fire_requests").count() == 1
+    assert_rows(warehouse.read("fire_daily").select("incident_count"), [(2,)])
+
+
 def test_arrival_order_matters_to_no_stream(spark, inputs_of, monkeypatch):
     def in_random_waves(rows, folder, waves):
         dealt = rows.withColumn("wave", F.floor(F.rand(0) * waves))

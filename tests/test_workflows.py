@@ -68,7 +68,7 @@ def test_nightly_run_resumes_appends_once_and_snapshots(inputs_of, warehouse):
     assert versions == [2, 1, 365]
 
 
-def test_later_nights_keep_old_years_unless_the_tables_changed(inputs_of, warehouse, frame):
+def test_later_nights_keep_old_months_unless_the_tables_changed(inputs_of, warehouse, frame):
     def night(offset):
         fire = make.polled_fire("Ash", 5, at(24 * offset))
         polls = inputs_of(
@@ -78,7 +78,7 @@ def test_later_nights_keep_old_years_unless_the_tables_changed(inputs_of, wareho
         assert workflows.nightly_run(polls, warehouse, day(offset))
         mart = warehouse.table("historical_analytics")
         totals = sorted(total for (total,) in tuples(mart.read().select("cumulative_incidents")))
-        return totals, mart.read({20240000}).inputFiles()
+        return totals, mart.read({20240800}).inputFiles()
 
     last_year = inputs_of(
         weather_daily=[make.weather_day("Alder", day(-400))],
@@ -135,13 +135,13 @@ def test_a_night_reads_each_feed_once_and_leaves_no_copy(spark, inputs_of, wareh
     assert scratch.names(".") == before
 
 
-def test_each_year_of_the_history_mart_is_stored_by_city_and_date(
+def test_each_month_of_the_history_mart_is_stored_by_city_and_date(
     spark, sample_dir, warehouse, configure
 ):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     marts.build_history_mart(Inputs(spark, sample_dir), warehouse)
-    stored = spark.table(warehouse.relation("historical_analytics")).selectExpr(
-        "_metadata.file_path", "_metadata.row_index", "year", *CITY_DAY
+    stored = spark.read.parquet(*warehouse.read("historical_analytics").inputFiles()).selectExpr(
+        "_metadata.file_path", "_metadata.row_index", "year * 100 + month", *CITY_DAY
     )
     keys = [row[2:] for row in sorted(tuples(stored))]
     assert keys == sorted(keys)
