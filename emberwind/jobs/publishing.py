@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from emberwind.jobs import ingest, marts
 from emberwind.jobs.forecasts import FIRE_VIEW, publish_fire_view
 from emberwind.operators.rows import union_tagged
+from emberwind.periods import DateRange
 from emberwind.session import run_together
 from emberwind.sources.inputs import Inputs
 from emberwind.storage.warehouse import LAYOUTS, Warehouse
@@ -44,6 +46,12 @@ def register_all(warehouse: Warehouse) -> list[str]:
     return names
 
 
+def read_ranges(reader: SparkSession, name: str, ranges: Mapping[str, DateRange]) -> DataFrame:
+    """What a session finds under a name for each range of dates, led by its `range_name`."""
+    parts = {label: reader.table(name).where(days.covers()) for label, days in ranges.items()}
+    return union_tagged(parts, "range_name")
+
+
 def census(reader: SparkSession, database: str) -> DataFrame:
     """What a session finds under each of the `PUBLISHED` names, per city."""
     columns = "city", "date", F.col("incident_count").cast("double"), "total_acres"

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberwind.jobs import ingest, marts, publishing, workflows
+from emberwind.jobs import ingest, marts, onboarding, publishing, workflows
 from emberwind.jobs.snapshots import (
     REVISIONS,
     SNAPSHOTS,
@@ -19,7 +19,7 @@ from emberwind.jobs.snapshots import (
     version_overview,
 )
 from emberwind.operators.rows import union_tagged
-from emberwind.periods import backfill_window
+from emberwind.periods import DateRange, backfill_window, dashboard_ranges
 from emberwind.plans import forecast_marts, observed_marts
 from emberwind.queries import DEFAULT_RUN_DATE
 from emberwind.schemas import DAILY_TABLES, OUTLOOK_TABLES
@@ -65,6 +65,18 @@ def nightly_repair_and_snapshot(
     return version_overview(warehouse)
 
 
+def city_onboarding(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, target: str | None = None
+) -> DataFrame:
+    """Backfill the cities that the stored daily tables lack; return the extended history mart."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, target)
+    ingest.adopt(inputs, warehouse, *DAILY_TABLES)
+    if not warehouse.table("historical_analytics").exists():
+        marts.build_history_mart(warehouse, warehouse)
+    onboarding.onboard_cities(inputs, warehouse, run_date)
+    return warehouse.read("historical_analytics")
+
+
 def publish_named_marts(
     spark: SparkSession,
     data_dir: str,
@@ -83,6 +95,21 @@ def publish_named_marts(
     return union_tagged({"before": before, "after": after}, "stage")
 
 
+def mart_range_reads(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = DEFAULT_RUN_DATE,
+    ranges: Mapping[str, DateRange] | None = None,
+    target: str | None = None,
+    database: str | None = None,
+) -> DataFrame:
+    """What another session reads from the history mart by name for some ranges of dates."""
+    warehouse = Warehouse.at(spark, target, database)
+    marts.build_history_mart(Inputs(spark, data_dir), warehouse)
+    name, ranges = warehouse.relation("historical_analytics"), ranges or dashboard_ranges(run_date)
+    return materialize(publishing.read_ranges(sibling_session(spark), name, ranges), spark)
+
+
 def marts_build_check_snapshot(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, target: str | None = None
 ) -> DataFrame:
