@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberwind.jobs import ingest, quarantine
 from emberwind.periods import backfill_window
-from emberwind.plans import fire_daily, quality, reconciliation, weather_daily
+from emberwind.plans import fire_daily, quality, reconciliation, schema_drift, weather_daily
 from emberwind.plans.daily_tables import DailyTables
 from emberwind.queries import DEFAULT_RUN_DATE
 from emberwind.schemas import DAILY_TABLES, OUTLOOK_TABLES
@@ -41,6 +41,12 @@ def response_quarantine(spark: SparkSession, data_dir: str, target: str | None =
     )
 
 
+def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields that each JSON feed delivers per day and kind of value, and which are new."""
+    inputs = Inputs(spark, data_dir)
+    return schema_drift.field_kinds({feed: inputs.read(feed) for feed in schema_drift.RECORDS})
+
+
 def fire_page_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fire request, and whether its pages are complete or it must be sent again."""
     inputs = Inputs(spark, data_dir)

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberwind.plans import events, trends
+from emberwind.plans import events, fire_tracking, trends
 from emberwind.plans.daily_tables import DailyTables
 from emberwind.queries import DEFAULT_RUN_DATE
 from emberwind.sources.inputs import Inputs
@@ -57,6 +57,11 @@ def largest_fires_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.largest_fires(Inputs(spark, data_dir).read("fire_history_pages"))
 
 
+def fire_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each polled fire was first listed, and how fast it grows from poll to poll."""
+    return fire_tracking.growth(Inputs(spark, data_dir).read("fire_current_pages"))
+
+
 def approx_aqi_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median, 90th and 99th percentile of AQI per agency and pollutant, estimated."""
     return trends.aqi_percentiles(Inputs(spark, data_dir).read("monitor_lines"))
