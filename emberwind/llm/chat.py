@@ -1,8 +1,7 @@
 """Render conversations for training, after repairing their roles at the least cost.
 
-A conversation of any length is repaired exactly without meeting in one task. A long one is cut into
-parts. Each part is reduced to its least cost between any two states of the automaton, the cheapest
-path through those summaries fixes the states at the cuts, and the parts are then rendered apart.
+Only the roles and lengths of turns go to Python, in batches; texts are put together in the JVM.
+A conversation too long for one row is cut between exchanges, into chats that each stand alone.
 """
 
 from __future__ import annotations
@@ -10,21 +9,17 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import lru_cache, partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
-from emberwind.llm.frames import look_up
-from emberwind.llm.role_repair import (
-    END,
-    LEGAL_NEXT,
-    ROLES,
-    START,
-    Lattice,
-    Move,
-    Moves,
-    RepairCosts,
-)
+from emberwind.llm.frames import look_up, stored_steps
+from emberwind.llm.ranking import with_rank
+from emberwind.llm.role_repair import END, ROLES, START, Lattice, Move, Moves, RepairCosts
 from emberwind.storage.scratch import materialize
 
 # Other common names of the four roles.
@@ -38,12 +33,12 @@ ROLE_ALIASES = {
     "function": "tool",
 }
 _LABELS = (*ROLES, None)
-_TIE = ("conv_id", "turn", "label")
-_RENDERED = (
-    "text string, roles array<string>, assistant_spans array<struct<start: bigint, end: bigint>>, "
+_ORDER = ("turn", "label", "text")
+_PLAN = (
+    "markup array<string>, roles array<string>, "
+    "assistant_spans array<struct<start: bigint, end: bigint>>, "
     "n_turns bigint, n_merged bigint, n_relabelled bigint, n_inserted bigint, cost bigint"
 )
-_SUMMARY = "array<struct<entry: string, exit: string, cost: bigint>>"
 
 
 @dataclass(frozen=True)
@@ -55,10 +50,10 @@ class Template:
     merged_by: str = "\n\n"
     markers: tuple[str, ...] = ("<|im_start|>", "<|im_end|>")
 
-    def escape(self, text: str) -> str:
+    def escape(self, text: Column) -> Column:
         """The text, unable to open or close a turn."""
         for marker in self.markers:
-            text = text.replace(marker, f"{marker[0]} {marker[1:]}")
+            text = F.replace(text, F.lit(marker), F.lit(f"{marker[0]} {marker[1:]}"))
         return text
 
 
@@ -70,21 +65,19 @@ def format_conversations(
 ) -> DataFrame:
     """Render turns (`conv_id`, `turn`, `role`, `text`) as one row per `conv_id` and `part`.
 
-    A conversation of up to `turns_per_part` rows is part 0 alone; the parts of a longer one, put
-    together, are its rendering. Each row has the `text`, the `roles` of the turns that open in it,
-    the `assistant_spans` to train on (in characters, without inserted turns), the numbers of turns
-    read, merged, relabelled and inserted, and the `cost` of those repairs.
+    Every row is a closed, legal chat. It has the `text`, its `roles`, the `assistant_spans` to
+    train on (in characters, with the closing mark, without empty turns), the numbers of turns read,
+    merged, relabelled and inserted, and the `cost` of those repairs, which is the least possible.
+
+    A conversation of up to `turns_per_part` distinct turns is part 0 alone. A longer one is cut
+    once in every so many: before the last user turn among them that follows the assistant, or else
+    at their end. So a part has under twice as many turns, however they are numbered.
 
     Turns are ordered by number, null last, and on a tie by role and text. Repeated rows count once.
     Roles are read without case or padding, and a null or unknown one is guessed. A null text is
-    empty, and rows without `conv_id` form one conversation. Other columns are ignored.
+    empty and a long one stays whole. Rows without `conv_id` form one conversation. Other columns
+    are ignored, and no turns give no rows.
     """
-    moves = {label: costs.moves(label) for label in (*_LABELS, END)}
-
-    @F.udf(_RENDERED, useArrow=True)
-    def render(labels, texts, entry, exit_state):
-        return _render(list(labels), list(texts), entry, exit_state, moves, template)
-
     rows = turns.select(
         "conv_id",
         F.coalesce(F.col("turn").cast("long"), F.lit((1 << 63) - 1)).alias("turn"),
@@ -92,14 +85,23 @@ def format_conversations(
         F.coalesce("text", F.lit("")).alias("text"),
     )
     long = materialize(rows.groupBy("conv_id").count().where(F.col("count") > turns_per_part))
-    rows, found = look_up(rows, long, conv_id=F.col("conv_id"))
-    ends = {"part": F.lit(0), "entry": F.lit(START), "exit": F.lit(END)}
-    parts = _gather(rows.where(F.isnull(found)), "conv_id").withColumns(ends)
+    parts = rows.withColumn("part", F.lit(0))
     if not long.isEmpty():
-        cut = _cut(rows.where(F.isnotnull(found)).drop(found), turns_per_part)
-        parts = parts.unionByName(_with_end_states(cut, moves))
-    rendered = render("turns.label", "turns.text", "entry", "exit").alias("rendered")
-    return parts.select("conv_id", "part", rendered).select("conv_id", "part", "rendered.*")
+        parts, found = look_up(parts, long, conv_id=F.col("conv_id"))
+        cut = _cut(parts.where(F.isnotnull(found)).select(*rows.columns), turns_per_part)
+        parts = parts.where(F.isnull(found)).drop(found).unionByName(cut)
+
+    in_order = F.sort_array(F.collect_set(F.struct(*_ORDER))).alias("turns")
+    lengths = F.transform("texts", lambda text: F.length(text))
+    pieces = F.zip_with("plan.markup", "texts", lambda markup, text: F.concat_ws("", markup, text))
+    return (
+        parts.groupBy("conv_id", "part")
+        .agg(in_order)
+        .withColumn("texts", F.transform("turns.text", lambda text: template.escape(text)))
+        .withColumn("plan", _planned(F.col("turns.label"), lengths, template, costs))
+        .select("conv_id", "part", F.array_join(pieces, "").alias("text"), "plan.*")
+        .drop("markup")
+    )
 
 
 def _label_number() -> Column:
@@ -109,117 +111,68 @@ def _label_number() -> Column:
     return F.coalesce(F.try_element_at(numbers, name), F.lit(_LABELS.index(None)))
 
 
-def _gather(rows: DataFrame, *keys: str) -> DataFrame:
-    in_order = F.sort_array(F.collect_set(F.struct("turn", "label", "text")))
-    return rows.groupBy(*keys).agg(in_order.alias("turns"))
+def _cut(rows: DataFrame, size: int) -> DataFrame:
+    """The distinct turns of long conversations with their `part`. No task holds a whole one."""
+    with stored_steps(rows.sparkSession) as store:
+        ranked = with_rank(store(rows.distinct()), ["conv_id", *_ORDER], "rank", store)
+        firsts = store(ranked.groupBy("conv_id").agg(F.min("rank").alias("first")))
+        ranked, found = look_up(ranked, firsts, conv_id=F.col("conv_id"))
+        place, stretch = F.col("place"), F.col("stretch")
+        nearby = Window.partitionBy("conv_id", "stretch")
+        follows_answer = F.lag("label").over(nearby.orderBy("place")) == ROLES.index("assistant")
+        opens_exchange = follows_answer & (F.col("label") == ROLES.index("user"))
+        end = (stretch + 1) * size
+        cut = F.when(F.max(place).over(nearby) == end, F.nvl(F.max("opening").over(nearby), end))
+        return materialize(
+            ranked.withColumn("place", F.col("rank") - F.col(found)["first"])
+            .withColumn("stretch", F.expr(f"greatest(place - 1, 0) div {size}"))
+            .withColumn("opening", F.when(opens_exchange, place))
+            .withColumn("part", F.when(place >= cut, stretch + 1).otherwise(stretch).cast("int"))
+            .select(*rows.columns, "part")
+        )
+
+
+def _planned(labels: Column, lengths: Column, template: Template, costs: RepairCosts) -> Column:
+    """The `_PLAN` of a chat. A batch repairs each distinct sequence of roles once."""
+    moves = {label: costs.moves(label) for label in (*_LABELS, END)}
+    kind = to_arrow_type(StructType.fromDDL(_PLAN))
 
+    def plan(labels: pa.Array, lengths: pa.Array) -> pa.Array:
+        repair = lru_cache(maxsize=None)(partial(_cheapest_path, moves))
+        chats = zip(map(tuple, labels.to_pylist()), lengths.to_pylist())
+        return pa.array([_lay_out(repair(roles), sizes, template) for roles, sizes in chats], kind)
 
-def _cut(rows: DataFrame, size: int) -> DataFrame:
-    """The `turns` of long conversations in stretches of about `size`, ordered by their `place`.
+    return F.arrow_udf(plan, _PLAN)(labels, lengths)
 
-    A stretch is a range of turn numbers. Where numbers repeat so often that a range holds too many
-    turns, each number and role stands alone, and is cut further into ranges of the texts.
-    """
-    block = F.call_function("div", F.col("turn"), F.lit(size))
-    rows = materialize(rows.distinct().withColumn("block", block))
-    ties = rows.groupBy("conv_id", "block", "turn", "label").count()
-    crowded = materialize(
-        ties.selectExpr("*", "sum(count) OVER (PARTITION BY conv_id, block) AS in_block")
-        .where(F.col("in_block") > 2 * size)
-        .select(*_TIE, "count")
-    )
-    rows, found = look_up(rows, crowded, **{key: F.col(key) for key in _TIE})
-    too_many = F.zeroifnull(F.col(found)["count"]) > size
-    ranked = rows.where(~too_many).withColumn("rank", F.lit(0))
-    if not crowded.where(F.col("count") > size).isEmpty():
-        ranked = ranked.unionByName(_ranked_by_text(rows.where(too_many)))
-    share = F.call_function("div", F.col("rank"), F.lit(size))
-    place = F.when(F.isnull(found), F.array("block")).otherwise(
-        F.array("block", "turn", "label", share)
-    )
-    return materialize(_gather(ranked.withColumn("place", place), "conv_id", "place"))
 
+def _cheapest_path(moves: Mapping[str | None, Moves], labels: tuple) -> list[tuple[Move, str]]:
+    return Lattice(START, [*(moves[_LABELS[label]] for label in labels), moves[END]]).path_to(END)
 
-def _ranked_by_text(rows: DataFrame) -> DataFrame:
-    """Distinct turns with their `rank` by text among those of equal number and role, from zero.
 
-    A tie is sorted over many tasks, and only the size of each task's `piece` of it meets in one.
-    """
-    in_order = rows.repartitionByRange(*_TIE, "text").sortWithinPartitions(*_TIE, "text")
-    numbers = {"piece": F.spark_partition_id(), "rank": F.monotonically_increasing_id()}
-    rows, keys = materialize(in_order.withColumns(numbers)), (*_TIE, "piece")
-    before = F.sum("count").over(Window.partitionBy(*_TIE).orderBy("piece")) - F.col("count")
-    pieces = materialize(
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("count"), F.min("rank").alias("first"))
-        .select(*keys, (before - F.col("first")).alias("shift"))
-    )
-    rows, found = look_up(rows, pieces, **{key: F.col(key) for key in keys})
-    return rows.withColumn("rank", F.col("rank") + F.col(found)["shift"]).drop("piece", found)
-
-
-def _with_end_states(stretches: DataFrame, moves: Mapping[str | None, Moves]) -> DataFrame:
-    """The stretches with their `part` and their `entry` and `exit` on the cheapest whole path."""
-
-    @F.udf(_SUMMARY, useArrow=True)
-    def summarize(labels):
-        steps = [moves[_LABELS[label]] for label in labels]
-        return [
-            {"entry": entry, "exit": state, "cost": cost}
-            for entry in LEGAL_NEXT
-            for state, cost in Lattice(entry, steps).costs.items()
-        ]
-
-    @F.udf("array<struct<entry: string, exit: string>>", useArrow=True)
-    def end_states(summaries):
-        steps = [{(way["entry"], way["exit"]): Move(way["cost"]) for way in s} for s in summaries]
-        path = Lattice(START, [*steps, moves[END]]).path_to(END)
-        states = [START, *(state for _, state in path[:-2]), END]
-        return [{"entry": entry, "exit": state} for entry, state in zip(states, states[1:])]
-
-    plan = materialize(
-        stretches.select("conv_id", "place", summarize("turns.label").alias("summary"))
-        .groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "summary"))).alias("all"))
-        .select("conv_id", "all.place", end_states("all.summary").alias("ends"))
-        .select("conv_id", F.posexplode(F.arrays_zip("place", "ends")).alias("part", "stretch"))
-        .select("conv_id", "stretch.place", "part", "stretch.ends.*")
-    )
-    planned, found = look_up(stretches, plan, conv_id=F.col("conv_id"), place=F.col("place"))
-    return planned.select("conv_id", "turns", f"{found}.*")
-
-
-def _render(
-    labels: list[int],
-    texts: list[str],
-    entry: str,
-    exit_state: str,
-    moves: Mapping[str | None, Moves],
-    template: Template,
-) -> dict:
-    """One part. Its last turn is left open, as the next part may merge another into it."""
-    steps = [moves[_LABELS[label]] for label in labels] + [moves[END]] * (exit_state == END)
-    lattice = Lattice(entry, steps)
-    pieces, roles, spans, done, length = [], [], [], Counter(), 0
-    for (move, state), text in zip(lattice.path_to(exit_state), [*texts, ""]):
-        done.update([move.action, *["insert"] * len(move.inserted)])
-        markup = template.merged_by if move.action == "merge" else ""
-        for role in () if move.action == "merge" else (*move.inserted, state):
-            markup += template.closing if roles or entry != START else ""
+def _lay_out(path: list[tuple[Move, str]], lengths: list[int], template: Template) -> dict:
+    """The markup before each text and after the last, and where the assistant's turns then lie."""
+    markups, roles, answers, position = [], [], [], 0
+    for (move, state), length in zip(path, [*lengths, 0]):
+        merges = move.action == "merge"
+        markup = template.merged_by if merges else ""
+        for role in () if merges else (*move.inserted, state):
+            markup += template.closing if roles else ""
             if role != END:
                 markup += template.opening.format(role=role)
                 roles.append(role)
-        pieces += [markup, template.escape(text)]
-        start, length = length + len(markup), length + len(markup) + len(pieces[-1])
-        if state == "assistant" and text:
-            spans.append({"start": start, "end": length})
+        markups.append(markup)
+        start, position = position + len(markup), position + len(markup) + length
+        if state == "assistant":
+            start, _, said = answers.pop() if merges else (start, None, 0)
+            answers.append((start, position + len(template.closing.rstrip()), said + length))
+    actions = Counter(move.action for move, _ in path)
     return {
-        "text": "".join(pieces),
+        "markup": markups,
         "roles": roles,
-        "assistant_spans": spans,
-        "n_turns": len(labels),
-        "n_merged": done["merge"],
-        "n_relabelled": done["relabel"],
-        "n_inserted": done["insert"],
-        "cost": lattice.costs[exit_state],
+        "assistant_spans": [(start, end) for start, end, said in answers if said],
+        "n_turns": len(lengths),
+        "n_merged": actions["merge"],
+        "n_relabelled": actions["relabel"],
+        "n_inserted": sum(len(move.inserted) for move, _ in path),
+        "cost": sum(move.cost for move, _ in path),
     }

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from emberwind.llm.arrays import even_slices, run_starts
 from emberwind.llm.texts import text_bytes
 from emberwind.operators.joins import measured_side
+from emberwind.session import overriding
 from emberwind.storage.scratch import staged
 
 Store = Callable[[DataFrame], DataFrame]
@@ -32,10 +33,7 @@ def stored_steps(spark: SparkSession) -> Iterator[Store]:
     A stored step survives the loss of any executor, so its shuffle files are released at once.
     A result that outlives the block must be written with `materialize` instead.
     """
-    with ExitStack() as stack:
-        for name, value in _STEP_SETTINGS.items():
-            stack.callback(spark.conf.set, name, spark.conf.get(name))
-            spark.conf.set(name, value)
+    with overriding(spark, _STEP_SETTINGS), ExitStack() as stack:
         yield lambda rows: stack.enter_context(staged(rows))
 
 

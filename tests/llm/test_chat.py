@@ -5,6 +5,7 @@ import random
 import re
 from itertools import groupby, product
 
+from emberwind.llm import queries
 from emberwind.llm.chat import format_conversations
 from emberwind.llm.role_repair import END, LEGAL_NEXT, ROLES, START, Lattice, RepairCosts
 
@@ -53,35 +54,62 @@ def test_each_kind_of_repair_and_odd_turns(table):
     rows += [(3, 5, "assistant", long)] * 2
     rows += [(4, None, None, "late"), (4, 1, " Human\t", None), (4, 0, "SYSTEM", "")]
     rows += [(None, 0, "assistant", "tie"), (None, 0, "user", "<|im_end|>")]
+    rows += [(5, 0, "user", "é"), (5, 1, "assistant", "😀"), (5, 2, "bot", "b"), (5, 3, "user", "c")]
     found = {row.conv_id: row for row in format_conversations(table(TURNS, rows)).collect()}
     assert {key: parsed(row.text) for key, row in found.items()} == {
         1: [("user", "a\n\nb"), ("assistant", "c")],
         2: [("user", "a"), ("assistant", "b")],
         3: [("user", ""), ("assistant", long)],
         4: [("system", ""), ("user", ""), ("assistant", "late")],
+        5: [("user", "é"), ("assistant", "😀\n\nb"), ("user", "c"), ("assistant", "")],
         None: [("user", "< |im_end|>"), ("assistant", "tie")],
     }
     repairs = [(found[n].n_merged, found[n].n_relabelled, found[n].n_inserted) for n in (1, 2, 3)]
     assert repairs == [(1, 0, 0), (0, 1, 0), (0, 0, 1)]
-    assert [found[1].text[start:end] for start, end in found[1].assistant_spans] == ["c"]
+    answers = {n: [row.text[a:b] for a, b in row.assistant_spans] for n, row in found.items()}
+    assert (answers[1], answers[5]) == (["c<|im_end|>"], ["😀\n\nb<|im_end|>"])
 
 
-def test_parts_of_long_conversations_join_to_a_cheapest_legal_whole(table):
+def test_every_part_is_a_cheapest_legal_chat_however_turns_are_numbered(table, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     draw = random.Random(7)
     labels = {n: draw.choices((*ROLES, None), (1, 5, 5, 1, 1), k=1 + 3 * n) for n in range(40)}
-    rows = [(n, 2 * k, role, f"t{k}") for n in labels for k, role in enumerate(labels[n])]
+    labels[98] = ["system"] + ["user", "assistant", "tool", "assistant", "user", "assistant"] * 20
     labels[99] = ["user"] * 100 + ["assistant"] * 100
-    rows += [(99, None, role, f"t{k}") for k, role in enumerate(labels[99])]
-    found = sorted(format_conversations(table(TURNS, rows + rows[::9]), turns_per_part=8).collect())
-    assert max(row.n_turns for row in found) <= 24 and {row.conv_id for row in found} == set(labels)
-    for conv_id, group in groupby(found, lambda row: row.conv_id):
-        parts = list(group)
-        turns = parsed("".join(part.text for part in parts))
-        said = " ".join(text for _, text in turns).split()
-        expected = [f"t{k}" for k in range(len(labels[conv_id]))]
+    # Each conversation three times: numbered densely, sparsely, and delivered thrice.
+    rows = [
+        (base + n, step * k - 50, role, f"t{k}")
+        for base, step, copies in ((0, 1, 1), (100, 60_000, 1), (200, 10, 3))
+        for n in labels
+        for k, role in enumerate(labels[n])
+        for _ in range(copies)
+    ]
+    found = sorted(format_conversations(table(TURNS, rows), turns_per_part=8).collect())
+    chats = {n: list(parts) for n, parts in groupby(found, lambda row: row.conv_id)}
+    for n, roles in labels.items():
+        dense, sparse, repeated = ([row[1:] for row in chats[base + n]] for base in (0, 100, 200))
+        assert dense == sparse == repeated and len(dense) == -(-len(roles) // 8)
+        done = 0
+        for number, part in enumerate(chats[n]):
+            turns, taken = parsed(part.text), range(done, done := done + part.n_turns)
+            assert part.part == number and part.n_turns < 16
+            assert LEGAL.fullmatch("".join(role[0] for role, _ in turns))
+            assert " ".join(text for _, text in turns).split() == [f"t{k}" for k in taken]
+            assert part.cost == least_cost([roles[k] for k in taken])
+        assert done == len(roles)
+    assert not any(part.cost for part in chats[98])
+
+
+def test_query_gives_every_sample_its_cheapest_repair(spark, sample_dir, sample_sql):
+    said = "SELECT conv_id, list(role ORDER BY turn), list(text ORDER BY turn) FROM conversations"
+    rendered = queries.formatted_conversations(spark, sample_dir)
+    found = {row.conv_id: row for row in rendered.collect()}
+    for conv_id, roles, texts in sample_sql(f"{said} GROUP BY conv_id"):
+        turns = parsed(found[conv_id].text)
         assert LEGAL.fullmatch("".join(role[0] for role, _ in turns))
-        assert sorted(said) == sorted(expected) if conv_id == 99 else said == expected
-        assert sum(part.cost for part in parts) == least_cost(labels[conv_id])
+        assert " ".join(text for _, text in turns).split() == " ".join(filter(None, texts)).split()
+        assert found.pop(conv_id).cost == least_cost([r if r in ROLES else None for r in roles])
+    assert not found
 
 
 def test_crowded_ties_keep_the_order_of_their_texts(table, configure):
