@@ -20,30 +20,58 @@ _MONTH = "(?:January|February|March|April|May|June|July|August|September|October
 _BEFORE = r"(?=[0-9A-Z(+])(?<![0-9]\.)"
 _AFTER = r"(?![A-Za-z0-9_]|\.[0-9])"
 _EMAIL = (
-    r"[\p{L}\p{N}_][\p{L}\p{N}._+-]{0,63}+"
+    r"(?<![\p{L}\p{N}_][.+-]{0,2})[\p{L}\p{N}_]++(?:[.+-]{1,2}[\p{L}\p{N}_]++)*+[.+-]{0,2}"
     r"@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,}"
 )
 _IBAN = (
-    "[A-Z]{2}[0-9]{2}"
-    "(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: [0-9][A-Z0-9]{3}){2,6}(?: [0-9]{1,3})?)"
+    "[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}"
+    "|(?: [A-Z0-9]{4}){3,7}(?: [A-Z0-9]{1,3})?|(?: [A-Z0-9]{4}){2} [A-Z0-9]{3})"
 )
 _CARD = "[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}"
 _SSN = "[0-9]{3}-[0-9]{2}-[0-9]{4}"
 _IP = r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"
 _PHONE = (
     r"(?:\+1[ .-]?|1[ .-])?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
-    r"|\+[1-9](?:[ ()-]{0,2}[0-9]){7,14}"
+    # An international number ends with the group of digits that brings it to eleven, or to ten in
+    # Denmark, Norway and Singapore. A trunk prefix in brackets is not counted.
+    r"|\+(?:4[57]|65)(?:[ ()-]{0,2}[0-9]){6,8}[0-9]{0,5}"
+    r"|\+(?!4[57]|65)[1-9](?:(?: ?\(0\) ?|[ ()-]{0,2})[0-9]){7,10}[0-9]{0,4}"
 )
 # A credential is assigned to a telling name, follows "Bearer", or opens with a known issuer's mark.
 _CREDENTIAL = (
     r"(?:[A-Za-z0-9_]{3,64}+(?<=(?i:token|secret|password|key))[\"']? {0,4}[=:] {0,4}[\"']?"
     r"|Bearer |(?=AKIA|AIza|gh[oprsu]_|xox[abp]))"
-    r"(?=[A-Za-z_+/-]{0,64}+[0-9])[A-Za-z0-9_+/-]{16,8192}+(?![A-Za-z0-9_+/-])"
-    r"(?:\.[A-Za-z0-9_-]{8,8192}+){0,4}"
+    r"(?=[A-Za-z_+/-]{0,64}+[0-9])[A-Za-z0-9_+/-]{16,}+"
+    r"(?:\.[A-Za-z0-9_-]{8,}+){0,4}"
 )
-_ISSUER_CHARS = 4
+ISSUER_CHARS = 4
 # The ranges within which its characters move, chosen so that hexadecimal stays hexadecimal.
 _CREDENTIAL_RANGES = ("0", "9"), ("a", "f"), ("g", "z"), ("A", "F"), ("G", "Z")
+# Its value in blocks that are permuted apart, the first with what precedes the value.
+CREDENTIAL_BLOCK = "(?:^.*[=: \"'])?.{1,8192}"
+# Digits, and the small letters of Latin, Greek, Cyrillic, Armenian, Hebrew, Arabic, Devanagari,
+# Thai, Hiragana, Katakana, Han and Hangul, as unbroken ranges of code points.
+_NAME_RANGES = (
+    (0x0030, 0x0039),
+    (0x0061, 0x007A),
+    (0x00E0, 0x00F6),
+    (0x00F8, 0x00FE),
+    (0x03B1, 0x03C1),
+    (0x03C3, 0x03C9),
+    (0x0430, 0x044F),
+    (0x0561, 0x0586),
+    (0x05D0, 0x05EA),
+    (0x0621, 0x063A),
+    (0x0641, 0x064A),
+    (0x0905, 0x0939),
+    (0x0E01, 0x0E2E),
+    (0x3041, 0x3096),
+    (0x30A1, 0x30FA),
+    (0x4E00, 0x9FA5),
+    (0xAC00, 0xD7A3),
+)
+# The most characters that a number or date has, and that decide after it whether it ends there.
+NUMBER_CHARS, CONTEXT_CHARS = 44, 2
 
 
 @dataclass(frozen=True)
@@ -52,7 +80,8 @@ class Format:
 
     `places` takes a match apart, with a null place where a number is out of range. `write` puts new
     numbers into the match's layout. With `check_digits`, `write` computes those afresh, and a match
-    is valid only if writing its own numbers gives it back.
+    is valid only if writing its own numbers gives it back. Numbers and dates have an `after`, which
+    the text that follows them must match; their neighbours can look like a part of them.
     """
 
     kind: str
@@ -60,29 +89,34 @@ class Format:
     places: Callable[[Column], Column]
     write: Callable[[Column, Column], Column]
     check_digits: bool = False
+    after: str = _AFTER
 
 
 def formats(day_first: bool = False) -> list[Format]:
     """All formats, in the order in which they are tried. `day_first` is for dates with slashes."""
     return [
-        Format("email", _EMAIL, _email_places, _write_email),
-        Format("credential", _CREDENTIAL, _credential_places, _write_credential),
-        Format("iban", _alone(_IBAN), _iban_places, _write_iban, check_digits=True),
-        Format("card", _alone(_CARD), _card_places, _write_card, check_digits=True),
-        Format("ssn", _alone(_SSN), _ssn_places, _write_ssn),
-        Format("ip", _alone(_IP), _ip_places, _write_ip),
+        Format("email", _EMAIL, _email_places, _write_email, after=""),
+        Format("credential", _CREDENTIAL, _credential_places, _write_credential, after=""),
+        Format("iban", _IBAN, _iban_places, _write_iban, check_digits=True),
+        Format("card", _CARD, _card_places, _write_card, check_digits=True),
+        Format("ssn", _SSN, _ssn_places, _write_ssn),
+        Format("ip", _IP, _ip_places, _write_ip),
         _date_format(day_first),
-        Format("phone", _alone(_PHONE), _phone_places, _write_phone),
+        Format("phone", _PHONE, _phone_places, _write_phone),
     ]
 
 
-def any_of(chosen: list[Format]) -> str:
-    """One pattern for values of these formats, none of which starts inside a word."""
-    return "(?<![A-Za-z0-9_])(?:{})".format("|".join(found.pattern for found in chosen))
-
+def start_pattern(chosen: list[Format]) -> str:
+    """One pattern for every place at which a value may start, which is never inside a word.
 
-def _alone(pattern: str) -> str:
-    return f"{_BEFORE}(?:{pattern}){_AFTER}"
+    It matches a whole address or credential, but only the first character of a number or date, so
+    that no reading of it hides another. Group 1 then has the text from there on.
+    """
+    whole = [found.pattern for found in chosen if not found.after]
+    numbers = "|".join(f"(?:{found.pattern}){found.after}" for found in chosen if found.after)
+    ahead = f"(?=((?s:.){{1,{NUMBER_CHARS + CONTEXT_CHARS}}}))"
+    number = f"{_BEFORE}(?={numbers or '(?!)'}){ahead}."
+    return "(?<![A-Za-z0-9_])(?:{})".format("|".join([*whole, number]))
 
 
 def _characters(text: Column, pattern: str = ".") -> Column:
@@ -100,12 +134,11 @@ def _with_digits(layout: Column, digits: Column) -> Column:
 
 
 def _email_places(email: Column) -> Column:
-    """Letters and digits before the @ move within their class; the domain stays."""
+    """Letters and digits before the @ move within their script; the domain stays."""
 
     def of_character(character: Column) -> Column:
-        code = F.ascii(F.when(character.rlike("[A-Z]"), F.lower(character)).otherwise(character))
-        moving = place(code, (ord("a"), ord("z")), (ord("0"), ord("9")))
-        return F.coalesce(moving, fixed_place(code))
+        code = F.ascii(F.lower(character))
+        return let(code, lambda small: F.coalesce(place(small, *_NAME_RANGES), fixed_place(small)))
 
     domain = F.crc32(F.lower(F.substring_index(email, "@", -1)).cast("binary"))
     name = F.transform(_characters(F.substring_index(email, "@", 1)), of_character)
@@ -114,9 +147,9 @@ def _email_places(email: Column) -> Column:
 
 def _write_email(email: Column, codes: Column) -> Column:
     def in_case_of(old: Column, position: Column) -> Column:
-        new = F.char(codes[position])
-        moved = F.when(old.rlike("[A-Z]"), F.upper(new)).when(old.rlike("[a-z0-9]"), new)
-        return moved.otherwise(old)
+        small, new = F.lower(old), F.format_string("%c", codes[position].cast("int"))
+        stays = codes[position] == F.ascii(small)
+        return F.when(stays, old).when(old == small, new).otherwise(F.upper(new))
 
     name = F.transform(_characters(F.substring_index(email, "@", 1)), in_case_of)
     return F.concat(F.array_join(name, ""), F.lit("@"), F.substring_index(email, "@", -1))
@@ -128,7 +161,7 @@ def _credential_places(match: Column) -> Column:
 
     def of_character(character: Column, position: Column) -> Column:
         code = F.ascii(character)
-        moving = F.when(position >= _ISSUER_CHARS, place(code, *ranges))
+        moving = F.when(position >= ISSUER_CHARS, place(code, *ranges))
         return F.coalesce(moving, fixed_place(code))
 
     value = F.regexp_replace(match, "^.*[=: \"']", "")
@@ -158,11 +191,13 @@ def _write_iban(iban: Column, digits: Column) -> Column:
 
 
 def _card_places(card: Column) -> Column:
-    """The first digit stays. It must be that of a payment network, which rules out timestamps."""
+    """The first digit stays. Cards start with 22 to 27 or 3 to 6, unlike years and times."""
 
     def of_digit(digit: Column, position: Column) -> Column:
         network = F.when(digit.between(2, 6), fixed_place(digit))
-        return F.when(position == 0, network).otherwise(place(digit, (0, 9)))
+        second = (position == 1) & card.startswith("2")
+        opening = F.when(position == 0, network).when(second, place(digit, (2, 7)))
+        return opening.otherwise(place(digit, (0, 9)))
 
     return F.transform(_digits(F.left(card, F.length(card) - 1)), of_digit)
 
@@ -248,5 +283,4 @@ def _date_format(day_first: bool) -> Format:
         day = F.date_add(F.lit(FIRST_DATE), (numbers[0] * days_per_era + numbers[1]).cast("int"))
         return in_layout_of(text, lambda layout: F.date_format(day, layout))
 
-    pattern = f"{_BEFORE}(?:{'|'.join(layouts)})(?:(?=T[0-9])|{_AFTER})"
-    return Format("date", pattern, places, write)
+    return Format("date", "|".join(layouts), places, write, after=f"(?:(?=T[0-9])|{_AFTER})")

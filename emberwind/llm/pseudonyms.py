@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 
 from emberwind.llm.feistel import permute
 from emberwind.llm.frames import let, with_derived
-from emberwind.llm.personal_formats import Format, any_of, formats
+from emberwind.llm.personal_formats import (
+    CREDENTIAL_BLOCK,
+    ISSUER_CHARS,
+    NUMBER_CHARS,
+    Format,
+    formats,
+    start_pattern,
+)
 
 KINDS = ("email", "credential", "iban", "card", "ssn", "ip", "date", "phone")
 
@@ -26,15 +33,18 @@ class Pseudonymizer:
 
     Only valid values change: cards and IBANs with right check digits, possible social security
     numbers and IPv4 addresses, real dates from 1900 to 2099, phone numbers, the names in e-mail
-    addresses, and credentials: keys and tokens of 16 to 8,192 characters with a digit, whose first
+    addresses, and credentials: keys and tokens of 16 or more characters with a digit, whose first
     four stay. `day_first` reads 01/02/2020 as the first of February. As under any permutation, a
     value is its own pseudonym with a chance of one in the size of its format.
 
+    Every reading of the text is validated, from every start and to every length. Of valid readings
+    that overlap, the first is taken, and the longest of those.
+
     This is pseudonymisation, not anonymisation: the secret reverses it. So does its hash, which is
     part of the query plan, so guard plans and event logs like the secret.
 
-    A null text stays null and an empty one empty, both without pseudonyms. Rows are independent, so
-    ids may be null or repeat, and no rows give no rows.
+    A null text stays null and an empty one empty, both without pseudonyms. Texts and values may
+    have any length. Rows are independent, so ids may be null or repeat, and no rows give no rows.
     """
 
     secret: str = field(repr=False)
@@ -47,34 +57,79 @@ class Pseudonymizer:
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The documents with the new `text` and its `pseudonyms` (`kind`, `value`), in order."""
-        return with_derived(
-            docs,
-            self._replacements(backwards=False),
-            lambda found: {
-                "text": self._rewritten(found),
-                "pseudonyms": F.filter(found, lambda match: match["kind"].isNotNull()),
-            },
-        )
+
+        def outputs(pieces: Column) -> dict[str, Column]:
+            replaced = F.filter(pieces, lambda piece: piece["kind"].isNotNull())
+            found = F.transform(replaced, lambda piece: piece.dropFields("rest"))
+            return {"text": _joined(pieces), "pseudonyms": found}
+
+        return with_derived(docs, self._pieces(backwards=False), outputs)
 
     def restore(self, docs: DataFrame) -> DataFrame:
-        """Undo `apply` on `text`. Only the zeros before a one-digit day or month can differ."""
-        found = self._replacements(backwards=True)
-        return with_derived(docs, found, lambda matches: {"text": self._rewritten(matches)})
+        """Undo `apply` on `text`.
+
+        The zeros before a one-digit day or month can differ. So can a card or account beside other
+        digits, if its pseudonym happens to form a valid number with them.
+        """
+        pieces = self._pieces(backwards=True)
+        return with_derived(docs, pieces, lambda restored: {"text": _joined(restored)})
 
     @property
     def _formats(self) -> list[Format]:
         return [found for found in formats(self.day_first) if found.kind in self.kinds]
 
-    def _replacements(self, backwards: bool) -> Column:
-        """For every match in `text`, its `kind` and new `value`; no kind if it is not valid."""
-
-        def replace(match: Column) -> Column:
-            shapes = (F.when(match.rlike(f"^(?:{f.pattern})$"), f.kind) for f in self._formats)
-            return let(F.coalesce(*shapes), lambda kind: self._replace(match, kind, backwards))
-
-        matches = F.regexp_extract_all("text", F.lit(any_of(self._formats)), 0)
-        matches = F.when(F.col("text").rlike("[0-9@]"), matches).otherwise(F.array())
-        return F.transform(matches, replace)
+    def _pieces(self, backwards: bool) -> Column:
+        """`text` cut at every possible start: the `kind` and new `value` there, and the `rest`."""
+        pattern = start_pattern(self._formats)
+
+        def cut(starts: Column) -> Column:
+            # An empty start stands for the text before the first.
+            starts = F.array_prepend(starts, "")
+            aheads = F.array_prepend(F.regexp_extract_all("text", F.lit(pattern), 1), "")
+            texts = F.zip_with(starts, F.split("text", pattern), lambda a, b: F.concat(a, b))
+            readings = F.zip_with(starts, aheads, lambda a, b: self._longest(a, b, backwards))
+            pieces = F.arrays_zip(texts.alias("text"), readings.alias("reading"))
+            return let(pieces, _without_overlaps)
+
+        starts = F.regexp_extract_all("text", F.lit(pattern), 0)
+        starts = F.when(F.col("text").rlike("[0-9@]"), starts)
+        return let(starts, lambda s: F.when(F.array_size(s) > 0, cut(s)).otherwise(F.array()))
+
+    def _longest(self, start: Column, ahead: Column, backwards: bool) -> Column:
+        """The `kind`, new `value` and old `length` of the longest valid reading, or null."""
+        text = F.when(ahead == "", start).otherwise(ahead)
+        longest = F.least(F.length(ahead), F.lit(NUMBER_CHARS))
+        lengths = F.sequence(longest, F.lit(0), F.lit(-1))
+        lengths = F.when(ahead == "", F.array(F.length(start))).otherwise(lengths)
+
+        def read(length: Column) -> Column:
+            match, rest = F.left(text, length), F.substr(text, length + 1)
+            shapes = (
+                F.when(rest.rlike(f"^{f.after}") & match.rlike(rf"^(?:{f.pattern})\z"), f.kind)
+                for f in self._formats
+            )
+
+            def of_kind(kind: Column) -> Column:
+                value = F.when(kind.isNotNull(), self._in_blocks(match, kind, backwards))
+                return F.struct(kind.alias("kind"), value.alias("value"), length.alias("length"))
+
+            return let(F.coalesce(*shapes), of_kind)
+
+        return F.get(F.filter(F.transform(lengths, read), lambda r: r["value"].isNotNull()), 0)
+
+    def _in_blocks(self, match: Column, kind: Column, backwards: bool) -> Column:
+        """The pseudonym of a match, or null if it is not valid."""
+
+        def replace(block: Column, number: Column) -> Column:
+            # Only the first block opens with an issuer's mark, so the others borrow one.
+            mark = F.when(number > 0, "-" * ISSUER_CHARS).otherwise("")
+            new = let(F.concat(mark, block), lambda old: self._replace(old, kind, backwards))
+            return F.coalesce(F.substr(new, F.length(mark) + 1), F.when(number > 0, block))
+
+        blocks = F.regexp_extract_all(match, F.lit(CREDENTIAL_BLOCK), 0)
+        blocks = F.when(kind == "credential", blocks).otherwise(F.array(match))
+        joined = F.array_join(F.transform(blocks, replace), "")
+        return let(joined, lambda value: F.when(value != "", value))
 
     def _replace(self, match: Column, kind: Column, backwards: bool) -> Column:
         def by_kind(of_format: Callable[[Format], Column]) -> Column:
@@ -86,17 +141,30 @@ class Pseudonymizer:
                     return F.lit(True)
                 return found.write(match, places["number"]) == match
 
-            valid = F.when(F.forall(places, lambda p: p.isNotNull()), by_kind(checks_out))
+            moves = F.forall(places, lambda p: p.isNotNull()) & (F.array_max(places["size"]) > 1)
             numbers = permute(places, self.secret, kind, backwards)
             value = let(numbers, lambda new: by_kind(lambda found: found.write(match, new)))
-            unchanged = F.struct(F.lit(None).cast("string").alias("kind"), match.alias("value"))
-            changed = F.struct(kind.alias("kind"), value.alias("value"))
-            return F.when(valid, changed).otherwise(unchanged)
+            return F.when(F.when(moves, by_kind(checks_out)), value)
 
         return let(by_kind(lambda found: found.places(match)), with_places)
 
-    def _rewritten(self, replacements: Column) -> Column:
-        between = F.split("text", any_of(self._formats))
-        values = replacements["value"]
-        pieces = F.zip_with(between, values, lambda gap, value: F.concat_ws("", gap, value))
-        return F.when(F.size(replacements) > 0, F.array_join(pieces, "")).otherwise(F.col("text"))
+
+def _without_overlaps(pieces: Column) -> Column:
+    """Take the reading of each piece of text, unless a reading taken before reaches into it."""
+
+    def carry_on(covered: Column, piece: Column) -> Column:
+        reach = F.element_at(covered, -1)
+        reach = F.when(reach > 0, reach).otherwise(piece["reading"]["length"])
+        return F.concat(covered, F.array(F.greatest(reach - F.length(piece["text"]), F.lit(0))))
+
+    def settle(piece: Column, covered: Column) -> Column:
+        taken = F.when(covered == 0, piece["reading"])
+        rest = F.substr(piece["text"], F.coalesce(taken["length"], covered) + 1).alias("rest")
+        return F.struct(taken["kind"].alias("kind"), taken["value"].alias("value"), rest)
+
+    return F.zip_with(pieces, F.aggregate(pieces, F.array(F.lit(0)), carry_on), settle)
+
+
+def _joined(pieces: Column) -> Column:
+    texts = F.transform(pieces, lambda piece: F.concat_ws("", piece["value"], piece["rest"]))
+    return F.when(F.size(pieces) > 0, F.array_join(texts, "")).otherwise(F.col("text"))

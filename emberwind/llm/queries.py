@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from emberwind.llm.tokens import default_tokenizer_file, token_pieces
 from emberwind.llm.unigram import unigram_scores
 from emberwind.storage.scratch import scratch_folder, scratch_scope
 
+log = logging.getLogger(__name__)
+
 SECRET_SETTING = "spark.emberwind.pseudonymSecret"
 # Anyone can reverse pseudonyms made with this one. It is for trying the query out.
 PUBLIC_SECRET = "emberwind-example"
@@ -214,6 +218,8 @@ def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text with pseudonyms for its personal data, under the secret in `SECRET_SETTING`."""
     pseudonymizer = Pseudonymizer(spark.conf.get(SECRET_SETTING, PUBLIC_SECRET))
+    if pseudonymizer.secret == PUBLIC_SECRET:
+        log.warning("anyone can reverse these pseudonyms; set %s", SECRET_SETTING)
     return pseudonymizer.apply(read_table(spark, data_dir)).select(
         "doc_id",
         "text",
