@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from enum import IntEnum
 from html.parser import HTMLParser
 
 # Element names by their part in a page.
@@ -24,13 +25,18 @@ UNREAD = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
 )
-FURNITURE = frozenset("aside dialog footer form header menu nav".split())
+FURNITURE = frozenset("aside dialog footer header menu nav".split())
 # Words in a class, id or role by which authors mark what surrounds an article.
 FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies share sidebar social "
-    "sponsor sponsored subscribe".split()
+    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment commentlist "
+    "comments complementary consent contentinfo cookie cookies disqus footer header masthead menu "
+    "modal nav navbar navigation newsletter notice pagination popup promo related replies share "
+    "sidebar social sponsor sponsored subscribe".split()
+)
+# Words that leave what a name stands for as it is: an `ad-slot` is an ad.
+LAYOUT_WORDS = frozenset(
+    "area articles bar block body bottom box buttons container content item items left links list "
+    "posts right section signup slot stories text thread top unit widget wrap wrapper".split()
 )
 # The open elements that a start tag ends without an end tag, besides paragraphs.
 ENDS = {
@@ -49,23 +55,40 @@ _LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 _FEED_CHARS = 1 << 20
 
 
+class Mark(IntEnum):
+    """How clearly a page says that an element is furniture around its article.
+
+    A name such as `related-work` only mentions furniture, while `reader-comments` names some.
+    """
+
+    NONE = 0
+    MENTIONED = 1
+    NAMED = 2
+    TAGGED = 3
+
+
 @dataclass
 class Element:
-    """An element, with the number of its parent. Element 0 is the page itself."""
+    """An element, with the number of its parent. Element 0 is the page itself.
+
+    `holder` is the innermost marked element around it in its `block`, or else that block.
+    """
 
     tag: str
     parent: int
     block: int
+    holder: int
     unread: bool = False
-    furniture: bool = False
+    mark: Mark = Mark.NONE
 
 
 @dataclass(frozen=True)
 class Line:
-    """The text between two block boundaries, the block that holds it, and the tags it took."""
+    """The text between two block boundaries, its block, the holder of it all, and its tags."""
 
     text: str
     block: int
+    holder: int
     n_tags: int
     link_chars: int
 
@@ -85,14 +108,16 @@ class _LineReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.elements = [Element("", parent=0, block=0)]
+        self.elements = [Element("", parent=0, block=0, holder=0)]
         self._open, self._open_tags = [0], Counter()
         self._parts: list[str] = []
+        self._holders: set[int] = set()
         self._n_tags = self._link_chars = 0
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS and not self._current.unread:
             self._end_line()
+        if tag in BLOCKS and not (self._current.unread and self._is_shut_off(tag)):
             while (block := self.elements[self._current.block].tag) in ("p", *ENDS.get(tag, ())):
                 self._leave(block)
         self._n_tags += 1
@@ -102,10 +127,9 @@ class _LineReader(HTMLParser):
         hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
         unread = self._current.unread or tag in UNREAD or bool(hidden)
         block = number if tag in BLOCKS else self._current.block
-        furniture = self._is_furniture(tag, values)
-        # Furniture inside a line cannot be dropped with its line, so it is never read.
-        unread |= furniture and tag not in BLOCKS
-        self.elements.append(Element(tag, self._open[-1], block, unread, furniture))
+        mark = self._mark(tag, values)
+        holder = number if mark or tag in BLOCKS else self._current.holder
+        self.elements.append(Element(tag, self._open[-1], block, holder, unread, mark))
         self._open.append(number)
         self._open_tags[tag] += 1
 
@@ -120,6 +144,8 @@ class _LineReader(HTMLParser):
         if not self._current.unread:
             self._parts.append(data)
             self._link_chars += len(data.strip()) if self._open_tags["a"] else 0
+            if not data.isspace():
+                self._holders.add(self._current.holder)
 
     def parse_marked_section(self, i, report=1):
         """Skip `<![...>` as browsers do; the inherited method raises on unknown keywords."""
@@ -133,15 +159,25 @@ class _LineReader(HTMLParser):
     def _current(self) -> Element:
         return self.elements[self._open[-1]]
 
-    def _is_furniture(self, tag: str, values: dict[str, str]) -> bool:
-        marks = {tag} & FURNITURE
+    def _is_shut_off(self, tag: str) -> bool:
+        """Whether a tag among unread text leaves the paragraph around that text open."""
+        return tag == "br" or any(self._open_tags[name] for name in UNREAD)
+
+    def _mark(self, tag: str, values: dict[str, str]) -> Mark:
+        # An article's own header holds its headline.
+        harmless = "header" if self._open_tags["article"] else None
+        if tag in FURNITURE and tag != harmless:
+            return Mark.TAGGED
+        mark = Mark.NAMED if tag == "form" else Mark.NONE
         if values and tag not in ("html", "body", "main") and not self._open_tags["pre"]:
             # A heading's id usually repeats its words and says nothing about its part.
             keys = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
-            names = _NOT_A_PART.sub("", " ".join(values.get(key, "") for key in keys))
-            marks |= FURNITURE_WORDS.intersection(map(str.lower, _WORD.findall(names)))
-        # An article's own header holds its headline.
-        return bool(marks - {"header"} if self._open_tags["article"] else marks)
+            for name in _NOT_A_PART.sub("", " ".join(values.get(key, "") for key in keys)).split():
+                words = [word for word in map(str.lower, _WORD.findall(name)) if word != harmless]
+                telling = [word in FURNITURE_WORDS for word in words if word not in LAYOUT_WORDS]
+                if any(telling):
+                    mark = max(mark, Mark.NAMED if telling[-1] else Mark.MENTIONED)
+        return mark
 
     def _leave(self, tag: str) -> None:
         while True:
@@ -155,7 +191,9 @@ class _LineReader(HTMLParser):
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            link_chars = min(self._link_chars, len(text))
-            self.lines.append(Line(text, self._current.block, self._n_tags, link_chars))
+            link_chars, block = min(self._link_chars, len(text)), self._current.block
+            holder = self._holders.pop() if len(self._holders) == 1 else block
+            self.lines.append(Line(text, block, holder, self._n_tags, link_chars))
             self._n_tags = 0
+            self._holders.clear()
         self._parts, self._link_chars = [], 0

@@ -4,7 +4,8 @@ Articles have much text and few tags; menus and link lists the opposite. Each li
 smoothed with its neighbours', and the lines are clustered into a high and a low group. The high
 ones locate the content region, which is then taken whole, so that headings and one-word paragraphs
 stay. So are the dense regions that adjoin it, as an advert can split a story into unequal parts.
-Text in links, or in what the page itself marks as menu, advert or comment, weighs nothing.
+Text in links and in elements such as `<nav>` weighs nothing. A class or id that speaks of menus,
+adverts or comments only lowers a line's ratio; a first clustering decides whether to believe it.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from emberwind.llm.html_lines import CONTAINERS, PROSE, Element, Line, read_lines
+from emberwind.llm.html_lines import CONTAINERS, PROSE, Element, Line, Mark, read_lines
 from emberwind.llm.texts import per_text, text_bytes
 
 # The share of the dense text that an element needs to be the content region.
@@ -27,6 +28,9 @@ ARTICLE_SHARE = 0.5
 MENU_LINES = 3
 # Beside a story in paragraphs, a bare line of up to about a sentence is an advert or an imprint.
 SLOGAN_CHARS = 160
+# What a line's ratio weighs under each mark, and the ratio of a full paragraph, its most there.
+MARK_WEIGHTS = {Mark.NONE: 1.0, Mark.MENTIONED: 0.8, Mark.NAMED: 0.05, Mark.TAGGED: 0.0}
+FULL_RATIO = 200
 
 
 def extract_main_text(pages: DataFrame, smoothing: float = 1.5) -> DataFrame:
@@ -36,7 +40,8 @@ def extract_main_text(pages: DataFrame, smoothing: float = 1.5) -> DataFrame:
     joined in page order by line feeds. `smoothing` is the Gaussian's deviation, in lines.
 
     A page that is null, empty or without an article gives an empty text. Broken markup is read as
-    far as it goes, at any length or depth. Repeated rows each get their text.
+    far as it goes, at any length or depth. Repeated rows each get their text, and no pages give
+    no rows.
     """
 
     def extract(batch: pa.Array) -> pa.Array:
@@ -49,16 +54,16 @@ def extract_main_text(pages: DataFrame, smoothing: float = 1.5) -> DataFrame:
 def main_text(html: str, smoothing: float = 1.5) -> str:
     """The main text of one page."""
     lines, elements = read_lines(html)
-    furniture = _in_furniture(elements)
-    usable = np.array([not furniture[line.block] for line in lines], bool)
-    chars = usable * np.array([len(line.text) - line.link_chars for line in lines])
+    chars = np.array([len(line.text) - line.link_chars for line in lines])
+    own_ratios = chars / np.array([max(line.n_tags, 1) for line in lines])
+    prose = np.array([elements[line.block].tag in PROSE for line in lines], bool)
+    usable = ~_in_furniture(lines, elements, chars, own_ratios, prose, smoothing)
+    chars, own_ratios = usable * chars, usable * own_ratios
     if not chars.any():
         return ""
-    own_ratios = chars / np.array([max(line.n_tags, 1) for line in lines])
     ratios = smooth(own_ratios, smoothing)
     threshold = cluster_threshold(ratios[chars > 0])
     dense = (chars > 0) & (ratios >= threshold)
-    prose = np.array([elements[line.block].tag in PROSE for line in lines])
     links = np.array([2 * line.link_chars > len(line.text) for line in lines])
 
     region = _content_region(lines, elements, chars * dense)
@@ -84,7 +89,9 @@ def main_text(html: str, smoothing: float = 1.5) -> str:
     def adjoining(outwards: list[tuple[int, list[int]]]) -> Iterator[int]:
         n_links = 0
         for part, numbers in outwards:
-            if telling[numbers].any() and not is_slogan(numbers):
+            # A page that closes its article goes on with it only in another one.
+            may_go_on = elements[region].tag != "article" or elements[part].tag == "article"
+            if may_go_on and telling[numbers].any() and not is_slogan(numbers):
                 n_links = 0
                 yield from content(part, numbers, telling | dense)
             elif (n_links := n_links + links[numbers].sum()) >= MENU_LINES:
@@ -103,25 +110,62 @@ def smooth(values: np.ndarray, deviation: float) -> np.ndarray:
     return averaged[radius:-radius]
 
 
-def cluster_threshold(values: np.ndarray) -> float:
-    """The boundary that two-means clustering finds when the lower centre is held at zero."""
-    threshold = 0.0
+def cluster_threshold(values: np.ndarray, threshold: float = 0.0) -> float:
+    """The boundary that two-means clustering rises to when the lower centre is held at zero."""
     while (higher := values[values >= threshold].mean() / 2) > threshold:
         threshold = higher
     return threshold
 
 
-def _in_furniture(elements: list[Element]) -> list[bool]:
-    """Which elements lie in furniture. What encloses the article is none, whatever its name."""
+def _in_furniture(
+    lines: list[Line],
+    elements: list[Element],
+    chars: np.ndarray,
+    ratios: np.ndarray,
+    prose: np.ndarray,
+    smoothing: float,
+) -> np.ndarray:
+    """Which lines lie under a mark that stands after clustering the weighted ratios.
+
+    A mark falls if its element still holds most of the dense text. One that only mentions furniture
+    also falls if its element has any dense text within the content region.
+    """
+    marks = _plausible_marks(elements)
+    under = _inherited(marks, elements)
+    holders = [line.holder for line in lines]
+    line_marks = np.array([under[holder] for holder in holders], int)
+    # Beside an unmarked article, the story need not be looked for in what is named as furniture.
+    has_article = any(e.tag == "article" and m < Mark.NAMED for e, m in zip(elements, under))
+    in_doubt = (line_marks < (Mark.NAMED if has_article else Mark.TAGGED)) & (chars > 0)
+    if not line_marks[in_doubt].any():
+        return line_marks > Mark.NONE
+
+    ratios = np.where(line_marks == Mark.NAMED, np.minimum(ratios, FULL_RATIO), ratios)
+    ratios = in_doubt * ratios * [MARK_WEIGHTS[mark] for mark in line_marks]
+    smoothed = smooth(ratios, smoothing)
+    threshold = cluster_threshold(smoothed[in_doubt], smoothed[in_doubt].max() / 4)
+    lifted = prose & (line_marks < Mark.NAMED) & (smoothed >= threshold)
+    dense = chars * (lifted | (ratios >= threshold))
+    held = _subtree_sums(np.bincount(holders, dense, len(elements)).tolist(), elements)
+    region = _content_region(lines, elements, dense)
+    inside = _inherited([number == region for number in range(len(elements))], elements)
+    standing = [
+        mark > Mark.NONE and not (2 * own > held[0] or (mark == Mark.MENTIONED and within and own))
+        for mark, own, within in zip(marks, held, inside)
+    ]
+    return np.array(_inherited(standing, elements))[holders]
+
+
+def _plausible_marks(elements: list[Element]) -> list[Mark]:
+    """Each element's mark. What encloses the article is no furniture, whatever its name."""
     mains, articles, headlines = (
         _subtree_sums([element.tag == tag for element in elements], elements)
         for tag in ("main", "article", "h1")
     )
-    marked = [
-        element.furniture and not (main or (headline and (article or element.tag == "form")))
+    return [
+        Mark.NONE if main or (headline and (article or element.tag == "form")) else element.mark
         for element, main, article, headline in zip(elements, mains, articles, headlines)
     ]
-    return _inherited(marked, elements)
 
 
 def _content_region(lines: list[Line], elements: list[Element], weights: np.ndarray) -> int:
@@ -176,7 +220,9 @@ def _subtree_sums(values: list, elements: list[Element]) -> list:
     return values
 
 
-def _inherited(flags: list[bool], elements: list[Element]) -> list[bool]:
+def _inherited(values: list, elements: list[Element]) -> list:
+    """For each element, the greatest value of itself and those around it."""
+    values = list(values)
     for number, element in enumerate(elements):
-        flags[number] = flags[number] or flags[element.parent]
-    return flags
+        values[number] = max(values[number], values[element.parent])
+    return values

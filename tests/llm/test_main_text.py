@@ -1,6 +1,7 @@
 """Articles are recovered exactly from made-up pages, with and without telling markup."""
 
 import html
+import math
 import re
 from collections import Counter
 from itertools import product
@@ -10,12 +11,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from emberwind.llm import queries
+from emberwind.llm import html_lines, queries
 from emberwind.llm.main_text import cluster_threshold, extract_main_text, main_text, smooth
 from tests.llm.corpora import clashing_columns_survive, prose
 
 BLOCKS = ["A headline", prose(1, 90), "Yes.", prose(2, 60), prose(3, 120), "The end."]
 BODY = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
+LOWER = BODY.replace("h1>", "h2>")
 LINKS = "<ul>" + "".join(f"<li><a href='/{n}'>Link {n}</a>" for n in range(8)) + "</ul>"
 ASIDE = prose(4, 400)
 LAYOUTS = {
@@ -31,6 +33,18 @@ LAYOUTS = {
     "furniture inside": f"<article><header>{BODY[:19]}</header>{BODY[19:]}<form><p>Name</form>"
     f"<p hidden>x</p><span class=ad>y</span>{LINKS}"
     f"<article class=comment>{ASIDE}</article></article>",
+    "misleading wrapper": f"<div class=content-sidebar-wrap>{LOWER}</div>{LINKS}<div>Imprint</div>",
+    "misnamed article": f"<nav>{LINKS}</nav><article class='post comments-open'>{LOWER}</article>",
+    "untitled form": f"<form><nav>{LINKS}</nav>{LOWER}<div class=ad>Buy now</div></form>",
+    "misnamed body": f"<article>{BODY[:19]}<div class='entry share-enabled'>{BODY[19:]}</article>",
+    "misleading section": "<article>"
+    + BODY.replace("<p>Yes.", "<section id=related-work><p>Yes.").replace(
+        f"<p>{BLOCKS[4]}", f"</section><div class=ad-leaderboard>Buy now</div><p>{BLOCKS[4]}"
+    ),
+    "hidden without end": f"<article>{BODY[:19]}<p hidden>x<br>y{BODY[19:].replace('</p>', '')}",
+    "unmarked comments": f"<article>{BODY}</article><div id=talk><p>{prose(5, 90)}</div>"
+    f"<ol class=commentlist><li>{prose(6, 90)}</ol>",
+    "endless comments": f"<div>{BODY}</div><div class=comments>{f'<p>{prose(7, 80)}' * 500}</div>",
 }
 
 
@@ -66,8 +80,9 @@ def test_a_story_that_adverts_split_unequally_comes_back_whole(tag, sizes, adver
         ("<nav>Home</nav><div class=ad>Buy</div><article></article><footer>Bye</footer>", ""),
         ("<![weird[ x ]]><p>a &#" + "9" * 5000 + ";", "a �"),
         ("<div>" * 20_000 + "deep", "deep"),
+        ("<p>She read <a class='wiki social'>sociology</a> in Oslo", "She read sociology in Oslo"),
     ],
-    ids=range(6),
+    ids=range(7),
 )
 def test_small_and_broken_pages(page, text):
     assert main_text(page) == text
@@ -92,6 +107,25 @@ def test_smoothing_keeps_a_level_and_clustering_splits_two():
     assert cluster_threshold(np.array([1, 2, 3, 90, 110.0])) == 50
 
 
+@pytest.mark.parametrize("layout", ["unmarked", "flat", "table", "misleading wrapper"])
+def test_the_ratios_alone_choose_the_lines_of_a_plain_version(monkeypatch, layout):
+    monkeypatch.setattr(html_lines, "FURNITURE_WORDS", frozenset())
+    story = [prose(n, 70 + 9 * n) for n in range(6)]
+    page = LAYOUTS[layout].replace(LOWER, BODY).replace(BODY, f"<p>{'</p><p>'.join(story)}</p>")
+    found = re.findall(r"((?:<[^>]*>)+)([^<]+)", page)
+    ratios = [len(text) / tags.count("<") for tags, text in found]
+
+    def smoothed(line):
+        weights = [math.exp(-(((line - other) / 1.5) ** 2) / 2) for other in range(len(ratios))]
+        return np.average(ratios, weights=weights)
+
+    values = [min(ratio, smoothed(line)) for line, ratio in enumerate(ratios)]
+    splits = [([v for v in values if v < cut], [v for v in values if v >= cut]) for cut in values]
+    _, high = min((sum(np.square(low)) + np.var(high) * len(high), high) for low, high in splits)
+    plain = [text for (_, text), value in zip(found, values) if value in high]
+    assert main_text(page).split("\n") == plain == story
+
+
 def test_odd_pages_each_get_a_row(table):
     long = prose("long", 300_000)
     rows = [(1, None), (2, ""), (None, f"<p>{long}"), (3, BODY), (3, BODY)]
