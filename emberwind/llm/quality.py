@@ -4,8 +4,9 @@ What is normal differs: German words are long, forums are full of symbols. So ea
 sketched per language and source, and a document is rejected when it lies far outside its own
 group's usual range. The thresholds are then joined back to the documents.
 
-A null text has no words and fails. A null language or source is a group like any other. Repeated
-rows each count and get the same verdict, a value on a threshold passes, and no rows give no rows.
+A null text has no words and fails, and a long one is counted whole. A null language or source is a
+group like any other. Repeated rows each count and get the same verdict, a value on a threshold
+passes, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ COUNTS = (
     "n_repeat_words",
     "n_lines",
     "n_capitals",
-    "n_letters",
+    "n_non_letters",
 )
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 3
@@ -42,12 +43,13 @@ REPEAT_WINDOW = 3
 class Signal:
     """The ratio of two counts. High values are suspect, and low ones too if it is `two_sided`.
 
-    `least_spread` stands in for the measured spread where nearly all of a group has one value.
+    A group's spread is at least `flat_spread` only where its sketch cannot tell the width: where
+    one value fills it from the median to a decile, or where a tenth of it is at zero.
     """
 
     count: str
     per: str
-    least_spread: float
+    flat_spread: float
     two_sided: bool = False
 
 
@@ -57,7 +59,7 @@ SIGNALS = {
     "duplicate_lines": Signal("n_dup_lines", "n_lines", 0.1),
     "repeated_words": Signal("n_repeat_words", "n_words", 0.09),
     "capitals": Signal("n_capitals", "word_chars", 0.04),
-    "letters": Signal("n_letters", "word_chars", 0.05, two_sided=True),
+    "non_letters": Signal("n_non_letters", "word_chars", 0.05),
 }
 
 
@@ -67,9 +69,9 @@ class QualityRules:
 
     A text fails outright with fewer than `min_words` words, or with more than `max_repeat_percent`
     of them in repeated windows; such texts do not shape the thresholds. The others may lie up to
-    `tolerance` spreads from their group's median. A group with fewer than `min_documents` takes
-    the thresholds of its language, or else of the corpus. So that a source of nothing but junk
-    cannot make junk normal, none may allow more than `leeway` times its language's tolerance.
+    `tolerance` spreads from their group's median. A group with fewer than `min_documents` makes up
+    the number with its language's norm, and a language with the corpus's. So that a source of only
+    junk cannot make junk normal, none may allow more than `leeway` times its language's tolerance.
     """
 
     min_words: int = 50
@@ -129,8 +131,8 @@ class QualityRules:
             )
             groups, corpus = look_up(groups, store(_norms(sketched)), signal=signal)
 
-            wider = self._if_trusted(F.col(language), F.col(corpus))
-            own = self._if_trusted(F.struct("count", "median", "spread"), wider)
+            wider = self._blended(F.col(language), F.col(corpus))
+            own = self._blended(F.struct("count", "median", "spread"), wider)
             reach = self.tolerance * own["spread"]
             limit = self.leeway * self.tolerance * wider["spread"]
             bounds = F.struct(
@@ -140,20 +142,24 @@ class QualityRules:
             by_signal = [F.max(F.when(signal == name, bounds)).alias(name) for name in SIGNALS]
             return materialize(groups.groupBy("lang", "source").agg(*by_signal))
 
-    def _if_trusted(self, norm: Column, fallback: Column) -> Column:
-        return F.when(norm["count"] >= self.min_documents, norm).otherwise(fallback)
+    def _blended(self, norm: Column, wider: Column) -> Column:
+        trust = F.least(norm["count"] / self.min_documents, F.lit(1.0))
+        blends = {n: trust * norm[n] + (1 - trust) * wider[n] for n in ("median", "spread")}
+        return F.struct(*(F.coalesce(blend, wider[n]).alias(n) for n, blend in blends.items()))
 
 
 def _norms(sketched: DataFrame, *keys: str) -> DataFrame:
     """The `count`, `median` and `spread` of each signal, from sketches merged up to the keys.
 
-    Junk lies on one side of the median, so the spread is taken from the narrower side.
+    Junk lies on one side of the median, so the spread is twice the way to the nearer outer decile.
     """
     keys = [*keys, "signal"]
-    shares = {"lower": 0.25, "median": 0.5, "upper": 0.75}
+    shares = {"lower": 0.1, "median": 0.5, "upper": 0.9}
     found = sketches.quantiles(sketches.merge(sketched, keys), keys, shares)
-    floors = (F.when(F.col("signal") == name, s.least_spread) for name, s in SIGNALS.items())
-    spread = F.greatest(F.expr("2 * least(median - lower, upper - median)"), *floors)
+    measured, signal = F.expr("2 * least(median - lower, upper - median)"), F.col("signal")
+    is_flat = (measured == 0) | (F.col("lower") == 0)
+    floors = (F.when(is_flat & (signal == name), s.flat_spread) for name, s in SIGNALS.items())
+    spread = F.greatest(measured, *floors)
     return found.select(*keys, "count", "median", spread.alias("spread"))
 
 
@@ -180,20 +186,20 @@ def _count_batch(batch: pa.Array) -> pa.Array:
     lines = texts.runs(data != ord("\n"))
     worded = np.searchsorted(words.starts, lines.ends) > np.searchsorted(words.starts, lines.starts)
     seen_before = pd.Index(texts.hashes(lines) ^ mix(lines.owners)).duplicated()
-    opens_character = data & 0xC0 != 0x80
+    in_word = ~is_space(data)
 
     def tally(owners: np.ndarray) -> np.ndarray:
         return np.bincount(owners, minlength=len(texts))
 
     return structs_of(
         n_words=tally(words.owners),
-        word_chars=texts.count(opens_character & ~is_space(data)),
+        word_chars=texts.count(in_word & (data & 0xC0 != 0x80)),
         n_symbols=texts.count(np.logical_or.reduce([data == symbol for symbol in SYMBOLS])),
         n_dup_lines=tally(lines.owners[worded & seen_before]),
         n_repeat_words=tally(words.owners[_in_repeated_window(texts, words)]),
         n_lines=tally(lines.owners[worded]),
         n_capitals=texts.count(data - ord("A") < 26),
-        n_letters=texts.count(((data | 0x20) - ord("a") < 26) | (data >= 0xC0)),
+        n_non_letters=texts.count(in_word & ((data | 0x20) - ord("a") >= 26) & (data < 0x80)),
     )
 
 

@@ -5,10 +5,11 @@ import random
 import re
 from collections import Counter
 
+import pandas as pd
 import pytest
 
 from emberwind.llm import queries, sketches
-from emberwind.llm.quality import QualityRules
+from emberwind.llm.quality import SIGNALS, QualityRules
 from emberwind.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.llm.corpora import clashing_columns_survive, odd_rows, prose, words_of
 
@@ -66,6 +67,46 @@ def test_thresholds_follow_the_source_within_limits(documents, configure, broadc
     assert sorted(row.doc_id for row in kept.collect()) == sorted(r[0] for r in rows if r[0] < 2000)
 
 
+def test_sources_with_one_median_differ_in_what_they_allow(documents):
+    def with_capitals(seed, count):
+        words = [f"w{seed}x{n}".ljust(8, "q") for n in range(200)]
+        return " ".join(word.title() if n < count else word for n, word in enumerate(words))
+
+    rows = [(n, with_capitals(1, 48 + n % 5), "en", "even") for n in range(100)]
+    rows += [(100 + n, with_capitals(1, 30 + n % 5 * 10), "en", "varied") for n in range(100)]
+    rows += [(n, with_capitals(1, 90), "en", s) for n, s in ((500, "even"), (501, "varied"))]
+    rejected = QualityRules().assess(documents(rows)).where("NOT kept").collect()
+    assert [(row.doc_id, row.outliers) for row in rejected] == [(500, ["capitals"])]
+
+
+def test_verdicts_are_those_of_exact_quantiles(spark, sample_dir):
+    docs = QualityRules().assess(queries.read_table(spark, sample_dir))
+    docs = docs.where("NOT base_failed").toPandas()
+
+    def norm(values, flat_spread, wider=None):
+        values = sorted(values)
+        low, median, high = (values[math.ceil(q * len(values)) - 1] for q in (0.1, 0.5, 0.9))
+        spread = 2 * min(median - low, high - median)
+        own = pd.Series([median, spread if low and spread else max(spread, flat_spread)])
+        trust = 1 if wider is None else min(len(values) / 50, 1)
+        return trust * own + (1 - trust) * (own if wider is None else wider)
+
+    # How far out each document is, where 1 is on the threshold of its most unusual signal.
+    excess = pd.Series(0.0, docs.index)
+    for signal in SIGNALS.values():
+        ratios = docs[signal.count] / docs[signal.per]
+        corpus = norm(ratios, signal.flat_spread)
+        for (lang, _), own in ratios.groupby([docs.lang, docs.source]):
+            language = norm(ratios[docs.lang == lang], signal.flat_spread, corpus)
+            group = norm(own, signal.flat_spread, language)
+            for (median, spread), reach in (group, 5), (language, 15):
+                beyond = (own - median) / (reach * spread)
+                excess = excess.combine(beyond.abs() if signal.two_sided else beyond, max, 0)
+    is_clear = (excess - 1).abs() > 0.1
+    assert is_clear.mean() > 0.99 and not docs.kept.all()
+    assert (docs.kept == (excess <= 1))[is_clear].all()
+
+
 def test_verdicts_agree_with_labels_that_the_rules_never_saw(spark, sample_dir):
     labels = queries.read_table(spark, sample_dir, "labels")
     judged = queries.quality_verdicts(spark, sample_dir).where("NOT base_failed")
