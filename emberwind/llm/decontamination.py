@@ -47,11 +47,11 @@ class LeakRules:
     with the answer nearby: `answer_share` of its words, weighted by IDF. An item without an answer
     has its closing third as one. Such a match needs `min_words` common words.
 
-    Verbatim text is a leak whatever its cosine: `excerpt_words` of an item's words in a row, or
-    `quote_words` if they are rare, with `min_words` different ones in both cases; and a whole item
-    that has `min_words` words, is rare, or is all of the document. Words are rare if, by their IDF,
-    chance would put them together in less than one passage of the corpus. Case and punctuation
-    never matter.
+    Verbatim text is a leak whatever its cosine: `quote_words` of an item's words in a row, with
+    `min_words` different ones; and a whole item that has `min_words` words, is rare, or is all of
+    the document. An item is rare if words drawn at their rates in the corpus would spell it in less
+    than `chance` of all passages. That is a share, so it means the same for a corpus of any size.
+    Case and punctuation never matter.
     """
 
     rank: int = 192
@@ -60,16 +60,17 @@ class LeakRules:
     paraphrase_overlap: float = 0.5
     answer_share: float = 0.6
     min_words: int = 8
-    excerpt_words: int = 25
     quote_words: int = 13
+    chance: float = 1e-8
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """The documents with `contaminated` and their `leaks`: each item's best match, by its id.
 
     The benchmark has `item_id`, `text` and, optionally, `answer`. Null and empty texts and items
-    match nothing. Repeated documents each get their result, items with the same id (null too) are
-    reported once, and an empty benchmark leaves all documents clean.
+    match nothing, and long ones are searched whole. Repeated documents each get their result, items
+    with the same id (null too) are reported once, and an empty benchmark leaves all documents
+    clean. No documents give no rows.
     """
     searched, leaks, working = _leaks(docs, benchmark, rules)
     return with_derived(
@@ -91,7 +92,7 @@ def _leaks(
     A benchmark that is too large to broadcast is searched for in blocks, one pass for each.
     """
     spark, fitted = docs.sparkSession, fit_latent_space(docs, rules.rank)
-    space = spark.sparkContext.broadcast((fitted.idf, fitted.term_vectors, fitted.n_passages))
+    space = spark.sparkContext.broadcast((fitted.idf, fitted.term_vectors))
 
     def search_for(items: DataFrame) -> Column:
         shared = spark.sparkContext.broadcast(items.toArrow())
@@ -147,7 +148,7 @@ def _run_hashes(words: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarr
 class _Quotes:
     """An index of the shortest run that is a leak, from each word of each item on."""
 
-    def __init__(self, rules: LeakRules, idf: np.ndarray, n_passages: float, items: Passages):
+    def __init__(self, rules: LeakRules, idf: np.ndarray, items: Passages):
         words, sizes = items.words, np.diff(items.word_offsets)
         self._owners, self._places = expand(sizes)
         self._filter = np.zeros(1 << _FILTER_BITS, bool)
@@ -157,14 +158,15 @@ class _Quotes:
         previous[order[1:]] = np.where(np.diff(words[order]) == 0, order[:-1], -1)
         sizes, starts = sizes[self._owners], np.arange(len(words))
         variety, weight = np.zeros((2, len(words)))
-        for width, hashes in _run_hashes(words, min(rules.excerpt_words, sizes.max(initial=0))):
+        for width, hashes in _run_hashes(words, min(rules.quote_words, sizes.max(initial=0))):
             starts = starts[self._places[starts] + width <= sizes[starts]]
             fresh = previous[starts + width - 1] < starts
             variety[starts] += fresh
             weight[starts] += fresh * idf[words[starts + width - 1] & (TERMS - 1)]
-            rare, whole = weight[starts] > math.log(n_passages + 2), sizes[starts] == width
-            long = (width == rules.excerpt_words) | (rare & (width >= rules.quote_words))
-            telling = long & (variety[starts] >= rules.min_words)
+            # IDF is the surprise of a word anywhere in a passage; all but the first have one place.
+            surprise = weight[starts] + (variety[starts] - 1) * math.log(PASSAGE_WORDS)
+            rare, whole = surprise > -math.log(rules.chance), sizes[starts] == width
+            telling = (width == rules.quote_words) & (variety[starts] >= rules.min_words)
             telling |= whole & (rare | (width >= rules.min_words))
             if len(listed := np.flatnonzero(telling | whole)):
                 listed = listed[np.argsort(hashes[starts[listed]])]
@@ -194,19 +196,14 @@ class _Search:
     """A block of benchmark items, ready to be searched for in a task."""
 
     def __init__(
-        self,
-        rules: LeakRules,
-        idf: np.ndarray,
-        term_vectors: np.ndarray,
-        n_passages: float,
-        items: pa.Table,
+        self, rules: LeakRules, idf: np.ndarray, term_vectors: np.ndarray, items: pa.Table
     ):
         self._rules, self._idf, self._term_vectors = rules, idf, term_vectors
         self._ids = items["item_id"].to_pylist()
         self._items = Passages.of(items["text"].combine_chunks())
         self._answers = Passages.of(items["answer"].combine_chunks())
         self._blocks, self._queries = self._items.unit_vectors(term_vectors)
-        self._quotes = _Quotes(rules, idf, n_passages, self._items)
+        self._quotes = _Quotes(rules, idf, self._items)
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """The leaks of each text."""

@@ -88,12 +88,11 @@ class Passages:
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """Each hashed term's `idf` and vector, and the `singular_values` and passages behind them."""
+    """Each hashed term's `idf` and vector, and the `singular_values` behind them."""
 
     idf: np.ndarray
     term_vectors: np.ndarray
     singular_values: np.ndarray
-    n_passages: float
 
 
 def fit_latent_space(docs: DataFrame, rank: int) -> LatentSpace:
@@ -137,7 +136,7 @@ def fit_latent_space(docs: DataFrame, rank: int) -> LatentSpace:
     damping = np.maximum(values, np.median(values)) if len(values) else values
     seen = sketch[:, width:] > 0
     vectors = _to_unit_length(basis @ rotation[:, leading] / damping) * idf * seen
-    return LatentSpace(idf.ravel(), vectors.astype(np.float32), values, sketch[_NO_TERM, width])
+    return LatentSpace(idf.ravel(), vectors.astype(np.float32), values)
 
 
 def _sum_over_passages(

@@ -1,9 +1,11 @@
 """Planted copies and paraphrases are found, clean texts are not, and the SVD is close to exact."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -111,6 +113,17 @@ def test_short_quotes_and_short_items_are_leaks_unless_chance_explains_them(docu
     assert leaks_of(found.collect()) == {(n, n) for n, _ in long + short} | {(200, 200)}
 
 
+@pytest.mark.parametrize("others", [200, 2000])
+def test_short_items_are_found_in_a_corpus_of_any_size(documents, table, others):
+    items = [(n, prose(f"short {n}", 4 + n % 4)) for n in range(400)]
+    rows = [(n, planted(n, text)) for n, text in items]
+    rows += [(1000 + n, prose(n, 1500)) for n in range(others)]
+    found = leaks_of(find_leaks(documents(rows), table(BENCHMARK, items)).drop("text").collect())
+    by_length = Counter(item % 4 for doc_id, item in found if doc_id == item)
+    assert min(by_length[extra] for extra in range(4)) >= 90
+    assert len({doc_id for doc_id, _ in found if doc_id >= 1000}) <= 0.005 * others
+
+
 def test_the_answer_decides_a_loose_match_also_in_blocks(documents, table, configure):
     configure(BROADCAST_LIMIT_SETTING, "5000")
     question, answer = " ".join(f"q{n}" for n in range(30)), "forty two zebras"
