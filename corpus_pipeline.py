@@ -34,8 +34,9 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take boilerplate lines out of every document, and count its characters again."""
-    return LineDedup().clean(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Take boilerplate lines out of every document, and correct its `n_chars` if it has one."""
+    recounted = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
+    return LineDedup().clean(docs).withColumns(recounted)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

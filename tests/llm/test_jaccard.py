@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from emberwind.llm import jaccard
+from emberwind.llm import jaccard, queries
 from emberwind.llm.jaccard import JaccardJoin
 from emberwind.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.llm.corpora import clashing_columns_survive, edited, odd_rows, prose, words_of
@@ -72,6 +72,12 @@ def test_a_large_group_of_near_copies_takes_few_comparisons(documents, monkeypat
     assert sum(compared) < 10 * 1500
 
 
+def test_query_matches_brute_force(spark, sample_dir, sample_sql):
+    expected = Counter(brute_force(sample_sql("SELECT doc_id, text FROM documents")))
+    found = queries.near_duplicate_classes(spark, sample_dir).collect()
+    assert Counter(map(tuple, found)) == expected
+
+
 def test_one_row_of_each_class_stays(documents):
     one, two, three = (prose(seed, 100) for seed in "abc")
     rows = [(5, one), (3, edited(one, 1, 1)), (None, one), (7, two), (7, two), (8, two)]

@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from emberwind.llm import queries
 from emberwind.llm.packing import assemble_sequences, pack_pieces, plan_slots
 from emberwind.llm.tokens import WordCachingEncoder, default_tokenizer_file, token_pieces
 from emberwind.operators.joins import SALT_ROWS_SETTING
@@ -87,6 +88,18 @@ def test_sequences_give_every_document_back(documents, tokenizer, configure):
     assert clashing_columns_survive(pieces)
 
 
+def test_query_cuts_the_samples_as_the_tokenizer_does(spark, sample_dir, sample_sql, tokenizer):
+    expected = set()
+    for doc_id, text in sample_sql("SELECT doc_id, text FROM documents"):
+        ids = np.array([*ids_of(tokenizer, text), 0], "<u4")
+        for piece, end in enumerate(reversed(range(len(ids), 0, -2048))):
+            start = max(end - 2048, 0)
+            expected.add((doc_id, piece, start, end - start, zlib.crc32(ids[start:end])))
+    found = queries.packed_pieces(spark, sample_dir).collect()
+    assert {(r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in found} == expected
+    assert len(found) == len(expected) and max(r.offset + r.length for r in found) <= 2048
+
+
 def test_texts_are_tokenized_once(documents, capsys):
     token_pieces(documents([]), default_tokenizer_file()).explain()
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1

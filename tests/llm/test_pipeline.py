@@ -1,5 +1,7 @@
 """Each stage of the corpus pipeline takes effect, and the whole runs on odd and empty tables."""
 
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
@@ -50,6 +52,17 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, input_folder)
     assert all(len(row.ids) == row.length for row in pieces)
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[1:])
+def test_a_later_stage_takes_odd_rows_by_itself(spark, input_folder, name, stage):
+    folder, ids = input_folder(odd_rows()), Counter(doc_id for doc_id, _ in odd_rows())
+    docs = spark.read.parquet(f"{folder}/documents.parquet").drop("n_chars")
+    result = stage(spark, docs, folder)
+    assert name == "packing" or result.columns == docs.columns
+    firsts = result.where("piece = 0") if name == "packing" else result
+    repeats = Counter([9008] if name == "near_duplicates" else [])
+    assert Counter(row.doc_id for row in firsts.select("doc_id").collect()) == ids - repeats
+
+
 @pytest.mark.parametrize("rows, sequences", [([], []), ([(1, prose(1, 80)), (2, None)], [[1]])])
 def test_the_command_runs_on_next_to_nothing(spark, input_folder, rows, sequences):
     folder = input_folder(rows)

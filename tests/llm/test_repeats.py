@@ -1,11 +1,13 @@
 """Removal of repeated passages against a count of every window."""
 
+import hashlib
 import random
 import re
 from collections import Counter
 
 import pytest
 
+from emberwind.llm import queries
 from emberwind.llm.repeats import RepeatRemoval
 from emberwind.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.llm.corpora import clashing_columns_survive, edited, odd_rows, prose
@@ -57,5 +59,13 @@ def test_dense_chance_repeats_match_brute_force(documents, configure, removal):
     assert_matches_brute_force(removal, rows, documents(rows))
 
 
+def test_query_matches_brute_force(spark, sample_dir, sample_sql):
+    expected = Counter()
+    for doc_id, spans, kept in brute_force(sample_sql("SELECT doc_id, text FROM documents"), 200):
+        removed, digest = sum(end - start for start, end in spans), hashlib.sha256(kept).hexdigest()
+        expected[doc_id, len(kept) + removed, removed, len(spans), digest] += 1
+    assert Counter(map(tuple, queries.repeated_passages(spark, sample_dir).collect())) == expected
+
+
 def test_no_documents_give_no_rows(documents):
     assert RepeatRemoval().apply(documents([])).count() == 0
