@@ -45,12 +45,14 @@ class Signal:
 
     A group's spread is at least `flat_spread` only where its sketch cannot tell the width: where
     one value fills it from the median to a decile, or where a tenth of it is at zero.
+    Any text may exceed its threshold by a count of `allowance`.
     """
 
     count: str
     per: str
     flat_spread: float
     two_sided: bool = False
+    allowance: int = 0
 
 
 SIGNALS = {
@@ -59,7 +61,8 @@ SIGNALS = {
     "duplicate_lines": Signal("n_dup_lines", "n_lines", 0.1),
     "repeated_words": Signal("n_repeat_words", "n_words", 0.09),
     "capitals": Signal("n_capitals", "word_chars", 0.04),
-    "non_letters": Signal("n_non_letters", "word_chars", 0.05),
+    # One line of contact details can triple this ratio in a short text, which is no junk for that.
+    "non_letters": Signal("n_non_letters", "word_chars", 0.05, allowance=30),
 }
 
 
@@ -169,8 +172,9 @@ def _ratio(counts: Column, name: str) -> Column:
 
 def _outliers(counts: Column, thresholds: Column) -> Column:
     def beyond(name: str) -> Column:
-        ratio, bounds = _ratio(counts, name), thresholds[name]
-        return (ratio > bounds["high"]) | (F.lit(SIGNALS[name].two_sided) & (ratio < bounds["low"]))
+        signal, ratio, bounds = SIGNALS[name], _ratio(counts, name), thresholds[name]
+        high = bounds["high"] + F.try_divide(F.lit(signal.allowance), counts[signal.per])
+        return (ratio > high) | (F.lit(signal.two_sided) & (ratio < bounds["low"]))
 
     return F.array_compact(F.array(*(F.when(beyond(name), name) for name in SIGNALS)))
 

@@ -95,12 +95,12 @@ def test_verdicts_are_those_of_exact_quantiles(spark, sample_dir):
     excess = pd.Series(0.0, docs.index)
     for signal in SIGNALS.values():
         ratios = docs[signal.count] / docs[signal.per]
-        corpus = norm(ratios, signal.flat_spread)
+        corpus, allowed = norm(ratios, signal.flat_spread), signal.allowance / docs[signal.per]
         for (lang, _), own in ratios.groupby([docs.lang, docs.source]):
             language = norm(ratios[docs.lang == lang], signal.flat_spread, corpus)
             group = norm(own, signal.flat_spread, language)
             for (median, spread), reach in (group, 5), (language, 15):
-                beyond = (own - median) / (reach * spread)
+                beyond = (own - allowed[own.index] - median) / (reach * spread)
                 excess = excess.combine(beyond.abs() if signal.two_sided else beyond, max, 0)
     is_clear = (excess - 1).abs() > 0.1
     assert is_clear.mean() > 0.99 and not docs.kept.all()
