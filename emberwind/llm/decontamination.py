@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from emberwind.llm.arrays import GOLDEN, expand
 from emberwind.llm.frames import look_up, stored_steps, text_digest, with_derived
-from emberwind.llm.latent import PASSAGE_WORDS, STRIDE, TERMS, Passages, fit_latent_space
+from emberwind.llm.latent import PASSAGE_WORDS, STRIDE, TERMS, Passages, exact_idf, fit_latent_space
 from emberwind.llm.texts import Kernel, per_text, valid_text
 from emberwind.operators.joins import broadcast_limit, measured_bytes
 from emberwind.operators.rows import union_all
@@ -95,7 +95,9 @@ def _leaks(
     space = spark.sparkContext.broadcast((fitted.idf, fitted.term_vectors))
 
     def search_for(items: DataFrame) -> Column:
-        shared = spark.sparkContext.broadcast(items.toArrow())
+        table = items.toArrow()
+        telling = _tell_by_themselves(Passages.of(table["text"].combine_chunks()), docs, rules)
+        shared = spark.sparkContext.broadcast(table.append_column("is_telling", [telling]))
 
         def open_search() -> Kernel:
             return _Search(rules, *space.value, shared.value).leaks
@@ -124,6 +126,18 @@ def _leaks(
     return joined, F.coalesce(F.col(found)["leaks"], F.array()), [found]
 
 
+def _tell_by_themselves(items: Passages, docs: DataFrame, rules: LeakRules) -> np.ndarray:
+    """Which items are long or rare enough. Short ones cost a count of their words in the corpus."""
+    sizes = np.diff(items.word_offsets)
+    owners, is_long = expand(sizes)[0], sizes >= rules.min_words
+    short = ~is_long[owners]
+    if not short.any():
+        return is_long
+    # IDF is the surprise of a word anywhere in a passage, but all after the first have one place.
+    surprise = np.bincount(owners[short], exact_idf(docs, items.words[short]), len(sizes))
+    return is_long | (surprise + (sizes - 1) * math.log(PASSAGE_WORDS) > -math.log(rules.chance))
+
+
 def common_subsequence_length(first: list[int], second: list[int]) -> int:
     """The length of the longest common subsequence, by Hyyrö's (2004) bit-parallel recurrence."""
     places: dict[int, int] = defaultdict(int)
@@ -148,7 +162,7 @@ def _run_hashes(words: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarr
 class _Quotes:
     """An index of the shortest run that is a leak, from each word of each item on."""
 
-    def __init__(self, rules: LeakRules, idf: np.ndarray, items: Passages):
+    def __init__(self, rules: LeakRules, items: Passages, is_telling: np.ndarray):
         words, sizes = items.words, np.diff(items.word_offsets)
         self._owners, self._places = expand(sizes)
         self._filter = np.zeros(1 << _FILTER_BITS, bool)
@@ -157,17 +171,13 @@ class _Quotes:
         order, previous = np.argsort(words, kind="stable"), np.full(len(words), -1)
         previous[order[1:]] = np.where(np.diff(words[order]) == 0, order[:-1], -1)
         sizes, starts = sizes[self._owners], np.arange(len(words))
-        variety, weight = np.zeros((2, len(words)))
+        variety = np.zeros(len(words))
         for width, hashes in _run_hashes(words, min(rules.quote_words, sizes.max(initial=0))):
             starts = starts[self._places[starts] + width <= sizes[starts]]
-            fresh = previous[starts + width - 1] < starts
-            variety[starts] += fresh
-            weight[starts] += fresh * idf[words[starts + width - 1] & (TERMS - 1)]
-            # IDF is the surprise of a word anywhere in a passage; all but the first have one place.
-            surprise = weight[starts] + (variety[starts] - 1) * math.log(PASSAGE_WORDS)
-            rare, whole = surprise > -math.log(rules.chance), sizes[starts] == width
+            variety[starts] += previous[starts + width - 1] < starts
+            whole = sizes[starts] == width
             telling = (width == rules.quote_words) & (variety[starts] >= rules.min_words)
-            telling |= whole & (rare | (width >= rules.min_words))
+            telling |= whole & is_telling[self._owners[starts]]
             if len(listed := np.flatnonzero(telling | whole)):
                 listed = listed[np.argsort(hashes[starts[listed]])]
                 self._by_width[width] = hashes[starts[listed]], starts[listed], telling[listed]
@@ -203,7 +213,7 @@ class _Search:
         self._items = Passages.of(items["text"].combine_chunks())
         self._answers = Passages.of(items["answer"].combine_chunks())
         self._blocks, self._queries = self._items.unit_vectors(term_vectors)
-        self._quotes = _Quotes(rules, idf, self._items)
+        self._quotes = _Quotes(rules, self._items, items["is_telling"].to_numpy())
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """The leaks of each text."""

@@ -103,8 +103,6 @@ def fit_latent_space(docs: DataFrame, rank: int) -> LatentSpace:
     direction but gets its IDF as its length.
     """
     width = rank + _OVERSAMPLING
-    texts = docs.select(valid_text().alias("text"), F.xxhash64("doc_id", "text").alias("seed"))
-    texts = texts.coalesce(task_count(docs.sparkSession))
 
     def add_sketch(total: np.ndarray, passages: Passages, seeds: np.ndarray) -> None:
         """Count terms into random signed columns, and their passages into one more."""
@@ -119,7 +117,7 @@ def fit_latent_space(docs: DataFrame, rank: int) -> LatentSpace:
         distinct = terms[(np.diff(terms, axis=1, prepend=-1) > 0) & (terms != _NO_TERM)]
         total[:, width] += np.append(np.bincount(distinct, minlength=TERMS), len(terms))
 
-    sketch = _sum_over_passages(texts, add_sketch, TERMS + 1, width + 1)
+    sketch = _sum_over_passages(docs, add_sketch, TERMS + 1, width + 1)
     idf = np.log((sketch[_NO_TERM, width] + 2) / (sketch[:, width] + 1))[:, None]
     idf[_NO_TERM] = 0
     basis = np.linalg.qr(idf * sketch[:, :width]).Q
@@ -129,7 +127,7 @@ def fit_latent_space(docs: DataFrame, rank: int) -> LatentSpace:
         projected = _sum_rows(shared.value, passages.tiling()[1])
         total += projected.T @ projected
 
-    squares, rotation = np.linalg.eigh(_sum_over_passages(texts, add_gram, width, width))
+    squares, rotation = np.linalg.eigh(_sum_over_passages(docs, add_gram, width, width))
     shared.unpersist()
     leading = np.flatnonzero(squares > 1e-6 * squares[-1])[::-1][:rank]
     values = np.sqrt(squares[leading])
@@ -139,13 +137,32 @@ def fit_latent_space(docs: DataFrame, rank: int) -> LatentSpace:
     return LatentSpace(idf.ravel(), vectors.astype(np.float32), values)
 
 
+def exact_idf(docs: DataFrame, words: np.ndarray) -> np.ndarray:
+    """The IDF of some word hashes, each counted by itself and not with the others of its term."""
+    distinct, inverse = np.unique(words, return_inverse=True)
+    shared, size = docs.sparkSession.sparkContext.broadcast(distinct), len(distinct)
+
+    def add_counts(total: np.ndarray, passages: Passages, _: np.ndarray) -> None:
+        places = expand(np.diff(passages.word_offsets))[1]
+        numbers = np.cumsum(places % PASSAGE_WORDS == 0)
+        entries = np.searchsorted(shared.value, passages.words) % size
+        held = np.unique((numbers * size + entries)[shared.value[entries] == passages.words])
+        total += np.append(np.bincount(held % size, minlength=size), numbers.max(initial=0))
+
+    counts = _sum_over_passages(docs, add_counts, size + 1)
+    shared.unpersist()
+    return np.log((counts[-1] + 2) / (counts[inverse] + 1))
+
+
 def _sum_over_passages(
-    texts: DataFrame, add: Callable[[np.ndarray, Passages, np.ndarray], None], *shape: int
+    docs: DataFrame, add: Callable[[np.ndarray, Passages, np.ndarray], None], *shape: int
 ) -> np.ndarray:
     def add_batch(total: np.ndarray, batch: pa.RecordBatch) -> None:
         for part in text_slices(batch["text"]):
             add(total, Passages.of(batch["text"][part]), batch["seed"][part].to_numpy())
 
+    texts = docs.select(valid_text().alias("text"), F.xxhash64("doc_id", "text").alias("seed"))
+    texts = texts.coalesce(task_count(docs.sparkSession))
     return sum_over_tasks(texts, add_batch, shape, np.float32).astype(np.float64)
 
 
