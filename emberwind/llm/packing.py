@@ -21,6 +21,9 @@ from emberwind.operators.joins import measured_side, rows_per_salt
 from emberwind.session import task_count
 from emberwind.storage.scratch import materialize
 
+# Lanes are dealt to tasks by hash, which is even only if each task gets many.
+_LANES_PER_TASK = 32
+
 
 class Slots(NamedTuple):
     """Room for the pieces of one `length` whose ranks are `first_rank` to `end_rank - 1`.
@@ -78,8 +81,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     )
 
     # A common length is ranked in several lanes, each of which starts where the one before ends.
+    # Pieces may carry their ids, so a lane is measured in tokens as well as in rows.
     lane_rows = min(rows_per_salt(pieces), sum(histogram.values()) // task_count(spark) + 1)
-    lanes = ",".join(str(histogram.get(n, 0) // lane_rows + 1) for n in range(capacity + 1))
+    n_lanes = _LANES_PER_TASK * task_count(spark)
+    lane_tokens = sum(size * count for size, count in histogram.items()) // n_lanes + 1
+    counts = ((size, histogram.get(size, 0)) for size in range(capacity + 1))
+    lanes = ",".join(str(max(n // lane_rows, n * size // lane_tokens) + 1) for size, n in counts)
     dealt = pieces.withColumn(lane, F.pmod(F.xxhash64(row), F.expr(f"array({lanes})")[length]))
     sizes = dealt.groupBy("length", F.col(lane).alias("lane")).count()
     before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")

@@ -100,6 +100,15 @@ def test_query_cuts_the_samples_as_the_tokenizer_does(spark, sample_dir, sample_
     assert len(found) == len(expected) and max(r.offset + r.length for r in found) <= 2048
 
 
+def test_full_pieces_among_many_short_ones_are_ranked_in_all_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    packed = pack_pieces(spark.range(5000).selectExpr("IF(id < 1000, 2048, 1) AS length"))
+    tokens = Counter()
+    for task, length in packed.selectExpr("spark_partition_id()", "length").collect():
+        tokens[task] += length
+    assert max(tokens.values()) < 0.4 * tokens.total()
+
+
 def test_texts_are_tokenized_once(documents, capsys):
     token_pieces(documents([]), default_tokenizer_file()).explain()
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
