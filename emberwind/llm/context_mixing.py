@@ -2,8 +2,8 @@
 
 A text is its bytes and an end mark, and a byte is eight binary decisions. For each decision:
 
-1. Six predictors, for the last one to five bytes and for the current word, look up how often exactly
-   their context was followed by a zero and by a one.
+1. Six predictors, for the last one to five bytes and for the current word, look up how often
+   exactly their context was followed by a zero and by a one.
 2. A mixer adds up their log odds. A gate chooses its weights by the bit's place in the byte and by
    how well the longest contexts are known.
 3. An adaptive map, chosen by the byte's earlier bits, corrects what the mixer gets wrong.
@@ -73,7 +73,8 @@ class ContextMixer:
     """A trained model. It keeps every context of the training texts apart, and grows with them.
 
     A null text counts as empty, and costs its end mark. Repeated rows each count in training and
-    each get their score. A model trained on no rows gives every byte eight bits.
+    each get their score, and a long text is learnt and scored whole. A model trained on no rows
+    gives every byte eight bits, and scoring no rows gives no rows.
     """
 
     counts: EventCounts

@@ -40,7 +40,7 @@ class JaccardJoin:
     `orders` is the number of global orders under which a candidate pair's prefixes must meet.
 
     Every row is judged by its own text, also if its `doc_id` is null or repeated. A pair exactly on
-    the threshold links. No rows give no rows.
+    the threshold links. A long text counts with all its shingles, and no rows give no rows.
     """
 
     words: int = 5

@@ -40,7 +40,8 @@ class LineDedup:
     case of A to Z. The holder with the largest `doc_id` keeps all its copies of a line.
 
     A null or empty text is one empty line, and stays null or empty. Rows with the same `doc_id`
-    count as one document, and a null id as the smallest. No rows give no rows.
+    count as one document, and a null id as the smallest. Long texts and lines are compared whole.
+    No rows give no rows.
     """
 
     min_chars: int = 40

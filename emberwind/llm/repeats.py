@@ -38,7 +38,8 @@ class RepeatRemoval:
     prefixes of `first_bytes`; that and `runs_per_bucket` affect only the cost.
 
     A null text counts as empty. Rows are told apart by nothing but their being rows, so a repeated
-    row is a copy like any other, and ids may be null or repeat. No rows give no rows.
+    row is a copy like any other, and ids may be null or repeat. A long text is searched whole, and
+    no rows give no rows.
     """
 
     min_bytes: int = 200
