@@ -140,3 +140,4 @@ def test_the_query_learns_from_four_fifths_and_compresses_the_rest(spark, sample
 def test_no_documents_give_no_scores(documents):
     assert unigram_scores(documents([]), documents([])).count() == 0
     assert unigram_scores(documents([(1, "a b")]), documents([])).first().base_score == 0
+    assert ContextMixer.fit(documents([])).score(documents([])).count() == 0
