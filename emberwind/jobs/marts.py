@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from emberwind.jobs.snapshots import SNAPSHOTS, snapshot_time, take_snapshot
 from emberwind.operators.rows import union_all
+from emberwind.periods import DateRange
 from emberwind.plans import dashboards, forecast_marts, observed_marts, quality
 from emberwind.plans.daily_tables import DailyTables
 from emberwind.schemas import DAILY_TABLES, OUTLOOK_TABLES
@@ -137,13 +138,9 @@ def _refresh_history_mart(warehouse: Warehouse, changed: Sequence[str]) -> None:
         earliest = starts.agg(F.min("redo_from")).first()[0] or date.max
         redone = F.expr("city = changed_city AND date >= redo_from")
         before = F.expr("city = changed_city AND date < redo_from")
-
-        def recent(name: str) -> DataFrame:
-            table = warehouse.table(name)
-            return table.read(table.periods(since=earliest))
-
+        recent = partial(warehouse.read, days=DateRange(earliest, date.max))
         features = observed_marts.daily_features(DailyTables(*map(recent, DAILY_TABLES)))
-        features = features.where(F.col("date") >= earliest).join(starts, redone, "semi")
+        features = features.join(starts, redone, "semi")
         earlier = mart.read().join(starts, before, "semi")
         stale = mart.periods_of(recent("historical_analytics").join(starts, redone, "semi"))
         kept = mart.read(stale).join(starts, redone, "anti")

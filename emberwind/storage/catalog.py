@@ -28,7 +28,7 @@ _CALENDAR = """
     FROM (
         SELECT period,
             make_date(period DIV 10000, period DIV 100 % 100, greatest(period % 100, 1)) AS start
-        FROM VALUES {periods} AS periods (period)
+        FROM explode(array({periods})) AS periods (period)
     )
 """
 
@@ -91,6 +91,8 @@ class Version:
         """Switch the name to this prepared version, then take old versions out of the catalog."""
         query = self.query(self.commit.folders, prunable=True)
         define_view(self.spark, self.name, self.path.rpartition("/")[0], query)
+        if self.commit.number <= VERSIONS_KEPT:
+            return
         listed = self.spark.sql(f"SHOW TABLES IN {self.files.partition('.')[0]}").collect()
         names = sorted(f"{row.namespace}.{row.tableName}" for row in listed)
         own = re.compile(rf"{re.escape(self._stem)}_\d{{10}}_\w+", re.IGNORECASE)
@@ -104,8 +106,8 @@ class Version:
         If it is `prunable`, any filter on the table's date opens only the partitions that have such
         a day, by Spark's dynamic partition pruning.
         """
-        by_date = {field.name for field in self._schema if field.dataType == DateType()}
-        day = self.layout.split_by if prunable and self.layout.split_by in by_date else None
+        dates = {column.name for column in self._schema if column.dataType == DateType()}
+        day = self.layout.split_by if prunable and self.layout.split_by in dates else None
         alike = defaultdict(list)
         for period in sorted(self.commit.folders.keys() & set(periods)):
             alike[period in self.commit.revised, period == UNDATED].append(period)
@@ -154,7 +156,8 @@ def added_file_prefix(number: int) -> str:
 
 def create_database(spark: SparkSession, name: str, root: str) -> None:
     """Create a database unless it exists. Its own folder holds no table, so it can be dropped."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_text(f'{root}/_{name}')}")
+    if not spark.catalog.databaseExists(name):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_text(f'{root}/_{name}')}")
 
 
 def define_view(spark: SparkSession, name: str, root: str, query: str) -> None:

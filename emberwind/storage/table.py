@@ -235,7 +235,8 @@ class Table:
 
         Earlier versions skip these files by their names, so no reader sees only some of them.
         """
-        for period in self._periods_in(commit.id):
+        has_older_folders = set(commit.folders.values()) - {commit.id}
+        for period in self._periods_in(commit.id) if has_older_folders else ():
             if (folder := commit.folders[period]) != commit.id:
                 staged, home = period_folder(commit.id, period), period_folder(folder, period)
                 for name in self._home.names(staged):

@@ -12,6 +12,7 @@ from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from emberwind.periods import DateRange
 from emberwind.schemas import CITY_DAY, FIRE_KEY, WEATHER_KEY
 from emberwind.storage.catalog import FILES_SUFFIX
 from emberwind.storage.files import Folder
@@ -129,9 +130,16 @@ class Warehouse:
         known_as, path = f"{self.database}.{name}", f"{self.root}/{name}"
         return Table(self.spark, known_as, path, LAYOUTS[name], self.notes)
 
-    def read(self, name: str) -> DataFrame:
-        """The rows of a table. A filter on its date opens only the partitions of such days."""
-        return self.table(name).read()
+    def read(self, name: str, days: DateRange | None = None) -> DataFrame:
+        """The rows of a table. A filter on its `date` opens only the partitions of such days.
+
+        Given a range of `days` here, the files of other partitions are not even listed.
+        """
+        table = self.table(name)
+        if days is None:
+            return table.read()
+        periods = table.periods(days.first, days.last) if table.layout.split_by == "date" else None
+        return table.read(periods).where(days.covers())
 
     def relation(self, name: str) -> str:
         """What to write after FROM to read the table in SQL."""

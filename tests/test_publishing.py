@@ -82,6 +82,8 @@ def test_a_date_filter_opens_only_its_partitions(spark, warehouse, frame):
             for rows in (warehouse.read("aqi_daily"), spark.newSession().table(table.name)):
                 expected = [(on,) for on in days if on and holds(on)]
                 assert_rows(rows.where(condition).select("date"), expected)
+    listed = warehouse.read("aqi_daily", week)
+    assert len(listed.inputFiles()) == listed.count() == 2
     assert_rows(table.read().where("date IS NULL").select("date"), [(None,)])
     with only_readable(table, 20250915), pytest.raises(Exception, match="FAILED_READ_FILE"):
         table.read().collect()
