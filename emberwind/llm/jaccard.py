@@ -29,6 +29,8 @@ from emberwind.storage.scratch import materialize
 
 # The first pass counts this many times the share of shingles that a set may have to itself.
 _PROBE_MARGIN = 1.4
+# The sets of a crowded shingle meet their partners in lanes of about this many.
+_SETS_PER_LANE = 256
 
 
 @dataclass(frozen=True)
@@ -169,7 +171,8 @@ class JaccardJoin:
         while True:
             askers = postings.where("outsider")
             if not last_pass:
-                promise = F.struct(F.expr("reach - size"), "node", "component", "size", "reach")
+                carried = "node", "component", "size", "reach", "n_sets"
+                promise = F.struct(F.expr("reach - size"), *carried)
                 askers = postings if undecided == math.inf else askers
                 askers = askers.groupBy("shingle").agg(F.max(promise).alias("best"))
                 askers = store(askers.select("shingle", "best.*"))
@@ -276,9 +279,12 @@ def _contested(postings: DataFrame, store: Store) -> DataFrame:
 def _candidates(askers: DataFrame, postings: DataFrame) -> DataFrame:
     """Pairs from different classes that share a prefix shingle early enough to link."""
     possible = F.expr(
-        "a.shingle = b.shingle AND a.component != b.component"
+        "a.shingle = b.shingle AND a.lane = b.lane AND a.component != b.component"
         " AND a.size <= b.reach AND b.size <= a.reach"
     )
+    lanes = F.ceil(F.col("n_sets") / _SETS_PER_LANE)
+    askers = askers.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    postings = postings.withColumn("lane", F.pmod(F.xxhash64("node"), lanes))
     pairs = askers.alias("a").join(postings.alias("b"), possible)
     ends = "least(a.node, b.node) AS source", "greatest(a.node, b.node) AS target"
     return pairs.selectExpr(*ends).distinct()

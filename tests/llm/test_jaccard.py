@@ -48,7 +48,10 @@ def test_classes_match_brute_force_on_chains_crowds_and_odd_rows(documents):
 
 
 @pytest.mark.parametrize("width, percent, alphabet", [(1, 75, 30), (2, 50, 7)])
-def test_no_link_is_lost_among_many_near_misses(documents, configure, width, percent, alphabet):
+def test_no_link_is_lost_among_many_near_misses(
+    documents, configure, monkeypatch, width, percent, alphabet
+):
+    monkeypatch.setattr(jaccard, "_SETS_PER_LANE", 7)
     configure(BROADCAST_LIMIT_SETTING, "0")
     draw = random.Random(percent)
     texts = (draw.choices(range(alphabet), k=draw.randrange(6, 30)) for _ in range(350))
