@@ -21,7 +21,7 @@ from emberwind.llm.arrays import structs_of
 from emberwind.llm.frames import free_name, look_up, stored_steps, with_derived
 from emberwind.llm.ngram_buckets import NgramBuckets
 from emberwind.llm.ranking import with_rank
-from emberwind.llm.texts import Kernel, per_text, text_bytes, text_slices
+from emberwind.llm.texts import per_text, text_bytes, text_slices
 from emberwind.llm.totals import sum_over_tasks
 from emberwind.storage.scratch import materialize
 
@@ -88,19 +88,16 @@ class ImportanceResampler:
         return sum_over_tasks(texts.select(text_bytes().alias("text")), add, (self.buckets,))
 
     def _measures(self, gains: np.ndarray) -> Column:
-        def open_gains() -> Kernel:
-            features = NgramBuckets(self.buckets, self.longest)
-
-            def weigh(texts: pa.Array) -> pa.Array:
-                counts, weights = [], np.zeros(len(texts), np.int64)
-                for owners, buckets in features.by_length(texts):
-                    counts.append(np.bincount(owners, minlength=len(texts)))
-                    weights += np.bincount(owners, gains[buckets], len(texts)).astype(np.int64)
-                return structs_of(n_words=counts[0], n_features=sum(counts), weight=weights)
+        features = NgramBuckets(self.buckets, self.longest)
 
-            return weigh
+        def weigh(texts: pa.Array) -> pa.Array:
+            counts, weights = [], np.zeros(len(texts), np.int64)
+            for owners, buckets in features.by_length(texts):
+                counts.append(np.bincount(owners, minlength=len(texts)))
+                weights += np.bincount(owners, gains[buckets], len(texts)).astype(np.int64)
+            return structs_of(n_words=counts[0], n_features=sum(counts), weight=weights)
 
-        return per_text(open_gains, ", ".join(f"{name} bigint" for name in _MEASURES))
+        return per_text(lambda: weigh, ", ".join(f"{name} bigint" for name in _MEASURES))
 
     def _noise(self) -> Column:
         label = F.concat_ws("", F.lit(f"{self.seed}:"), F.col("doc_id").cast("string"))

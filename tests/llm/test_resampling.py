@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from emberwind.llm import queries
 from emberwind.llm.ngram_buckets import NgramBuckets
@@ -90,6 +91,19 @@ def test_query_matches_brute_force(spark, sample_dir, sample_sql):
     assert Counter(map(tuple, result.collect())) == expected
 
 
+def test_tasks_need_no_copy_of_the_package(documents, monkeypatch):
+    modules, reduce = set(), cloudpickle.Pickler.reducer_override
+
+    def recording(pickler, value):
+        modules.add(str(getattr(value, "__module__", "")))
+        return reduce(pickler, value)
+
+    monkeypatch.setattr(cloudpickle.Pickler, "reducer_override", recording)
+    ImportanceResampler().apply(documents([]), documents([]))
+    own = {name.split(".")[1] for name in modules if name.startswith("emberwind.")}
+    assert own == {"llm"}
+
+
 def test_either_table_may_be_empty(documents):
     rows = [(1, prose(1, 30))]
     assert ImportanceResampler().apply(documents([]), documents(rows)).count() == 0
