@@ -20,8 +20,6 @@ from emberwind.sources.inputs import Inputs
 from emberwind.storage.scratch import materialize, scratch_scope
 from emberwind.storage.warehouse import Warehouse
 
-_NOTE = "version that added cities"
-
 
 def onboard_cities(inputs: Inputs, warehouse: Warehouse, run_date: date) -> None:
     """Backfill each daily table for the valid cities that it lacks, and extend the history mart.
@@ -49,8 +47,7 @@ def onboard_cities(inputs: Inputs, warehouse: Warehouse, run_date: date) -> None
     run_together(warehouse.spark, *steps)
 
     if ahead := marts.tables_ahead_of_history(warehouse):
-        tables = {name: warehouse.table(name) for name in ahead}
-        extended = (name for name, t in tables.items() if t.has_noted({_NOTE: t.version()}))
+        extended = (n for n in ahead if warehouse.table(n).has_noted(_versions(warehouse, n)))
         marts.update_history_mart(warehouse, **dict.fromkeys(extended, 1))
 
 
@@ -67,4 +64,10 @@ def _extend(
     warehouse.table(f"changed_{name}").overwrite(first_days(rows))
     if name in REVISED_TABLES:
         table = table.by_day(revisable_from(run_date))
-    table.noting({_NOTE: table.version() + 1}).append(rows)
+    table.noting(_versions(warehouse, name, writes_ahead=1)).append(rows)
+
+
+def _versions(warehouse: Warehouse, name: str, writes_ahead: int = 0) -> dict[str, list[int]]:
+    """A note that stays true only until another job writes a table or its list of changes."""
+    table, changes = warehouse.table(name), warehouse.table(f"changed_{name}")
+    return {"cities added in": [table.version() + writes_ahead, changes.version()]}
