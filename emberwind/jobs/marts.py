@@ -58,13 +58,14 @@ def build_forecast_mart(source: Tables, warehouse: Warehouse) -> None:
 
 
 def build_marts(source: Tables, warehouse: Warehouse, run_date: date) -> None:
-    """Store the three marts."""
-    run_together(
-        warehouse.spark,
-        partial(build_history_mart, source, warehouse),
-        partial(build_realtime_mart, source, warehouse, run_date),
-        partial(build_forecast_mart, source, warehouse),
-    )
+    """Store the three marts as one release: if any of them fails, all keep their old rows."""
+    with warehouse.release() as release:
+        run_together(
+            warehouse.spark,
+            partial(build_history_mart, source, release),
+            partial(build_realtime_mart, source, release, run_date),
+            partial(build_forecast_mart, source, release),
+        )
 
 
 def check_models(source: Tables, warehouse: Warehouse) -> None:

@@ -29,11 +29,12 @@ def publish_marts(warehouse: Warehouse, run_date: date) -> None:
 def publish_polled_fires(inputs: Inputs, warehouse: Warehouse, run_date: date) -> None:
     """Merge polled fires, and update the two marts that read them. The view follows by itself."""
     ingest.refresh_fires(inputs, warehouse, log_changes=True)
-    run_together(
-        warehouse.spark,
-        partial(marts.update_history_mart, warehouse, fire_daily=1),
-        partial(marts.build_realtime_mart, warehouse, warehouse, run_date),
-    )
+    with warehouse.release() as release:
+        run_together(
+            warehouse.spark,
+            partial(marts.update_history_mart, release, fire_daily=1),
+            partial(marts.build_realtime_mart, warehouse, release, run_date),
+        )
 
 
 def register_all(warehouse: Warehouse) -> list[str]:

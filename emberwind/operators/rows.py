@@ -50,3 +50,14 @@ def upsert(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFr
     """Every update, and the stored rows whose key has none. Null keys never match."""
     kept = stored.join(updates.select(*keys), list(keys), "left_anti")
     return kept.unionByName(updates).select(*stored.columns)
+
+
+def changes_between(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The new and changed rows of `after`, and each key that it has lost, with null values.
+
+    The keys must be unique on both sides and never null.
+    """
+    values = F.struct(*(name for name in after.columns if name not in keys))
+    old, new = before.select(*keys, values.alias("_old")), after.select(*keys, values.alias("_new"))
+    changed = old.join(new, list(keys), "full").where("NOT _old <=> _new")
+    return changed.select(*keys, "_new.*").select(*after.columns)

@@ -19,6 +19,7 @@ from pyspark.sql.types import DateType, StructType
 from emberwind.storage.layout import PERIOD, UNDATED, Layout
 
 FILES_SUFFIX = "_files"
+ADDED = "write-"
 # A query that was planned on one version can still run until so many more have been written.
 VERSIONS_KEPT = 8
 
@@ -47,6 +48,15 @@ class Commit:
     revised: dict[int, int] = field(default_factory=dict)
     progress: dict[str, Any] = field(default_factory=dict)
 
+    @classmethod
+    def of(cls, record: dict) -> Commit:
+        """The commit in a JSON record, whose keys are all text."""
+        by_period = {
+            name: {int(period): value for period, value in record.get(name, {}).items()}
+            for name in ("folders", "revised")
+        }
+        return cls(**record | by_period)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -133,6 +143,8 @@ class Version:
             newest = f"PARTITION BY {', '.join(self.layout.key)} ORDER BY stored_file DESC"
             ranked = f"SELECT *, row_number() OVER ({newest}) AS stored_rank FROM ({rows})"
             rows = f"SELECT * FROM ({ranked}) WHERE stored_rank = 1"
+        if self.layout.required:
+            rows = f"SELECT * FROM ({rows}) WHERE `{self.layout.required}` IS NOT NULL"
         return f"SELECT {', '.join(columns.values())} FROM ({rows})"
 
     @property
@@ -151,7 +163,7 @@ def period_folder(folder: str, period: int) -> str:
 
 def added_file_prefix(number: int) -> str:
     """How the files start that a write adds to a period. Names sort in the order of the writes."""
-    return f"write-{number:010d}-"
+    return f"{ADDED}{number:010d}-"
 
 
 def create_database(spark: SparkSession, name: str, root: str) -> None:

@@ -40,7 +40,8 @@ class Layout:
 
     Each file is sorted by `sort_by`. If `ordered`, a write's files also follow each other so.
     Rows that are `dealt` already lie in the right tasks, and are not shuffled for writing.
-    A `key`, which includes `split_by`, tells which stored row a revision replaces.
+    A `key`, which includes `split_by`, tells which stored row a revision replaces. A revision
+    that lacks the `required` value removes that row.
     """
 
     split_by: str | None = None
@@ -49,6 +50,7 @@ class Layout:
     ordered: bool = False
     dealt: bool = False
     key: Sequence[str] = ()
+    required: str | None = None
 
     def possible_periods(self) -> list[Column]:
         """The periods that a row can be in: that of its day, and that of its month."""

@@ -14,7 +14,7 @@ from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import cached_property
 from threading import RLock
-from typing import Any
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,27 +22,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emberwind.operators.rows import upsert
-from emberwind.storage.catalog import Commit, Version, added_file_prefix, period_folder
+from emberwind.storage.catalog import ADDED, Commit, Version, added_file_prefix, period_folder
 from emberwind.storage.files import Folder
 from emberwind.storage.layout import PERIOD, Layout, is_brief, is_month, overlaps
 
 # Revisions are merged into their period once they outweigh it by this many bytes.
 REVISION_SLACK = 64 << 10
+# A period is compacted once it has gained this many files, if it has fewer bytes than this for each
+# of them. So an added file never costs more than that many bytes of rewriting.
+MANY_FILES, SMALL_FILE_BYTES = 32, 4 << 20
 
 _RECORD = "_commit.json"
+# Beside the tables' folders: the commits that several tables made as one.
+_RELEASE = "_release.json"
 # Held while a commit record and the catalog disagree, since jobs run side by side in threads.
 _LOCK = RLock()
 
 
+class Write(NamedTuple):
+    """A commit whose rows are staged, and the commit that it is to follow."""
+
+    table: Table
+    base: Commit
+    commit: Commit
+
+
 @dataclass(frozen=True)
 class Table:
-    """The table at `path`, known to Spark as `name`. Any write creates it if it is absent."""
+    """The table at `path`, known to Spark as `name`. Any write creates it if it is absent.
+
+    Given a list of `held` writes, it adds its own to them and leaves them to `commit_together`.
+    """
 
     spark: SparkSession
     name: str
     path: str
     layout: Layout = Layout()
     notes: Mapping[str, Any] = field(default_factory=dict)
+    held: list[Write] | None = field(default=None, repr=False, compare=False)
 
     def noting(self, notes: Mapping[str, Any]) -> Table:
         """A handle whose writes also record these progress notes."""
@@ -96,7 +113,8 @@ class Table:
     def create(self, schema: StructType) -> None:
         """Create the table without rows, unless it exists. This records no progress."""
         if not self.exists():
-            replace(self, notes={})._commit(Commit(), uuid4().hex, schema=_described(schema))
+            at_once = replace(self, notes={}, held=None)
+            at_once._commit(Commit(), uuid4().hex, schema=_described(schema))
 
     def overwrite(self, rows: DataFrame, keep_if_empty: bool = False) -> None:
         """Replace schema and rows. With `keep_if_empty`, no rows leave the old ones in place."""
@@ -108,8 +126,13 @@ class Table:
             self._commit(base, folder, schema=_described(rows.schema), folders=written, revised={})
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows, as further files of their periods, without rewriting any."""
-        self.replace_periods((), rows)
+        """Add rows, as further files of their periods.
+
+        The same write compacts the periods that the one before left with many small files.
+        """
+        base = self._current()
+        due = self._fragmented(base, self._periods_in(base.id)) if base.number else ()
+        self.replace_periods(due, self.read(due).unionByName(rows) if due else rows)
 
     def replace_periods(
         self, periods: Collection[int], rows: DataFrame, revising: bool = False
@@ -157,7 +180,8 @@ class Table:
         """Upsert staged rows, one per key of the layout, at a cost that follows their number.
 
         They are appended to their days, where readers take the newest row of each key; null equals
-        null. A day is rewritten only after it has doubled, which keeps that cost in proportion.
+        null. A day is rewritten only after it has doubled or has gained many small files, which
+        keeps that cost in proportion.
         """
         if not self.layout.key:
             raise ValueError(f"{self.name} has no key")
@@ -166,6 +190,7 @@ class Table:
         limits = {p: 2 * size + REVISION_SLACK for p, size in base.revised.items() if p in touched}
         due = {period for period in touched if is_month(period) or not by_day}
         due |= {period for period, limit in limits.items() if self._bytes(base, period) > limit}
+        due |= self._fragmented(base, touched)
         if due & base.folders.keys():
             stored = self.read(due)
             same = [stored[name].eqNullSafe(updates[name]) for name in self.layout.key]
@@ -176,6 +201,14 @@ class Table:
     def _home(self) -> Folder:
         return Folder(self.spark, self.path)
 
+    @cached_property
+    def _parent(self) -> Folder:
+        return Folder(self.spark, self.path.rpartition("/")[0])
+
+    @property
+    def _folder_name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def _about_to_take(self, updates: DataFrame) -> tuple[Table, set[int]]:
         self.create(updates.schema)
         periods = self.periods_of(updates)
@@ -193,14 +226,20 @@ class Table:
     def _bytes(self, commit: Commit, period: int) -> int:
         return self._home.size(period_folder(commit.folders[period], period))
 
+    def _fragmented(self, commit: Commit, periods: Collection[int]) -> set[int]:
+        def has_small_files(period: int) -> bool:
+            names = self._home.names(period_folder(commit.folders[period], period))
+            added = sum(name.startswith(ADDED) for name in names)
+            return added >= MANY_FILES and self._bytes(commit, period) < added * SMALL_FILE_BYTES
+
+        older = (p for p in periods if commit.folders.get(p, commit.id) != commit.id)
+        return set(filter(has_small_files, older))
+
     def _current(self) -> Commit:
         with _LOCK:
-            if not self._home.has(_RECORD):
-                return Commit()
-            record = json.loads(self._home.read_text(_RECORD))
-        for name in ("folders", "revised"):
-            record[name] = {int(period): value for period, value in record[name].items()}
-        return Commit(**record)
+            own = Commit.of(_read_record(self._home, _RECORD))
+            released = Commit.of(_read_record(self._parent, _RELEASE).get(self._folder_name, {}))
+        return released if released.number > own.number and self._home.has(released.id) else own
 
     def _version(self, commit: Commit) -> Version:
         return Version(self.spark, self.name, self.path, self.layout, commit)
@@ -221,14 +260,11 @@ class Table:
         commit = replace(base, number=base.number + 1, id=folder, progress=progress, **changes)
         if not self._version(base).is_published() and base.number:
             self._published()
-        version = self._version(commit)
-        version.prepare()
-        with _LOCK:
-            if self._current().id != base.id:
-                raise RuntimeError(f"{self.name} was changed by another writer")
-            self._home.write_text(_RECORD, json.dumps(asdict(commit)))
-            self._move_additions(commit)
-            version.publish()
+        self._version(commit).prepare()
+        if self.held is None:
+            commit_together([Write(self, base, commit)])
+        else:
+            self.held.append(Write(self, base, commit))
 
     def _move_additions(self, commit: Commit) -> None:
         """Move staged files into the older folders of their periods; safe to repeat.
@@ -244,5 +280,32 @@ class Table:
                     self._home.move(f"{staged}/{name}", added)
 
 
+def commit_together(writes: Sequence[Write]) -> None:
+    """Let staged writes to neighbouring tables all take effect, or none.
+
+    One record decides for all. Their names are switched right after it, or, should that fail,
+    when each table is next used.
+    """
+    records = {table._folder_name: asdict(commit) for table, _, commit in writes}
+    if len(records) < len(writes):
+        raise ValueError("a release takes one write per table")
+    with _LOCK:
+        for table, base, _ in writes:
+            if table._current().id != base.id:
+                raise RuntimeError(f"{table.name} was changed by another writer")
+        if len(writes) > 1:
+            parent = writes[0].table._parent
+            parent.write_text(_RELEASE, json.dumps(_read_record(parent, _RELEASE) | records))
+        for table, _, commit in writes:
+            table._home.write_text(_RECORD, json.dumps(asdict(commit)))
+            table._move_additions(commit)
+        for table, _, commit in writes:
+            table._version(commit).publish()
+
+
+def _read_record(folder: Folder, name: str) -> dict:
+    return json.loads(folder.read_text(name)) if folder.has(name) else {}
+
+
 def _described(schema: StructType) -> dict:
     return schema.toNullable().jsonValue()

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial
@@ -18,7 +19,7 @@ from emberwind.storage.catalog import FILES_SUFFIX
 from emberwind.storage.files import Folder
 from emberwind.storage.layout import Layout
 from emberwind.storage.scratch import scratch_folder, when_scope_ends
-from emberwind.storage.table import Table
+from emberwind.storage.table import Table, Write, commit_together
 
 _WHOLE = Layout()
 _BY_MONTH = Layout("date", sort_by=CITY_DAY)
@@ -73,7 +74,7 @@ LAYOUTS = {
     "live_aqi_windows": _by_day("window_start", key=["city", "window_start"]),
     "live_monitor_aqi": replace(_BY_MONTH, key=CITY_DAY),
     "live_conditions": Layout(key=["city"]),
-    "live_aqi_alerts": _by_day("last_seen_at"),
+    "live_aqi_alerts": replace(_by_day("last_seen_at", ["city", "last_seen_at"]), required="polls"),
     "live_fire_requests": _by_day(),
     "live_fires": _by_day(key=FIRE_KEY),
     "live_new_fires": _by_day(),
@@ -101,6 +102,7 @@ class Warehouse:
     root: str
     database: str
     notes: Mapping[str, Any] = field(default_factory=dict)
+    held: list[Write] | None = field(default=None, repr=False, compare=False)
 
     def __post_init__(self):
         if not re.fullmatch(r"\w+", self.database, re.ASCII):
@@ -125,10 +127,20 @@ class Warehouse:
         """A handle whose tables record these progress notes with every write."""
         return replace(self, notes={**self.notes, **notes})
 
+    @contextmanager
+    def release(self) -> Iterator[Warehouse]:
+        """A handle whose writes, one per table, take effect together when the block ends.
+
+        Until then every reader sees the old rows, and if the block fails they stay.
+        """
+        held: list[Write] = []
+        yield replace(self, held=held)
+        commit_together(held)
+
     def table(self, name: str) -> Table:
         """One of the tables in `LAYOUTS`."""
         known_as, path = f"{self.database}.{name}", f"{self.root}/{name}"
-        return Table(self.spark, known_as, path, LAYOUTS[name], self.notes)
+        return Table(self.spark, known_as, path, LAYOUTS[name], self.notes, self.held)
 
     def read(self, name: str, days: DateRange | None = None) -> DataFrame:
         """The rows of a table. A filter on its `date` opens only the partitions of such days.

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from emberwind.functions.air import HIGH_AQI
 from emberwind.functions.dates import slot_start
 from emberwind.operators.picking import first_per_group
+from emberwind.operators.rows import changes_between
 from emberwind.operators.spatial import radius_join
 from emberwind.plans import aqi_daily
 from emberwind.plans.matching import MONITOR_RADIUS_KM, PLACE_DAY, pollutant_readings
@@ -94,7 +95,7 @@ def alerts(responses: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep one row per city and episode of high polls in `live_aqi_alerts`.
 
     The state tells new high polls from copies. They are merged into the alerts that they could
-    extend, so a late poll can join two alerts.
+    extend, so a late poll can join two alerts. Only the alerts that change are written.
     """
     high = poll_peaks(responses).where(F.col("aqi") > HIGH_AQI).dropDuplicates(["response_id"])
 
@@ -103,7 +104,10 @@ def alerts(responses: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         table.create(new.schema)
         reach = polls.agg((F.min("fetched_at") - F.lit(ALERT_GAP)).cast("date")).first()[0]
         periods = table.periods(since=reach) if reach else set()
-        table.replace_periods(periods, _merge_spans(table.read(periods).unionByName(new)))
+        before = table.read(periods).join(new, "city", "left_semi")
+        after = _merge_spans(before.unionByName(new))
+        with staged(changes_between(before, after, table.layout.key)) as changes:
+            table.revise(changes)
 
     return table_writer(high, warehouse.table("live_aqi_alerts"), step)
 

@@ -71,6 +71,30 @@ def test_a_late_poll_joins_two_alerts(deliver, warehouse):
     assert_rows(warehouse.read("live_aqi_alerts"), [("Alder", at(0), at(36), 3, 103)])
 
 
+def test_only_changed_alerts_are_written(rows_written, warehouse):
+    def poll(number, city, hour):
+        return make.aqi_poll(number, city, at(hour), (TODAY, "OZONE", 150))
+
+    write = partial(rows_written, "aqi-alerts", "live_aqi_alerts")
+    assert write(*(poll(n, city, 5) for n, city in enumerate("ABCDE")), poll(5, "A", 200)) == 6
+    assert write(poll(6, "A", 1), poll(1, "B", 5)) == 1
+    # An alert that lasts longer leaves its old place and takes a new one.
+    assert write(poll(7, "C", 30)) == 2
+    assert_rows(
+        warehouse.read("live_aqi_alerts").drop("peak_aqi"),
+        [("A", at(1), at(5), 2), ("A", at(200), at(200), 1), ("C", at(5), at(30), 2)]
+        + [(city, at(5), at(5), 1) for city in "BDE"],
+    )
+
+
+def test_a_joined_alert_stays_removed_when_its_day_is_compacted(deliver, warehouse, monkeypatch):
+    monkeypatch.setattr("emberwind.storage.table.MANY_FILES", 1)
+    for number, hour in enumerate((0, 1, 2, 30), 1):
+        deliver("aqi-alerts", high_poll(number, hour))
+        expected = [("Alder", at(0), at(hour), number, 100 + number)]
+        assert_rows(warehouse.read("live_aqi_alerts"), expected)
+
+
 def test_pages_are_held_until_their_request_is_complete(deliver, warehouse):
     fire = make.polled_fire("Ridge", 1.0, at(1))
     newer = partial(make.fire_page, 2, "Alder", at(9), [fire, fire])
