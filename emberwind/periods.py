@@ -35,9 +35,9 @@ class DateRange:
     def __len__(self) -> int:
         return (self.last - self.first).days + 1
 
-    def covers(self, column: str = "date") -> Column:
+    def covers(self, column: Column | str = "date") -> Column:
         """Whether a date column lies in the range."""
-        return F.col(column).between(self.first, self.last)
+        return (F.col(column) if isinstance(column, str) else column).between(self.first, self.last)
 
     def days(self) -> Column:
         """All days of the range, as an array."""

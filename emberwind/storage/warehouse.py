@@ -12,6 +12,7 @@ from functools import partial
 from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emberwind.periods import DateRange
 from emberwind.schemas import CITY_DAY, FIRE_KEY, WEATHER_KEY
@@ -145,13 +146,16 @@ class Warehouse:
     def read(self, name: str, days: DateRange | None = None) -> DataFrame:
         """The rows of a table. A filter on its `date` opens only the partitions of such days.
 
-        Given a range of `days` here, the files of other partitions are not even listed.
+        Given a range of `days` here, the files of other partitions are not even listed. In a table
+        that is split by a time, the range is meant of that time's day.
         """
         table = self.table(name)
         if days is None:
             return table.read()
-        periods = table.periods(days.first, days.last) if table.layout.split_by == "date" else None
-        return table.read(periods).where(days.covers())
+        if table.layout.split_by is None:
+            return table.read().where(days.covers())
+        day = F.col(table.layout.split_by).cast("date")
+        return table.read(table.periods(days.first, days.last)).where(days.covers(day))
 
     def relation(self, name: str) -> str:
         """What to write after FROM to read the table in SQL."""

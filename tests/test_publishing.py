@@ -89,6 +89,16 @@ def test_a_date_filter_opens_only_its_partitions(spark, warehouse, frame):
         table.read().collect()
 
 
+def test_a_range_lists_only_its_days_of_a_table_that_is_split_by_time(spark, warehouse):
+    starts = [make.at(hours) for hours in range(-72, 72, 6)]
+    windows = [("Alder", start) for start in starts]
+    windows = spark.createDataFrame(windows, "city string, window_start timestamp_ntz")
+    warehouse.table("live_aqi_windows").overwrite(windows)
+    listed = warehouse.read("live_aqi_windows", DateRange(day(-1), TODAY))
+    assert len(listed.inputFiles()) == 2
+    assert_rows(listed, [("Alder", start) for start in starts[8:16]])
+
+
 def test_the_history_mart_shows_its_own_columns_and_serves_a_range(spark, inputs_of, warehouse):
     days = [day(-offset) for offset in range(1, 400, 5)]
     inputs = inputs_of(
