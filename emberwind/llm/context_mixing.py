@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from emberwind.llm.arrays import columns_of, lists_of, mix, offsets_of, run_starts, structs_of
 from emberwind.llm.frames import free_name, look_up, stored_steps
 from emberwind.llm.memory import prefer_small_batches
+from emberwind.llm.sharded_sums import sum_values
 from emberwind.llm.texts import Texts, is_space, per_text, text_bytes, text_slices
 from emberwind.operators.joins import broadcast_limit
 from emberwind.session import task_count
@@ -101,7 +102,7 @@ class ContextMixer:
         """The documents with the `bits` that `text` costs, which do not depend on other rows.
 
         Each distinct event is priced once, in its shard. The costs of the commonest are looked up
-        in the tasks, as far as the broadcast limit allows, and those of the rest are joined.
+        in the tasks, as far as the broadcast limit allows, and the rest in shards of their own.
         """
         row, common = free_name(docs, "row"), free_name(docs, "common")
         with stored_steps(docs.sparkSession) as store:
@@ -117,15 +118,13 @@ class ContextMixer:
                 return docs.withColumn("bits", looked_up["bits"])
             scored = docs.withColumn(common, looked_up)
             scored = materialize(scored.withColumn(row, F.monotonically_increasing_id()))
-            rare = materialize(
-                scored.select(F.col(row).alias("row"), F.explode(f"{common}.others").alias("event"))
-                .join(costs.where(level < least_level), "event")
-                .groupBy("row")
-                .agg(F.sum("bits").alias("bits"))
-            )
+            missed = scored.select(F.col(row).alias("row"), F.col(common)["others"].alias("keys"))
+            unsent = costs.where(level < least_level)
+            unsent = unsent.selectExpr("event AS key", "bits AS value", "times")
+            rare = materialize(sum_values(missed, unsent, EVENTS_PER_SHARD))
         scored = scored.withColumn(common, F.col(common)["bits"])
         joined, found = look_up(scored, rare, row=F.col(row))
-        bits = F.col(common) + F.zeroifnull(F.col(found)["bits"])
+        bits = F.col(common) + F.zeroifnull(F.col(found)["total"])
         return joined.withColumn("bits", bits).drop(row, common, found)
 
     def _costs(self, wanted: DataFrame) -> DataFrame:
