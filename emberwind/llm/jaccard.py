@@ -6,7 +6,9 @@ pass that prefix filter under several orders before its sets are compared. The f
 shingle first, finds the candidates; independent hash orders thin them out.
 
 No filter loses a link. Pairs are skipped only once other links have put them in one class, so a
-group of near copies costs about one comparison per member. Shingles are compared by 64-bit hashes.
+group of near copies costs about one comparison per member. Pages from one template share prefixes
+without linking; a bitmap bound (Sandes and others, 2020) turns those away before a pair is made.
+Shingles are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ from emberwind.storage.scratch import materialize
 _PROBE_MARGIN = 1.4
 # The sets of a crowded shingle meet their partners in lanes of about this many.
 _SETS_PER_LANE = 256
+# A set's bitmap has this many 64-bit words, enough to tell apart sets of up to 1,500 shingles.
+_PARITY_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -167,7 +171,7 @@ class JaccardJoin:
         sets = sets.join(measured_side(store(postings.select("node").distinct())), "node")
         sets = store(sets.withColumn("prefixes", self._other_prefixes()))
         links = sets.sparkSession.range(0).selectExpr("id AS source", "id AS target")
-        undecided, last_pass = math.inf, False
+        undecided, last_pass, alike = math.inf, False, F.lit(True)
         while True:
             askers = postings.where("outsider")
             if not last_pass:
@@ -176,7 +180,7 @@ class JaccardJoin:
                 askers = postings if undecided == math.inf else askers
                 askers = askers.groupBy("shingle").agg(F.max(promise).alias("best"))
                 askers = store(askers.select("shingle", "best.*"))
-            links = links.union(store(self._verified(_candidates(askers, postings), sets)))
+            links = links.union(store(self._verified(_candidates(askers, postings, alike), sets)))
             labels = connected_components(links)
             if last_pass:
                 return labels
@@ -187,7 +191,21 @@ class JaccardJoin:
             left, n_postings = postings.agg(pairs, F.count("*")).first()
             if not left:
                 return labels
-            undecided, last_pass = left, left <= 2 * n_postings or 2 * left > undecided
+            are_few = left <= 2 * n_postings
+            undecided, last_pass = left, are_few or 2 * left > undecided
+            if last_pass and not are_few:
+                postings, alike = _with_parity(postings, sets, store), self._parities_allow_link()
+
+    def _parities_allow_link(self) -> Column:
+        """False if the bitmaps of the postings `a` and `b` prove their sets too different.
+
+        Each bit that differs stands for at least one shingle that only one of the sets has.
+        """
+        top, bottom = self._fraction
+        words = (f"bit_count(a.parity.word{n} ^ b.parity.word{n})" for n in range(_PARITY_WORDS))
+        differing = F.expr(" + ".join(words)).cast("long")
+        allowed = differing * (top + bottom) <= F.expr("a.size + b.size") * (bottom - top)
+        return F.coalesce(allowed, F.lit(True))
 
     def _verified(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         """The pairs whose prefixes meet under every further order, and whose sets then link."""
@@ -276,8 +294,26 @@ def _contested(postings: DataFrame, store: Store) -> DataFrame:
     )
 
 
-def _candidates(askers: DataFrame, postings: DataFrame) -> DataFrame:
-    """Pairs from different classes that share a prefix shingle early enough to link."""
+def _with_parity(postings: DataFrame, sets: DataFrame, store: Store) -> DataFrame:
+    """The postings with their set's `parity` bitmap, in which each shingle flips one bit.
+
+    It is null where a shingle's pairs take less room than their bitmaps would.
+    """
+    bit = F.expr("shiftleft(1L, int(shingle & 63))")
+    word = F.pmod(F.shiftright("shingle", 6), F.lit(_PARITY_WORDS))
+    flips = (F.bit_xor(F.when(word == n, bit).otherwise(0)) for n in range(_PARITY_WORDS))
+    bitmaps = store(
+        sets.join(postings.select("node").distinct(), "node")
+        .select("node", F.explode("shingles").alias("shingle"))
+        .groupBy("node")
+        .agg(F.struct(*(bits.alias(f"word{n}") for n, bits in enumerate(flips))).alias("parity"))
+    )
+    parity = F.when(F.col("n_sets") > _PARITY_WORDS, F.col("parity"))
+    return postings.join(bitmaps, "node").withColumn("parity", parity)
+
+
+def _candidates(askers: DataFrame, postings: DataFrame, alike: Column) -> DataFrame:
+    """Pairs from different classes that share a prefix shingle early enough, and are `alike`."""
     possible = F.expr(
         "a.shingle = b.shingle AND a.lane = b.lane AND a.component != b.component"
         " AND a.size <= b.reach AND b.size <= a.reach"
@@ -285,7 +321,7 @@ def _candidates(askers: DataFrame, postings: DataFrame) -> DataFrame:
     lanes = F.ceil(F.col("n_sets") / _SETS_PER_LANE)
     askers = askers.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     postings = postings.withColumn("lane", F.pmod(F.xxhash64("node"), lanes))
-    pairs = askers.alias("a").join(postings.alias("b"), possible)
+    pairs = askers.alias("a").join(postings.alias("b"), possible & alike)
     ends = "least(a.node, b.node) AS source", "greatest(a.node, b.node) AS target"
     return pairs.selectExpr(*ends).distinct()
 

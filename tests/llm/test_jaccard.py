@@ -2,8 +2,9 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import chain, combinations
 
+import pyarrow as pa
 import pytest
 
 from emberwind.llm import jaccard, queries
@@ -61,14 +62,58 @@ def test_no_link_is_lost_among_many_near_misses(
     assert classes(JaccardJoin(width, percent / 100), documents(rows)) == expected
 
 
-def test_a_large_group_of_near_copies_takes_few_comparisons(documents, monkeypatch):
-    compared, candidates = [], jaccard._candidates
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of candidate pairs in each pass."""
+    counts, candidates = [], jaccard._candidates
 
     def counted(*arguments):
-        compared.append(candidates(*arguments).count())
+        counts.append(candidates(*arguments).count())
         return candidates(*arguments)
 
     monkeypatch.setattr(jaccard, "_candidates", counted)
+    return counts
+
+
+def template_pages(count, slots, wordings):
+    """Made-up pages that fill each slot of one template with one of a few wordings."""
+    draw = random.Random(slots)
+    choices = [
+        [" ".join(f"s{slot}v{kind}w{n}" for n in range(15 + 2 * kind)) for kind in range(wordings)]
+        for slot in range(slots)
+    ]
+    return [(n, " ".join(map(draw.choice, choices))) for n in range(count)]
+
+
+def test_bitmaps_pass_every_link_and_few_other_pairs(spark):
+    # Made-up sets that fill each of 16 slots with one of two runs of shingles.
+    draw = random.Random(3)
+    runs = [[draw.randrange(-(2**63), 2**63) for _ in range(20)] for _ in range(32)]
+    sets = [{*chain(*(runs[2 * n + draw.randrange(2)] for n in range(16)))} for _ in range(400)]
+    pairs = list(combinations(range(len(sets)), 2))
+    links = {(a, b) for a, b in pairs if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])}
+
+    rows = pa.table({"node": range(len(sets)), "shingles": list(map(list, sets))})
+    rows = spark.createDataFrame(rows)
+    crowd = "0 AS shingle", "320L AS size", "320L AS reach", f"{len(sets)} AS n_sets"
+    postings = rows.selectExpr("node", "node AS component", *crowd)
+    postings = jaccard._with_parity(postings, rows, lambda stored: stored)
+    passed = jaccard._candidates(postings, postings, JaccardJoin()._parities_allow_link())
+    passed = set(map(tuple, passed.collect()))
+    assert links and links <= passed and len(passed) < len(pairs) / 50
+
+
+def test_template_pages_lose_no_link_to_the_bitmaps(documents, monkeypatch):
+    used, with_parity = [], jaccard._with_parity
+    monkeypatch.setattr(jaccard, "_with_parity", lambda *of: used.append(1) or with_parity(*of))
+    rows = template_pages(500, slots=16, wordings=2)
+    expected = Counter(brute_force(rows))
+    assert any(doc_id != component for doc_id, _, component in expected)
+    assert classes(JaccardJoin(), documents(rows)) == expected
+    assert used
+
+
+def test_a_large_group_of_near_copies_takes_few_comparisons(documents, compared):
     base = prose("crowd", 200)
     found = classes(JaccardJoin(), documents((n, edited(base, n, 2)) for n in range(1500)))
     assert {component for _, _, component in found} == {0}
