@@ -10,14 +10,15 @@ A text is its bytes and an end mark, and a byte is eight binary decisions. For e
 
 All predictions depend on six bytes only, so equal six-byte events are handled once, with their
 count. Events are dealt into hash shards by the last three bytes of their context, which gives each
-shard the whole counts of its long contexts. Only those of one and two bytes are sent to all shards.
-Mixer and map learn online in each shard, and the results are averaged.
+shard the whole counts of its long contexts. Those of two bytes are joined to the shards that need
+them, and only shorter ones go to all. Mixer and map learn online in each shard, and the results are
+averaged.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -55,18 +56,24 @@ _MEMORY = 0.98
 _LARGEST_STEP = 0.1
 _WEIGHTS = PREDICTORS * _GATES
 _PARAMETERS = _WEIGHTS + 256 * _KNOTS
+# The tables of `EventCounts` that a context is counted in, and the mark of an event to be priced.
+_EVENT, _ENDING, _PAIR, _WANTED = range(4)
+
+Counted = Sequence[np.ndarray]
 
 
 @dataclass(frozen=True)
 class EventCounts:
     """The stored `events` of the training texts, their number, and their three-byte `endings`.
 
-    The events grow with the corpus. The alphabet bounds the endings, so those are broadcast.
+    Both grow with the corpus and stay on the cluster. Only `pairs` is broadcast: how often two bytes
+    occur, after white space and after anything else. That is at most 131,072 counts, or 2 MiB.
     """
 
     events: DataFrame
     n_events: int
-    endings: Broadcast
+    endings: DataFrame
+    pairs: Broadcast
 
 
 @dataclass(frozen=True)
@@ -88,10 +95,10 @@ class ContextMixer:
         spark = docs.sparkSession
         with stored_steps(spark):
             events = materialize(_count_events(docs, lower_case))
-            ending = F.col("event").bitwiseAND(0xFFFFFF).alias("event")
-            endings = events.groupBy(ending).agg(F.sum("times").alias("times")).toArrow()
-            endings = spark.sparkContext.broadcast(columns_of(endings, "event", "times"))
-            counts = EventCounts(events, events.count(), endings)
+            endings = materialize(_summed(events, F.col("event").bitwiseAND(0xFFFFFF)))
+            pairs = columns_of(_summed(endings, _pair_of_ending()).toArrow(), "event", "times")
+            pairs = spark.sparkContext.broadcast(pairs)
+            counts = EventCounts(events, events.count(), endings, pairs)
             return cls(counts, _train(counts), lower_case)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -129,20 +136,17 @@ class ContextMixer:
 
     def _costs(self, wanted: DataFrame) -> DataFrame:
         """Counted events with the `bits` that one occurrence of each costs."""
-        endings, parameters = self.counts.endings, self.parameters
+        pairs, parameters = self.counts.pairs, self.parameters
 
         def price_shard(shard: pa.Table) -> pa.Table:
-            events, times, known = columns_of(shard.sort_by("event"), "event", "times", "known")
-            network = _Network(_BitCounts(events[known], times[known], *endings.value), parameters)
-            events, times = events[~known], times[~known]
+            known, endings, (events, times) = _by_kind(shard, _EVENT, _ENDING, _WANTED)
+            network = _Network(_BitCounts(known, endings, pairs.value), parameters)
             parts = np.array_split(events, len(events) // _EVENTS_AT_ONCE + 1)
             bits = np.concatenate([network.bits(part) for part in parts])
             return pa.table({"event": events, "times": times, "bits": bits})
 
-        both = self.counts.events.withColumn("known", F.lit(True)).unionByName(
-            wanted.withColumn("known", F.lit(False))
-        )
-        shards = _in_shards(both, max(self.counts.n_events, wanted.count()))
+        both = _marked(self.counts.events, _EVENT).unionByName(_marked(wanted, _WANTED))
+        shards = _in_shards(both, max(self.counts.n_events, wanted.count()), self.counts.endings)
         return shards.applyInArrow(price_shard, "event bigint, times bigint, bits double")
 
 
@@ -188,23 +192,45 @@ def _count_events(docs: DataFrame, lower_case: bool) -> DataFrame:
                 yield pa.record_batch({"event": events, "times": times})
 
     prefer_small_batches()
-    return (
-        docs.select(text_bytes().alias("text"))
-        .mapInArrow(list_events, "event bigint, times bigint")
-        .groupBy("event")
-        .agg(F.sum("times").alias("times"))
-    )
+    texts = docs.select(text_bytes().alias("text"))
+    return _summed(texts.mapInArrow(list_events, "event bigint, times bigint"), F.col("event"))
+
+
+def _summed(events: DataFrame, by: Column) -> DataFrame:
+    return events.groupBy(by.alias("event")).agg(F.sum("times").alias("times"))
+
+
+def _marked(events: DataFrame, kind: int) -> DataFrame:
+    return events.withColumn("kind", F.lit(kind))
 
 
-def _in_shards(events: DataFrame, n_events: int) -> GroupedData:
-    """Group the events so that all which share a long context meet, in shards of a steady size."""
+def _pair_of_ending() -> Column:
+    """An ending whose first byte has become a blank if it was white space, and else zero."""
+    after_space = F.shiftright("event", 16).isin(*b" \t\n\v\f\r")
+    return F.col("event").bitwiseAND(0xFFFF) + F.when(after_space, ord(" ") << 16).otherwise(0)
+
+
+def _in_shards(events: DataFrame, n_events: int, endings: DataFrame) -> GroupedData:
+    """Group the events so that all which share a long context meet, in shards of a steady size.
+
+    Each shard also gets the endings of its two-byte contexts. Such a context has at most 256
+    endings and lies in fewer shards than that, so no key of that join is hot.
+    """
     n_shards = n_events // EVENTS_PER_SHARD + 1
     last_two = F.shiftright("event", 8).bitwiseAND(0xFFFF)
     # A word of two bytes is one context after any white space, all of which is at most a blank.
     third_last = F.greatest(F.shiftright("event", 24).bitwiseAND(0xFF), F.lit(ord(" ")))
     events = events.withColumn("shard", F.pmod(F.xxhash64(last_two, third_last), F.lit(n_shards)))
+    needed = events.select("shard", last_two.alias("context")).distinct()
+    copies = _marked(endings, _ENDING).join(needed.hint("merge"), last_two == F.col("context"))
     tasks = max(n_shards, task_count(events.sparkSession))
-    return events.repartition(tasks, "shard").groupBy("shard")
+    return events.unionByName(copies.drop("context")).repartition(tasks, "shard").groupBy("shard")
+
+
+def _by_kind(shard: pa.Table, *wanted: int) -> list[Counted]:
+    """A shard's rows of each of these kinds, as sorted events and their times."""
+    events, times, kinds = columns_of(shard.sort_by("event"), "event", "times", "kind")
+    return [(events[kinds == kind], times[kinds == kind]) for kind in wanted]
 
 
 def _look_up_events(costs: DataFrame, lower_case: bool) -> Column:
@@ -230,9 +256,9 @@ def _look_up_events(costs: DataFrame, lower_case: bool) -> Column:
 
 
 def _keys(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """By predictor and event: context and byte as one number, and whether the context is short.
+    """By predictor and event: context and byte as one number, and the table that counts it.
 
-    A short context follows from the last two bytes. Different contexts never share a number.
+    That is the smallest table that tells the context. Different contexts never share a number.
     """
     symbols, history = events & 0xFF, events >> 8
     lengths = np.empty((PREDICTORS, len(events)), np.int64)
@@ -241,7 +267,8 @@ def _keys(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         lengths[ORDER, is_space((history >> 8 * order).astype(np.uint8))] = order
     is_word = (np.arange(PREDICTORS) == ORDER)[:, None]
     contexts = (2 * lengths + is_word) << 8 * ORDER | history & ((1 << 8 * lengths) - 1)
-    return contexts << 8 | symbols, lengths + is_word <= 2
+    tables = np.select([lengths < 2, lengths + is_word == 2], [_PAIR, _ENDING], _EVENT)
+    return contexts << 8 | symbols, tables
 
 
 def _decisions(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -251,20 +278,18 @@ def _decisions(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _BitCounts:
-    """The exact counts for one shard: long contexts from its events, short ones from all endings.
+    """The exact counts for one shard, from its events, its endings and all pairs.
 
     In sorted keys, the bytes that follow a context and begin with the same bits lie together, so
     their count is a difference of running totals.
     """
 
-    def __init__(
-        self, events: np.ndarray, times: np.ndarray, endings: np.ndarray, ending_times: np.ndarray
-    ):
+    def __init__(self, events: Counted, endings: Counted, pairs: Counted):
         keys, counts = [], []
-        for source, weights, wanted in ((events, times, False), (endings, ending_times, True)):
-            found, short = _keys(source)
-            keys.append(found[short == wanted])
-            counts.append(np.broadcast_to(weights, found.shape)[short == wanted])
+        for kind, (source, times) in {_EVENT: events, _ENDING: endings, _PAIR: pairs}.items():
+            found, tables = _keys(source)
+            keys.append(found[tables == kind])
+            counts.append(np.broadcast_to(times, found.shape)[tables == kind])
         keys, counts = np.concatenate(keys), np.concatenate(counts)
         order = np.argsort(keys)
         starts = run_starts(keys[order])
@@ -289,11 +314,11 @@ class _BitCounts:
 
 def _train(counts: EventCounts) -> np.ndarray:
     """The parameters after one online pass over all events, averaged over shards by their use."""
-    endings = counts.endings
+    pairs = counts.pairs
 
     def train_shard(shard: pa.Table) -> pa.Table:
-        events, times = columns_of(shard.sort_by("event"), "event", "times")
-        learner = _Learner(_BitCounts(events, times, *endings.value))
+        (events, times), endings = _by_kind(shard, _EVENT, _ENDING)
+        learner = _Learner(_BitCounts((events, times), endings, pairs.value))
         # The bytes that follow one context are learnt together, so that their errors can cancel.
         steps = mix(events >> 8) % _STEPS_PER_SHARD
         for step in np.unique(steps):
@@ -303,7 +328,7 @@ def _train(counts: EventCounts) -> np.ndarray:
         return pa.table(found, ["index", "value", "use"])
 
     learnt = (
-        _in_shards(counts.events, counts.n_events)
+        _in_shards(_marked(counts.events, _EVENT), counts.n_events, counts.endings)
         .applyInArrow(train_shard, "index bigint, value float, use double")
         .groupBy("index")
         .agg((F.sum(F.col("value") * F.col("use")) / F.sum("use")).alias("value"))

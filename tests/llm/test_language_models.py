@@ -25,8 +25,9 @@ def events_of(text):
 
 
 def network_of(model):
+    """The model in one piece, with every context counted straight from the events."""
     events = columns_of(model.counts.events.toArrow(), "event", "times")
-    return _Network(_BitCounts(*events, *model.counts.endings.value), model.parameters)
+    return _Network(_BitCounts(events, events, events), model.parameters)
 
 
 class CountsByHand:
@@ -112,6 +113,36 @@ def test_counts_are_exact_across_shards_however_many_costs_are_broadcast(
         assert row.bits == pytest.approx(bits_byte_by_byte(network, row.text), rel=1e-6)
 
 
+def bits_by_formula(counts, parameters, text):
+    """Gate, mixer and map for one bit after another, in plain arithmetic."""
+    weights, curves = parameters[: 6 * 512].reshape(6, 8, 8, 8), parameters[6 * 512 :]
+    total = 0
+    for event in events_of(text):
+        seen, byte = counts.seen([event])[:, :, 0].tolist(), f"{event & 0xFF:08b}"
+        for place, bit in enumerate(byte):
+            zeros, ones = zip(*(predictor[place] for predictor in seen))
+            gate = [min(math.ceil(math.log(zeros[n] + ones[n] + 1)), 7) for n in (3, 4)]
+            odds = [math.log((one + 0.2) / (zero + 0.2)) for zero, one in zip(zeros, ones)]
+            mixed = min(max(weights[:, *gate, place] @ odds, -11.999), 11.999)
+            curve = curves.reshape(256, 25)[int("1" + byte[:place], 2)]
+            chance = 1 / (1 + math.exp(-mixed - np.interp(mixed, range(-12, 13), curve)))
+            total -= math.log2(chance if bit == "1" else 1 - chance)
+    return total
+
+
+def test_scores_follow_the_formula_and_only_byte_pairs_are_broadcast(documents, monkeypatch):
+    monkeypatch.setattr(context_mixing, "EVENTS_PER_SHARD", 2000)
+    # Made-up noise, which holds nearly every three of its 17 characters.
+    training = [random.Random(n).randbytes(1500).hex(" ", 3) for n in range(4)]
+    model = ContextMixer.fit(documents(enumerate(training)))
+    assert len(model.counts.pairs.value[0]) <= 2 * 18**2 < model.counts.endings.count() / 5
+
+    counts, texts = CountsByHand(training), [training[0][:200], "a b\tc0 ffee 12\nzz é", ""]
+    found = model.score(documents(enumerate(texts))).collect()
+    expected = {text: bits_by_formula(counts, model.parameters, text) for text in texts}
+    assert {row.text: row.bits for row in found} == pytest.approx(expected, rel=1e-5)
+
+
 def test_learning_helps_on_unseen_prose_and_not_on_noise(documents):
     model = ContextMixer.fit(documents((n, prose(n, 500)) for n in range(200)))
     untrained = ContextMixer.fit(documents([]))
