@@ -66,8 +66,8 @@ Counted = Sequence[np.ndarray]
 class EventCounts:
     """The stored `events` of the training texts, their number, and their three-byte `endings`.
 
-    Both grow with the corpus and stay on the cluster. Only `pairs` is broadcast: how often two bytes
-    occur, after white space and after anything else. That is at most 131,072 counts, or 2 MiB.
+    Both grow with the corpus and stay on the cluster. Only `pairs` is broadcast: how often two
+    bytes occur after white space and after anything else. That is at most 131,072 counts, or 2 MiB.
     """
 
     events: DataFrame

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,16 +90,18 @@ def _leaks(
 ) -> tuple[DataFrame, Column, list[str]]:
     """The documents, the leaks of each, and any working columns.
 
-    A benchmark that is too large to broadcast is searched for in blocks, one pass for each.
+    A benchmark that is too large to broadcast is searched for in blocks, one pass for each. The
+    cluster holds one block at a time.
     """
     spark, fitted = docs.sparkSession, fit_latent_space(docs, rules.rank)
     space = spark.sparkContext.broadcast((fitted.idf, fitted.term_vectors))
 
-    def search_for(items: DataFrame) -> Column:
+    def broadcast(items: DataFrame) -> Broadcast:
         table = items.toArrow()
         telling = _tell_by_themselves(Passages.of(table["text"].combine_chunks()), docs, rules)
-        shared = spark.sparkContext.broadcast(table.append_column("is_telling", [telling]))
+        return spark.sparkContext.broadcast(table.append_column("is_telling", [telling]))
 
+    def search_for(shared: Broadcast) -> Column:
         def open_search() -> Kernel:
             return _Search(rules, *space.value, shared.value).leaks
 
@@ -110,17 +113,18 @@ def _leaks(
     ).distinct()
     blocks = math.ceil(_ITEM_GROWTH * measured_bytes(items) / max(broadcast_limit(items), 1))
     if blocks <= 1:
-        return docs, search_for(items), []
+        return docs, search_for(broadcast(items)), []
 
     block = F.pmod(F.xxhash64(*items.columns), F.lit(blocks))
     with stored_steps(spark) as store:
-        searches = (search_for(items.where(block == number)) for number in range(blocks))
-        leaks = union_all(
-            store(docs.select(text_digest().alias("digest"), F.explode(search).alias("leak")))
-            for search in searches
-        )
+        items, passes = store(items), []
+        for number in range(blocks):
+            shared = broadcast(items.where(block == number))
+            leak = F.explode(search_for(shared)).alias("leak")
+            passes.append(store(docs.select(text_digest().alias("digest"), leak)))
+            shared.destroy()
         best = F.max_by("leak", F.struct("leak.overlap", "leak.cosine")).alias("leak")
-        by_text = leaks.groupBy("digest", "leak.item_id").agg(best).groupBy("digest")
+        by_text = union_all(passes).groupBy("digest", "leak.item_id").agg(best).groupBy("digest")
         by_text = materialize(by_text.agg(F.sort_array(F.collect_list("leak")).alias("leaks")))
     joined, found = look_up(docs, by_text, digest=text_digest())
     return joined, F.coalesce(F.col(found)["leaks"], F.array()), [found]

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import Broadcast
 
 from emberwind.llm import queries
 from emberwind.llm.decontamination import (
@@ -136,6 +137,19 @@ def test_the_answer_decides_a_loose_match_also_in_blocks(documents, table, confi
     assert {row.doc_id for row in kept.collect()} == set(range(2, 60)) - {4}
 
 
+def test_blocks_give_the_same_leaks_and_are_released(documents, table, configure, monkeypatch):
+    def leaks():
+        found = find_leaks(docs, benchmark).selectExpr("doc_id", "inline(leaks)")
+        return sorted(found.select("doc_id", "item_id", "overlap").collect())
+
+    docs = documents((n, planted(n, ITEMS[n][1]) if n < 8 else prose(n, 200)) for n in range(40))
+    benchmark = table(BENCHMARK, ITEMS[:8])
+    at_once, released, destroy = leaks(), [], Broadcast.destroy
+    monkeypatch.setattr(Broadcast, "destroy", lambda block: released.append(destroy(block)))
+    configure(BROADCAST_LIMIT_SETTING, "10000")
+    assert leaks() == at_once and len(at_once) == 8 and len(released) > 1
+
+
 def test_every_verbatim_item_in_the_samples_is_found(spark, sample_dir):
     items = [row.text for row in queries.read_table(spark, sample_dir, "benchmark").collect()]
     docs = queries.read_table(spark, sample_dir).collect()
