@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberwind.jobs.ingest import first_days
+from emberwind.operators.joins import repeated_hashes, split_by_hashes
 from emberwind.operators.rows import conform
 from emberwind.periods import revisable_from
 from emberwind.plans import aqi_daily, weather_daily
@@ -55,16 +56,22 @@ def _repair(
     choose: Callable[[DataFrame], DataFrame],
     usable: Column,
 ) -> None:
-    """Rewrite only the periods that have a fault, and note those city-days as changed."""
+    """Rewrite only the periods that have a fault, and note those city-days as changed.
+
+    Rows that are usable and alone on their city-day are copied without being compared.
+    """
     table = warehouse.table(name).by_day(revisable_from(run_date))
+    hashes = repeated_hashes(table.read(), CITY_DAY, also=~usable)
+    _, suspects = split_by_hashes(table.read(), CITY_DAY, hashes)
     is_sound = ((F.count("*") == 1) & F.bool_and(usable)).alias("is_sound")
-    faults = materialize(table.read().groupBy(*CITY_DAY).agg(is_sound).where("NOT is_sound"))
+    faults = materialize(suspects.groupBy(*CITY_DAY).agg(is_sound).where("NOT is_sound"))
     periods = table.periods_of(faults)
-    rows = table.read(periods)
-    kept = materialize(choose(rows).select(*rows.columns))
-    _quarantine(rows.exceptAll(kept), table, warehouse.table(quarantine))
+    sound, rows = split_by_hashes(table.read(periods), CITY_DAY, hashes)
+    chosen = materialize(choose(rows).select(*rows.columns).repartitionByRange("date", "city"))
+    _quarantine(rows.exceptAll(chosen), table, warehouse.table(quarantine))
     warehouse.table(f"changed_{name}").append(first_days(faults))
-    table.replace_periods(periods, kept)
+    kept = sound.unionByName(chosen)
+    table.fitted_to(kept).replace_periods(periods, kept)
 
 
 def _quarantine(rows: DataFrame, source: Table, quarantine: Table) -> None:

@@ -64,9 +64,14 @@ def take_snapshot(
     if table.progress().get("last run", "") >= stamp:
         return
     table.create(rules.schema(source))
+    set_aside = warehouse.table(f"{snapshot.table}_set_aside")
+    if not table.periods():
+        with staged(rules.repeated(source)) as repeated:
+            set_aside.overwrite(repeated)
+            table.noting({"last run": stamp}).load(rules.first_versions(source, repeated))
+        return
     with staged(rules.decide(table.read(), source, run_time)) as decisions:
-        repeated = decisions.where("source_rows > 1").select(*rules.keys, "source_rows")
-        warehouse.table(f"{snapshot.table}_set_aside").overwrite(repeated)
+        set_aside.overwrite(decisions.where("source_rows > 1").select(*rules.keys, "source_rows"))
         # Usually only the newest days open versions, and the scan of the wide rows skips the rest.
         opening = decisions.dropna(subset="opens_at").agg(F.min("date"), F.max("date")).first()
         arrivals = source.where(F.col("date").between(*opening))

@@ -23,6 +23,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from emberwind.functions.dates import time_literal
 from emberwind.functions.logic import all_of
+from emberwind.operators.joins import measured_side
 from emberwind.schemas import TEXT, TIME, struct_of
 
 VERSION_COLUMNS = struct_of(
@@ -81,13 +82,30 @@ class Versioning:
     def apply(self, history: DataFrame, source: DataFrame, decisions: DataFrame) -> DataFrame:
         """The history with the decided versions closed and opened."""
         decisions = decisions.withColumnsRenamed({name: f"_{name}" for name in self.keys})
-        same_key = all_of(self._key(name) == F.col(f"_{name}") for name in self.keys)
+        same_key = self._same_key()
         closing = decisions.dropna(subset="closes_at")
         kept = history.join(closing, same_key, "left").withColumn(
             "valid_to", F.coalesce("valid_to", "closes_at")
         )
+        opened = self._opened(source.join(decisions.dropna(subset="opens_at"), same_key))
+        return kept.select(*history.columns).union(opened.select(*history.columns))
+
+    def repeated(self, source: DataFrame) -> DataFrame:
+        """The keys that the source holds more than once, with their `source_rows`."""
+        keys = source.select(*(self._key(name).alias(name) for name in self.keys)).dropna()
+        counts = keys.groupBy(*self.keys).agg(F.count("*").alias("source_rows"))
+        return counts.where("source_rows > 1")
+
+    def first_versions(self, source: DataFrame, repeated: DataFrame) -> DataFrame:
+        """The history after a first run, where every key but the `repeated` ones simply opens."""
+        aside = repeated.select(*(F.col(name).alias(f"_{name}") for name in self.keys))
+        known = all_of(part.isNotNull() for part in (*map(self._key, self.keys), self._age()))
+        rows = source.where(known).join(measured_side(aside), self._same_key(), "left_anti")
+        return self._opened(rows.withColumn("opens_at", self._age())).drop("opens_at")
+
+    def _opened(self, rows: DataFrame) -> DataFrame:
         identity = [*map(self._key, self.keys), F.col("opens_at"), self._age()]
-        opened = source.join(decisions.dropna(subset="opens_at"), same_key).withColumns(
+        return rows.withColumns(
             {
                 "updated_at_ts": self._age(),
                 "scd_id": F.md5(F.concat_ws("\x1f", *(part.cast("string") for part in identity))),
@@ -96,7 +114,9 @@ class Versioning:
                 "valid_to": F.lit(None).cast(TIME),
             }
         )
-        return kept.select(*history.columns).union(opened.select(*history.columns))
+
+    def _same_key(self) -> Column:
+        return all_of(self._key(name) == F.col(f"_{name}") for name in self.keys)
 
     def _key(self, name: str) -> Column:
         return F.coalesce(name, F.lit(self.null_as[name])) if name in self.null_as else F.col(name)
