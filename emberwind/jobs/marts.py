@@ -17,7 +17,7 @@ from emberwind.plans import dashboards, forecast_marts, observed_marts, quality
 from emberwind.plans.daily_tables import DailyTables
 from emberwind.schemas import DAILY_TABLES, OUTLOOK_TABLES
 from emberwind.session import run_together, short_scans
-from emberwind.storage.scratch import staged
+from emberwind.storage.scratch import scratch_scope, staged
 from emberwind.storage.warehouse import Tables, Warehouse
 
 log = logging.getLogger(__name__)
@@ -157,6 +157,7 @@ def publish_dashboards(warehouse: Warehouse) -> None:
     warehouse.table("dashboard_extracts").overwrite(dashboards.extracts(*marts))
 
 
+@scratch_scope()
 def publish_historical_dashboard(warehouse: Warehouse) -> None:
     """Store the dashboard figures of the stored history mart."""
     figures = dashboards.historical(warehouse.read("historical_analytics"))

@@ -13,7 +13,8 @@ from emberwind.operators.history import RevisionVersioning, Versioning
 from emberwind.operators.rows import union_tagged
 from emberwind.plans.observed_marts import worst_row_per_day
 from emberwind.schemas import CITY_DAY
-from emberwind.storage.scratch import staged
+from emberwind.session import short_scans
+from emberwind.storage.scratch import scratch_scope, staged
 from emberwind.storage.warehouse import Warehouse
 
 # The time of day, in UTC, at which the nightly snapshots are stamped.
@@ -51,6 +52,7 @@ def snapshot_time(run_date: date) -> datetime:
     return datetime.combine(run_date, SNAPSHOT_TIME)
 
 
+@scratch_scope()
 def take_snapshot(
     warehouse: Warehouse, snapshot: Snapshot, source: DataFrame, run_time: datetime
 ) -> None:
@@ -81,10 +83,12 @@ def take_snapshot(
         )
 
 
+@scratch_scope()
 def record_revisions(warehouse: Warehouse, load_time: datetime) -> None:
     """Version the stored history mart, one row per city-day, as it stands at the load time."""
     days = worst_row_per_day(warehouse.read("historical_analytics"))
-    with staged(days.withColumn("loaded_at", time_literal(load_time))) as source:
+    source = days.withColumn("loaded_at", time_literal(load_time))
+    with short_scans(warehouse.spark):
         take_snapshot(warehouse, REVISIONS, source, load_time)
 
 

@@ -23,8 +23,9 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from emberwind.functions.dates import time_literal
 from emberwind.functions.logic import all_of
-from emberwind.operators.joins import measured_side
+from emberwind.operators.joins import measured_side, narrowed_to
 from emberwind.schemas import TEXT, TIME, struct_of
+from emberwind.storage.scratch import materialize
 
 VERSION_COLUMNS = struct_of(
     updated_at_ts=TIME, scd_id=TEXT, updated_at=TIME, valid_from=TIME, valid_to=TIME
@@ -49,13 +50,23 @@ class Versioning:
 
     def decide(self, history: DataFrame, source: DataFrame, run_time: datetime) -> DataFrame:
         """The keys that need attention, with `opens_at`, `closes_at` and their `source_rows`."""
-        run = time_literal(run_time)
+        return self._decisions(self._states(history, source), run_time)
+
+    def _states(self, history: DataFrame, source: DataFrame, **marks: Column) -> DataFrame:
+        """Per key, its times on both sides, and whether each mark is the same on both."""
         keys = [self._key(name).alias(name) for name in self.keys]
+        shared = [*keys, *(mark.alias(name) for name, mark in marks.items())]
         is_open = F.when(F.isnull("valid_to"), F.col("updated_at"))
-        stored = history.select(*keys, is_open.alias("_at"), F.lit(False).alias("_in_source"))
-        offered = source.select(*keys, self._age().alias("_at"), F.lit(True).alias("_in_source"))
+        stored = history.select(*shared, is_open.alias("_at"), F.lit(False).alias("_in_source"))
+        offered = source.select(*shared, self._age().alias("_at"), F.lit(True).alias("_in_source"))
         in_source, at = F.col("_in_source"), F.col("_at")
-        states = (
+
+        def agrees(name: str) -> Column:
+            sides = in_source, ~in_source & at.isNotNull()
+            new, old = (F.max(F.when(side, F.col(name))) for side in sides)
+            return (new == old).alias(name)
+
+        return (
             stored.union(offered)
             .dropna(subset=list(self.keys))
             .groupBy(*self.keys)
@@ -64,9 +75,12 @@ class Versioning:
                 F.bool_or(~in_source).alias("_known"),
                 F.max(F.when(in_source, at)).alias("_offered_at"),
                 F.max(F.when(~in_source, at)).alias("_open_at"),
+                *map(agrees, marks),
             )
         )
 
+    def _decisions(self, states: DataFrame, run_time: datetime) -> DataFrame:
+        run = time_literal(run_time)
         offered_at, open_at = F.col("_offered_at"), F.col("_open_at")
         seen = F.col("source_rows") == 1
         superseded_at = F.when(seen & (offered_at > open_at), offered_at)
@@ -129,8 +143,8 @@ class Versioning:
 class RevisionVersioning(Versioning):
     """Like `Versioning`, but a newer row opens a version only if one of its values differs.
 
-    Null equals only null, and doubles are equal within `tolerance`. The comparison shuffles the
-    open versions and the source once each.
+    Null equals only null, and doubles are equal within `tolerance`. A key whose values have the
+    same 64-bit hash on both sides is unchanged; only the other rows are shuffled and compared.
     """
 
     tolerance: float = 1e-6
@@ -139,12 +153,23 @@ class RevisionVersioning(Versioning):
         """The keys that need attention, with `opens_at`, `closes_at` and their `source_rows`."""
         keys = [self._key(name).alias(name) for name in self.keys]
         columns = [f for f in source.schema if f.name not in (*self.keys, self.updated_at)]
-        values = F.struct(*(column.name for column in columns))
-        stored = history.where("valid_to IS NULL").select(*keys, values.alias("_old"))
-        offered = source.select(*keys, values.alias("_new"))
+        names = [column.name for column in columns]
+        # The hash skips nulls, so it is also told where they are.
+        digest = F.xxhash64(F.lit(0), *names, *map(F.isnull, names))
+        states = self._states(history, source, _agrees=digest)
+        doubtful = states.where("source_rows <> 1 OR _agrees IS NOT TRUE")
+        decisions = materialize(self._decisions(doubtful, run_time))
+
+        revised = decisions.dropna(subset=["opens_at", "closes_at"]).select(*self.keys)
+        values = F.struct(*names)
+        stored, offered = narrowed_to(
+            revised,
+            history.where("valid_to IS NULL").select(*keys, values.alias("_old")),
+            source.select(*keys, values.alias("_new")),
+        )
         unchanged = stored.join(offered, list(self.keys)).where(all_of(map(self._same, columns)))
         once = unchanged.selectExpr(*self.keys, "1L AS source_rows")
-        return super().decide(history, source, run_time).join(once, once.columns, "left_anti")
+        return decisions.join(once, once.columns, "left_anti")
 
     def _same(self, column: StructField) -> Column:
         old, new = F.col("_old")[column.name], F.col("_new")[column.name]

@@ -60,6 +60,15 @@ def split_by_hashes(
     return rows.join(hashes, listed, "left_anti"), rows.join(hashes, listed, "left_semi")
 
 
+def narrowed_to(keys: DataFrame, *sides: DataFrame) -> list[DataFrame]:
+    """Before a join, drop rows whose key is surely not among `keys`, if that takes no shuffle."""
+    digest = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in keys.schema))
+    hashes = keys.select(digest.alias("_hash"))
+    if measured_bytes(hashes) > broadcast_limit(hashes):
+        return list(sides)
+    return [side.join(F.broadcast(hashes), digest == F.col("_hash"), "left_semi") for side in sides]
+
+
 def salted_join(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], size: str, how: str = "inner"
 ) -> DataFrame:

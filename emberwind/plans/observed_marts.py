@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from emberwind.functions import air, fire, weather
 from emberwind.functions.dates import date_parts, month_number, season
 from emberwind.functions.logic import nulls_last
+from emberwind.operators.joins import repeated_hashes, split_by_hashes
 from emberwind.operators.picking import first_per_group
 from emberwind.operators.running import Running, with_running
 from emberwind.plans.daily_tables import DailyTables, has_complete_weather
 from emberwind.schemas import CITY_DAY
+from emberwind.storage.scratch import materialize
 
 # The published columns of the feature model and of the history mart, in order.
 FEATURE_COLUMNS = """
@@ -102,9 +104,14 @@ def historical_analytics(
 
 
 def worst_row_per_day(history: DataFrame) -> DataFrame:
-    """Each city-day of the history mart once: the last row of its site with the worst air."""
+    """Each city-day of the history mart once: the last row of its site with the worst air.
+
+    Most days have one row, which stays where it is. `history` is read repeatedly.
+    """
     by_air = [F.isnull("avg_aqi"), -F.col("avg_aqi"), *nulls_last("aqi_parameter", "site_name")]
-    return first_per_group(history, CITY_DAY, [*by_air, -F.col("days_in_aqi_parameter_type")])
+    single, several = split_by_hashes(history, CITY_DAY, repeated_hashes(history, CITY_DAY))
+    worst = first_per_group(several, CITY_DAY, [*by_air, -F.col("days_in_aqi_parameter_type")])
+    return single.unionByName(materialize(worst.repartitionByRange("date", "city")))
 
 
 def latest_date(weather_daily: DataFrame, run_date: date) -> date | None:

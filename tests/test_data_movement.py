@@ -6,9 +6,11 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from emberwind.jobs import repairs, snapshots
+from emberwind.jobs import marts, repairs, snapshots
+from emberwind.operators.joins import BROADCAST_LIMIT_SETTING
+from emberwind.plans import observed_marts
 from emberwind.session import SHORT_SCANS, short_scans
-from tests.builders import TODAY, aqi_day, at, day
+from tests.builders import TODAY, aqi_day, at, day, weather_day
 from tests.comparison import assert_rows
 
 DAYS = [day(-10 * n) for n in range(3, 27)]
@@ -75,3 +77,23 @@ def test_overlapping_short_scans_restore_the_session(spark, configure):
             outlasting.enter_context(short_scans(spark))
         assert spark.conf.get(setting) == SHORT_SCANS[setting]
     assert spark.conf.get(setting) == "77m"
+
+
+def test_revisions_never_shuffle_the_days_with_one_row(warehouse, inputs_of, shuffles_of):
+    air = [aqi_day("A", DAYS[0], 10, site_name="Park"), aqi_day("A", DAYS[0], 30, site_name="Mill")]
+    inputs = inputs_of(weather_daily=[weather_day("A", on) for on in DAYS[:2]], aqi_daily=air)
+    marts.build_history_mart(inputs, warehouse)
+    days = observed_marts.worst_row_per_day(warehouse.read("historical_analytics"))
+    assert not shuffles_of(days)
+    assert_rows(days.select("date", "avg_aqi"), [(DAYS[0], 30), (DAYS[1], None)])
+
+
+@pytest.mark.parametrize("limit", ["0", "1000000"])
+def test_a_value_that_moves_to_a_null_column_is_a_revision(warehouse, frame, configure, limit):
+    configure(BROADCAST_LIMIT_SETTING, limit)
+    schema = "city string, date date, a double, b double, loaded_at timestamp_ntz"
+    for hour, values in ((1, (1.0, None)), (2, (None, 1.0))):
+        rows = [("moves", TODAY, *values, at(hour)), ("near", TODAY, hour * 1e-7, None, at(hour))]
+        snapshots.take_snapshot(warehouse, snapshots.REVISIONS, frame(schema, rows), at(hour))
+    versions = warehouse.read("snapshot_revisions").select("city", "valid_from", "valid_to")
+    assert_rows(versions, [("moves", at(1), at(2)), ("moves", at(2), None), ("near", at(1), None)])
