@@ -23,7 +23,7 @@ from emberwind.periods import DateRange, backfill_window, dashboard_ranges
 from emberwind.plans import forecast_marts, observed_marts
 from emberwind.queries import DEFAULT_RUN_DATE
 from emberwind.schemas import DAILY_TABLES, OUTLOOK_TABLES
-from emberwind.session import run_together, sibling_session
+from emberwind.session import run_together, short_scans, sibling_session
 from emberwind.sources.inputs import Inputs
 from emberwind.storage.scratch import materialize, scratch_scope
 from emberwind.storage.warehouse import Warehouse
@@ -210,8 +210,7 @@ def snapshot_historical(
     """Snapshot the history mart for several days, each seeing the five years before it."""
     warehouse = Warehouse.at(spark, target)
     with scratch_scope():
-        features = materialize(daily_features(spark, data_dir))
-        mart = materialize(observed_marts.historical_analytics(features))
+        mart = historical_analytics(spark, data_dir)
 
         def seen_on(day: date) -> DataFrame:
             return mart.where(backfill_window(day).covers())
@@ -270,6 +269,7 @@ def _catch_up(
     """Rebuild the mart of each day, side by side, then take their snapshots in order."""
     days = sorted(days)
     sources = run_together(warehouse.spark, *(partial(seen_on, day) for day in days))
-    for day, source in zip(days, sources):
-        take_snapshot(warehouse, SNAPSHOTS[mart], source, snapshot_time(day))
+    with short_scans(warehouse.spark):
+        for day, source in zip(days, sources):
+            take_snapshot(warehouse, SNAPSHOTS[mart], source, snapshot_time(day))
     return warehouse.read(SNAPSHOTS[mart].table)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from emberwind.jobs import marts, repairs, snapshots
 from emberwind.operators.joins import BROADCAST_LIMIT_SETTING
 from emberwind.plans import observed_marts
+from emberwind.queries.marts import snapshot_historical
 from emberwind.session import SHORT_SCANS, short_scans
 from tests.builders import TODAY, aqi_day, at, day, weather_day
 from tests.comparison import assert_rows
@@ -97,3 +98,10 @@ def test_a_value_that_moves_to_a_null_column_is_a_revision(warehouse, frame, con
         snapshots.take_snapshot(warehouse, snapshots.REVISIONS, frame(schema, rows), at(hour))
     versions = warehouse.read("snapshot_revisions").select("city", "valid_from", "valid_to")
     assert_rows(versions, [("moves", at(1), at(2)), ("moves", at(2), None), ("near", at(1), None)])
+
+
+def test_the_history_reaches_its_snapshot_without_a_wide_shuffle(spark, inputs_of, shuffled):
+    inputs = inputs_of(weather_daily=[weather_day("A", on) for on in DAYS])
+    versions = snapshot_historical(spark, inputs.folder, [TODAY])
+    assert not any("daily_impact_tier" in columns for columns in shuffled)
+    assert_rows(versions.select("date"), [(on,) for on in DAYS])
