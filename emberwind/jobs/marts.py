@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberwind.jobs.snapshots import SNAPSHOTS, snapshot_time, take_snapshot
+from emberwind.operators.joins import measured_side
 from emberwind.operators.rows import union_all
 from emberwind.periods import DateRange
 from emberwind.plans import dashboards, forecast_marts, observed_marts, quality
@@ -141,13 +142,17 @@ def _refresh_history_mart(warehouse: Warehouse, changed: Sequence[str]) -> None:
         redone = F.expr("city = changed_city AND date >= redo_from")
         before = F.expr("city = changed_city AND date < redo_from")
         recent = partial(warehouse.read, days=DateRange(earliest, date.max))
-        features = observed_marts.daily_features(DailyTables(*map(recent, DAILY_TABLES)))
-        features = features.join(starts, redone, "semi")
+        cities = measured_side(starts)
+        days = (recent(name).join(cities, redone, "semi") for name in DAILY_TABLES)
+        features = observed_marts.daily_features(DailyTables(*days))
         earlier = mart.read().join(starts, before, "semi")
-        stale = mart.periods_of(recent("historical_analytics").join(starts, redone, "semi"))
-        kept = mart.read(stale).join(starts, redone, "anti")
-        with staged(features) as joined:
-            fresh = observed_marts.historical_analytics(joined, earlier)
+        stale = mart.periods_of(recent("historical_analytics").join(cities, redone, "semi"))
+        kept = mart.read(stale).join(cities, redone, "anti")
+        with (
+            staged(features.drop(*observed_marts.UNUSED_IN_HISTORY)) as joined,
+            # The ordered write samples its rows first, which would run the windows twice.
+            staged(observed_marts.historical_analytics(joined, earlier)) as fresh,
+        ):
             mart.replace_periods(stale, kept.unionByName(fresh))
 
 

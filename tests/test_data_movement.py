@@ -6,12 +6,13 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from emberwind.jobs import marts, repairs, snapshots
+from emberwind.jobs import ingest, marts, repairs, snapshots
 from emberwind.operators.joins import BROADCAST_LIMIT_SETTING
 from emberwind.plans import observed_marts
 from emberwind.queries.marts import snapshot_historical
+from emberwind.schemas import DAILY_TABLES
 from emberwind.session import SHORT_SCANS, short_scans
-from tests.builders import TODAY, aqi_day, at, day, weather_day
+from tests.builders import TODAY, aqi_day, at, day, fire_day, weather_day
 from tests.comparison import assert_rows
 
 DAYS = [day(-10 * n) for n in range(3, 27)]
@@ -105,3 +106,32 @@ def test_the_history_reaches_its_snapshot_without_a_wide_shuffle(spark, inputs_o
     versions = snapshot_historical(spark, inputs.folder, [TODAY])
     assert not any("daily_impact_tier" in columns for columns in shuffled)
     assert_rows(versions.select("date"), [(on,) for on in DAYS])
+
+
+@pytest.fixture
+def after_new_fires(warehouse, inputs_of):
+    """A warehouse of two cities whose history mart has yet to learn of a fire in the second."""
+    days = [(city, on) for city in "AB" for on in DAYS[:2]]
+    inputs = inputs_of(
+        weather_daily=[weather_day(*key) for key in days],
+        aqi_daily=[aqi_day(*key, 10) for key in days],
+        fire_daily=[fire_day("A", DAYS[0], 1), fire_day("B", DAYS[1], 2)],
+    )
+    ingest.adopt(inputs, warehouse, *DAILY_TABLES)
+    marts.build_history_mart(warehouse, warehouse)
+    fires = inputs_of(fire_daily=[fire_day("B", DAYS[0], 3)]).read("fire_daily")
+    warehouse.store("changed_fire_daily", ingest.first_days(fires))
+    warehouse.table("fire_daily").append(fires)
+    return warehouse
+
+
+def test_extending_the_mart_joins_only_the_changed_cities(after_new_fires, monkeypatch):
+    joined, features = set(), observed_marts.daily_features
+
+    def watched(daily):
+        joined.update(row.city for rows in daily.by_name().values() for row in rows.collect())
+        return features(daily)
+
+    monkeypatch.setattr(observed_marts, "daily_features", watched)
+    marts.update_history_mart(after_new_fires, fire_daily=1)
+    assert joined == {"B"}
