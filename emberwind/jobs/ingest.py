@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from emberwind.periods import DateRange, backfill_window, revisable_from
 from emberwind.plans import aqi_daily, fire_daily, weather_daily
 from emberwind.schemas import CITY_DAY, WEATHER_DAILY, WEATHER_KEY
-from emberwind.session import run_together
+from emberwind.session import run_together, short_scans
 from emberwind.sources.inputs import Inputs
 from emberwind.sources.locations import valid_cities
 from emberwind.storage.scratch import scratch_scope, staged
@@ -37,9 +37,10 @@ def adopt(inputs: Inputs, warehouse: Warehouse, *names: str) -> None:
             # The present is where nearly all rows end; a few may be dated far ahead.
             today = rows.agg(F.percentile_approx("date", 0.99, 1000)).first()[0]
             table = table.by_day(today and revisable_from(today))
-        table.overwrite(rows)
+        table.fitted_to(rows).overwrite(rows)
 
-    run_together(warehouse.spark, *(partial(copy, name) for name in names))
+    with short_scans(warehouse.spark):
+        run_together(warehouse.spark, *(partial(copy, name) for name in names))
 
 
 def backfill_weather(inputs: Inputs, warehouse: Warehouse, run_date: date) -> None:

@@ -55,7 +55,7 @@ def forecast_analytics(features: DataFrame) -> DataFrame:
     }
     level = fire.area_impact_level(*map(F.col, (*sums, "peak_risk")))
     return (
-        flagged_days(features)
+        flagged_days(features.repartition("city"))
         .withColumn("day_number", F.dense_rank().over(city.orderBy("date")).cast("bigint"))
         .withColumns(summary)
         .withColumn("area_impact_level", level)

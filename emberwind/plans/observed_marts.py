@@ -60,8 +60,10 @@ def daily_features(daily: DailyTables) -> DataFrame:
             "weather_type": weather.weather_type(rain, F.col("uv_index_clear_sky_max")),
         }
     )
+    # A city-day's sites stay together, so one shuffle serves both their means and the join.
     sites = (
-        daily.aqi.groupBy(*CITY_DAY, "site_name", "parameter")
+        daily.aqi.repartition(*CITY_DAY)
+        .groupBy(*CITY_DAY, "site_name", "parameter")
         .agg(F.avg("aqi").alias("avg_aqi"))
         .withColumn("aqi_label", air.aqi_label(F.col("avg_aqi")))
     )

@@ -78,7 +78,7 @@ class Table:
 
         Finding out reads their dates, so they should be cheap to compute.
         """
-        return self.as_dealt() if self.layout.suits(rows) else self
+        return self.as_dealt() if self.layout.split_by and self.layout.suits(rows) else self
 
     def progress(self) -> dict[str, Any]:
         """The latest value of every note recorded so far."""

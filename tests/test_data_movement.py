@@ -12,8 +12,9 @@ from emberwind.plans import observed_marts
 from emberwind.queries.marts import snapshot_historical
 from emberwind.schemas import DAILY_TABLES
 from emberwind.session import SHORT_SCANS, short_scans
+from emberwind.sources.inputs import Inputs
 from tests.builders import TODAY, aqi_day, at, day, fire_day, weather_day
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, tuples
 
 DAYS = [day(-10 * n) for n in range(3, 27)]
 
@@ -135,3 +136,21 @@ def test_extending_the_mart_joins_only_the_changed_cities(after_new_fires, monke
     monkeypatch.setattr(observed_marts, "daily_features", watched)
     marts.update_history_mart(after_new_fires, fire_daily=1)
     assert joined == {"B"}
+
+
+@pytest.mark.parametrize("dealt_by, is_shuffled", [("date", False), ("city", True)])
+def test_adopting_shuffles_only_mixed_months(
+    spark, warehouse, inputs_of, tmp_path, shuffled, configure, dealt_by, is_shuffled
+):
+    configure("spark.sql.files.minPartitionNum", "8")
+    rows = inputs_of(aqi_daily=[aqi_day(city, on, 1) for city in "ABCDEFGH" for on in DAYS])
+    rows, inputs = rows.read("aqi_daily"), Inputs(spark, str(tmp_path / "dealt"))
+    rows.repartitionByRange(8, dealt_by).write.parquet(inputs.path("aqi_daily"))
+    shuffled.clear()
+    ingest.adopt(inputs, warehouse, "aqi_daily")
+    assert bool(shuffled) == is_shuffled
+    assert_rows(warehouse.read("aqi_daily"), tuples(rows))
+
+
+def test_the_features_shuffle_each_daily_table_once(inputs_of, shuffles_of):
+    assert len(shuffles_of(marts.daily_features(inputs_of()))) == len(DAILY_TABLES)
