@@ -52,7 +52,9 @@ def backfill_weather(inputs: Inputs, warehouse: Warehouse, run_date: date) -> No
 def backfill_aqi(inputs: Inputs, warehouse: Warehouse, run_date: date) -> None:
     """Replace the AQI table with five years of monitor files."""
     table = warehouse.table("aqi_daily").noting({_CHUNK_NOTE: None})
-    table.overwrite(monitor_days(inputs, [backfill_window(run_date)]))
+    days = monitor_days(inputs, [backfill_window(run_date)])
+    with short_scans(warehouse.spark), staged(days) as rows:
+        table.fitted_to(rows).overwrite(rows)
 
 
 @scratch_scope()

@@ -13,10 +13,12 @@ from emberwind.operators.rows import conform
 from emberwind.operators.spatial import radius_join
 from emberwind.plans.matching import MONITOR_RADIUS_KM, PLACE_DAY, pollutant_readings
 from emberwind.schemas import AQI_DAILY, CITY_DAY
+from emberwind.session import rows_per_task, tasks_for
 from emberwind.sources import aqi_polls
 
 _NAMES = ("aqsid", "parameter", "site_name")
 _POSITION = ("latitude", "longitude")
+_REGION_DEGREES = 2
 
 
 def from_monitor_lines(lines: DataFrame, cities: DataFrame) -> DataFrame:
@@ -32,6 +34,7 @@ def from_monitor_lines(lines: DataFrame, cities: DataFrame) -> DataFrame:
         .select("date", "pick.*")
         .selectExpr("date", "-mildness AS aqi", *_NAMES, *_POSITION)
     )
+    contenders = _spread(contenders, lines)
     centre = {"city_lat": F.col("latitude"), "city_lon": F.col("longitude")}
     matched = radius_join(contenders, cities.withColumns(centre), MONITOR_RADIUS_KM)
     place = (F.col(f"worst.{name}") for name in (*centre, *_POSITION))
@@ -49,6 +52,20 @@ def from_monitor_lines(lines: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
+def _spread(readings: DataFrame, lines: DataFrame) -> DataFrame:
+    """Deal readings to as many tasks as their lines call for, before the cities multiply them.
+
+    Tasks get runs of whole days, so that each city-day is settled where it arises. If a file is too
+    large for that, days are split by region.
+    """
+    spark, sizes = lines.sparkSession, (F.zeroifnull(fold("count")) for fold in (F.sum, F.max))
+    total, largest = lines.groupBy("file_path").count().agg(*sizes).first()
+    if largest <= rows_per_task(spark):
+        return readings.repartitionByRange(tasks_for(spark, total), "date")
+    region = (F.floor(F.col(name) / _REGION_DEGREES) for name in _POSITION)
+    return readings.repartition(tasks_for(spark, total), "date", *region)
+
+
 def _first_readings(readings: DataFrame, keys: list[str], *carried: str) -> DataFrame:
     """Per key the `worst` reading and, under each of `_NAMES`, the worst that has that name."""
     rank = F.struct((-F.col("aqi")).alias("mildness"), *nulls_last(*_NAMES), *_POSITION, *carried)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -50,6 +51,9 @@ SHORT_SCANS = {"spark.sql.files.maxPartitionBytes": "8m", "spark.sql.files.openC
 _SCAN_LOCK = Lock()
 _short_scans: WeakKeyDictionary[SparkSession, list[ExitStack]] = WeakKeyDictionary()
 
+TASK_ROWS_SETTING = "spark.emberwind.rowsPerTask"
+DEFAULT_TASK_ROWS = 200_000
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; master and sizing are left to `spark-submit`."""
@@ -118,6 +122,19 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows a task that sorts them should get."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks use all cores and each get a bounded share of so many rows.
+
+    Adaptive execution goes by compressed bytes, which say little about what a task has to sort.
+    """
+    return max(math.ceil(rows / rows_per_task(spark)), spark.sparkContext.defaultParallelism)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps as concurrent Spark jobs and return their results in order.
 

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrameWriter
 
 from emberwind.jobs import ingest, marts, repairs, snapshots
 from emberwind.operators.joins import BROADCAST_LIMIT_SETTING
-from emberwind.plans import observed_marts
+from emberwind.plans import aqi_daily, observed_marts
 from emberwind.queries.marts import snapshot_historical
 from emberwind.schemas import DAILY_TABLES
 from emberwind.session import SHORT_SCANS, short_scans
 from emberwind.sources.inputs import Inputs
-from tests.builders import TODAY, aqi_day, at, day, fire_day, weather_day
+from tests.builders import TODAY, aqi_day, at, day, fire_day, reading, weather_day
 from tests.comparison import assert_rows, tuples
 
 DAYS = [day(-10 * n) for n in range(3, 27)]
@@ -154,3 +154,18 @@ def test_adopting_shuffles_only_mixed_months(
 
 def test_the_features_shuffle_each_daily_table_once(inputs_of, shuffles_of):
     assert len(shuffles_of(marts.daily_features(inputs_of()))) == len(DAILY_TABLES)
+
+
+@pytest.mark.parametrize("days, shuffles", [(40, 2), (1, 3)])
+def test_more_lines_meet_the_cities_in_more_tasks(
+    spark, inputs_of, frame, configure, capsys, shuffles_of, days, shuffles
+):
+    configure("spark.emberwind.rowsPerTask", "1")
+    lines = inputs_of(monitor_lines=[reading(n, day(-(n % days)), 99 - n) for n in range(40)])
+    cities = frame("city string, latitude double, longitude double", [("A", 34.0, -118.0)])
+    worst = aqi_daily.from_monitor_lines(lines.read("monitor_lines"), cities)
+    worst.explain()
+    tasks = max(40, spark.sparkContext.defaultParallelism)
+    assert f", {tasks}), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert len(shuffles_of(worst)) == shuffles
+    assert_rows(worst.select("date", "aqi"), [(day(-n), 99 - n) for n in range(days)])
