@@ -169,3 +169,14 @@ def test_more_lines_meet_the_cities_in_more_tasks(
     assert f", {tasks}), REPARTITION_BY_NUM" in capsys.readouterr().out
     assert len(shuffles_of(worst)) == shuffles
     assert_rows(worst.select("date", "aqi"), [(day(-n), 99 - n) for n in range(days)])
+
+
+def test_building_the_history_shuffles_no_labels(warehouse, inputs_of, shuffled):
+    weather = [weather_day("A", on) for on in DAYS[:3]]
+    air = [aqi_day("A", DAYS[0], 10), aqi_day("A", DAYS[1], None)]
+    inputs = inputs_of(weather_daily=weather, aqi_daily=air)
+    marts.build_history_mart(inputs, warehouse)
+    labels = ["season", "weather_type", "comfort_score", "aqi_label"]
+    assert shuffled and all(columns.isdisjoint(labels) for columns in shuffled)
+    expected = tuples(marts.daily_features(inputs).select("date", *labels))
+    assert_rows(warehouse.read("historical_analytics").select("date", *labels), expected)
