@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from emberwind.functions.air import HIGH_AQI
@@ -40,33 +40,44 @@ def historical(mart: DataFrame) -> DataFrame:
     """The figures of the history mart, for each month (yyyy-MM), each year (yyyy) and 'all' time.
 
     City-days are first totalled by month. Years, all time and all cities add up those totals.
+    Days are counted apart from the measures, so the many categories carry one number each.
     """
     used = [*_AVERAGED, *_SUMMED, *_COUNTED_BY, _RISK, "site_name", "days_in_aqi_parameter_type"]
     days = worst_row_per_day(mart.select(*CITY_DAY, *used))
-    categories = F.array(F.lit("all"), *_COUNTED_BY)
-    panels = F.map_from_arrays(F.lit(["measures", *_COUNTED_BY]), categories)
-    totals = {name: F.sum(name) for name in (*_AVERAGED, *_SUMMED)}
-    totals |= {f"{name}_days": F.count(name) for name in _AVERAGED} | {"days": F.count("*")}
-    months = (
-        days.select("*", F.explode(panels).alias("panel", "category"))
-        .groupBy("panel", "city", F.date_format("date", "yyyy-MM").alias("month"), "category")
-        .agg(*(total.alias(name) for name, total in totals.items()), F.max(_RISK).alias(_RISK))
-    )
+    days = days.withColumn("month", F.date_format("date", "yyyy-MM"))
 
+    totals = {name: F.sum(name) for name in (*_AVERAGED, *_SUMMED)}
+    totals |= {f"{name}_days": F.count(name) for name in _AVERAGED}
     measures = {name: F.try_divide(name, f"{name}_days") for name in _AVERAGED}
     measures |= {name: F.col(name) for name in (*_SUMMED, _RISK)}
-    figures = F.when(
-        F.col("panel") == "measures",
-        F.map_from_arrays(F.lit(list(measures)), F.array(*measures.values())),
-    ).otherwise(F.create_map(F.lit("days"), F.col("days").cast("double")))
-    keys = ["panel", "city", "period", "category"]
+    figures = F.map_from_arrays(F.lit(list(measures)), F.array(*measures.values()))
+    months = days.groupBy("city", "month").agg(
+        *(total.alias(name) for name, total in totals.items()), F.max(_RISK).alias(_RISK)
+    )
+    measured = (
+        _rolled_up(months)
+        .agg(*(F.sum(name).alias(name) for name in totals), F.max(_RISK).alias(_RISK))
+        .select("city", "period", F.explode(figures).alias("metric", "value"))
+        .withColumns({"panel": F.lit("measures"), "category": F.lit("all")})
+    )
+
+    panels = F.map_from_arrays(F.lit(list(_COUNTED_BY)), F.array(*_COUNTED_BY))
+    labelled = days.select("city", "month", F.explode(panels).alias("panel", "category"))
+    counted = (
+        _rolled_up(labelled.groupBy(*labelled.columns).count(), "panel", "category")
+        .agg(F.sum("count").cast("double").alias("value"))
+        .withColumn("metric", F.lit("days"))
+    )
+    columns = ["panel", "city", "period", "category", "metric", "value"]
+    return measured.unionByName(counted).select(F.lit("historical").alias("dashboard"), *columns)
+
+
+def _rolled_up(months: DataFrame, *keys: str) -> GroupedData:
+    """Each city-month in the groups of its three periods, for its city and for all cities."""
     return (
         months.withColumn("period", F.explode(F.expr("array(month, left(month, 4), 'all')")))
         .withColumn("city", F.explode(F.expr("array(city, NULL)")))
-        .groupBy(*keys)
-        .agg(*(F.sum(name).alias(name) for name in totals), F.max(_RISK).alias(_RISK))
-        .withColumn("dashboard", F.lit("historical"))
-        .select("dashboard", *keys, F.explode(figures).alias("metric", "value"))
+        .groupBy("city", "period", *keys)
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from emberwind.jobs import ingest, marts, repairs, snapshots
 from emberwind.operators.joins import BROADCAST_LIMIT_SETTING
-from emberwind.plans import aqi_daily, observed_marts
+from emberwind.plans import aqi_daily, dashboards, observed_marts
 from emberwind.queries.marts import snapshot_historical
 from emberwind.schemas import DAILY_TABLES
 from emberwind.session import SHORT_SCANS, short_scans
@@ -180,3 +180,13 @@ def test_building_the_history_shuffles_no_labels(warehouse, inputs_of, shuffled)
     assert shuffled and all(columns.isdisjoint(labels) for columns in shuffled)
     expected = tuples(marts.daily_features(inputs).select("date", *labels))
     assert_rows(warehouse.read("historical_analytics").select("date", *labels), expected)
+
+
+def test_the_dashboard_shuffles_no_measures_per_category(warehouse, inputs_of, shuffles_of):
+    inputs = inputs_of(weather_daily=[weather_day(city, DAYS[0]) for city in "AB"])
+    marts.build_history_mart(inputs, warehouse)
+    figures = dashboards.historical(warehouse.read("historical_analytics"))
+    widths = {len(columns) for columns in shuffles_of(figures) if "category" in columns}
+    assert widths == {len(["city", "period", "panel", "category", "days"])}
+    overall = figures.where("city IS NULL AND period = 'all' AND panel = 'aqi_label'")
+    assert_rows(overall.select("category", "metric", "value"), [(None, "days", 2)])
