@@ -145,7 +145,7 @@ def _refresh_history_mart(warehouse: Warehouse, changed: Sequence[str]) -> None:
         cities = measured_side(starts)
         days = (recent(name).join(cities, redone, "semi") for name in DAILY_TABLES)
         features = observed_marts.daily_features(DailyTables(*days))
-        earlier = mart.read().join(starts, before, "semi")
+        earlier = mart.read().join(cities, before, "semi")
         stale = mart.periods_of(recent("historical_analytics").join(cities, redone, "semi"))
         kept = mart.read(stale).join(cities, redone, "anti")
         with (

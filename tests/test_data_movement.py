@@ -190,3 +190,11 @@ def test_the_dashboard_shuffles_no_measures_per_category(warehouse, inputs_of, s
     assert widths == {len(["city", "period", "panel", "category", "days"])}
     overall = figures.where("city IS NULL AND period = 'all' AND panel = 'aqi_label'")
     assert_rows(overall.select("category", "metric", "value"), [(None, "days", 2)])
+
+
+def test_a_refresh_totals_the_kept_days_where_they_lie(after_new_fires, shuffled):
+    shuffled.clear()
+    marts.update_history_mart(after_new_fires, fire_daily=1)
+    assert shuffled and not any("redo_from" in columns for columns in shuffled)
+    mart = after_new_fires.read("historical_analytics").where("city = 'B'")
+    assert_rows(mart.select("date", "cumulative_incidents"), [(DAYS[1], 2), (DAYS[0], 5)])
