@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from emberwind.functions.air import HIGH_AQI
 from emberwind.functions.dates import slot_start
 from emberwind.operators.picking import first_per_group
-from emberwind.operators.rows import changes_between
+from emberwind.operators.rows import changes_between, union_all
 from emberwind.operators.spatial import radius_join
 from emberwind.plans import aqi_daily
 from emberwind.plans.matching import MONITOR_RADIUS_KM, PLACE_DAY, pollutant_readings
@@ -70,22 +70,26 @@ def monitor_city_max(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter
     """Keep each city-day's worst monitor line, and its number of lines, in `live_monitor_aqi`.
 
     The cities are those of the warehouse's `locations` table. A place's lines of a day are reduced
-    to one before they meet them.
+    to one before they meet them. One aggregation then merges the matches and the stored days.
     """
     carried = ["readings", "line_id", "aqi", "aqsid", "parameter"]
     readings = pollutant_readings(lines).withColumn("readings", F.lit(1).cast("bigint"))
 
-    def worst(rows: DataFrame, keys: list[str] = CITY_DAY) -> DataFrame:
-        return first_per_group(rows, keys, [-F.col("aqi"), "line_id"], readings=F.sum("readings"))
+    def worst(rows: DataFrame, keys: list[str], **totals: Column) -> DataFrame:
+        order = [-F.col("aqi"), "line_id"]
+        return first_per_group(rows, keys, order, readings=F.sum("readings"), **totals)
 
     def step(table: Table, batch: DataFrame) -> None:
         cities = warehouse.read("locations")
         matched = radius_join(worst(batch, PLACE_DAY), cities, MONITOR_RADIUS_KM)
-        with staged(worst(matched.select(*CITY_DAY, *carried))) as days:
-            table.create(days.schema)
-            stored = table.read(table.periods_of(days)).join(days, CITY_DAY, "left_semi")
-            with staged(worst(stored.unionByName(days))) as changes:
-                table.revise(changes)
+        matched = matched.select(*CITY_DAY, *carried)
+        table.create(matched.schema)
+        dates = F.broadcast(batch.select("date").distinct())
+        stored = table.read(table.periods_of(batch)).join(dates, "date", "left_semi")
+        both = union_all([matched.withColumn("is_new", F.lit(True)), stored])
+        days = worst(both, CITY_DAY, is_new=F.bool_or("is_new"))
+        with staged(days.where("is_new").drop("is_new")) as changes:
+            table.revise(changes)
 
     target = warehouse.table("live_monitor_aqi")
     return table_writer(readings.select(*PLACE_DAY, *carried), target, step)

@@ -70,4 +70,5 @@ def _write_waves(rows: DataFrame, folder: str, waves: int) -> None:
         rows.write.parquet(f"{folder}/wave=0")
     else:
         wave = sum((flag(age > end) for end in ends[:-1]), F.lit(0))
-        rows.withColumn("wave", wave).write.partitionBy("wave").parquet(folder)
+        # Feeds are mostly raw text, which Zstandard packs about twice as tightly as Snappy.
+        rows.withColumn("wave", wave).write.partitionBy("wave").parquet(folder, compression="zstd")

@@ -10,9 +10,11 @@ from emberwind.jobs import ingest, marts, repairs, snapshots
 from emberwind.operators.joins import BROADCAST_LIMIT_SETTING
 from emberwind.plans import aqi_daily, dashboards, observed_marts
 from emberwind.queries.marts import snapshot_historical
+from emberwind.queries.streams import stream_monitor_city_aqi
 from emberwind.schemas import DAILY_TABLES
 from emberwind.session import SHORT_SCANS, short_scans
 from emberwind.sources.inputs import Inputs
+from emberwind.streaming.landing import WAVES
 from tests.builders import TODAY, aqi_day, at, day, fire_day, reading, weather_day
 from tests.comparison import assert_rows, tuples
 
@@ -198,3 +200,11 @@ def test_a_refresh_totals_the_kept_days_where_they_lie(after_new_fires, shuffled
     assert shuffled and not any("redo_from" in columns for columns in shuffled)
     mart = after_new_fires.read("historical_analytics").where("city = 'B'")
     assert_rows(mart.select("date", "cumulative_incidents"), [(DAYS[1], 2), (DAYS[0], 5)])
+
+
+def test_a_monitor_batch_is_grouped_by_city_day_once(spark, inputs_of, shuffled):
+    lines = [reading(n, TODAY, aqi) for n, aqi in enumerate((20, 30, 10))]
+    inputs = inputs_of(monitor_lines=lines, locations=[("A", "34.0", "-118.0")])
+    days = stream_monitor_city_aqi(spark, inputs.folder)
+    assert sum({"city", "date", "sum"} <= columns for columns in shuffled) == WAVES
+    assert_rows(days.select("city", "readings", "line_id", "aqi"), [("A", 3, 1, 30)])
